@@ -1,0 +1,134 @@
+"""New versions of a Parquet table that reuse the folders of the last one.
+
+Files are never changed or removed. A new version lists the old folders that it keeps and the new ones that it wrote,
+so appending, replacing a partition and changing a few rows all cost in proportion to the change.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from votemart.operators.frames import union_all
+from votemart.operators.skew import broadcast_if_small
+from votemart.sources.folders import Folder
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# A table is rewritten rather than patched if it is smaller than this, or if this share of its keys has changed.
+MIN_PATCHED_ROWS = 100_000
+MAX_PATCHED_SHARE = 0.5
+
+
+@dataclass(frozen=True)
+class Version:
+    """The folders of a table, relative to its mart.
+
+    A patched table also has ``moved``, the hashes of the keys that have changed since the folders were written. Rows
+    with those hashes are read from ``patch`` instead. Two keys with one hash merely move together.
+    """
+
+    folders: Sequence[str]
+    schema: str
+    rows: int
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    moved: Version | None = None
+    patch: Version | None = None
+
+    @classmethod
+    def from_dict(cls, fields: dict) -> Version:
+        parts = {part: cls.from_dict(fields[part]) for part in ("moved", "patch") if fields[part]}
+        return cls(**{**fields, **parts})
+
+    @property
+    def is_fragmented(self) -> bool:
+        writes = {posixpath.dirname(folder) for folder in self.folders} if self.partition_by else self.folders
+        return self.patch is not None or len(writes) > 1
+
+
+@dataclass(frozen=True)
+class TableFolders:
+    """Reads and writes the versions of the table ``name`` below ``root``."""
+
+    spark: SparkSession
+    root: str
+    name: str
+
+    def read(self, version: Version, narrow: Transform = lambda rows: rows) -> DataFrame:
+        """The rows of a version. ``narrow`` is a filter to apply to the files before a patch is merged in."""
+        rows = narrow(self._scan(version))
+        if version.patch is None:
+            return rows
+        return self._by_hash(rows, version, "left_anti").unionByName(narrow(self._scan(version.patch)))
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+        """A version that holds exactly ``rows``."""
+        folder = f"{self.name}/{uuid.uuid4().hex}"
+        written = Observation()
+        clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        writer = clustered.observe(written, F.count("*").alias("rows")).write
+        writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names() if "=" in name]
+        return Version(folders, rows.schema.json(), written.get["rows"], partition_by)
+
+    def append(self, version: Version, rows: DataFrame) -> Version:
+        """``version`` with ``rows`` added."""
+        return self._extend(version, self.write(rows, version.partition_by), F.lit(True))
+
+    def replace_partition(self, version: Version, value: int, rows: DataFrame) -> Version:
+        """``version`` with ``rows`` in place of those whose first partition column equals ``value``."""
+        column = version.partition_by[0]
+        kept = [folder for folder in version.folders if posixpath.basename(folder) != f"{column}={value}"]
+        added = self.write(rows.where(F.col(column) == value), version.partition_by)
+        others = replace(version, folders=kept)
+        return self._extend(replace(others, rows=self._scan(others).count()), added, F.col(column) != value)
+
+    def update(self, version: Version, keys: DataFrame, change: Transform) -> Version:
+        """Pass ``change`` a part of the table that includes all rows with these ``keys``, and store its result."""
+        if version.rows >= MIN_PATCHED_ROWS and (version.patch is None or list(version.key) == keys.columns):
+            hashes = keys.select(F.xxhash64(*keys.columns).alias("key_hash"), F.lit(True).alias("is_new"))
+            if version.moved:
+                hashes = hashes.unionByName(self._scan(version.moved).withColumn("is_new", F.lit(False)))
+            moved = self.write(hashes.groupBy("key_hash").agg(F.bool_and("is_new").alias("is_new")))
+            if moved.rows <= MAX_PATCHED_SHARE * version.rows:
+                patched = replace(version, key=keys.columns, moved=moved)
+                part = self._by_hash(self._scan(version), patched, "left_semi", only_new=True)
+                if version.patch:
+                    part = part.unionByName(self._scan(version.patch))
+                return replace(patched, patch=self.write(change(part)))
+        return self.write(change(self.read(version)), version.partition_by)
+
+    def _extend(self, version: Version, added: Version, still_valid: Column) -> Version:
+        """Add folders to a version. Their rows with a moved key join the patch rows that are ``still_valid``."""
+        extended = replace(version, folders=[*version.folders, *added.folders], rows=version.rows + added.rows)
+        if version.patch is None:
+            return extended if added.rows else version
+        shadowed = self._by_hash(self._scan(added), version, "left_semi")
+        return replace(extended, patch=self.write(self._scan(version.patch).where(still_valid).unionByName(shadowed)))
+
+    def _by_hash(self, rows: DataFrame, version: Version, how: str, only_new: bool = False) -> DataFrame:
+        moved = self._scan(version.moved)
+        hashes = broadcast_if_small((moved.where("is_new") if only_new else moved).drop("is_new"), version.moved.rows)
+        return rows.join(hashes, F.xxhash64(*version.key) == F.col("key_hash"), how)
+
+    def _scan(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(json.loads(version.schema))
+        paths = sorted(f"{self.root}/{folder}" for folder in version.folders)
+        if not (version.partition_by and paths):
+            return self.spark.read.schema(schema).parquet(*paths)
+        scans = (
+            self.spark.read.schema(schema).option("basePath", base).parquet(*partitions)
+            for base, partitions in groupby(paths, posixpath.dirname)
+        )
+        return union_all(scans).select(*schema.names)
