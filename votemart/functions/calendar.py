@@ -5,7 +5,7 @@ Times are ``timestamp_ntz`` and are never converted to an instant, so the sessio
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,8 +41,8 @@ def parse_written_time(text: Column, now: datetime) -> Column:
 
 
 def microseconds(time: Column) -> Column:
-    """A wall-clock time as a number that keeps its order."""
-    return F.timestamp_diff("MICROSECOND", wall_clock(datetime(1970, 1, 1)), time)
+    """A wall-clock time as a number. ``timestamp_diff`` won't do: it skips the session zone's missing hours."""
+    return F.call_function("div", time - wall_clock(datetime(1970, 1, 1)), F.lit(timedelta(microseconds=1)))
 
 
 def month_start(time: Column) -> Column:

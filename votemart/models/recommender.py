@@ -21,14 +21,14 @@ from votemart.schemas import PAIR
 from votemart.session import materialize, materialize_counted, materialize_measured
 
 # An upvote loses half its heat every so many days. Heat is kept in whole units, so that sums are repeatable.
-_HALF_LIFE_DAYS = 60
-_FRESH_HEAT = 1_000_000
+HALF_LIFE_DAYS = 60
+FRESH_HEAT = 1_000_000
 
 # The overall trend weighs as much as this many of the user's own upvotes.
-_TREND_WEIGHT = 30
+TREND_WEIGHT = 30
 
 # One task lists at most this many places of a shelf for one user.
-_PLACES_PER_TASK = 100_000
+PLACES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class History:
     def before(cls, cutoff: datetime, votes: DataFrame, images: DataFrame) -> History:
         past = votes.where(F.col("voted_at") < wall_clock(cutoff)).withColumn("upvoted", F.col("value") == 1)
         age = F.date_diff(F.lit(cutoff.date()), F.to_date("voted_at"))
-        heat = F.ceil(_FRESH_HEAT * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS))
+        heat = F.ceil(FRESH_HEAT * F.pow(F.lit(0.5), age / HALF_LIFE_DAYS))
         liked = past.where("upvoted").groupBy("image_id").agg(F.count("*").alias("upvotes"), F.sum(heat).alias("heat"))
         catalog = keyed(images, "image_id", "category_id").join(liked, "image_id", "left")
         owned = keyed(images, "image_id", "user_id").withColumn("upvoted", F.lit(False))
@@ -80,10 +80,10 @@ def _first_eligible(history: History, shelves: DataFrame, merit: str, count: int
     )
     visits, deepest = materialize_measured(visits, F.coalesce(F.max("depth"), F.lit(0)))
 
-    stretches = visits.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_TASK))))
-    if deepest > _PLACES_PER_TASK:
+    stretches = visits.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_TASK))))
+    if deepest > PLACES_PER_TASK:
         stretches = stretches.repartition(shuffle_partitions(shelves.sparkSession), "user_id", "start")
-    places = F.sequence("start", F.least("depth", F.col("start") + _PLACES_PER_TASK - 1))
+    places = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_TASK - 1))
     place = F.struct("shelf", "rank").alias("place")
     wanted = stretches.withColumn("rank", F.explode(places)).select("user_id", "own_upvotes", place)
     front, size = materialize_counted(ranked.where(F.col("rank") <= deepest).select(place, *shelves.columns))
@@ -103,7 +103,7 @@ def recommend(history: History, count: int) -> DataFrame:
         .union(by_category.select(_shelf(F.col("category_id")), "image_id", "heat", "share", F.expr("heat / category_heat")))
         .toDF("shelf", "image_id", "heat", "share", "share_of_category")
     )
-    affinity = _TREND_WEIGHT * F.coalesce("share", F.lit(0.0)) + F.col("own_upvotes") * F.col("share_of_category")
+    affinity = TREND_WEIGHT * F.coalesce("share", F.lit(0.0)) + F.col("own_upvotes") * F.col("share_of_category")
     scored = _first_eligible(history, shelves, "heat", count).groupBy(*PAIR).agg(F.max(affinity).alias("affinity"))
     best = first_rows_within(scored, "user_id", [F.desc("affinity"), "image_id"], count)
     return best.select("user_id", "position", "image_id", "affinity")
