@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votemart.operators.skew import join_dimension
-from votemart.session import materialize, materialize_counted
+from votemart.session import materialize, materialize_measured
 
 _HOURS = range(24)
 _SEED = 7
@@ -43,9 +43,9 @@ def _distance_to(centre: Column) -> Column:
 
 def segment_voters(votes: DataFrame, segments: int, min_votes: int) -> Segmentation:
     """Cluster hour profiles by k-means. ``distance`` is to the exact mean profile of the member's final segment."""
-    profiles, count = materialize_counted(hour_profiles(votes, min_votes))
+    profiles, differ = materialize_measured(hour_profiles(votes, min_votes), F.min("profile") != F.max("profile"))
     nearest = F.lit(0)
-    if count:
+    if differ:
         points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
         centres = KMeans(k=segments, seed=_SEED, tol=1e-3).fit(points).clusterCenters()
         distances = F.array(*(_distance_to(F.lit(centre.tolist())) for centre in centres))

@@ -30,6 +30,7 @@ _PARSING = {
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -67,13 +68,20 @@ def _schema(table: Table, columns: Sequence[str]) -> str:
 
 
 def _parse_csv(spark: SparkSession, path: str, table: Table, now: datetime) -> DataFrame:
-    """The header says which of the table's columns the files have, and in which order."""
-    header = spark.read.text(path).first()
-    columns = [name.strip('"') for name in header[0].split(",")] if header else table.columns
+    """The header says which of the table's columns the files have, in which order, and how their lines end."""
+    (header,) = spark.read.text(path, lineSep="\n").first() or [",".join(table.columns)]
+    columns = [name.strip('"\r') for name in header.split(",")]
     if not set(columns) <= set(table.columns):
         raise ValueError(f"the header {columns} of {path} doesn't fit the table {table.name}")
-    # Spark reads a quoted "" as null too, unless it is told that some other text stands for null.
-    options = {**_CSV_DIALECT, **_PARSING, "multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
+    options = {
+        **_CSV_DIALECT,
+        **_PARSING,
+        "lineSep": "\r\n" if header.endswith("\r") else "\n",
+        "multiLine": "true",
+        "enforceSchema": "false",
+        # Spark reads a quoted "" as null too, unless it is told that some other text stands for null.
+        "nullValue": uuid.uuid4().hex,
+    }
     records = spark.read.schema(_schema(table, columns)).options(**options).csv(path)
     omitted = {column: _default(table, column, now) for column in table.columns if column not in columns}
     return records.withColumns({**omitted, "file": F.col("_metadata.file_path")})
