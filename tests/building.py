@@ -30,7 +30,8 @@ Rows = Iterable[tuple | dict]
 def arrow_table(ddl: str, rows: Rows) -> pa.Table:
     """Rows are dicts or tuples; columns that they leave out are null."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, ddl: str, rows: Rows) -> DataFrame:

@@ -73,8 +73,8 @@ def _stored_tables(pick: random.Random) -> dict[str, list]:
         ],
         "votes": [(-index, *pair, pick.choice([1, 1, 1, -1]), _time(pick)) for index, pair in enumerate(pairs)],
         "tags": list(zip(TAGS, ["", "sea", "Sea", "sea ", "café", "café", "x" * 50, "unused"])),
-        "image_tags": list(
-            dict.fromkeys((pick.choice([*IMAGES, UNKNOWN]), pick.choice([*TAGS[:-1], 0, 0, UNKNOWN])) for _ in range(110))
+        "image_tags": sorted(
+            {(pick.choice([*IMAGES, UNKNOWN]), pick.choice([*TAGS[:-1], 0, 0, UNKNOWN])) for _ in range(110)}
         ),
     }
 
@@ -158,5 +158,5 @@ def _imports(pick: random.Random) -> dict[str, list]:
 def odd_tables(seed: int = 1) -> dict[str, list]:
     """The rows of all twelve input tables."""
     pick = random.Random(seed)
-    feeds = {"periodic_deltas": _corrections(pick), "catalog_edits": _edits(pick), **_vote_feeds(pick), **_imports(pick)}
-    return {**_stored_tables(pick), **feeds}
+    feeds = {"periodic_deltas": _corrections(pick), "catalog_edits": _edits(pick), **_vote_feeds(pick)}
+    return {**feeds, **_imports(pick), **_stored_tables(pick)}

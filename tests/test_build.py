@@ -75,4 +75,5 @@ def test_rebuild_replaces_corrupt_metrics_and_leaves_tag_stats_until_their_refre
     assert rows_of(rebuild_all_metrics(spark, source, mart_dir)) == healthy
     assert stored(spark, mart_dir, "tag_stats") == stale
     refreshed = tag_stats_refresh(spark, source, mart_dir, run_time=datetime(1970, 1, 2))
-    assert rows_of(refreshed.selectExpr("total_votes", "unix_seconds(last_refreshed) AS at")) == [(0, 86400), (5, 86400)]
+    stamps = rows_of(refreshed.selectExpr("total_votes", "unix_seconds(last_refreshed) AS seconds"))
+    assert stamps == [(0, 86_400), (5, 86_400)]

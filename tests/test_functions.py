@@ -75,7 +75,8 @@ def test_only_real_times_in_the_exact_format_are_parsed(spark):
     now = datetime(2030, 1, 2)
     good = {"DEFAULT": now, "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
     bad = ["", "default", "2025-02-29 00:00:00", "2025-10-01T00:00:00", "0000-01-01 00:00:00", "2025-10-01 00:00:00\n"]
-    parsed = frame(spark, "text string", zip([*good, *bad])).select("text", calendar.parse_written_time(F.col("text"), now))
+    texts = frame(spark, "text string", zip([*good, *bad]))
+    parsed = texts.select("text", calendar.parse_written_time(F.col("text"), now))
     assert dict(parsed.collect()) == good | dict.fromkeys(bad)
 
 

@@ -73,6 +73,7 @@ def test_a_cut_timeline_equals_a_whole_one(events):
     def looked_at(timeline):
         rows = timeline.with_previous(events, "previous", "value")
         rows = timeline.with_previous(rows, "last_rare", "value", among=F.col("value") == 49)
-        return rows_of(timeline.with_earlier_count(timeline.with_next(rows, "next", "value"), "ups", F.col("value") > 0))
+        rows = timeline.with_next(rows, "next", "value")
+        return rows_of(timeline.with_earlier_count(rows, "ups", F.col("value") > 0))
 
     assert looked_at(cut) == looked_at(whole)

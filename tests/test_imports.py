@@ -28,7 +28,8 @@ def test_a_long_chain_of_clashes_is_settled_in_order(spark, monkeypatch):
     monkeypatch.setattr(operators, "REPLAYED_LINES", 900)
     pick = random.Random(5)
     lines = [(line, f"n{line // 2}", f"e{(line + 1) // 2}") for line in range(2_000)]
-    lines += [(2_000 + line, f"n{pick.randrange(1_200)}", pick.choice(["none", None, f"e{line}"])) for line in range(600)]
+    for line in range(2_000, 2_600):
+        lines.append((line, f"n{pick.randrange(1_200)}", pick.choice(["none", None, f"e{line - 2_000}"])))
     lines += [(-1, None, None)]
     pick.shuffle(lines)
     rows = frame(spark, LINES, lines)

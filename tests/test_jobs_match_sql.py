@@ -19,7 +19,8 @@ def runs(request, spark, data_dir, odd_dir):
     """The input folder and the pending result of each selected job. They run side by side to save time."""
     calls = [item.callspec.params for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch:
-        session, folder = (as_if_large(spark, patch), odd_dir) if request.param == "odd" else (spark, data_dir("sf0.001"))
+        is_odd = request.param == "odd"
+        session, folder = (as_if_large(spark, patch), odd_dir) if is_odd else (spark, data_dir("sf0.001"))
         pool = ThreadPoolExecutor(max_workers=6)
         names = [call["name"] for call in calls if call["runs"] == request.param]
         yield folder, {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in names}

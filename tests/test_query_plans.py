@@ -31,12 +31,11 @@ def test_subtree_metrics_scan_two_columns_of_the_votes_once(spark, odd_dir, plan
     assert "ReadSchema: struct<id:bigint,category_id:bigint>" in plan
 
 
-def test_all_grains_take_one_scan_and_one_expansion(spark, odd_dir, plan_of):
+def test_all_grains_take_one_scan_and_two_shuffles(spark, odd_dir, plan_of):
     mart = Mart(spark, odd_dir)
     tallies = metric_operators.attach_category(vote_tallies(mart.read("votes")), mart.read("images"))
     plan = plan_of(periodic.all_grains(tallies, layers.hierarchy_of(mart)))
-    assert (plan.count("votes.parquet"), steps(plan, "Expand")) == (1, 1)
-    assert steps(plan, "Exchange") <= 3 and not steps(plan, "SortAggregate")
+    assert (plan.count("votes.parquet"), steps(plan, "Exchange"), steps(plan, "SortAggregate")) == (1, 2, 0)
 
 
 def test_row_checks_need_no_shuffle(spark, odd_dir, plan_of):
@@ -50,7 +49,8 @@ def test_top_lists_are_trimmed_before_their_shuffle(spark, odd_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [trends.quarterly_engagement_trend, tags.tag_cooccurrence, audience.voter_profiles, rankings.image_score_ranks]
+    "job",
+    [trends.quarterly_engagement_trend, tags.tag_cooccurrence, audience.voter_profiles, rankings.image_score_ranks],
 )
 def test_nothing_is_broadcast_beyond_the_sessions_limit(large_spark, odd_dir, plan_of, job):
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan_of(job(large_spark, odd_dir)))

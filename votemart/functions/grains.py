@@ -1,13 +1,14 @@
 """The time grains of the periodic table.
 
 A bucket belongs to one category and one calendar year. Its grain names the further dimensions that it has; all
-others are null.
+others are null. ``bucket_id`` packs the grain and those ten dimensions into one number, so that aggregations and
+upserts work on three key columns instead of thirteen, and a coarser bucket is a finer one with some bits cleared.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ GRAINS = (
     "hour",
 )
 
+# Each field of a bucket id holds the place of its value among the possible ones, from 1, or 0 for null.
+_FIELDS = {"grain": GRAINS, **DOMAINS}
+_WIDTH = {name: len(values).bit_length() for name, values in _FIELDS.items()}
+_SHIFT = dict(zip(_WIDTH, accumulate(_WIDTH.values(), initial=0)))
+
 
 def grain_dimensions(grain: str) -> list[str]:
     """The dimensions that a grain has besides the year."""
@@ -63,19 +69,49 @@ def grain_dimensions(grain: str) -> list[str]:
     return [] if grain == "year" else grain.split("+")
 
 
-def _bit(dimension: str) -> int:
-    return 1 << (len(DIMENSIONS) - 1 - DIMENSIONS.index(dimension))
+def grain_of_bucket() -> Column:
+    """The grain that names exactly the non-null dimensions of a row; null if there is none."""
+    present = F.concat_ws("+", *(F.when(F.isnotnull(name), name) for name in DIMENSIONS))
+    return F.when(present == "", "year").when(present.isin(*GRAINS), present)
 
 
-def grain_label(absent: Column) -> Column:
-    """The grain for a bit mask of absent dimensions, as ``grouping_id()`` gives it; null if no grain has that mask."""
-    masks = {grain: sum(_bit(name) for name in DIMENSIONS if name not in grain_dimensions(grain)) for grain in GRAINS}
-    return F.coalesce(*(F.when(absent == mask, grain) for grain, mask in masks.items()))
+def _sql_array(values: Sequence) -> str:
+    return f"array({', '.join(map(repr, values))})"
 
 
-def grain_of_bucket() -> Column:
-    """The grain that names exactly the non-null dimensions of a row; null if there is none."""
-    return grain_label(reduce(add, (F.isnull(name).cast("int") * _bit(name) for name in DIMENSIONS)))
+def _field_mask(name: str) -> int:
+    return (2 ** _WIDTH[name] - 1) << _SHIFT[name]
+
+
+def bucket_id(fields: Sequence[str] = tuple(_FIELDS)) -> Column:
+    """Pack a row's ``grain`` and dimension columns, which must be null or within their domains."""
+
+    def place(name: str) -> str:
+        values = _FIELDS[name]
+        if isinstance(values, range):
+            return f"{name} + {1 - values.start}"
+        return f"array_position({_sql_array(values)}, {name})"
+
+    return F.expr(" | ".join(f"shiftleft(coalesce({place(name)}, 0L), {_SHIFT[name]})" for name in fields))
+
+
+def buckets_of_hour(clock_hour: str) -> Column:
+    """The ids of the 19 buckets that contain a clock hour, given as the ``bucket_id`` of all ten dimensions."""
+    masks = (sum(map(_field_mask, grain_dimensions(grain))) for grain in GRAINS)
+    ids = (f"({clock_hour} & {mask}L) | {place}" for place, mask in enumerate(masks, start=1))
+    return F.expr(f"array({', '.join(ids)})")
+
+
+def bucket_fields() -> dict[str, Column]:
+    """Unpack the column ``bucket_id`` into the grain and the ten dimensions."""
+
+    def value(name: str) -> str:
+        values, place = _FIELDS[name], f"int(shiftright(bucket_id & {_field_mask(name)}L, {_SHIFT[name]}))"
+        if isinstance(values, range):
+            return f"nullif({place}, 0) - {1 - values.start}"
+        return f"get({_sql_array(values)}, {place} - 1)"
+
+    return {name: F.expr(value(name)) for name in _FIELDS}
 
 
 def out_of_domain(dimension: str, strict: bool = False) -> Column:

@@ -19,7 +19,7 @@ from votemart.functions.calendar import wall_clock
 from votemart.operators.frames import keyed
 from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.skew import join_dimension
-from votemart.session import materialize, materialize_measured
+from votemart.session import materialize, materialize_counted, materialize_measured
 
 # Every rate starts from this many imaginary votes at the overall rate.
 _PRIOR_VOTES = 6
@@ -49,18 +49,21 @@ def _surroundings(per_image: DataFrame, image_tags: DataFrame, base_rate: float)
     own_groups = per_image.unpivot(["image_id", "up", "seen"], ["owner_id", "category_id", "root_id"], "kind", "id")
     tagged = per_image.join(image_tags, "image_id").withColumns({"kind": F.lit("tag_id"), "id": F.col("tag_id")})
     members = own_groups.unionByName(tagged.select(*own_groups.columns)).dropna(subset=["id"])
-    members = members.withColumn("group", F.struct("kind", "id"))
-    compared = join_dimension(members, _evidence(members, "group", "group"), "group", spread_by="image_id")
+    members, count = materialize_counted(members)
+    groups = _evidence(members, "group", "kind", "id")
+    compared = join_dimension(members, groups, ["kind", "id"], spread_by="image_id", dimension_rows=count)
     lean = _others_lean("group", base_rate)
     leans = (F.avg(F.when(F.col("kind") == kind, lean)).alias(f"{kind}_lean") for kind in _SURROUNDINGS)
     return compared.groupBy("image_id").agg(*leans)
 
 
-def _features(votes: DataFrame, per_image: DataFrame, image_tags: DataFrame, images: int, base_rate: float) -> DataFrame:
+def _features(
+    votes: DataFrame, per_image: DataFrame, image_tags: DataFrame, image_count: int, base_rate: float
+) -> DataFrame:
     """Each vote with its ``_FEATURES``."""
     own = per_image.selectExpr("image_id", "root_id", "up AS image_up", "seen AS image_seen")
     about_image = own.join(_surroundings(per_image, image_tags, base_rate), "image_id", "left")
-    placed = join_dimension(votes, about_image, "image_id", spread_by="id", dimension_rows=images)
+    placed = join_dimension(votes, about_image, "image_id", spread_by="id", dimension_rows=image_count)
     placed = materialize(placed.withColumn("taste", F.struct("user_id", "root_id")))
     rows = join_dimension(placed, _evidence(votes, "voter", "user_id"), "user_id", spread_by="id")
     rows = join_dimension(rows, _evidence(placed, "taste", "taste"), "taste", spread_by="id", distributed_like=placed)

@@ -98,10 +98,9 @@ def recommend(history: History, count: int) -> DataFrame:
     warm = shared.where(F.col("category_id").isNotNull() & (F.col("heat") > 0))
     category_heat = catalog.groupBy("category_id").agg(F.sum("heat").alias("category_heat"))
     by_category = join_dimension(warm, category_heat, "category_id", spread_by="image_id", distributed_like=catalog)
-    shelves = (
-        shared.select(_shelf(), "image_id", "heat", "share", F.lit(0.0))
-        .union(by_category.select(_shelf(F.col("category_id")), "image_id", "heat", "share", F.expr("heat / category_heat")))
-        .toDF("shelf", "image_id", "heat", "share", "share_of_category")
+    columns = ("image_id", "heat", "share")
+    shelves = shared.select(_shelf().alias("shelf"), *columns, F.lit(0.0).alias("share_of_category")).union(
+        by_category.select(_shelf(F.col("category_id")), *columns, F.expr("heat / category_heat"))
     )
     affinity = TREND_WEIGHT * F.coalesce("share", F.lit(0.0)) + F.col("own_upvotes") * F.col("share_of_category")
     scored = _first_eligible(history, shelves, "heat", count).groupBy(*PAIR).agg(F.max(affinity).alias("affinity"))

@@ -44,7 +44,7 @@ def uploaders(users: DataFrame, images: DataFrame, votes: DataFrame) -> DataFram
 
 
 def voters(users: DataFrame, votes: DataFrame) -> DataFrame:
-    """Per user: votes cast, their score, days active, and how often the other voters on an image leaned the same way."""
+    """Per user: votes cast, their score, days active, and how often an image's other voters leaned the same way."""
     verdicts = votes.groupBy("image_id").agg(F.sum("value").alias("net"))
     judged = join_dimension(vote_tallies(votes), verdicts, "image_id", spread_by="user_id")
     accord = F.col("value") * (F.col("net") - F.col("value"))

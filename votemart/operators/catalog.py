@@ -86,7 +86,8 @@ class Cascade:
         return self.mark(table, rows).where(F.col("effect").isNotNull())
 
     def _pointers(self, table: Table, action: OnDelete) -> dict[str, str]:
-        return {key.column: key.parent for key in table.foreign_keys if key.on_delete is action and key.parent in self.gone}
+        hit = (key for key in table.foreign_keys if key.parent in self.gone)
+        return {key.column: key.parent for key in hit if key.on_delete is action}
 
     def _join(
         self, table: Table, rows: DataFrame, column: str, parent: str, how: str, like: DataFrame | None = None
@@ -138,8 +139,8 @@ def categorise_at_commit(tallies: DataFrame, images: DataFrame, moves: DataFrame
     moves = moves.withColumnRenamed("id", "image_id")
     # Doubling the time leaves room to put a move just before the changes of the same instant.
     changes = add_up(tallies, "image_id", (microseconds(F.col("changed_at")) * 2 + 1).alias("tick"))
-    move = F.struct("seq", "new_category_id").alias("move")
-    moving = moves.groupBy("image_id", (microseconds(F.col("edited_at")) * 2).alias("tick")).agg(F.max(move).alias("move"))
+    move = F.max(F.struct("seq", "new_category_id")).alias("move")
+    moving = moves.groupBy("image_id", (microseconds(F.col("edited_at")) * 2).alias("tick")).agg(move)
     events = materialize(changes.unionByName(moving, allowMissingColumns=True))
     placed = Timeline.of(events, ["image_id"], "tick").with_earlier_max(events, "last_move", F.col("move"))
     stays = add_up(placed.where(F.col("move").isNull()), "image_id", "last_move")

@@ -9,6 +9,7 @@ from votemart.functions.calendar import month_start
 from votemart.functions.deltas import DELETE, INSERT, is_vote_op, is_vote_value, op_sign
 from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.metrics import attach_category
+from votemart.operators.skew import join_dimension
 from votemart.operators.timeline import Timeline
 from votemart.schemas import PAIR
 
@@ -39,8 +40,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def deciding_changes(fresh: DataFrame, applied: DataFrame) -> DataFrame:
     """The latest ``fresh`` change of each pair, unless a later one has already been ``applied``."""
     latest = latest_changes(fresh)
-    rivals = applied.join(latest, list(PAIR), "left_semi").groupBy(*PAIR).agg(F.max("seq").alias("applied_seq"))
-    compared = latest.join(rivals, list(PAIR), "left")
+    rivals = join_dimension(applied, latest.select(*PAIR), PAIR, spread_by="seq", how="left_semi")
+    compared = latest.join(rivals.groupBy(*PAIR).agg(F.max("seq").alias("applied_seq")), list(PAIR), "left")
     return compared.where("applied_seq IS NULL OR seq > applied_seq").drop("applied_seq")
 
 

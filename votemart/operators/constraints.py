@@ -143,8 +143,8 @@ def orphan_rows(read: ReadTable, tables: Sequence[Table], usage: DataFrame) -> D
     for name, (table, key) in foreign_keys(tables).items():
         if name in broken:
             ids = keyed(orphans.where(F.col("reference") == name), key.column)
-            spread_by = table.column_besides(key.column)
-            rows = join_dimension(read(table.name), ids, key.column, spread_by, "left_semi", dimension_rows=broken[name])
+            rows, spread_by = read(table.name), table.column_besides(key.column)
+            rows = join_dimension(rows, ids, key.column, spread_by, "left_semi", dimension_rows=broken[name])
             record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
             found.append(rows.select(F.lit(name), key.column, record).toDF(*found[0].columns))
     return union_all(found)

@@ -40,7 +40,7 @@ def subtree_voters(votes: DataFrame, images: DataFrame, hierarchy: Hierarchy) ->
 def rolling_voters(votes: DataFrame, spans: Sequence[int]) -> DataFrame:
     """For every date from the first vote to the last: its votes, and the estimated voters of each span up to it."""
     days = materialize(votes.groupBy(F.to_date("voted_at").alias("day")).agg(*_voter_summary()))
-    calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("dates")).select(F.explode("dates").alias("vote_date"))
+    calendar = days.select(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("vote_date"))
     reach = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     windows = reach.groupBy(F.date_add("day", "age").alias("vote_date")).agg(
         F.sum(F.when(F.col("age") == 0, F.col("total_votes"))).alias("total_votes"),
@@ -77,7 +77,7 @@ def heavy_images(votes: DataFrame, share: float) -> DataFrame:
     months = votes.groupBy(F.year("voted_at").alias("year"), F.month("voted_at").alias("month")).agg(
         F.count("*").alias("month_votes"), leaders.alias("leaders")
     )
-    images = months.withColumn("leader", F.explode("leaders")).select(
-        "year", "month", F.col("leader.item").alias("image_id"), "month_votes", F.col("leader.count").alias("estimated_votes")
+    images = months.withColumn("leader", F.explode("leaders")).selectExpr(
+        "year", "month", "leader.item AS image_id", "month_votes", "leader.count AS estimated_votes"
     )
     return images.where(F.col("estimated_votes") >= F.col("month_votes") * share * 0.75)

@@ -17,17 +17,18 @@ def upvote_edges(votes: DataFrame, images: DataFrame) -> DataFrame:
     return upvotes.groupBy("user_id", "owner_id").agg(F.count("*").alias("upvotes"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = join_dimension(edges, lowest, "low", spread_by="high", how="left", dimension_rows=count)
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int, like: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+    linked = join_dimension(edges, lowest, "high", spread_by="low", dimension_rows=count, distributed_like=like)
+    return linked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, current = materialize_measured(edges, fingerprint)
     previous = None
     while current != previous:
-        previous = current
-        edges, current = materialize_measured(_small_star(_large_star(edges)), fingerprint)
+        previous, count = current, current[0]
+        edges, current = materialize_measured(_small_star(_large_star(edges, count), count, like=edges), fingerprint)
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("node", "component")
 
@@ -51,12 +52,13 @@ def rings(edges: DataFrame, min_upvotes: int, min_members: int) -> DataFrame:
     """The members of each group that is connected by partners: users who give each other ``min_upvotes`` or more."""
     ends = (F.greatest("user_id", "owner_id").alias("high"), F.least("user_id", "owner_id").alias("low"))
     backing = edges.where(F.col("upvotes") >= min_upvotes).groupBy(*ends).count()
-    partners = materialize(backing.where(F.col("count") == 2).drop("count"))
+    partners, pair_count = materialize_counted(backing.where(F.col("count") == 2).drop("count"))
     members = connected_components(partners).toDF("user_id", "ring_id")
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size")).where(F.col("ring_size") >= min_members)
     ends_of_pairs = partners.select(F.explode(F.array("high", "low")).alias("user_id"))
     degrees = ends_of_pairs.groupBy("user_id").agg(F.count("*").alias("partners"))
-    return members.join(degrees, "user_id").join(sizes, "ring_id").select("user_id", "ring_id", "ring_size", "partners")
+    sized = join_dimension(members, sizes, "ring_id", spread_by="user_id", dimension_rows=pair_count)
+    return sized.join(degrees, "user_id")
 
 
 def page_rank(users: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -72,7 +74,7 @@ def page_rank(users: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     known = join_dimension(known, keyed(users, "owner_id"), "owner_id", "user_id", "left_semi", distributed_like=edges)
     given = known.groupBy("user_id").agg(F.sum("upvotes").alias("given"))
     shares = join_dimension(known, given, "user_id", "owner_id", dimension_rows=population, distributed_like=edges)
-    shares = materialize(shares.select("user_id", "owner_id", (damping * F.col("upvotes") / F.col("given")).alias("share")))
+    shares = materialize(shares.select("user_id", "owner_id", (damping * F.expr("upvotes / given")).alias("share")))
     inflow, earners = materialize_counted(shares.groupBy("owner_id").agg(F.sum("share").alias("share")))
     earning = inflow.select(F.col("owner_id").alias("user_id"))
     relayed = materialize(join_dimension(shares, earning, "user_id", "owner_id", "left_semi", dimension_rows=earners))

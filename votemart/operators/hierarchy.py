@@ -24,11 +24,13 @@ def _extend(chains: DataFrame, lookup: DataFrame) -> DataFrame:
         link = f"next_{hop - 1}"
         joined = joined.join(lookup.toDF(link, f"chain_{hop}", f"root_{hop}", f"next_{hop}"), link, "left")
     hops = range(_HOPS_PER_PASS + 1)
-    return joined.select(
+    parts = ", ".join(f"coalesce(chain_{hop}, array())" for hop in hops)
+    roots = ", ".join(f"root_{hop}" for hop in hops)
+    return joined.selectExpr(
         "category_id",
-        F.array_distinct(F.concat(*(F.coalesce(f"chain_{hop}", F.array()) for hop in hops))).alias("chain"),
-        F.coalesce(*(f"root_{hop}" for hop in hops)).alias("root_id"),
-        F.col(f"next_{_HOPS_PER_PASS}").alias("next_id"),
+        f"array_distinct(concat({parts})) AS chain",
+        f"coalesce({roots}) AS root_id",
+        f"next_{_HOPS_PER_PASS} AS next_id",
     )
 
 
@@ -46,22 +48,17 @@ class Hierarchy:
     @classmethod
     def of(cls, categories: DataFrame) -> Hierarchy:
         """Follow all parent chains at once. A chain ends at a null or unknown parent, or before an id repeats."""
-        chains = lookup = categories.select(
-            F.col("id").alias("category_id"),
-            F.array("id").alias("chain"),
-            F.when(F.col("parent_id").isNull(), F.col("id")).alias("root_id"),
-            F.col("parent_id").alias("next_id"),
+        chains = lookup = categories.selectExpr(
+            "id AS category_id", "array(id) AS chain", "if(parent_id IS NULL, id, NULL) AS root_id", "parent_id"
         )
-        unfinished = F.count_if(F.array_contains("chain", F.col("next_id")).eqNullSafe(False))
-        progress = F.struct(unfinished, F.coalesce(F.sum(F.size("chain")), F.lit(0)))
+        progress = F.expr("(count_if(NOT array_contains(chain, next_id)), coalesce(sum(size(chain)), 0))")
         while True:
             chains, (open_chains, size) = materialize_measured(_extend(chains, lookup), progress)
             if not open_chains:
                 break
             lookup = broadcast_if_small(chains, size)
-        links = chains.select("category_id", "root_id", F.posexplode("chain").alias("depth", "ancestor_id"))
-        is_root = F.col("ancestor_id").eqNullSafe(F.col("root_id"))
-        return cls(links.select("category_id", "ancestor_id", "depth", is_root.alias("is_root")), size)
+        links = chains.selectExpr("*", "posexplode(chain) AS (depth, ancestor_id)")
+        return cls(links.selectExpr("category_id", "ancestor_id", "depth", "ancestor_id <=> root_id AS is_root"), size)
 
     def attach_ancestors(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per ``ancestor_id`` of its category, itself included. Unknown categories drop out."""

@@ -20,7 +20,8 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     Range bounds come from a sample, so the result is materialized for every reader to see the same ranges.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places))
 
 
 def _range_sizes(ranges: DataFrame, *group: str) -> DataFrame:

@@ -10,9 +10,10 @@ from votemart.functions.deltas import DELTA_OF
 from votemart.functions.grains import (
     BUCKET,
     DIMENSIONS,
-    GRAINS,
+    bucket_fields,
+    bucket_id,
+    buckets_of_hour,
     grain_dimensions,
-    grain_label,
     grain_of_bucket,
     out_of_domain,
 )
@@ -21,35 +22,31 @@ from votemart.operators.constraints import flag_known
 from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.metrics import roll_up
 from votemart.operators.skew import join_dimension, shuffle_partitions
-from votemart.operators.tallies import STAMP, add_to_stored, add_up, stamped, sums
+from votemart.operators.tallies import STAMP, add_to_stored, add_up, amounts, stamped
 
-ROW_KEY = ("grain", *BUCKET)
+ROW_KEY = ("category_id", "year", "bucket_id")
 
 # The grain of corrections whose dimensions form none of the 19.
 OTHER_GRAIN = "other"
 
 
 def all_grains(tallies: DataFrame, hierarchy: Hierarchy) -> DataFrame:
-    """Totals per category subtree and bucket of ``voted_at`` at every grain, from tallies with a ``category_id``.
+    """Totals per ``ROW_KEY`` at every grain of ``voted_at``, from tallies that have a ``category_id``.
 
     Every bucket is a union of clock hours. Tallies are therefore summed per category and hour first, and only those
     sums are copied to ancestors and grains; from there on the work is bounded by the calendar, not by the votes.
     """
-    hours = add_up(tallies, "category_id", F.to_date("voted_at").alias("date"), F.hour("voted_at").alias("hour"))
-    # With a category's whole year in one task, the grouping sets are complete before their shuffle. The explicit
-    # partition count stops Spark from merging tasks whose few input rows are about to be multiplied.
-    clustered = (
-        hierarchy.fan_out(hours)
-        .withColumn("year", F.year("date"))
-        .repartition(shuffle_partitions(tallies.sparkSession), "category_id", "year")
-    )
-    subtree_hours = add_up(clustered, "category_id", "year", "date", "hour")
-    sets = [["category_id", "year", *grain_dimensions(grain)] for grain in GRAINS]
-    return (
-        subtree_hours.withColumns(date_and_hour_dimensions(F.col("date"), F.col("hour")))
-        .groupingSets(sets, *BUCKET)
-        .agg(grain_label(F.grouping_id()).alias("grain"), *sums(tallies))
+    own_hours = (
+        add_up(tallies, "category_id", F.to_date("voted_at").alias("date"), F.hour("voted_at").alias("hour"))
+        .withColumns(date_and_hour_dimensions(F.col("date"), F.col("hour")))
+        .select("category_id", "year", bucket_id(DIMENSIONS).alias("clock_hour"), *amounts(tallies))
     )
+    # No bucket spans categories or years, so this one shuffle serves both sums below. Its explicit partition count
+    # stops Spark from merging tasks whose few input rows are about to be multiplied.
+    tasks = shuffle_partitions(tallies.sparkSession)
+    years = hierarchy.fan_out(own_hours).repartition(tasks, "category_id", "year")
+    subtree_hours = add_up(years, "category_id", "year", "clock_hour")
+    return add_up(subtree_hours.withColumn("bucket_id", F.explode(buckets_of_hour("clock_hour"))), *ROW_KEY)
 
 
 def one_grain(tallies: DataFrame, hierarchy: Hierarchy, grain: str) -> DataFrame:
@@ -60,7 +57,14 @@ def one_grain(tallies: DataFrame, hierarchy: Hierarchy, grain: str) -> DataFrame
 
 
 def _table_rows(totals: DataFrame) -> DataFrame:
-    return totals.select(*ROW_KEY, *COUNTERS, bucket_score().alias("score"), *STAMP)
+    fields = bucket_fields()
+    named = totals.withColumns({**fields, "grain": F.coalesce(fields["grain"], F.lit(OTHER_GRAIN))})
+    return named.select("grain", *BUCKET, *COUNTERS, bucket_score().alias("score"), *STAMP, "bucket_id")
+
+
+def without_bookkeeping(periodic: DataFrame) -> DataFrame:
+    """The periodic table without the columns that serve only its upkeep."""
+    return periodic.drop("last_seq", "bucket_id")
 
 
 def as_built(totals: DataFrame) -> DataFrame:
@@ -100,10 +104,10 @@ def check_corrections(corrections: DataFrame, categories: DataFrame) -> DataFram
 
 
 def correction_tallies(corrections: DataFrame) -> DataFrame:
-    """Corrections as stamped deltas of the periodic table. Each is for one bucket and doesn't spread."""
+    """Valid corrections as stamped deltas of the periodic table. Each is for one bucket and doesn't spread."""
     counters = {counter: F.col(delta) for counter, delta in DELTA_OF.items()}
-    grain = F.coalesce(grain_of_bucket(), F.lit(OTHER_GRAIN))
-    return stamped(widen_dimensions(corrections).withColumns({**counters, "grain": grain}), "event_at")
+    labelled = corrections.withColumns({**counters, "grain": grain_of_bucket()})
+    return stamped(labelled.withColumn("bucket_id", bucket_id()), "event_at")
 
 
 def match_buckets(periodic: DataFrame, corrections: DataFrame) -> DataFrame:

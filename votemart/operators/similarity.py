@@ -37,12 +37,12 @@ def similar_images(votes: DataFrame, min_jaccard: float, min_shared: int) -> Dat
         return (shared >= min_shared) & (shared >= fans_of_both * (min_jaccard / (1 + min_jaccard) - _SLACK))
 
     # The smaller image's partner is at least as large; the larger one's has at least min_jaccard of its fans.
-    smaller = ranked.where(enough(F.col("rank"), F.col("fans") * 2)).toDF("user_id", "small", "small_fans", "small_rank")
+    smaller = ranked.where(enough(F.col("rank"), F.col("fans") * 2))
     larger = ranked.where(enough(F.col("rank"), F.col("fans") * (1 + min_jaccard)))
-    larger = larger.toDF("user_id", "large", "large_fans", "large_rank")
     both = F.col("small_fans") + F.col("large_fans")
     candidates = (
-        smaller.join(larger, "user_id")
+        smaller.toDF("user_id", "small", "small_fans", "small_rank")
+        .join(larger.toDF("user_id", "large", "large_fans", "large_rank"), "user_id")
         .where(F.expr("(small_fans, small) < (large_fans, large)") & enough(F.least("small_rank", "large_rank"), both))
         .select("small", "large", both.alias("both"))
         .distinct()
@@ -66,8 +66,8 @@ def similar_images(votes: DataFrame, min_jaccard: float, min_shared: int) -> Dat
 
 def _narrow_pairs(links: DataFrame) -> DataFrame:
     """Pair counts over images of bounded width. Images that have the same tags are paired only once."""
-    tag_sets = links.groupBy("image_id").agg(F.sort_array(F.collect_list("tag_id")).alias("tags")).groupBy("tags").count()
-    firsts = tag_sets.select("tags", "count", F.posexplode("tags").alias("index", "tag_a"))
+    tag_sets = links.groupBy("image_id").agg(F.sort_array(F.collect_list("tag_id")).alias("tags"))
+    firsts = tag_sets.groupBy("tags").count().select("tags", "count", F.posexplode("tags").alias("index", "tag_a"))
     later_tags = F.slice("tags", F.col("index") + 2, F.size("tags"))
     pairs = firsts.select("tag_a", F.explode(later_tags).alias("tag_b"), "count")
     return pairs.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("shared_images"))
@@ -98,7 +98,8 @@ def _wide_pairs(links: DataFrame, narrow: DataFrame) -> DataFrame:
         carried = others.select("image_id", F.col("tag_id").alias(other_side))
         return placed.join(carried, ["image_id", other_side]).select("tag_a", "tag_b")
 
-    return union_all([_tiled_pairs(recurring), looked_up("tag_a", "tag_b", links), looked_up("tag_b", "tag_a", recurring)])
+    with_lone_tag = [looked_up("tag_a", "tag_b", links), looked_up("tag_b", "tag_a", recurring)]
+    return union_all([_tiled_pairs(recurring), *with_lone_tag])
 
 
 def related_tags(image_tags: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(rows: DataFrame, count: int | None) -> bool:
+def _fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
     """Compare with the session's broadcast limit: a known count of fixed-width rows, or else Spark's size estimate."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if count is None:
@@ -57,7 +57,7 @@ def hot_slots(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: str,
     how: str = "inner",
     *,
@@ -73,14 +73,16 @@ def join_dimension(
     ``how`` is inner, left, left_semi or left_anti. Pass ``dimension_rows`` if the count is known, and
     ``distributed_like`` if a DataFrame that is cheaper to scan than ``facts`` has the same hot keys.
     """
+    columns = [key] if isinstance(key, str) else list(key)
     if _fits_broadcast(dimension, dimension_rows):
-        return facts.join(F.broadcast(dimension), key, how)
-    hot = hot_slots(facts if distributed_like is None else distributed_like, [key])
+        return facts.join(F.broadcast(dimension), columns, how)
+    measured = facts if distributed_like is None else distributed_like
+    hot = {} if _fits_broadcast(measured) else hot_slots(measured, columns)
     if not hot:
-        return facts.join(dimension, key, how)
-    slot = _slot(facts.sparkSession, [key])
+        return facts.join(dimension, columns, how)
+    slot = _slot(facts.sparkSession, columns)
     tasks_of_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     tasks = F.when(slot.isin(*hot), tasks_of_slot[slot]).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), tasks))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*columns, "_salt"], how).drop("_salt")

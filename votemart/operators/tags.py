@@ -34,7 +34,7 @@ def add_up_tags(rows: DataFrame, *key: str) -> DataFrame:
 def _linked(image_tags: DataFrame, images: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each link to one of ``images`` with what its image adds."""
     measured = images.join(metrics.select("image_id", *MEASURES), "image_id", "left")
-    return image_tags.join(_contributions(measured), "image_id")
+    return join_dimension(image_tags, _contributions(measured), "image_id", spread_by="tag_id")
 
 
 def tag_totals(tags: DataFrame, image_tags: DataFrame, images: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def tag_deltas(image_tags: DataFrame, images: DataFrame, metrics: DataFrame, ima
         }
     )
     known = changes.join(keyed(images, "image_id"), "image_id")
-    return add_up_tags(image_tags.join(known, "image_id"), "tag_id").drop("avg_score")
+    return add_up_tags(join_dimension(image_tags, known, "image_id", spread_by="tag_id"), "tag_id").drop("avg_score")
 
 
 def stale_tags(stored: DataFrame, deltas: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def weekly_top(weeks: DataFrame, hierarchy: Hierarchy, categories: DataFrame, pl
     They compete within their depth, because a category can never beat its own parent.
     """
     rivals = Window.partitionBy("year", "week_of_year", "depth").orderBy(F.desc("positive_votes"))
-    ranked = hierarchy.attach_root(weeks.where(F.col("positive_votes") > 0)).withColumn("week_rank", F.rank().over(rivals))
     return (
-        ranked.where(F.col("week_rank") <= places)
+        hierarchy.attach_root(weeks.where(F.col("positive_votes") > 0))
+        .withColumn("week_rank", F.rank().over(rivals))
+        .where(F.col("week_rank") <= places)
         .join(keyed(categories, "category_id", category_name="name"), "category_id")
         .select("year", "week_of_year", "category_id", "category_name", "depth", "week_rank", *COUNTERS)
     )

@@ -11,6 +11,7 @@ from votemart.defaults import SNAPSHOT_TIME
 from votemart.functions.deltas import delta_columns
 from votemart.operators import changelog
 from votemart.operators.feeds import split_feed
+from votemart.operators.periodic import without_bookkeeping
 from votemart.plans import layers
 from votemart.plans.layers import APPLIED_CHANGES, CATEGORY_METRICS, IMAGE_METRICS, PERIODIC
 from votemart.schemas import PAIR
@@ -81,7 +82,7 @@ def periodic_incremental(
     A withdrawal may therefore correct the buckets of years ago. Returns the buckets that changes have reached.
     """
     stored = _keep_current(Mart(spark, input_dir, mart_dir), PERIODIC, batches)
-    return stored.where(F.col("last_seq").isNotNull()).drop("last_seq")
+    return without_bookkeeping(stored.where(F.col("last_seq").isNotNull()))
 
 
 def votes_merge_changes(

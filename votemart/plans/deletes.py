@@ -155,8 +155,9 @@ def delete_categories_set_null(
 
 def delete_tags_cascade(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Remove tags and their links. Returns each image that lost a tag, with the ids of those it still has."""
-    deletion = apply_deletes(Mart(spark, input_dir, mart_dir), ["tags"], RUN_TIME)
-    links = deletion.cascade.mark(IMAGE_TAGS, deletion.before.read("image_tags"))
-    kept = F.sort_array(F.collect_list(F.when(F.col("effect").isNull(), F.col("tag_id"))))
-    images = links.groupBy("image_id").agg(F.count("effect").alias("removed_tags"), kept.alias("remaining_tag_ids"))
-    return images.where(F.col("removed_tags") > 0)
+    mart = Mart(spark, input_dir, mart_dir)
+    deletion = apply_deletes(mart, ["tags"], RUN_TIME)
+    lost_links = deletion.cascade.changed(IMAGE_TAGS, deletion.before.read("image_tags"))
+    lost = lost_links.groupBy("image_id").agg(F.count("*").alias("removed_tags"))
+    remaining = F.sort_array(F.collect_list("tag_id")).alias("remaining_tag_ids")
+    return lost.join(mart.read("image_tags"), "image_id", "left").groupBy(*lost.columns).agg(remaining)

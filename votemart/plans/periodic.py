@@ -33,7 +33,7 @@ def category_metrics_periodic(spark: SparkSession, input_dir: str, mart_dir: str
     mart = Mart(spark, input_dir, mart_dir)
     with mart.release() as release:
         layers.build_layers(release, [PERIODIC], SNAPSHOT_TIME)
-    return mart.read(PERIODIC).drop("last_seq")
+    return periodic.without_bookkeeping(mart.read(PERIODIC))
 
 
 def periodic_grain_slice(

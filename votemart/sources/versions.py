@@ -27,6 +27,9 @@ Transform = Callable[[DataFrame], DataFrame]
 MIN_PATCHED_ROWS = 100_000
 MAX_PATCHED_SHARE = 0.5
 
+# Once a stream has appended this many folders to a table, they are merged into one.
+MAX_APPENDED_FOLDERS = 100
+
 
 @dataclass(frozen=True)
 class Version:
@@ -79,11 +82,15 @@ class TableFolders:
         writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         folders = [folder]
         if partition_by:
-            folders = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names() if "=" in name]
+            entries = Folder(self.spark, f"{self.root}/{folder}").names()
+            folders = [f"{folder}/{entry}" for entry in entries if entry.startswith(f"{partition_by[0]}=")]
         return Version(folders, rows.schema.json(), written.get["rows"], partition_by)
 
     def append(self, version: Version, rows: DataFrame) -> Version:
         """``version`` with ``rows`` added."""
+        if len(version.folders) > MAX_APPENDED_FOLDERS and not version.partition_by:
+            merged = self.write(self._scan(replace(version, folders=version.folders[1:])))
+            version = replace(version, folders=[version.folders[0], *merged.folders])
         return self._extend(version, self.write(rows, version.partition_by), F.lit(True))
 
     def replace_partition(self, version: Version, value: int, rows: DataFrame) -> Version:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from votemart.defaults import SNAPSHOT_TIME
+from votemart.operators.periodic import without_bookkeeping
 from votemart.operators.tallies import STAMP
 from votemart.plans import layers
 from votemart.plans.changes import apply_changes
@@ -102,4 +103,4 @@ def stream_periodic_metrics(
     every: str | None = None,
 ) -> DataFrame:
     """Keep all 19 periodic grains current from the stream of committed changes, however old the votes they concern."""
-    return _follow_changes(Mart(spark, input_dir, mart_dir), layers.PERIODIC, inbox, every)
+    return without_bookkeeping(_follow_changes(Mart(spark, input_dir, mart_dir), layers.PERIODIC, inbox, every))
