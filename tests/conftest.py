@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,18 +9,23 @@ from pyspark.sql import SparkSession
 
 from tests.building import write_tables
 from tests.odd_rows import odd_tables
-from votemart.operators import skew
+from votemart.operators import skew, tags
 from votemart.session import build_session
 from votemart.sources import versions
 
+# The tests run thousands of tiny stages, which never repay the JVM's optimising compiler, and Hadoop starts a
+# process for every local file that it creates.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+if sys.platform == "linux":
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.codegen.cache.maxEntries": "4000",
         # A zone with daylight saving time shows up any use of the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -57,6 +63,8 @@ def mart_dir(tmp_path) -> str:
 def as_if_large(spark: SparkSession, patch: pytest.MonkeyPatch) -> SparkSession:
     """A session in which small tables take the paths of large ones: no broadcasts, salted keys, patched tables."""
     patch.setattr(skew, "MIN_HOT_ROWS", 12)
+    patch.setattr(tags, "MAX_NARROW_TAGS", 3)
+    patch.setattr(versions, "MAX_APPENDED_FOLDERS", 1)
     patch.setattr(versions, "MIN_PATCHED_ROWS", 1)
     patch.setattr(versions, "MAX_PATCHED_SHARE", 1_000)
     session = spark.newSession()

@@ -2,6 +2,8 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of, users
 from votemart import Mart
-from votemart.plans.build import compact_mart
+from votemart.plans.build import compact_mart, unused_folders
 from votemart.session import shared_folder
 
 DDL = "year int, id bigint, amount bigint"
@@ -59,9 +61,24 @@ def test_a_reader_keeps_its_release_and_a_new_one_finds_the_last(spark, mart_dir
     assert [(reader.release_no, reader.read("table").count()) for reader in readers] == [(n, n) for n in range(1, 7)]
 
 
-def test_a_new_mart_lies_in_the_shared_folder(spark, tmp_path):
-    session = spark.newSession()
-    assert Path(Mart(session, "").folder).parent == Path(shared_folder(session))
+def test_only_folders_that_no_kept_release_reads_are_listed_as_unused(spark, mart_dir):
+    mart, folders = Mart(spark, "", mart_dir), []
+    for change in ("write", "write", "append", "write"):
+        with mart.release() as release:
+            getattr(release, change)("table", spark.range(0, 1, 1, 1))
+        folders.append({str(Path(urlparse(name).path).parent) for name in files_of(mart, "table")})
+    assert rows_of(unused_folders(spark, "", mart_dir, keep_releases=2)) == sorted(zip(folders[0]))
+    assert rows_of(unused_folders(spark, "", mart_dir, keep_releases=0)) == sorted(zip(folders[0] | folders[2]))
+
+
+def test_a_new_mart_lies_in_the_shared_folder(spark):
+    assert Path(Mart(spark, "").folder).parent == Path(shared_folder(spark))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
 
 
 @pytest.mark.parametrize("partition_by", [(), ("year",)])

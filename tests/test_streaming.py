@@ -13,6 +13,7 @@ from tests.comparing import assert_matches, statement_of
 from tests.odd_rows import odd_tables
 from votemart import Mart
 from votemart.plans.build import rebuild_all_metrics
+from votemart.plans.changes import votes_merge_changes
 from votemart.schemas import VOTE_CHANGES, VOTE_COMMANDS
 from votemart.streaming import boards, live
 
@@ -75,3 +76,9 @@ def test_a_running_stream_publishes_after_every_batch(spark, make_input, mart_di
             assert rows_of(Mart(spark, source, mart_dir).read("votes").where("image_id = 30"), "id") == live_ids
     finally:
         query.stop()
+
+
+def test_a_board_that_starts_late_does_not_count_applied_changes_again(spark, make_input, mart_dir):
+    source = make_input(**small_gallery(), vote_changes=[(1, "INSERT", 20, 9, 1, NOON, LATER)])
+    votes_merge_changes(spark, source, mart_dir)
+    assert rows_of(boards.stream_weekly_leaders(spark, source, mart_dir)) == [(2025, 11, 1, 3)]

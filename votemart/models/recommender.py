@@ -7,7 +7,7 @@ eligible ones of their shelves. That gives the exact top of the model without sc
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -84,10 +84,9 @@ def _first_eligible(history: History, shelves: DataFrame, merit: str, count: int
     if deepest > PLACES_PER_TASK:
         stretches = stretches.repartition(shuffle_partitions(shelves.sparkSession), "user_id", "start")
     places = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_TASK - 1))
-    place = F.struct("shelf", "rank").alias("place")
-    wanted = stretches.withColumn("rank", F.explode(places)).select("user_id", "own_upvotes", place)
-    front, size = materialize_counted(ranked.where(F.col("rank") <= deepest).select(place, *shelves.columns))
-    offered = join_dimension(wanted, front, "place", spread_by="user_id", dimension_rows=size)
+    wanted = stretches.withColumn("rank", F.explode(places)).drop("depth", "start")
+    front, size = materialize_counted(ranked.where(F.col("rank") <= deepest))
+    offered = join_dimension(wanted, front, ["shelf", "rank"], spread_by="user_id", dimension_rows=size)
     return offered.join(history.barred, list(PAIR), "left_anti")
 
 
@@ -103,20 +102,25 @@ def recommend(history: History, count: int) -> DataFrame:
         by_category.select(_shelf(F.col("category_id")), *columns, F.expr("heat / category_heat"))
     )
     affinity = TREND_WEIGHT * F.coalesce("share", F.lit(0.0)) + F.col("own_upvotes") * F.col("share_of_category")
-    scored = _first_eligible(history, shelves, "heat", count).groupBy(*PAIR).agg(F.max(affinity).alias("affinity"))
-    best = first_rows_within(scored, "user_id", [F.desc("affinity"), "image_id"], count)
+    order = [F.desc("affinity"), "image_id"]
+    # An image is on at most two shelves, so a user's best are among twice as many offers.
+    offers = _first_eligible(history, shelves, "heat", count).withColumn("affinity", affinity)
+    distinct = first_rows_within(offers, "user_id", order, 2 * count).groupBy(*PAIR).max("affinity")
+    best = first_rows_within(distinct.toDF(*PAIR, "affinity"), "user_id", order, count)
     return best.select("user_id", "position", "image_id", "affinity")
 
 
-def most_upvoted(history: History, count: int) -> DataFrame:
-    """The baseline: the ``count`` eligible images with the most upvotes for each user with an upvote."""
-    offered = _first_eligible(history, history.catalog.withColumn("shelf", _shelf()), "upvotes", count)
-    return first_rows_within(offered, "user_id", [F.desc("upvotes"), "image_id"], count).select(*PAIR)
+def most_upvoted(history: History, users: DataFrame, count: int) -> DataFrame:
+    """The baseline: the ``count`` eligible images with the most upvotes, for those of ``users`` who have upvoted."""
+    chosen = join_dimension(history.barred, users.select("user_id").distinct(), "user_id", "image_id", "left_semi")
+    shelf = history.catalog.select(_shelf().alias("shelf"), "image_id", "upvotes")
+    offers = _first_eligible(replace(history, barred=materialize(chosen)), shelf, "upvotes", count)
+    return first_rows_within(offers, "user_id", [F.desc("upvotes"), "image_id"], count).select(*PAIR)
 
 
-def hits(history: History, later_votes: DataFrame, lists: dict[str, DataFrame], count: int) -> DataFrame:
+def hits(history: History, later_upvotes: DataFrame, lists: dict[str, DataFrame], count: int) -> DataFrame:
     """Per ``method``: how many listed images were upvoted later. 'chance' is what random eligible ones would get."""
-    upvotes = later_votes.where(F.col("value") == 1).select(*PAIR)
+    upvotes = later_upvotes.select(*PAIR)
     listed = labelled("method", {method: rows.select(*PAIR) for method, rows in lists.items()})
     found = listed.join(upvotes.withColumn("hit", F.lit(1.0)), list(PAIR), "left").select("method", "hit")
 

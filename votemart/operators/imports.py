@@ -96,24 +96,26 @@ def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str]) -> Da
     return union_all(admitted).select("line_no")
 
 
-def _judge(lines: DataFrame, fault: Column, table: Table, stored: DataFrame, now: datetime) -> DataFrame:
-    """Add each line's ``outcome``, and for accepted lines the ``new_id`` and ``new_time`` that their row gets."""
-    (time,) = table.defaults_to_now
-    lines = lines.withColumn("fault", fault)
-    candidates = lines.where(F.col("fault").isNull())
-    admitted = first_come(candidates, stored, ["id", *table.also_unique])
-    ids = assign_ids(lines.select("line_no", "id").join(admitted, "line_no"), ["line_no"], largest_id(stored, lines))
+def _judge(lines: DataFrame, screened: DataFrame, table: Table, stored: DataFrame, now: datetime) -> DataFrame:
+    """Add each line's ``outcome``, and for accepted lines the ``new_id`` and ``new_time`` that their row gets.
+
+    ``screened`` has each line's ``fault`` so far. Only keys travel from there on; long texts are joined back last.
+    """
+    (time,), unique = table.defaults_to_now, ["id", *table.also_unique]
+    screened = materialize(screened.select("line_no", *unique, "fault"))
+    admitted = first_come(screened.where(F.col("fault").isNull()), stored, unique)
+    wanted = screened.select("line_no", "id").join(admitted, "line_no")
+    ids = keyed(assign_ids(wanted, ["line_no"], largest_id(stored, screened)), "new_id", "line_no")
     is_accepted = F.col("new_id").isNotNull()
-    verdict = {
-        "outcome": F.when(is_accepted, ACCEPTED).otherwise(F.coalesce("fault", F.lit("duplicate"))),
-        "new_time": F.when(is_accepted, parse_written_time(F.col(time), now)),
-    }
-    return lines.join(keyed(ids, "new_id", "line_no"), "line_no", "left").withColumns(verdict).drop("fault")
+    outcome = F.when(is_accepted, ACCEPTED).otherwise(F.coalesce("fault", F.lit("duplicate")))
+    verdicts = screened.join(ids, "line_no", "left").select("line_no", outcome.alias("outcome"), "new_id")
+    new_time = F.when(is_accepted, parse_written_time(F.col(time), now))
+    return lines.join(verdicts, "line_no").withColumn("new_time", new_time)
 
 
 def judge_signups(signups: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
     """Sign-ups with their ``outcome``, and the ``new_id`` and ``new_time`` of those accepted."""
-    return _judge(signups, _line_fault(USERS, now), USERS, users, now)
+    return _judge(signups, signups.withColumn("fault", _line_fault(USERS, now)), USERS, users, now)
 
 
 def judge_uploads(
@@ -127,7 +129,7 @@ def judge_uploads(
         .when(~F.col("known_user"), "unknown_user")
         .when(F.col("category_id").isNotNull() & ~F.col("known_category"), "unknown_category")
     )
-    return _judge(lines, fault, IMAGES, images, now).drop("known_user", "known_category")
+    return _judge(uploads, lines.withColumn("fault", fault), IMAGES, images, now)
 
 
 def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from votemart.operators import tags
 from votemart.operators.frames import union_all
 from votemart.operators.numbering import number_rows_within
 from votemart.operators.skew import join_dimension, shuffle_partitions
 from votemart.session import materialize, materialize_counted, materialize_measured
 
-# An image with more tags than this is wide: its tags are never gathered in one row or paired in one task.
-MAX_NARROW_TAGS = 128
-
 # Keeps a bound such as 2/3 * 6 from landing just above a whole number.
 _SLACK = 1e-9
 
@@ -75,7 +73,7 @@ def _narrow_pairs(links: DataFrame) -> DataFrame:
 
 def _tiled_pairs(links: DataFrame) -> DataFrame:
     """The tag pairs of each image, cut into square tiles that are spread over all tasks."""
-    bands = F.ceil(F.col("width") / MAX_NARROW_TAGS)
+    bands = F.ceil(F.col("width") / tags.MAX_NARROW_TAGS)
     own_band, any_band = F.pmod(F.xxhash64("tag_id"), bands), F.explode(F.sequence(F.lit(0).cast("bigint"), bands - 1))
     tile, tasks = ["image_id", "row", "column"], shuffle_partitions(links.sparkSession)
     rows = links.select("image_id", own_band, any_band, "tag_id").toDF(*tile, "tag_a").repartition(tasks, *tile)
@@ -106,15 +104,15 @@ def related_tags(image_tags: DataFrame) -> DataFrame:
     """The pairs of tags that share at least two images, with their Jaccard index and lift."""
     uses = image_tags.groupBy("tag_id").agg(F.count("*").alias("images"))
     uses, tag_count = materialize_counted(uses.where(F.col("images") > 1))
-    widths = image_tags.groupBy("image_id").agg(F.count("*").alias("width"))
-    widths, (image_count, widest) = materialize_measured(widths, F.struct(F.count("*"), F.max("width")))
+    extent = F.struct(F.count("*"), F.max("width"))
+    widths, (image_count, widest) = materialize_measured(tags.image_widths(image_tags), extent)
     links = join_dimension(image_tags, uses, "tag_id", "image_id", "left_semi", dimension_rows=tag_count)
 
-    if (widest or 0) <= MAX_NARROW_TAGS:
+    if (widest or 0) <= tags.MAX_NARROW_TAGS:
         pairs = _narrow_pairs(links)
     else:
         links = join_dimension(links, widths, "image_id", "tag_id", dimension_rows=image_count)
-        is_wide = F.col("width") > MAX_NARROW_TAGS
+        is_wide = F.col("width") > tags.MAX_NARROW_TAGS
         narrow = materialize(_narrow_pairs(links.where(~is_wide)))
         wide = _wide_pairs(links.where(is_wide), narrow).withColumn("shared_images", F.lit(1))
         pairs = narrow.unionByName(wide).groupBy("tag_a", "tag_b").agg(F.sum("shared_images").alias("shared_images"))

@@ -11,6 +11,10 @@ from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.metrics import image_categories
 from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import add_up, counter_sums, vote_tallies
+from votemart.session import materialize, materialize_counted
+
+# An image with more tags than this is wide, and is kept out of the steps that multiply rows by its tags.
+MAX_NARROW_TAGS = 128
 
 STATS = ("image_count", *COUNTERS, "avg_score")
 
@@ -89,17 +93,43 @@ def tags_by_category(
     return add_up_tags(hierarchy.fan_out(known), "category_id", "tag_id").select("category_id", "tag_id", *STATS)
 
 
-def tags_by_day(tags: DataFrame, image_tags: DataFrame, votes: DataFrame) -> DataFrame:
-    """Pooled counters and score per tag and date, with exact numbers of distinct images and voters.
+def image_widths(image_tags: DataFrame) -> DataFrame:
+    """The ``width`` of each tagged image: its number of tags."""
+    return image_tags.groupBy("image_id").agg(F.count("*").alias("width"))
+
 
-    Counters are summed per image and date before they meet the links. Only the voters need one row per vote and tag,
-    and those are spread over tasks by user.
+def _daily_voters(dated: DataFrame, image_tags: DataFrame) -> DataFrame:
+    """The exact number of ``voters`` per tag and ``vote_date``.
+
+    This takes a row per vote and tag, which a popular image with a great many tags can't afford. The widest such
+    image of a user's day is therefore its anchor: anchors are counted before they meet their tags, and the user's
+    other votes count only for the tags that the anchor lacks.
     """
+
+    def count(tagged: DataFrame) -> DataFrame:
+        return tagged.groupBy("tag_id", "vote_date").agg(F.count_distinct("user_id").alias("voters"))
+
+    wide, wide_count = materialize_counted(image_widths(image_tags).where(F.col("width") > MAX_NARROW_TAGS))
+    if not wide_count:
+        return count(join_dimension(dated, image_tags, "image_id", spread_by="user_id"))
+
+    on_wide = join_dimension(dated, wide, "image_id", spread_by="user_id", dimension_rows=wide_count)
+    anchors = materialize(on_wide.groupBy("user_id", "vote_date").agg(F.max_by("image_id", "width").alias("anchor")))
+    others = dated.join(anchors, ["user_id", "vote_date"], "left").where("NOT image_id <=> anchor")
+    tagged = join_dimension(others, image_tags, "image_id", spread_by="user_id", distributed_like=dated)
+    uncovered = tagged.join(image_tags.withColumnRenamed("image_id", "anchor"), ["anchor", "tag_id"], "left_anti")
+    per_anchor = anchors.groupBy(F.col("anchor").alias("image_id"), "vote_date").agg(F.count("*").alias("voters"))
+    covered = join_dimension(image_tags, per_anchor, "image_id", spread_by="tag_id").drop("image_id")
+    return covered.unionByName(count(uncovered)).groupBy("tag_id", "vote_date").agg(F.sum("voters").alias("voters"))
+
+
+def tags_by_day(tags: DataFrame, image_tags: DataFrame, votes: DataFrame) -> DataFrame:
+    """Pooled counters and score per tag and date, with exact numbers of distinct images and voters."""
     key = ["tag_id", "vote_date"]
+    links = join_dimension(image_tags, keyed(tags, "tag_id"), "tag_id", spread_by="image_id", how="left_semi")
     dated = votes.withColumn("vote_date", F.to_date("voted_at"))
     image_days = add_up(vote_tallies(dated), "image_id", "vote_date")
-    counts = image_days.join(image_tags, "image_id").groupBy(*key).agg(*counter_sums(), F.count("*").alias("images"))
-    tagged = join_dimension(dated, image_tags, "image_id", spread_by="user_id")
-    voters = tagged.groupBy(*key).agg(F.count_distinct("user_id").alias("voters"))
-    known = counts.join(voters, key).join(keyed(tags, "tag_id"), "tag_id")
-    return known.select(*key, *COUNTERS, bucket_score().alias("score"), F.col("images").alias("voted_images"), "voters")
+    tagged = join_dimension(links, image_days, "image_id", spread_by="tag_id", distributed_like=image_tags)
+    counts = tagged.groupBy(*key).agg(*counter_sums(), F.count("*").alias("voted_images"))
+    days = counts.join(_daily_voters(dated, image_tags), key)
+    return days.select(*key, *COUNTERS, bucket_score().alias("score"), "voted_images", "voters")

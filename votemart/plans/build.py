@@ -115,3 +115,14 @@ def compact_mart(spark: SparkSession, input_dir: str, mart_dir: str | None = Non
         for name in names:
             release.write(name, mart.read(name))
     return spark.createDataFrame([(name,) for name in names], "table_name string")
+
+
+def unused_folders(
+    spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, keep_releases: int = 10
+) -> DataFrame:
+    """List the folders that only older releases or failed jobs wrote, for retention tooling to remove.
+
+    Run it while no job is writing, and keep enough releases for the longest-running reader.
+    """
+    folders = Mart(spark, input_dir, mart_dir).unused_folders(keep_releases)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")

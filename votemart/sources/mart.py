@@ -70,9 +70,7 @@ class Mart(Tables):
         self._releases = Folder(spark, f"{self.folder}/_releases")
         self.release_no = self._last_release_no()
         if self.release_no:
-            manifest = json.loads(self._releases.read_text(_release_file(self.release_no)))
-            self.counters = manifest["counters"]
-            self._versions = {name: Version.from_dict(fields) for name, fields in manifest["tables"].items()}
+            self._versions, self.counters = self._load(self.release_no)
 
     def release(self) -> Release:
         """Begin the next release. Use it in a ``with`` block, which publishes it unless an error is raised."""
@@ -80,7 +78,18 @@ class Mart(Tables):
 
     def fragmented(self) -> list[str]:
         """The tables that have a patch or were written in several pieces."""
-        return [name for name, version in self._versions.items() if version.is_fragmented]
+        return [name for name, version in self._versions.items() if len(version.writes) > 1]
+
+    def unused_folders(self, keep_releases: int) -> list[str]:
+        """The table folders that none of the last ``keep_releases`` releases needs."""
+        kept = range(self.release_no, max(self.release_no - max(keep_releases, 1), 0), -1)
+        used = {folder for number in kept for version in self._load(number)[0].values() for folder in version.writes}
+        written = (f"{name}/{write}" for name in self.names() for write in self._folders(name).all_writes())
+        return [f"{self.folder}/{folder}" for folder in written if folder not in used]
+
+    def _load(self, number: int) -> tuple[dict[str, Version], dict[str, int]]:
+        manifest = json.loads(self._releases.read_text(_release_file(number)))
+        return {name: Version.from_dict(fields) for name, fields in manifest["tables"].items()}, manifest["counters"]
 
     def _last_release_no(self) -> int:
         """Release numbers have no gaps, so the last is found by bisection without listing a stream's many files."""

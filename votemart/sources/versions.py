@@ -53,9 +53,10 @@ class Version:
         return cls(**{**fields, **parts})
 
     @property
-    def is_fragmented(self) -> bool:
-        writes = {posixpath.dirname(folder) for folder in self.folders} if self.partition_by else self.folders
-        return self.patch is not None or len(writes) > 1
+    def writes(self) -> set[str]:
+        """The top folder of each write that this version draws on."""
+        own = {posixpath.dirname(folder) if self.partition_by else folder for folder in self.folders}
+        return own.union(*(part.writes for part in (self.moved, self.patch) if part))
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,10 @@ class TableFolders:
             return rows
         return self._by_hash(rows, version, "left_anti").unionByName(narrow(self._scan(version.patch)))
 
+    def all_writes(self) -> list[str]:
+        """The names of all folders that were ever written for this table, published or not."""
+        return Folder(self.spark, f"{self.root}/{self.name}").names()
+
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """A version that holds exactly ``rows``."""
         folder = f"{self.name}/{uuid.uuid4().hex}"

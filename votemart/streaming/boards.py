@@ -1,6 +1,6 @@
 """Live boards fed by the stream of committed vote changes.
 
-A board starts from the input folder's snapshot and keeps its own record of the changes it has applied, so it never
+A board starts from the mart's live votes and then keeps its own record of the changes it has applied, so it never
 depends on another stream. ``inbox`` and ``every`` work as in ``votemart.streaming.live``.
 """
 
@@ -21,7 +21,7 @@ from votemart.plans import layers
 from votemart.schemas import VOTE_CHANGES
 from votemart.session import materialize
 from votemart.sources.mart import Mart, Release
-from votemart.sources.tables import empty_table, read_table
+from votemart.sources.tables import empty_table
 from votemart.streaming.runner import FeedStream
 
 LIVE_TAG_STATS = "live_tag_stats"
@@ -37,11 +37,11 @@ Step = Callable[[Release, DataFrame], None]
 
 
 def _run_board(mart: Mart, board: str, begin: Step, advance: Step, inbox: str | None, every: str | None) -> DataFrame:
-    """``begin`` a board from the tallies of the snapshot's votes, then ``advance`` it by those of each batch."""
+    """``begin`` a board from the tallies of the live votes, then ``advance`` it by those of each batch."""
     applied = f"{board}_applied"
 
     def step(mart: Mart, batch: DataFrame) -> None:
-        fresh = layers.new_rows(mart, only_valid(batch).distinct(), applied)
+        fresh = layers.new_rows(mart, only_valid(layers.after_snapshot(mart, batch)).distinct(), applied)
         if fresh is not None:
             with mart.release() as release:
                 release.append(applied, fresh.select("seq"))
@@ -49,7 +49,9 @@ def _run_board(mart: Mart, board: str, begin: Step, advance: Step, inbox: str |
 
     if not mart.holds(board):
         with mart.release() as first:
-            begin(first, vote_tallies(read_table(mart.spark, mart.input_dir, "votes")))
+            begin(first, vote_tallies(layers.live_votes(mart)))
+            if mart.holds(layers.APPLIED_CHANGES):
+                first.write(applied, mart.read(layers.APPLIED_CHANGES).select("seq"))
     FeedStream(mart, board, VOTE_CHANGES, step).run(inbox, every)
     return mart.read(board)
 
