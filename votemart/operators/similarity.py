@@ -67,7 +67,7 @@ def _narrow_pairs(links: DataFrame) -> DataFrame:
     tag_sets = links.groupBy("image_id").agg(F.sort_array(F.collect_list("tag_id")).alias("tags"))
     firsts = tag_sets.groupBy("tags").count().select("tags", "count", F.posexplode("tags").alias("index", "tag_a"))
     later_tags = F.slice("tags", F.col("index") + 2, F.size("tags"))
-    pairs = firsts.select("tag_a", F.explode(later_tags).alias("tag_b"), "count")
+    pairs = firsts.select("tag_a", F.explode(later_tags).alias("tag_b"), "count").where("tag_a < tag_b")
     return pairs.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("shared_images"))
 
 
