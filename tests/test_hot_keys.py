@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
+from votemart.operators.keysets import KeySet
 from votemart.operators.numbering import assign_ids, largest_id, number_rows, number_rows_within
 from votemart.operators.skew import hot_slots, join_dimension
 from votemart.operators.timeline import Timeline
@@ -77,3 +78,17 @@ def test_a_cut_timeline_equals_a_whole_one(events):
         return rows_of(timeline.with_earlier_count(rows, "ups", F.col("value") > 0))
 
     assert looked_at(cut) == looked_at(whole)
+
+
+@pytest.mark.parametrize(("limit", "is_sifted"), [("1m", False), ("4k", True), ("100", False), ("-1", False)])
+def test_a_key_set_splits_a_table_exactly_at_any_broadcast_limit(events, capsys, limit, is_sifted):
+    events.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    wanted = events.where("value > 30").select("key", "value")
+    keys = KeySet.of(wanted)
+    kept = keys.keep(events)
+    assert rows_of(kept) == rows_of(events.where("value > 30"))
+    assert rows_of(keys.drop(events)) == rows_of(events.where("value <= 30"))
+    keys.keep(events).explain()
+    plan = capsys.readouterr().out
+    assert ("bit_or" in plan) == is_sifted
+    assert not is_sifted or plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")

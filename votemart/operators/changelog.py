@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from votemart.functions.calendar import month_start
 from votemart.functions.deltas import DELETE, INSERT, is_vote_op, is_vote_value, op_sign
 from votemart.operators.hierarchy import Hierarchy
+from votemart.operators.keysets import KeySet
 from votemart.operators.metrics import attach_category
-from votemart.operators.skew import join_dimension
 from votemart.operators.timeline import Timeline
 from votemart.schemas import PAIR
+from votemart.session import materialize_counted
 
 
 def check_changes(changes: DataFrame) -> DataFrame:
@@ -37,10 +38,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def deciding_changes(fresh: DataFrame, applied: DataFrame) -> DataFrame:
-    """The latest ``fresh`` change of each pair, unless a later one has already been ``applied``."""
-    latest = latest_changes(fresh)
-    rivals = join_dimension(applied, latest.select(*PAIR), PAIR, spread_by="seq", how="left_semi")
+def not_overtaken(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``latest`` changes of a batch, except where a later change of the pair has already been ``applied``."""
+    latest, count = materialize_counted(latest)
+    rivals = KeySet(latest.select(*PAIR), count).keep(applied)
     compared = latest.join(rivals.groupBy(*PAIR).agg(F.max("seq").alias("applied_seq")), list(PAIR), "left")
     return compared.where("applied_seq IS NULL OR seq > applied_seq").drop("applied_seq")
 
@@ -48,29 +49,24 @@ def deciding_changes(fresh: DataFrame, applied: DataFrame) -> DataFrame:
 def validity_history(votes: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every vote with the interval in which it was live.
 
-    Only the log is sorted. Stored votes just look up their pair's first change, so most of them aren't shuffled.
+    Most stored votes never change and have just one version, so only the pairs in the log are sorted.
     """
-    timeline = Timeline.of(changes, PAIR, "seq")
-    first_changes = changes.groupBy(*PAIR).agg(F.min_by("changed_at", "seq").alias("valid_to"))
-    stored = votes.join(first_changes, list(PAIR), "left").withColumns(
-        {"version": F.lit(1), "valid_from": F.lit(None).cast("timestamp_ntz")}
-    )
-
-    opening = votes.join(first_changes, list(PAIR), "left_semi").select(*PAIR, F.lit(INSERT).alias("op"))
-    events = changes.distinct().unionByName(opening, allowMissingColumns=True)
+    timeline, changed = Timeline.of(changes, PAIR, "seq"), KeySet.of(changes.select(*PAIR))
+    stored = votes.select(*PAIR, "value", "voted_at", F.lit(INSERT).alias("op"))
+    events = changes.distinct().unionByName(changed.keep(stored), allowMissingColumns=True)
     is_insert = F.col("op") == INSERT
     events = timeline.with_next(timeline.with_earlier_count(events, "earlier", is_insert), "next", "changed_at")
-    logged = events.where(is_insert & F.col("seq").isNotNull()).withColumns(
-        {
-            "version": (F.col("earlier") + 1).cast("int"),
-            "valid_from": F.col("changed_at"),
-            "valid_to": F.col("next.changed_at"),
-        }
+    versions = events.where(is_insert).unionByName(changed.drop(stored), allowMissingColumns=True)
+    return versions.select(
+        *PAIR,
+        (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version"),
+        "value",
+        "voted_at",
+        F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"),
+        F.isnull("next").alias("is_current"),
     )
 
-    columns = (*PAIR, "version", "value", "voted_at", "valid_from", "valid_to")
-    return stored.select(*columns).unionByName(logged.select(*columns)).withColumn("is_current", F.isnull("valid_to"))
-
 
 def reversals(changes: DataFrame) -> DataFrame:
     """Per image: its withdrawals, classed by what the same voter did next."""

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votemart.operators.frames import keyed, labelled, union_all
+from votemart.operators.keysets import KeySet, relevant_rows
 from votemart.operators.skew import join_dimension
 from votemart.schemas import ForeignKey, Table
+from votemart.session import materialize_counted
 
 ReadTable = Callable[[str], DataFrame]
 
@@ -28,8 +30,12 @@ def refuse_any(offenders: DataFrame, problem: str) -> None:
 def flag_known(
     rows: DataFrame, column: str, parent: DataFrame, flag: str, spread_by: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """Add the boolean ``flag``: whether ``column`` holds an id of ``parent``."""
-    ids = keyed(parent, column).withColumn(flag, F.lit(True))
+    """Add the boolean ``flag``: whether ``column`` holds an id of ``parent``.
+
+    ``like`` has the same values in that column as ``rows`` and is cheaper to scan.
+    """
+    wanted = (rows if like is None else like).select(column)
+    ids = relevant_rows(keyed(parent, column), wanted).withColumn(flag, F.lit(True))
     return join_dimension(rows, ids, column, spread_by, "left", distributed_like=like).fillna(False, [flag])
 
 
@@ -81,11 +87,11 @@ def key_values(rows: DataFrame, keys: dict[str, Sequence[str]]) -> DataFrame:
 def key_clashes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming key values that are held by more than one row, stored or incoming.
 
-    Stored keys are cut down to the incoming ones before they are counted, so a small batch doesn't shuffle them.
+    Stored keys are cut down to the incoming ones before they are counted, so they are scanned but not shuffled.
     """
     key = ["key_name", "key_value"]
-    claimed = incoming.groupBy(*key).agg(F.count("*").alias("incoming_rows"))
-    taken = stored.join(claimed, key, "left_semi").groupBy(*key).agg(F.count("*").alias("stored_rows"))
+    claimed, count = materialize_counted(incoming.groupBy(*key).agg(F.count("*").alias("incoming_rows")))
+    taken = KeySet(claimed.select(*key), count).keep(stored).groupBy(*key).agg(F.count("*").alias("stored_rows"))
     counts = claimed.join(taken, key, "left").fillna(0, ["stored_rows"]).select(*key, "stored_rows", "incoming_rows")
     return counts.where(F.col("stored_rows") + F.col("incoming_rows") > 1)
 

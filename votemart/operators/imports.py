@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from votemart.functions.calendar import parse_written_time
 from votemart.operators.constraints import flag_known
 from votemart.operators.frames import keyed, union_all
+from votemart.operators.keysets import KeySet
 from votemart.operators.numbering import assign_ids, largest_id
 from votemart.operators.skew import join_dimension
 from votemart.schemas import IMAGES, TAGS, USERS, Table
@@ -85,7 +86,7 @@ def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str]) -> Da
     admitted = [open_lines.where(F.size("claims") == 0)]
     open_lines = open_lines.where(F.size("claims") > 0)
     in_use = stored.select(F.explode(_claims(unique)).alias("claim"))
-    taken = in_use.join(_each_claim(open_lines).select("claim").distinct(), "claim", "left_semi")
+    taken = KeySet.of(_each_claim(open_lines).select("claim")).keep(in_use)
     open_lines, remaining = materialize_counted(_unblocked(open_lines, taken))
     is_stuck = False
     while remaining:

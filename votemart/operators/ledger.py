@@ -14,9 +14,10 @@ from votemart.functions.calendar import STRICT_WEEKS, raw_week_of_month
 from votemart.functions.deltas import DELETE, INSERT, UPDATE, delta_columns, is_vote_op, is_vote_value, op_sign
 from votemart.operators.constraints import flag_known
 from votemart.operators.frames import union_all
+from votemart.operators.keysets import KeySet
 from votemart.operators.timeline import Timeline
 from votemart.schemas import PAIR
-from votemart.session import materialize
+from votemart.session import materialize, materialize_counted
 
 EVENT = ("seq", "op", *PAIR, "value", "voted_at")
 
@@ -81,7 +82,7 @@ def _effective(events: DataFrame, timeline: Timeline) -> DataFrame:
 def _replay(votes: DataFrame, events: DataFrame, touching: DataFrame) -> tuple[DataFrame, Timeline]:
     """The effective events of the pairs in ``touching``, each pair's stored vote first."""
     timeline = Timeline.of(touching, PAIR, "seq")
-    stored = votes.join(touching.select(*PAIR).distinct(), list(PAIR), "left_semi")
+    stored = KeySet.of(touching.select(*PAIR)).keep(votes)
     opening = _as_events(stored.withColumn("seq", F.lit(None).cast("bigint")))
     return _effective(opening.unionByName(events), timeline).select(*EVENT), timeline
 
@@ -134,14 +135,9 @@ def net_votes(changes: DataFrame) -> DataFrame:
     return net.where(F.col("sign") != 0).withColumn("is_live", F.col("sign") > 0).drop("sign")
 
 
-def without_pairs(votes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``votes`` without those of ``pairs``."""
-    return votes.join(pairs, list(PAIR), "left_anti").select(*votes.columns)
-
-
-def replace_votes(votes: DataFrame, pairs: DataFrame, added: DataFrame) -> DataFrame:
+def replace_votes(votes: DataFrame, pairs: KeySet, added: DataFrame) -> DataFrame:
     """``votes`` without those of ``pairs``, plus the ``added`` ones."""
-    return without_pairs(votes, pairs).unionByName(added.select(*votes.columns))
+    return pairs.drop(votes).unionByName(added.select(*votes.columns))
 
 
 def first_inserts(votes: DataFrame, checked: DataFrame) -> DataFrame:
@@ -153,13 +149,15 @@ def first_inserts(votes: DataFrame, checked: DataFrame) -> DataFrame:
         F.min_by("voted_at", "seq").alias("voted_at"),
         F.count("*").alias("inserts"),
     )
-    firsts = materialize(firsts)
-    taken = votes.join(firsts, list(PAIR), "left_semi").select(*PAIR, F.lit(True).alias("has_vote"))
+    firsts, count = materialize_counted(firsts)
+    taken = KeySet(firsts.select(*PAIR), count).keep(votes).select(*PAIR, F.lit(True).alias("has_vote"))
     return firsts.join(taken, list(PAIR), "left").fillna(False, ["has_vote"])
 
 
 def withdrawals(votes: DataFrame, commands: DataFrame) -> DataFrame:
     """The stored votes that a DELETE names, each once, as changes with the vote's own value and time."""
     requests = commands.where(F.col("op") == DELETE).groupBy(*PAIR).agg(F.min("seq").alias("seq"))
-    removed = votes.drop("seq").join(requests, list(PAIR)).withColumn("op", F.lit(DELETE))
+    requests, count = materialize_counted(requests)
+    named = KeySet(requests.select(*PAIR), count).keep(votes.drop("seq"))
+    removed = named.join(requests, list(PAIR)).withColumn("op", F.lit(DELETE))
     return removed.select(F.col("id").alias("vote_id"), *EVENT)

@@ -22,9 +22,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. Nothing larger is ever broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
     """Compare with the session's broadcast limit: a known count of fixed-width rows, or else Spark's size estimate."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     if count is None:
         return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
     return count * len(rows.columns) * _BYTES_PER_VALUE <= limit
@@ -32,7 +37,7 @@ def _fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` rows of fixed-width columns for broadcast if they fit the session's limit."""
-    return F.broadcast(rows) if _fits_broadcast(rows, count) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, count) else rows
 
 
 def _slot_count(spark: SparkSession) -> int:
@@ -74,10 +79,10 @@ def join_dimension(
     ``distributed_like`` if a DataFrame that is cheaper to scan than ``facts`` has the same hot keys.
     """
     columns = [key] if isinstance(key, str) else list(key)
-    if _fits_broadcast(dimension, dimension_rows):
+    if fits_broadcast(dimension, dimension_rows):
         return facts.join(F.broadcast(dimension), columns, how)
     measured = facts if distributed_like is None else distributed_like
-    hot = {} if _fits_broadcast(measured) else hot_slots(measured, columns)
+    hot = {} if fits_broadcast(measured) else hot_slots(measured, columns)
     if not hot:
         return facts.join(dimension, columns, how)
     slot = _slot(facts.sparkSession, columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from votemart.functions.scoring import COUNTERS, MEASURES, bucket_score, in_hundredths, mean_score, score_of
 from votemart.operators.frames import keyed
 from votemart.operators.hierarchy import Hierarchy
+from votemart.operators.keysets import KeySet
 from votemart.operators.metrics import image_categories
 from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import add_up, counter_sums, vote_tallies
@@ -52,22 +53,25 @@ def tag_totals(tags: DataFrame, image_tags: DataFrame, images: DataFrame, metric
 
 def tag_deltas(image_tags: DataFrame, images: DataFrame, metrics: DataFrame, image_deltas: DataFrame) -> DataFrame:
     """The change to ``TAG_SUMS`` per tag when one delta per image is added to the image ``metrics``."""
-    touched = metrics.join(image_deltas, "image_id", "left_semi").select("image_id", F.struct(*MEASURES).alias("old"))
+    image_deltas, count = materialize_counted(image_deltas)
+    touched = KeySet(image_deltas.select("image_id"), count).keep
+    before = touched(metrics).select("image_id", F.struct(*MEASURES).alias("old"))
 
     def old(measure: str) -> Column:
         return F.coalesce(F.col("old")[measure], F.lit(0))
 
     total, positive, negative = (old(counter) + F.col(counter) for counter in COUNTERS)
     new_score = F.when(total > 0, score_of(positive - negative, total)).otherwise(0)
-    changes = image_deltas.join(touched, "image_id", "left").withColumns(
+    changes = image_deltas.join(before, "image_id", "left").withColumns(
         {
             "image_count": F.lit(0),
             "scored_images": new_score.isNotNull().cast("int") - F.col("old.score").isNotNull().cast("int"),
             "score_hundredths": in_hundredths(F.coalesce(new_score, F.lit(0)) - old("score")),
         }
     )
-    known = changes.join(keyed(images, "image_id"), "image_id")
-    return add_up_tags(join_dimension(image_tags, known, "image_id", spread_by="tag_id"), "tag_id").drop("avg_score")
+    known = changes.join(touched(keyed(images, "image_id")), "image_id")
+    linked = join_dimension(touched(image_tags), known, "image_id", spread_by="tag_id", dimension_rows=count)
+    return add_up_tags(linked, "tag_id").drop("avg_score")
 
 
 def stale_tags(stored: DataFrame, deltas: DataFrame) -> DataFrame:

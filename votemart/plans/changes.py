@@ -20,6 +20,11 @@ from votemart.sources.mart import Mart
 VOTE_HISTORY = "vote_history"
 
 
+def _deciding_changes(mart: Mart, fresh: DataFrame) -> DataFrame:
+    latest = changelog.latest_changes(fresh)
+    return changelog.not_overtaken(latest, mart.read(APPLIED_CHANGES)) if mart.holds(APPLIED_CHANGES) else latest
+
+
 def apply_changes(mart: Mart, batch: DataFrame, keep_votes: bool = False) -> None:
     """Publish one batch of the change log to every layer that the mart holds, each ``seq`` once however late.
 
@@ -32,8 +37,7 @@ def apply_changes(mart: Mart, batch: DataFrame, keep_votes: bool = False) -> Non
     with mart.release() as release:
         release.append(APPLIED_CHANGES, fresh)
         if keep_votes or mart.holds("votes"):
-            applied = mart.read(APPLIED_CHANGES) if mart.holds(APPLIED_CHANGES) else fresh.limit(0)
-            layers.store_votes(release, changelog.deciding_changes(fresh, applied))
+            layers.store_votes(release, _deciding_changes(mart, fresh))
         layers.apply_to_layers(release, fresh)
 
 

@@ -16,9 +16,9 @@ from votemart.operators import metrics, periodic
 from votemart.operators.changelog import latest_changes
 from votemart.operators.feeds import unseen
 from votemart.operators.hierarchy import Hierarchy
+from votemart.operators.keysets import KeySet, relevant_rows
 from votemart.operators.ledger import replace_votes
 from votemart.operators.numbering import largest_id, number_rows
-from votemart.operators.skew import broadcast_if_small
 from votemart.operators.tallies import add_up, change_tallies, stamped, vote_tallies
 from votemart.schemas import PAIR
 from votemart.session import materialize, materialize_measured
@@ -69,7 +69,8 @@ def live_votes(tables: Tables, narrow: Transform = lambda votes: votes) -> DataF
     votes = snapshot_votes(tables.read("votes"))
     if tables.holds(APPLIED_CHANGES):
         outcomes = latest_changes(tables.read(APPLIED_CHANGES))
-        votes = replace_votes(votes, outcomes, number_rows(outcomes.where("is_live"), ["seq"], "id", largest_id(votes)))
+        added = number_rows(outcomes.where("is_live"), ["seq"], "id", after=largest_id(votes))
+        votes = replace_votes(votes, KeySet.of(outcomes.select(*PAIR)), added)
     return narrow(votes)
 
 
@@ -158,6 +159,11 @@ def add_to_layer(release: Release, layer: str, deltas: DataFrame) -> None:
         release.update(layer, deltas.select(key), lambda rows: metrics.add_deltas(rows, deltas, key))
 
 
+def images_of_batch(tables: Tables, changes: DataFrame) -> DataFrame:
+    """``id`` and ``category_id`` of at least the images that a batch of changes names."""
+    return relevant_rows(tables.read("images").select("id", "category_id"), changes.selectExpr("image_id AS id"))
+
+
 def apply_to_layers(release: Release, changes: DataFrame, layers: Collection[str] = LAYERS) -> None:
     """Pass vote inserts and deletes on to the stored layers, under the catalog as it was before the release."""
     layers = [layer for layer in layers if release.holds(layer)]
@@ -167,7 +173,7 @@ def apply_to_layers(release: Release, changes: DataFrame, layers: Collection[str
         add_to_layer(release, IMAGE_METRICS, per_image)
     if not (CATEGORY_METRICS in layers or PERIODIC in layers):
         return
-    hierarchy, images = hierarchy_of(release.before), release.before.read("images")
+    hierarchy, images = hierarchy_of(release.before), images_of_batch(release.before, changes)
     if CATEGORY_METRICS in layers:
         add_to_layer(release, CATEGORY_METRICS, metrics.category_totals(per_image, images, hierarchy))
     if PERIODIC in layers:
@@ -185,8 +191,8 @@ def store_votes(release: Release, outcomes: DataFrame) -> DataFrame:
     last_id = release.counters.get(_LAST_VOTE_ID) or largest_id(votes)
     release.counters[_LAST_VOTE_ID] = last_id + live
     added = number_rows(outcomes.where("is_live"), ["seq"], "id", after=last_id)
-    pairs = outcomes.select(*PAIR)
-    release.update("votes", pairs, lambda rows: replace_votes(rows, broadcast_if_small(pairs, count), added), votes)
+    pairs = KeySet(outcomes.select(*PAIR), count)
+    release.update("votes", pairs.keys, lambda rows: replace_votes(rows, pairs, added), initial=votes)
     return added.select(*votes.columns)
 
 

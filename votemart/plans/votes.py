@@ -13,8 +13,8 @@ from votemart.functions.scoring import MEASURES
 from votemart.operators import ledger
 from votemart.operators.constraints import refuse_any
 from votemart.operators.feeds import split_feed
+from votemart.operators.keysets import KeySet
 from votemart.operators.metrics import by_level
-from votemart.operators.skew import broadcast_if_small
 from votemart.plans import layers
 from votemart.plans.layers import CATEGORY_METRICS, IMAGE_METRICS, RETRACTIONS
 from votemart.schemas import PAIR
@@ -47,11 +47,7 @@ def apply_commands(mart: Mart, batch: DataFrame, strict_weeks: bool = False) ->
     with mart.release() as release:
         release.append(REJECTED_COMMANDS, fresh.where(F.col("reason").isNotNull()))
         release.append(APPLIED_COMMANDS, events)
-        pairs = broadcast_if_small(*materialize_counted(events.select(*PAIR).distinct()))
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(pairs, list(PAIR), "left_semi")
-
+        touched = KeySet.of(events.select(*PAIR)).keep
         applied = mart.read(APPLIED_COMMANDS, touched) if mart.holds(APPLIED_COMMANDS) else events.limit(0)
         changes = materialize(_committed(ledger.revise(layers.live_votes(mart, touched), applied, events), fresh))
         storing = in_background(mart.spark, lambda: layers.store_votes(release, ledger.net_votes(changes)))
@@ -107,9 +103,9 @@ def vote_delete(spark: SparkSession, input_dir: str, mart_dir: str | None = None
     mart = Mart(spark, input_dir, mart_dir)
     commands, votes = mart.read("vote_commands"), layers.live_votes(mart)
     removed, count = materialize_counted(_committed(ledger.withdrawals(votes, commands), commands))
-    pairs = removed.select(*PAIR)
+    pairs = KeySet(removed.select(*PAIR), count)
     with mart.release() as release:
-        release.update("votes", pairs, lambda rows: ledger.without_pairs(rows, broadcast_if_small(pairs, count)), votes)
+        release.update("votes", pairs.keys, pairs.drop, initial=votes)
         release.append(RETRACTIONS, removed)
         layers.apply_to_layers(release, removed)
     return removed.withColumns(delta_columns(F.col("op"), F.col("value"))).drop("op", "changed_at")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from votemart.operators.frames import union_all
-from votemart.operators.skew import broadcast_if_small
+from votemart.operators.keysets import KeySet
 from votemart.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,6 +30,12 @@ MAX_PATCHED_SHARE = 0.5
 # Once a stream has appended this many folders to a table, they are merged into one.
 MAX_APPENDED_FOLDERS = 100
 
+_HASH = "key_hash"
+
+
+def _by_hash(rows: DataFrame, key: Sequence[str], choose: Transform) -> DataFrame:
+    return choose(rows.withColumn(_HASH, F.xxhash64(*key))).drop(_HASH)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -72,7 +78,8 @@ class TableFolders:
         rows = narrow(self._scan(version))
         if version.patch is None:
             return rows
-        return self._by_hash(rows, version, "left_anti").unionByName(narrow(self._scan(version.patch)))
+        unmoved = _by_hash(rows, version.key, self._moved(version).drop)
+        return unmoved.unionByName(narrow(self._scan(version.patch)))
 
     def all_writes(self) -> list[str]:
         """The names of all folders that were ever written for this table, published or not."""
@@ -109,16 +116,17 @@ class TableFolders:
     def update(self, version: Version, keys: DataFrame, change: Transform) -> Version:
         """Pass ``change`` a part of the table that includes all rows with these ``keys``, and store its result."""
         if version.rows >= MIN_PATCHED_ROWS and (version.patch is None or list(version.key) == keys.columns):
-            hashes = keys.select(F.xxhash64(*keys.columns).alias("key_hash"), F.lit(True).alias("is_new"))
+            hashes = keys.select(F.xxhash64(*keys.columns).alias(_HASH), F.lit(True).alias("is_new"))
             if version.moved:
                 hashes = hashes.unionByName(self._scan(version.moved).withColumn("is_new", F.lit(False)))
-            moved = self.write(hashes.groupBy("key_hash").agg(F.bool_and("is_new").alias("is_new")))
+            moved = self.write(hashes.groupBy(_HASH).agg(F.bool_and("is_new").alias("is_new")))
             if moved.rows <= MAX_PATCHED_SHARE * version.rows:
-                patched = replace(version, key=keys.columns, moved=moved)
-                part = self._by_hash(self._scan(version), patched, "left_semi", only_new=True)
+                new_count = moved.rows - (version.moved.rows if version.moved else 0)
+                newly_moved = KeySet(self._scan(moved).where("is_new").select(_HASH), new_count)
+                part = _by_hash(self._scan(version), keys.columns, newly_moved.keep)
                 if version.patch:
                     part = part.unionByName(self._scan(version.patch))
-                return replace(patched, patch=self.write(change(part)))
+                return replace(version, key=keys.columns, moved=moved, patch=self.write(change(part)))
         return self.write(change(self.read(version)), version.partition_by)
 
     def _extend(self, version: Version, added: Version, still_valid: Column) -> Version:
@@ -126,13 +134,11 @@ class TableFolders:
         extended = replace(version, folders=[*version.folders, *added.folders], rows=version.rows + added.rows)
         if version.patch is None:
             return extended if added.rows else version
-        shadowed = self._by_hash(self._scan(added), version, "left_semi")
+        shadowed = _by_hash(self._scan(added), version.key, self._moved(version).keep)
         return replace(extended, patch=self.write(self._scan(version.patch).where(still_valid).unionByName(shadowed)))
 
-    def _by_hash(self, rows: DataFrame, version: Version, how: str, only_new: bool = False) -> DataFrame:
-        moved = self._scan(version.moved)
-        hashes = broadcast_if_small((moved.where("is_new") if only_new else moved).drop("is_new"), version.moved.rows)
-        return rows.join(hashes, F.xxhash64(*version.key) == F.col("key_hash"), how)
+    def _moved(self, version: Version) -> KeySet:
+        return KeySet(self._scan(version.moved).select(_HASH), version.moved.rows)
 
     def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(json.loads(version.schema))

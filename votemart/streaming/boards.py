@@ -19,7 +19,6 @@ from votemart.operators.frames import keyed
 from votemart.operators.tallies import add_up, change_tallies, vote_tallies
 from votemart.plans import layers
 from votemart.schemas import VOTE_CHANGES
-from votemart.session import materialize
 from votemart.sources.mart import Mart, Release
 from votemart.sources.tables import empty_table
 from votemart.streaming.runner import FeedStream
@@ -84,7 +83,7 @@ def stream_tag_stats(
         release.write(LIVE_TAG_STATS, tags.tag_totals(all_tags, links, images, image_metrics(release)).drop("tag_name"))
 
     def advance(release: Release, tallies: DataFrame) -> None:
-        per_image = materialize(add_up(tallies, "image_id"))
+        per_image = add_up(tallies, "image_id")
         per_tag = tags.tag_deltas(links, images, image_metrics(release), per_image)
         per_tag = per_tag.join(keyed(all_tags, "tag_id"), "tag_id")
         _add_counters(release, _TAGGED_IMAGES, per_image, "image_id")
@@ -110,20 +109,20 @@ def stream_weekly_leaders(
     Back-dated votes and withdrawals revise past weeks, and a root that loses the lead leaves the board.
     """
     mart = Mart(spark, input_dir, mart_dir)
-    hierarchy, images = layers.hierarchy_of(mart), mart.read("images")
+    hierarchy = layers.hierarchy_of(mart)
     key = ("year", "week_of_year", "root_id")
 
-    def root_weeks(tallies: DataFrame) -> DataFrame:
+    def root_weeks(tallies: DataFrame, images: DataFrame) -> DataFrame:
         week = (F.year("voted_at").alias("year"), F.weekofyear("voted_at").alias("week_of_year"))
         own = add_up(metrics.attach_category(tallies, images), "category_id", *week)
         return add_up(hierarchy.attach_root(own), *key)
 
     def begin(release: Release, tallies: DataFrame) -> None:
-        release.write(_ROOT_WEEKS, root_weeks(tallies))
+        release.write(_ROOT_WEEKS, root_weeks(tallies, mart.read("images")))
         release.write(WEEKLY_LEADERS, trends.weekly_leaders(release.read(_ROOT_WEEKS)))
 
     def advance(release: Release, tallies: DataFrame) -> None:
-        _add_counters(release, _ROOT_WEEKS, root_weeks(tallies), *key)
+        _add_counters(release, _ROOT_WEEKS, root_weeks(tallies, layers.images_of_batch(mart, tallies)), *key)
         release.write(WEEKLY_LEADERS, trends.weekly_leaders(release.read(_ROOT_WEEKS)))
 
     return _run_board(mart, WEEKLY_LEADERS, begin, advance, inbox, every)
