@@ -66,7 +66,7 @@ def as_if_large(spark: SparkSession, patch: pytest.MonkeyPatch) -> SparkSession:
     patch.setattr(tags, "MAX_NARROW_TAGS", 3)
     patch.setattr(versions, "MAX_APPENDED_FOLDERS", 1)
     patch.setattr(versions, "MIN_PATCHED_ROWS", 1)
-    patch.setattr(versions, "MAX_PATCHED_SHARE", 1_000)
+    patch.setattr(versions, "PATCH_BUDGET", 1_000)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

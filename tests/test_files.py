@@ -1,11 +1,11 @@
-"""CSV and JSON lines exports load back exactly."""
+"""Exports load back exactly."""
 
 from datetime import datetime
 from itertools import product
 
 import pytest
 
-from tests.building import NOON, rows_of
+from tests.building import NOON, frame, rows_of
 from tests.checking import stored
 from votemart.defaults import RUN_TIME
 from votemart.plans.transfer import export_table, load_table
@@ -13,7 +13,7 @@ from votemart.plans.transfer import export_table, load_table
 AWKWARD = ["", " ", '"', ",", "\\", "\t", "\n", "\r", "#", "\0", "﻿", " ", "N", "😀"]
 
 
-@pytest.mark.parametrize("file_format", ["csv", "json"])
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_every_short_mix_of_awkward_characters_survives(spark, make_input, tmp_path, file_format):
     texts = [None, "NULL", "null", "long " * 30_000, *map("".join, product(AWKWARD, repeat=3))]
     times = [None, datetime(1, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
@@ -45,3 +45,11 @@ def test_csv_follows_its_header_and_reports_what_it_cannot_read(spark, tmp_path,
     assert [record.strip() for (record,) in stored(spark, mart_dir, "unreadable_users", "record")] == lines[3:]
     with pytest.raises(ValueError, match="doesn't fit"):
         load_table(spark, str(tmp_path / "export"), table="tags")
+
+
+def test_parquet_of_other_types_is_converted_or_reported(spark, tmp_path, mart_dir):
+    exported = str(tmp_path / "export")
+    frame(spark, "value bigint, id int, image_id string", [(1, 1, "10"), (2**20, 2, "10")]).write.parquet(exported)
+    loaded = load_table(spark, exported, mart_dir, table="votes", file_format="parquet")
+    assert rows_of(loaded) == [(1, 10, None, 1, RUN_TIME)]
+    assert stored(spark, mart_dir, "unreadable_votes", "record") == [('{"value":1048576,"id":2,"image_id":"10"}',)]

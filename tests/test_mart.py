@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of, users
 from votemart import Mart
+from votemart.operators.keysets import KeySet
 from votemart.plans.build import compact_mart, unused_folders
 from votemart.session import shared_folder
 
@@ -123,3 +124,16 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, mart_dir):
     with mart.release() as release:
         release.write("table", frame(spark, DDL, []), ["year"])
     assert (mart.read("table").columns, mart.read("table").count()) == (["year", "id", "amount"], 0)
+
+
+def test_a_patch_is_folded_once_it_has_cost_as_much_as_a_rewrite(spark, mart_dir, monkeypatch):
+    monkeypatch.setattr("votemart.sources.versions.MIN_PATCHED_ROWS", 1)
+    mart, is_patched = Mart(spark, "", mart_dir), []
+    with mart.release() as release:
+        release.write("table", spark.range(10))
+    for start in (0, 2, 4):
+        gone = KeySet(spark.range(start, start + 2), 2)
+        with mart.release() as release:
+            release.update("table", gone.keys, gone.drop)
+        is_patched.append(mart.fragmented() == ["table"])
+    assert (is_patched, rows_of(mart.read("table"))) == ([True, True, False], [(6,), (7,), (8,), (9,)])

@@ -11,7 +11,7 @@ from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.keysets import KeySet
 from votemart.operators.metrics import image_categories
 from votemart.operators.skew import join_dimension
-from votemart.operators.tallies import add_up, counter_sums, vote_tallies
+from votemart.operators.tallies import add_up, vote_tallies
 from votemart.session import materialize, materialize_counted
 
 # An image with more tags than this is wide, and is kept out of the steps that multiply rows by its tags.

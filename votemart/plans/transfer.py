@@ -34,7 +34,7 @@ def load_table(
     file_format: str = "csv",
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Load the CSV or JSON lines files of the input folder as one table of the mart, in its declared schema.
+    """Load the input folder's CSV, JSON lines or Parquet files as one table of the mart, in its declared schema.
 
     An omitted timestamp takes ``run_time``, and no other value changes. Records that can't be parsed are published
     in ``unreadable_<table>``. Returns the typed rows.
@@ -52,7 +52,7 @@ def load_table(
 def export_table(
     spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, table: str, to: str, file_format: str = "csv"
 ) -> DataFrame:
-    """Write a table to a new folder of CSV or JSON lines files, which ``load_table`` reads back exactly."""
+    """Write a table to a new folder of CSV, JSON lines or Parquet files, which ``load_table`` reads back exactly."""
     rows = Mart(spark, input_dir, mart_dir).read(table)
     if table in INPUT_TABLES:
         rows = rows.select(*INPUT_TABLES[table].columns)

@@ -1,4 +1,4 @@
-"""CSV and JSON lines files of the stored tables, written and read without changing any value.
+"""CSV, JSON lines and Parquet exports of the stored tables, written and read without changing any value.
 
 In CSV a null is an unquoted empty field and empty text is ``""``, as in most database exports. No word or escape
 sequence stands for null, so every text survives.
@@ -10,6 +10,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from votemart.functions.calendar import wall_clock
 from votemart.schemas import Table
 from votemart.session import materialize
 
-FORMATS = ("csv", "json")
+FORMATS = ("csv", "json", "parquet")
 
 _UNREADABLE = "_unreadable"
 _WRITTEN_TIME = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -55,8 +57,10 @@ def export_files(rows: DataFrame, path: str, file_format: str) -> None:
     _check_format(file_format)
     if file_format == "csv":
         rows.write.options(**_CSV_DIALECT, **_WRITTEN_TIME).csv(path)
-    else:
+    elif file_format == "json":
         rows.write.options(ignoreNullFields="false", **_WRITTEN_TIME).json(path)
+    else:
+        rows.write.parquet(path)
 
 
 def _default(table: Table, column: str, now: datetime) -> Column:
@@ -104,13 +108,23 @@ def _parse_json(spark: SparkSession, path: str, table: Table, now: datetime) ->
     return records.withColumns({**values, _UNREADABLE: F.when(is_unreadable, F.col("line"))})
 
 
+def _parse_parquet(spark: SparkSession, path: str, table: Table, now: datetime) -> DataFrame:
+    """The files may use other types. A row with a value that doesn't convert is unreadable."""
+    records = spark.read.parquet(path)
+    typed = {column: F.col(column).try_cast(kind) for column, kind in table.types.items() if column in records.columns}
+    omitted = {column: _default(table, column, now) for column in table.columns if column not in typed}
+    is_lost = reduce(or_, (F.isnotnull(column) & value.isNull() for column, value in typed.items()), F.lit(False))
+    unreadable = F.when(is_lost, F.to_json(F.struct(*records.columns)))
+    return records.withColumns({**typed, **omitted, "file": F.col("_metadata.file_path"), _UNREADABLE: unreadable})
+
+
 def load_files(spark: SparkSession, path: str, file_format: str, table: Table, now: datetime) -> Loaded:
     """Parse an export once, with the declared types of ``table``.
 
     An omitted timestamp becomes ``now`` and any other omitted value null. An explicit null is never defaulted.
     """
     _check_format(file_format)
-    parse = _parse_csv if file_format == "csv" else _parse_json
+    parse = {"csv": _parse_csv, "json": _parse_json, "parquet": _parse_parquet}[file_format]
     records = materialize(parse(spark, path, table, now).select(*table.columns, "file", _UNREADABLE))
     return Loaded(
         rows=records.where(F.isnull(_UNREADABLE)).select(*table.columns),

@@ -23,9 +23,11 @@ from votemart.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A table is rewritten rather than patched if it is smaller than this, or if this share of its keys has changed.
+# Smaller tables are simply rewritten.
 MIN_PATCHED_ROWS = 100_000
-MAX_PATCHED_SHARE = 0.5
+
+# Every update rewrites the growing patch. Once that has cost as much as this many rewrites of the table, one is made.
+PATCH_BUDGET = 1
 
 # Once a stream has appended this many folders to a table, they are merged into one.
 MAX_APPENDED_FOLDERS = 100
@@ -43,6 +45,7 @@ class Version:
 
     A patched table also has ``moved``, the hashes of the keys that have changed since the folders were written. Rows
     with those hashes are read from ``patch`` instead. Two keys with one hash merely move together.
+    ``patch_cost`` adds up the sizes of all its patches so far.
     """
 
     folders: Sequence[str]
@@ -52,6 +55,7 @@ class Version:
     key: Sequence[str] = ()
     moved: Version | None = None
     patch: Version | None = None
+    patch_cost: int = 0
 
     @classmethod
     def from_dict(cls, fields: dict) -> Version:
@@ -116,19 +120,26 @@ class TableFolders:
     def update(self, version: Version, keys: DataFrame, change: Transform) -> Version:
         """Pass ``change`` a part of the table that includes all rows with these ``keys``, and store its result."""
         if version.rows >= MIN_PATCHED_ROWS and (version.patch is None or list(version.key) == keys.columns):
-            hashes = keys.select(F.xxhash64(*keys.columns).alias(_HASH), F.lit(True).alias("is_new"))
-            if version.moved:
-                hashes = hashes.unionByName(self._scan(version.moved).withColumn("is_new", F.lit(False)))
-            moved = self.write(hashes.groupBy(_HASH).agg(F.bool_and("is_new").alias("is_new")))
-            if moved.rows <= MAX_PATCHED_SHARE * version.rows:
-                new_count = moved.rows - (version.moved.rows if version.moved else 0)
-                newly_moved = KeySet(self._scan(moved).where("is_new").select(_HASH), new_count)
-                part = _by_hash(self._scan(version), keys.columns, newly_moved.keep)
-                if version.patch:
-                    part = part.unionByName(self._scan(version.patch))
-                return replace(version, key=keys.columns, moved=moved, patch=self.write(change(part)))
+            moved = self._write_moved(version, keys)
+            if version.patch_cost + moved.rows <= PATCH_BUDGET * version.rows:
+                return self._patch(version, keys.columns, moved, change)
         return self.write(change(self.read(version)), version.partition_by)
 
+    def _write_moved(self, version: Version, keys: DataFrame) -> Version:
+        hashes = keys.select(F.xxhash64(*keys.columns).alias(_HASH), F.lit(True).alias("is_new"))
+        if version.moved:
+            hashes = hashes.unionByName(self._scan(version.moved).withColumn("is_new", F.lit(False)))
+        return self.write(hashes.groupBy(_HASH).agg(F.bool_and("is_new").alias("is_new")))
+
+    def _patch(self, version: Version, key: Sequence[str], moved: Version, change: Transform) -> Version:
+        new_count = moved.rows - (version.moved.rows if version.moved else 0)
+        newly_moved = KeySet(self._scan(moved).where("is_new").select(_HASH), new_count)
+        part = _by_hash(self._scan(version), key, newly_moved.keep)
+        if version.patch:
+            part = part.unionByName(self._scan(version.patch))
+        patch = self.write(change(part))
+        return replace(version, key=key, moved=moved, patch=patch, patch_cost=version.patch_cost + moved.rows)
+
     def _extend(self, version: Version, added: Version, still_valid: Column) -> Version:
         """Add folders to a version. Their rows with a moved key join the patch rows that are ``still_valid``."""
         extended = replace(version, folders=[*version.folders, *added.folders], rows=version.rows + added.rows)
