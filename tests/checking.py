@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.building import rows_of
+from tests.comparing import assert_equal_rows
 from votemart import Mart
-from votemart.defaults import RUN_TIME
 from votemart.operators.tallies import STAMP, is_nonzero
-from votemart.plans import layers
+from votemart.plans import layers, metrics_sql, periodic_sql
+
+_RECOUNTS = {
+    layers.IMAGE_METRICS: metrics_sql.IMAGE_METRICS,
+    layers.CATEGORY_METRICS: metrics_sql.CATEGORY_METRICS,
+    layers.PERIODIC: f"SELECT * EXCLUDE (updated_at) FROM ({periodic_sql.CATEGORY_METRICS_PERIODIC})",
+}
+
+
+def _fetch(frames: dict[str, DataFrame]) -> dict[str, pa.Table]:
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(frames, pool.map(lambda rows: rows.toArrow(), frames.values())))
 
 
 def stored(spark: SparkSession, mart_dir: str, name: str, *columns: str) -> list[tuple]:
@@ -16,18 +31,22 @@ def stored(spark: SparkSession, mart_dir: str, name: str, *columns: str) -> list
     return rows_of(Mart(spark, "", mart_dir).read(name), *columns)
 
 
-def contents(spark: SparkSession, mart_dir: str) -> dict[str, list[tuple]]:
+def contents(spark: SparkSession, mart_dir: str) -> dict[str, list[str]]:
     """All published rows of all tables."""
     mart = Mart(spark, "", mart_dir)
-    return {name: sorted(map(repr, mart.read(name).collect())) for name in mart.names()}
+    tables = _fetch({name: mart.read(name) for name in mart.names()})
+    return {name: sorted(map(repr, table.to_pylist())) for name, table in tables.items()}
 
 
-def assert_layers_equal_a_rebuild(spark: SparkSession, input_dir: str, mart_dir: str) -> None:
-    """Apart from update times and emptied rows, each stored layer must be what the mart's live votes give."""
+def assert_layers_equal_a_recount(spark: SparkSession, input_dir: str, mart_dir: str) -> None:
+    """Apart from update times and emptied rows, each stored layer must be what SQL makes of the mart's live votes."""
     mart = Mart(spark, input_dir, mart_dir)
-    unpublished = mart.release()
-    layers.build_layers(unpublished, layers.held_layers(mart), RUN_TIME)
-    assert layers.held_layers(mart)
-    for layer in layers.held_layers(mart):
-        kept, rebuilt = (tables.read(layer).where(is_nonzero()).drop(*STAMP) for tables in (mart, unpublished))
-        assert rows_of(kept) == rows_of(rebuilt), layer
+    held = {layer: mart.read(layer).where(is_nonzero()).drop(*STAMP, "bucket_id") for layer in layers.held_layers(mart)}
+    sources = {"votes": layers.live_votes(mart), "images": mart.read("images"), "categories": mart.read("categories")}
+    tables = _fetch(held | sources)
+    assert held
+    with duckdb.connect() as connection:
+        for name in sources:
+            connection.register(name, tables[name])
+        for layer in held:
+            assert_equal_rows(tables[layer], _RECOUNTS[layer], connection)

@@ -31,24 +31,30 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches(result: pa.Table, statement: str, folder: str) -> None:
+def assert_equal_rows(result: pa.Table, statement: str, connection: duckdb.DuckDBPyConnection) -> None:
     """Names, types and rows must be equal, in any row order. Doubles may differ in their last digits."""
+
+    def fetch(sql: str) -> list[tuple]:
+        return connection.execute(sql).fetchall()
+
+    connection.register("actual", result)
+    connection.execute(f"CREATE OR REPLACE TABLE expected AS {statement}")
+    sides = ("actual", "expected")
+    actual_types, expected_types = ([row[:2] for row in fetch(f"DESCRIBE {side}")] for side in sides)
+    assert actual_types == expected_types, f"{actual_types} != {expected_types}"
+
+    exact = ", ".join(f'"{name}"' for name, data_type in expected_types if data_type != "DOUBLE")
+    extra, missing = (
+        fetch(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 5")
+        for one, other in (sides, reversed(sides))
+    )
+    assert not extra and not missing, f"unexpected rows {extra}, missing rows {missing}"
+    for name in (name for name, data_type in expected_types if data_type == "DOUBLE"):
+        actual, expected = (np.array(fetch(f'SELECT "{name}" FROM {side} ORDER BY {exact}'), float) for side in sides)
+        np.testing.assert_allclose(actual, expected, rtol=1e-9, err_msg=name)
+
+
+def assert_matches(result: pa.Table, statement: str, folder: str) -> None:
+    """``result`` must be what ``statement`` gives on the input tables of ``folder``."""
     with connect(folder) as connection:
-        connection.register("actual", result)
-        connection.execute(f"CREATE TABLE expected AS {statement}")
-        actual_types, expected_types = (
-            [row[:2] for row in connection.execute(f"DESCRIBE {side}").fetchall()] for side in ("actual", "expected")
-        )
-        assert actual_types == expected_types, f"{actual_types} != {expected_types}"
-        exact = ", ".join(f'"{name}"' for name, data_type in expected_types if data_type != "DOUBLE")
-        extra, missing = (
-            connection.execute(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 5").fetchall()
-            for one, other in (("actual", "expected"), ("expected", "actual"))
-        )
-        assert not extra and not missing, f"unexpected rows {extra}, missing rows {missing}"
-        for name in (name for name, data_type in expected_types if data_type == "DOUBLE"):
-            actual, expected = (
-                np.array(connection.execute(f'SELECT "{name}" FROM {side} ORDER BY {exact}').fetchall(), dtype=float)
-                for side in ("actual", "expected")
-            )
-            np.testing.assert_allclose(actual, expected, rtol=1e-9, err_msg=name)
+        assert_equal_rows(result, statement, connection)

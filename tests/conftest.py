@@ -23,10 +23,12 @@ if sys.platform == "linux":
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving time shows up any use of the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",

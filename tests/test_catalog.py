@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from tests.building import LATER, edit, rows_of, small_gallery
-from tests.checking import assert_layers_equal_a_rebuild, contents, stored
+from tests.checking import assert_layers_equal_a_recount, contents, stored
 from votemart import Mart
 from votemart.functions.scoring import MEASURES
 from votemart.operators.constraints import violations
@@ -21,7 +21,7 @@ def test_a_deleted_image_leaves_its_old_categories(spark, make_input, mart_dir):
     subtrees = stored(spark, mart_dir, "category_metrics", "category_id", *MEASURES)
     assert subtrees == [(1, *left), (2, *left), (3, *left), (4, 0, 0, 0, 0)]
     assert stored(spark, mart_dir, "image_tags") == [(10, 1), (30, 1), (30, 2)]
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
 
 def test_all_kinds_of_delete_at_once(large_spark, make_input, mart_dir):
@@ -35,7 +35,7 @@ def test_all_kinds_of_delete_at_once(large_spark, make_input, mart_dir):
     assert stored(spark, mart_dir, "retractions", "vote_id", "op") == [(vote, "DELETE") for vote in (1, 2, 3, 4)]
     assert stored(spark, mart_dir, "categories", "id", "parent_id") == [(1, None), (3, None), (4, None)]
     assert rows_of(violations(Mart(spark, "", mart_dir).read, STORED_TABLES)) == []
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
     before = contents(spark, mart_dir)
     assert deletes.catalog_deletes_apply(spark, source, mart_dir).isEmpty()
@@ -49,7 +49,7 @@ def test_an_erased_users_vote_is_not_withdrawn_a_second_time(spark, make_input,
     lost = deletes.delete_users_cascade(spark, source, mart_dir)
     assert rows_of(lost, "image_id", "removed_votes", "total_votes") == [(10, 1, 2), (20, 1, 2)]
     vote_ingest(spark, make_input(**small_gallery(), vote_commands=[cast, withdrawn]), mart_dir)
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
 
 def test_moved_images_carry_their_votes_in_every_layer(spark, make_input, mart_dir):
@@ -59,7 +59,7 @@ def test_moved_images_carry_their_votes_in_every_layer(spark, make_input, mart_d
     carried = moves.category_metrics_apply_delta(spark, source, mart_dir)
     assert rows_of(carried, "category_id", "d_tot", "total_votes") == [(3, -3, 0), (4, 3, 5)]
     assert stored(spark, mart_dir, "images", "id", "category_id") == [(10, 4), (20, 4), (30, None)]
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
     before = contents(spark, mart_dir)
     assert moves.category_metrics_apply_delta(spark, source, mart_dir).isEmpty()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.building import LATER, NOON, frame, rows_of, small_gallery
-from tests.checking import assert_layers_equal_a_rebuild
+from tests.checking import assert_layers_equal_a_recount
 from tests.comparing import assert_matches
 from tests.odd_rows import odd_tables
 from votemart import Mart
@@ -53,7 +53,7 @@ def test_a_layer_that_is_added_later_includes_the_changes_so_far(spark, make_inp
     changes.image_metrics_incremental(spark, source, mart_dir, batches=1)
     added_later = changes.category_metrics_incremental(spark, source, mart_dir, batches=1)
     assert rows_of(added_later.where("category_id = 4"), "positive_votes", "negative_votes") == [(1, 1)]
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
 
 @pytest.mark.parametrize(("op", "value", "reason"), [("INSERT", 0, "invalid_value"), ("UPSERT", 1, "unsupported_op")])

@@ -18,6 +18,7 @@ def events(spark):
     """Half of all rows have the key 0. The session neither broadcasts nor merges small partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session.range(ROWS).selectExpr("id AS seq", "if(id % 2 = 0, 0, id % 997) AS key", "hash(id) % 50 AS value")
 

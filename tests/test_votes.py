@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.building import LATER, NOON, frame, image, rows_of, small_gallery, users
-from tests.checking import assert_layers_equal_a_rebuild, contents, stored
+from tests.checking import assert_layers_equal_a_recount, contents, stored
 from tests.comparing import assert_matches
 from tests.odd_rows import odd_tables
 from votemart import Mart
@@ -74,7 +74,7 @@ def test_commands_may_arrive_in_any_order_and_any_number_of_times(large_spark, o
     assert live.select("id").dropna().distinct().count() == live.count()
     measures = by_level(mart.read(layers.IMAGE_METRICS), mart.read(layers.CATEGORY_METRICS))
     assert_matches(measures.select("level", "id", *MEASURES).toArrow(), votes_sql.VOTE_INGEST, odd_dir)
-    assert_layers_equal_a_rebuild(spark, odd_dir, mart_dir)
+    assert_layers_equal_a_recount(spark, odd_dir, mart_dir)
 
     votes.vote_ingest(spark, odd_dir, mart_dir)
     assert Mart(spark, odd_dir, mart_dir).release_no == mart.release_no
@@ -90,7 +90,7 @@ def test_insert_skips_or_refuses_repeated_pairs_and_keeps_metrics_current(spark,
     assert rows_of(votes.vote_insert(spark, source, mart_dir)) == [(20, 9, 6, 2, 1, NOON), (30, 7, 7, 3, 1, LATER)]
     assert rows_of(votes.vote_insert(spark, source, mart_dir)) == []
     assert stored(spark, mart_dir, "votes", "id") == list(zip(range(1, 8)))
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
 
 def test_delete_splits_the_votes_into_survivors_and_retractions(spark, make_input, mart_dir):
@@ -100,7 +100,7 @@ def test_delete_splits_the_votes_into_survivors_and_retractions(spark, make_inpu
     assert rows_of(votes.vote_delete(spark, source, mart_dir)) == [(3, 8, 10, 9, -1, NOON, 0, -1, -1)]
     assert stored(spark, mart_dir, "votes", "id") == [(1,), (2,), (4,), (5,)]
     assert stored(spark, mart_dir, "retractions", "vote_id", "op") == [(3, "DELETE")]
-    assert_layers_equal_a_rebuild(spark, source, mart_dir)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
 
     before = contents(spark, mart_dir)
     assert rows_of(votes.vote_delete(spark, source, mart_dir)) == []

@@ -94,8 +94,8 @@ class TableFolders:
         folder = f"{self.name}/{uuid.uuid4().hex}"
         written = Observation()
         clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = clustered.observe(written, F.count("*").alias("rows")).write
-        writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        writer = clustered.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.root}/{folder}")
         folders = [folder]
         if partition_by:
             entries = Folder(self.spark, f"{self.root}/{folder}").names()
