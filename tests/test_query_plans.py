@@ -31,11 +31,12 @@ def test_subtree_metrics_scan_two_columns_of_the_votes_once(spark, odd_dir, plan
     assert "ReadSchema: struct<id:bigint,category_id:bigint>" in plan
 
 
-def test_all_grains_take_one_scan_and_two_shuffles(spark, odd_dir, plan_of):
+def test_all_grains_take_one_scan_and_their_copies_are_never_shuffled(spark, odd_dir, plan_of):
     mart = Mart(spark, odd_dir)
     tallies = metric_operators.attach_category(vote_tallies(mart.read("votes")), mart.read("images"))
     plan = plan_of(periodic.all_grains(tallies, layers.hierarchy_of(mart)))
-    assert (plan.count("votes.parquet"), steps(plan, "Exchange"), steps(plan, "SortAggregate")) == (1, 2, 0)
+    assert (plan.count("votes.parquet"), steps(plan, "Exchange"), steps(plan, "SortAggregate")) == (1, 3, 0)
+    assert plan.index("Generate") < plan.index("Exchange")
 
 
 def test_row_checks_need_no_shuffle(spark, odd_dir, plan_of):

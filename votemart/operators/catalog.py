@@ -12,11 +12,12 @@ from votemart.functions.calendar import microseconds
 from votemart.functions.scoring import COUNTERS
 from votemart.operators.constraints import ReadTable, flag_known
 from votemart.operators.frames import keyed, union_all
+from votemart.operators.keysets import KeySet, relevant_rows
 from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import add_up, amounts, negated
 from votemart.operators.timeline import Timeline
 from votemart.schemas import STORED_TABLES, OnDelete, Table
-from votemart.session import materialize, materialize_counted
+from votemart.session import materialize
 
 DELETED = "deleted"
 SET_NULL = "set_null"
@@ -34,68 +35,63 @@ def _requests(edits: DataFrame, verb: str, table: str) -> DataFrame:
 
 @dataclass
 class Cascade:
-    """The ids that a set of delete requests removes from each parent table, and how many there are."""
+    """The ids that a set of delete requests removes from each of the tables that others point to."""
 
-    gone: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
+    gone: dict[str, KeySet] = field(default_factory=dict)
 
     @classmethod
     def of(cls, read: ReadTable, edits: DataFrame, subjects: Collection[str]) -> Cascade:
         """Follow the requests to delete rows of the tables ``subjects``. Unknown and repeated ids do nothing."""
         cascade = cls()
-        for table in STORED_TABLES:
-            if table.name not in SUBJECTS:
-                continue
-            doomed = [
-                cascade._join(table, read(table.name), column, parent, "left_semi")
-                for column, parent in cascade._pointers(table, OnDelete.CASCADE).items()
-            ]
+        for table in (table for table in STORED_TABLES if table.name in SUBJECTS):
+            doomed = [parents.keep(read(table.name)) for parents in cascade._fatal_ids(table)]
             if table.name in subjects:
                 requested = _requests(edits, "delete", table.name).select("id").distinct()
-                doomed.append(read(table.name).join(requested, "id", "left_semi"))
+                doomed.append(relevant_rows(read(table.name).select("id"), requested).join(requested, "id"))
             if doomed:
-                ids = union_all(rows.select("id") for rows in doomed)
-                cascade.gone[table.name] = materialize_counted(ids.distinct() if len(doomed) > 1 else ids)
+                cascade.gone[table.name] = KeySet.of(union_all(rows.select("id") for rows in doomed))
         return cascade
 
     def removes_from(self, table: str) -> bool:
-        """Whether the parent table ``table`` loses any row."""
-        return table in self.gone and self.gone[table][1] > 0
+        """Whether a table that others point to loses any row."""
+        return table in self.gone and self.gone[table].count > 0
 
     def reaches(self, table: Table) -> bool:
         """Whether the kinds of request that were followed can change rows of ``table``."""
         return table.name in self.gone or any(key.parent in self.gone for key in table.foreign_keys)
 
-    def mark(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add each row's ``effect``, null if it has none, and clear the columns that point to a deleted row."""
-        deleting = {"id": table.name} if table.name in self.gone else self._pointers(table, OnDelete.CASCADE)
-        clearing = self._pointers(table, OnDelete.SET_NULL)
-        flagged = rows
-        for column, parent in {**deleting, **clearing}.items():
-            flagged = self._join(table, flagged, column, parent, "left", like=rows)
-        effects = [F.when(F.col(f"{column}_gone"), DELETED) for column in deleting]
-        effects += [F.when(F.col(f"{column}_gone"), SET_NULL) for column in clearing]
-        cleared = {column: F.when(F.isnull(f"{column}_gone"), F.col(column)) for column in clearing}
-        return flagged.withColumns(cleared).select(*rows.columns, F.coalesce(*effects).alias("effect"))
-
     def survivors(self, table: Table, rows: DataFrame) -> DataFrame:
-        """What is left of ``rows`` afterwards."""
-        return self.mark(table, rows).where(~F.col("effect").eqNullSafe(DELETED)).drop("effect")
+        """The rows that are left, with the pointers to deleted rows cleared."""
+        left = _without(rows, self._fatal_ids(table))
+        for column, ids in self._pointers(table, OnDelete.SET_NULL).items():
+            flags, spread_by = ids.keys.withColumn("is_gone", F.lit(True)), table.column_besides(column)
+            flagged = join_dimension(left, flags, column, spread_by, how="left", dimension_rows=ids.count)
+            left = flagged.withColumn(column, F.when(F.isnull("is_gone"), F.col(column))).select(*rows.columns)
+        return left
 
     def changed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows that are deleted or lose a pointer, with their ``effect``."""
-        return self.mark(table, rows).where(F.col("effect").isNotNull())
-
-    def _pointers(self, table: Table, action: OnDelete) -> dict[str, str]:
-        hit = (key for key in table.foreign_keys if key.parent in self.gone)
-        return {key.column: key.parent for key in hit if key.on_delete is action}
-
-    def _join(
-        self, table: Table, rows: DataFrame, column: str, parent: str, how: str, like: DataFrame | None = None
-    ) -> DataFrame:
-        ids, count = self.gone[parent]
-        flags = keyed(ids, column).withColumn(f"{column}_gone", F.lit(True))
-        spread_by = table.column_besides(column)
-        return join_dimension(rows, flags, column, spread_by, how, dimension_rows=count, distributed_like=like)
+        """The rows that are deleted or lose a pointer, each once, with their ``effect``. Deletion wins."""
+        causes = [(ids, DELETED) for ids in self._fatal_ids(table)]
+        causes += [(ids, SET_NULL) for ids in self._pointers(table, OnDelete.SET_NULL).values()]
+        return union_all(
+            _without(ids.keep(rows), [earlier for earlier, _ in causes[:index]]).withColumn("effect", F.lit(effect))
+            for index, (ids, effect) in enumerate(causes)
+        )
+
+    def _pointers(self, table: Table, action: OnDelete) -> dict[str, KeySet]:
+        keys = (key for key in table.foreign_keys if key.parent in self.gone and key.on_delete is action)
+        return {key.column: self.gone[key.parent].named(key.column) for key in keys}
+
+    def _fatal_ids(self, table: Table) -> list[KeySet]:
+        if table.name in self.gone:
+            return [self.gone[table.name]]
+        return list(self._pointers(table, OnDelete.CASCADE).values())
+
+
+def _without(rows: DataFrame, key_sets: list[KeySet]) -> DataFrame:
+    for keys in key_sets:
+        rows = keys.drop(rows)
+    return rows
 
 
 def valid_moves(edits: DataFrame, table: str, categories: DataFrame) -> DataFrame:

@@ -76,14 +76,24 @@ def key_text(columns: Sequence[str]) -> Column:
 
 
 def key_values(rows: DataFrame, keys: dict[str, Sequence[str]]) -> DataFrame:
-    """``key_name`` and ``key_value`` of each row under each of ``keys``, except where the key holds a null."""
+    """``key_name``, ``key_value`` and a ``digest`` of both, per row and key. Keys that hold a null are skipped."""
     per_key = {
-        name: rows.dropna(subset=list(columns)).select(key_text(columns).alias("key_value"))
+        name: rows.dropna(subset=list(columns)).select(
+            key_text(columns).alias("key_value"), F.xxhash64(F.lit(name), *columns).alias("digest")
+        )
         for name, columns in keys.items()
     }
     return labelled("key_name", per_key)
 
 
+def repeated_keys(values: DataFrame) -> DataFrame:
+    """The key values that several ``rows`` hold. Only digests are shuffled to find the few that need comparing."""
+    shared_digests = values.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    suspects = KeySet(*materialize_counted(shared_digests))
+    compared = suspects.keep(values) if suspects.count else values.limit(0)
+    return compared.groupBy("key_name", "key_value").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+
+
 def key_clashes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming key values that are held by more than one row, stored or incoming.
 
@@ -175,10 +185,9 @@ def violations(read: ReadTable, tables: Sequence[Table]) -> DataFrame:
         key_values(read(table.name), {f"{table.name}.{'+'.join(key)}": key for key in table.unique_keys})
         for table in tables
     )
-    repeated = keys.groupBy("key_name", "key_value").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
     orphans = foreign_key_usage(read, tables).where("is_orphan")
     key_rules = {
-        "duplicate": repeated.withColumnRenamed("key_name", "subject"),
+        "duplicate": repeated_keys(keys).withColumnRenamed("key_name", "subject"),
         "orphan": orphans.select(F.col("reference").alias("subject"), key_text(["id"]).alias("key_value"), "rows"),
     }
     return values.unionByName(labelled("rule", key_rules))

@@ -33,6 +33,10 @@ class KeySet:
         """The distinct rows of ``keys``, computed once."""
         return cls(*materialize_counted(keys.distinct()))
 
+    def named(self, *columns: str) -> KeySet:
+        """The same keys, for a table that has them in other columns."""
+        return KeySet(self.keys.toDF(*columns), self.count)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         return self._join(self._sift(rows, "left_semi") if self._words() else rows, "left_semi")

@@ -41,12 +41,11 @@ def all_grains(tallies: DataFrame, hierarchy: Hierarchy) -> DataFrame:
         .withColumns(date_and_hour_dimensions(F.col("date"), F.col("hour")))
         .select("category_id", "year", bucket_id(DIMENSIONS).alias("clock_hour"), *amounts(tallies))
     )
-    # No bucket spans categories or years, so this one shuffle serves both sums below. Its explicit partition count
-    # stops Spark from merging tasks whose few input rows are about to be multiplied.
-    tasks = shuffle_partitions(tallies.sparkSession)
-    years = hierarchy.fan_out(own_hours).repartition(tasks, "category_id", "year")
-    subtree_hours = add_up(years, "category_id", "year", "clock_hour")
-    return add_up(subtree_hours.withColumn("bucket_id", F.explode(buckets_of_hour("clock_hour"))), *ROW_KEY)
+    subtree_hours = add_up(hierarchy.fan_out(own_hours), "category_id", "year", "clock_hour")
+    # A category's year has at most 8,784 hours and no bucket reaches beyond it, so the 19 copies are never shuffled.
+    # The explicit partition count stops Spark from merging tasks whose few rows are about to be multiplied.
+    years = subtree_hours.repartition(shuffle_partitions(tallies.sparkSession), "category_id", "year")
+    return add_up(years.withColumn("bucket_id", F.explode(buckets_of_hour("clock_hour"))), *ROW_KEY)
 
 
 def one_grain(tallies: DataFrame, hierarchy: Hierarchy, grain: str) -> DataFrame:

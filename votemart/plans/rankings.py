@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from votemart.operators import rankings
 from votemart.operators.frames import labelled
 from votemart.operators.numbering import first_rows
-from votemart.plans.layers import hierarchy_of, voted_images
-from votemart.plans.tags import tag_totals_of
+from votemart.operators.tags import tag_totals
+from votemart.plans.layers import hierarchy_of, image_metrics_of, voted_images
 from votemart.schemas import INPUT_TABLES
+from votemart.session import materialize
 from votemart.sources.mart import Mart
 
 
@@ -25,8 +26,10 @@ def ordered_preview(
 def top_by_score(spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, count: int = 100) -> DataFrame:
     """List the best images and the best tags by ``level``. A tag's score is the mean of its images' scores."""
     mart = Mart(spark, input_dir, mart_dir)
-    images = rankings.top(voted_images(mart), "image_id", count)
-    tags = rankings.top(tag_totals_of(mart).withColumnRenamed("avg_score", "score"), "tag_id", count)
+    metrics = materialize(image_metrics_of(mart))
+    per_tag = tag_totals(mart.read("tags"), mart.read("image_tags"), mart.read("images"), metrics)
+    images = rankings.top(metrics.where("total_votes > 0"), "image_id", count)
+    tags = rankings.top(per_tag.withColumnRenamed("avg_score", "score"), "tag_id", count)
     return labelled("level", {"image": images, "tag": tags})
 
 
