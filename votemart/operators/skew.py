@@ -44,7 +44,8 @@ def _slot_count(spark: SparkSession) -> int:
     return max(_MIN_SLOTS, _SLOTS_PER_PARTITION * shuffle_partitions(spark))
 
 
-def _slot(spark: SparkSession, key: Sequence[str]) -> Column:
+def slot_of(spark: SparkSession, key: Sequence[str]) -> Column:
+    """A row's place in the histogram that ``hot_slots`` takes."""
     return F.pmod(F.xxhash64(*key), F.lit(_slot_count(spark))).cast("int")
 
 
@@ -54,7 +55,7 @@ def hot_slots(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     The histogram takes one scan of the key and next to no shuffle, however many distinct keys there are.
     """
     spark = rows.sparkSession
-    histogram = dict(rows.groupBy(_slot(spark, key)).count().collect())
+    histogram = dict(rows.groupBy(slot_of(spark, key)).count().collect())
     fair_share = max(MIN_HOT_ROWS, _HOT_FACTOR * sum(histogram.values()) / _slot_count(spark))
     return {slot: math.ceil(count / fair_share) for slot, count in histogram.items() if count > fair_share}
 
@@ -85,7 +86,7 @@ def join_dimension(
     hot = {} if fits_broadcast(measured) else hot_slots(measured, columns)
     if not hot:
         return facts.join(dimension, columns, how)
-    slot = _slot(facts.sparkSession, columns)
+    slot = slot_of(facts.sparkSession, columns)
     tasks_of_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     tasks = F.when(slot.isin(*hot), tasks_of_slot[slot]).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), tasks))
