@@ -1,12 +1,11 @@
 """Default dates of the jobs.
 
-Jobs never read the clock, so that a run can be repeated exactly. Each of these is the default of a job parameter;
-a scheduler passes its own.
+Jobs never read the clock, so that a run can be repeated exactly. A scheduler passes its own dates.
 """
 
 from datetime import date, datetime
 
-# When the stored tables were copied. Metrics built from that copy carry this time until a change reaches them.
+# When the stored tables were copied. A layer that a job has to build before it can start carries this time.
 SNAPSHOT_TIME = datetime(2025, 10, 1)
 
 # The time that a run stamps on what it rebuilds, and uses for omitted timestamps.

@@ -82,7 +82,7 @@ def predict_votes(
     is_past = F.col("voted_at") < wall_clock(cutoff)
     labels = {"seen": is_past.cast("int"), "up": (is_past & (F.col("value") == 1)).cast("int")}
     votes = votes.withColumns(labels).select("id", "image_id", "user_id", "value", *labels)
-    placed = hierarchy.attach_root(keyed(images, "image_id", "category_id", owner_id="user_id"), how="left")
+    placed = keyed(hierarchy.rooted_images(images), "image_id", "category_id", "root_id", owner_id="user_id")
     per_image = _evidence(votes, "image", "image_id").toDF("image_id", "up", "seen").join(placed, "image_id", "left")
     per_image, (up, seen, image_count) = materialize_measured(per_image, F.expr("(sum(up), sum(seen), count(*))"))
 

@@ -27,47 +27,64 @@ def _terms(images: DataFrame, image_tags: DataFrame) -> DataFrame:
     return images.select(F.col("id").alias("image_id"), F.explode(words).alias("term")).unionByName(tags)
 
 
+def _root_priors(examples: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per root: the log of its number of examples, and of its chance of showing a term that it has never shown."""
+    vocabulary = counts.agg(F.count_distinct("term")).scalar()
+    sizes = counts.groupBy("root_id").agg(F.sum("count").alias("terms"))
+    unseen = _SMOOTHING / (F.zeroifnull("terms") + _SMOOTHING * (vocabulary + 1))
+    roots = examples.groupBy("root_id").count().join(sizes, "root_id", "left")
+    return roots.select("root_id", F.log("count").alias("log_prior"), F.log(unseen).alias("log_unseen"))
+
+
+def _evidence(terms: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per term of an image and root that has shown it: the ``gain`` in log chance over never having shown it.
+
+    The ``share`` of a term's rows sums to 1, so an image's shares add up to its number of known terms.
+    """
+    weights = counts.withColumns(
+        {"gain": F.log1p(F.col("count") / _SMOOTHING), "share": 1 / F.count("*").over(Window.partitionBy("term"))}
+    )
+    hits = join_dimension(terms.select("image_id", "term"), weights, "term", spread_by="image_id")
+    return hits.select("image_id", "root_id", "gain", "share")
+
+
+def _likeliest(evidence: DataFrame, roots: DataFrame) -> DataFrame:
+    summed = evidence.groupBy("image_id", "root_id").agg(F.sum("gain").alias("gain"), F.sum("share").alias("share"))
+    rivals = Window.partitionBy("image_id")
+    log_odds = F.col("log_prior") + F.col("gain") + F.sum("share").over(rivals) * F.col("log_unseen")
+    return (
+        summed.join(roots, "root_id")
+        .withColumn("log_odds", log_odds)
+        .withColumn("best", F.max("log_odds").over(rivals))
+        .groupBy("image_id")
+        .agg(
+            F.min(F.when(F.col("log_odds") == F.col("best"), F.col("root_id"))).alias("suggested_root_id"),
+            (1 / F.sum(F.exp(F.col("log_odds") - F.col("best")))).alias("confidence"),
+        )
+    )
+
+
 def suggest_roots(images: DataFrame, image_tags: DataFrame, hierarchy: Hierarchy, cutoff: datetime) -> DataFrame:
     """A ``suggested_root_id`` with its ``confidence`` for every image that is not learned from.
 
     A naive Bayes model learns from the images that have a root and were not uploaded on or after ``cutoff``. It stays
     a table of counts per term and root, so the vocabulary may have any size. An image chooses among the roots that
-    have seen one of its terms, and the commonest root, which is also returned as ``baseline_root_id``.
+    have shown one of its terms, and the commonest root, which is also returned as ``baseline_root_id``.
     """
-    placed = hierarchy.attach_root(keyed(images, "image_id", "category_id", "uploaded_at"), how="left")
+    placed = keyed(hierarchy.rooted_images(images), "image_id", "root_id", "uploaded_at")
     is_recent = (F.col("uploaded_at") >= wall_clock(cutoff)).eqNullSafe(True)
-    placed = placed.select("image_id", "root_id", (F.col("root_id").isNotNull() & ~is_recent).alias("teaches"))
+    placed = placed.select("image_id", "root_id", (F.col("root_id").isNotNull() & ~is_recent).alias("is_example"))
     terms = materialize(_terms(images, image_tags).join(placed, "image_id"))
-    counts = materialize(terms.where("teaches").groupBy("term", "root_id").count())
 
-    vocabulary = counts.agg(F.count_distinct("term")).scalar()
-    sizes = counts.groupBy("root_id").agg(F.sum("count").alias("terms"))
-    roots = placed.where("teaches").groupBy("root_id").count().join(sizes, "root_id", "left").fillna(0, ["terms"])
-    unseen = F.log(_SMOOTHING / (F.col("terms") + _SMOOTHING * (vocabulary + 1)))
-    roots = roots.select("root_id", F.log("count").alias("log_prior"), unseen.alias("log_unseen"))
-    commonest = F.max_by("root_id", F.struct("log_prior", "root_id"))
-    roots, (root_count, commonest) = materialize_measured(roots, F.struct(F.count("*"), commonest))
+    counts = materialize(terms.where("is_example").groupBy("term", "root_id").count())
+    overview = F.struct(F.count("*"), F.max_by("root_id", F.struct("log_prior", "root_id")))
+    roots, (root_count, commonest) = materialize_measured(_root_priors(placed.where("is_example"), counts), overview)
     baseline = F.lit(commonest).cast("bigint")
 
-    asking = placed.where("NOT teaches").select("image_id", F.col("root_id").alias("actual_root_id"))
-    weights = counts.withColumn("roots", F.count("*").over(Window.partitionBy("term")))
-    hits = join_dimension(terms.where("NOT teaches").select("image_id", "term"), weights, "term", spread_by="image_id")
-    # A term's rows, one per root, have shares that sum to 1, so they also count an image's known terms.
-    hits = hits.select("image_id", "root_id", F.log1p(F.col("count") / _SMOOTHING), 1 / F.col("roots"))
-    evidence = (
-        hits.toDF("image_id", "root_id", "gain", "share")
-        .union(asking.select("image_id", baseline, F.lit(0.0), F.lit(0.0)))
-        .groupBy("image_id", "root_id")
-        .agg(F.sum("gain").alias("gain"), F.sum("share").alias("share"))
-        .join(broadcast_if_small(roots, root_count), "root_id")
-    )
-    rivals = Window.partitionBy("image_id")
-    log_odds = F.col("log_prior") + F.col("gain") + F.sum("share").over(rivals) * F.col("log_unseen")
-    scored = evidence.withColumn("log_odds", log_odds).withColumn("best", F.max("log_odds").over(rivals))
-    chosen = scored.groupBy("image_id").agg(
-        F.min(F.when(F.col("log_odds") == F.col("best"), F.col("root_id"))).alias("suggested_root_id"),
-        (1 / F.sum(F.exp(F.col("log_odds") - F.col("best")))).alias("confidence"),
-    )
+    asking = placed.where("NOT is_example").select("image_id", F.col("root_id").alias("actual_root_id"))
+    fallback = asking.select("image_id", baseline, F.lit(0.0), F.lit(0.0))
+    evidence = _evidence(terms.where("NOT is_example"), counts).union(fallback)
+    chosen = _likeliest(evidence, broadcast_if_small(roots, root_count))
     return asking.join(chosen, "image_id", "left").withColumn("baseline_root_id", baseline)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from votemart.functions.calendar import wall_clock
 from votemart.operators.frames import keyed, labelled
+from votemart.operators.keysets import KeySet
 from votemart.operators.numbering import first_rows_within, number_rows_within
 from votemart.operators.skew import join_dimension, shuffle_partitions
 from votemart.schemas import PAIR
@@ -66,8 +67,8 @@ def _first_eligible(history: History, shelves: DataFrame, merit: str, count: int
     Those are the shelf of all images and every shelf on which the user has ``own_upvotes``.
     """
     ranked = number_rows_within(shelves, "shelf", [F.desc(merit), "image_id"], "rank")
-    ranks = ranked.select("image_id", "shelf", "rank")
-    met = join_dimension(history.barred, ranks, "image_id", "user_id", "left", dimension_rows=2 * history.image_count)
+    ranks, most_ranks = ranked.select("image_id", "shelf", "rank"), 2 * history.image_count
+    met = join_dimension(history.barred, ranks, "image_id", spread_by="user_id", how="left", dimension_rows=most_ranks)
 
     # If the first n places hold b barred images and n - b >= count, then count + b places are enough.
     bounds = [count * 4**power for power in range(1, history.image_count.bit_length() // 2 + 2)]
@@ -112,7 +113,7 @@ def recommend(history: History, count: int) -> DataFrame:
 
 def most_upvoted(history: History, users: DataFrame, count: int) -> DataFrame:
     """The baseline: the ``count`` eligible images with the most upvotes, for those of ``users`` who have upvoted."""
-    chosen = join_dimension(history.barred, users.select("user_id").distinct(), "user_id", "image_id", "left_semi")
+    chosen = KeySet.of(users.select("user_id")).keep(history.barred)
     shelf = history.catalog.select(_shelf().alias("shelf"), "image_id", "upvotes")
     offers = _first_eligible(replace(history, barred=materialize(chosen)), shelf, "upvotes", count)
     return first_rows_within(offers, "user_id", [F.desc("upvotes"), "image_id"], count).select(*PAIR)
@@ -125,8 +126,8 @@ def hits(history: History, later_upvotes: DataFrame, lists: dict[str, DataFrame]
     found = listed.join(upvotes.withColumn("hit", F.lit(1.0)), list(PAIR), "left").select("method", "hit")
 
     def of_known_images(rows: DataFrame) -> DataFrame:
-        known = history.catalog.select("image_id", F.lit(True).alias("known"))
-        return join_dimension(rows, known, "image_id", "user_id", "left", dimension_rows=history.image_count)
+        known, size = history.catalog.select("image_id", F.lit(True).alias("known")), history.image_count
+        return join_dimension(rows, known, "image_id", spread_by="user_id", how="left", dimension_rows=size)
 
     eligible = (history.image_count - F.count("known")).alias("eligible")
     users = of_known_images(history.barred).groupBy("user_id").agg(eligible, F.bool_or("upvoted").alias("is_served"))

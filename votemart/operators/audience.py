@@ -111,7 +111,7 @@ def sessions(votes: DataFrame, max_pause: timedelta) -> DataFrame:
 def reception(images: DataFrame, votes: DataFrame, early_period: timedelta) -> DataFrame:
     """Per image with an upload time: its votes and score within ``early_period`` of the upload, and afterwards."""
     uploads = keyed(images, "image_id", "uploaded_at").where(F.col("uploaded_at").isNotNull())
-    counted = join_dimension(votes, uploads, "image_id", "voted_at").where(F.col("voted_at") >= F.col("uploaded_at"))
+    counted = join_dimension(votes, uploads, "image_id", spread_by="voted_at").where("voted_at >= uploaded_at")
     is_early = F.col("voted_at") < F.col("uploaded_at") + F.lit(early_period)
 
     def score(condition: Column) -> Column:

@@ -65,7 +65,7 @@ class Cascade:
         left = _without(rows, self._fatal_ids(table))
         for column, ids in self._pointers(table, OnDelete.SET_NULL).items():
             flags, spread_by = ids.keys.withColumn("is_gone", F.lit(True)), table.column_besides(column)
-            flagged = join_dimension(left, flags, column, spread_by, how="left", dimension_rows=ids.count)
+            flagged = join_dimension(left, flags, column, spread_by=spread_by, how="left", dimension_rows=ids.count)
             left = flagged.withColumn(column, F.when(F.isnull("is_gone"), F.col(column))).select(*rows.columns)
         return left
 

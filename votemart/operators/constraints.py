@@ -36,7 +36,8 @@ def flag_known(
     """
     wanted = (rows if like is None else like).select(column)
     ids = relevant_rows(keyed(parent, column), wanted).withColumn(flag, F.lit(True))
-    return join_dimension(rows, ids, column, spread_by, "left", distributed_like=like).fillna(False, [flag])
+    flagged = join_dimension(rows, ids, column, spread_by=spread_by, how="left", distributed_like=like)
+    return flagged.fillna(False, [flag])
 
 
 def _value_fault(table: Table, column: str, value: Column, element_no: Column) -> Column:
@@ -158,11 +159,9 @@ def orphan_rows(read: ReadTable, tables: Sequence[Table], usage: DataFrame) -> D
     found = [usage.limit(0).select("reference", F.col("id").alias("missing_id"), F.lit("").alias("record"))]
     for name, (table, key) in foreign_keys(tables).items():
         if name in broken:
-            ids = keyed(orphans.where(F.col("reference") == name), key.column)
-            rows, spread_by = read(table.name), table.column_besides(key.column)
-            rows = join_dimension(rows, ids, key.column, spread_by, "left_semi", dimension_rows=broken[name])
+            ids = KeySet(keyed(orphans.where(F.col("reference") == name), key.column), broken[name])
             record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
-            found.append(rows.select(F.lit(name), key.column, record).toDF(*found[0].columns))
+            found.append(ids.keep(read(table.name)).select(F.lit(name), key.column, record).toDF(*found[0].columns))
     return union_all(found)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from votemart.operators.audience import attach_owner
 from votemart.operators.frames import keyed
+from votemart.operators.keysets import KeySet
 from votemart.operators.skew import broadcast_if_small, join_dimension
 from votemart.session import materialize, materialize_counted, materialize_measured
 
@@ -61,6 +62,19 @@ def rings(edges: DataFrame, min_upvotes: int, min_members: int) -> DataFrame:
     return sized.join(degrees, "user_id")
 
 
+def _edge_shares(users: DataFrame, edges: DataFrame, population: int) -> DataFrame:
+    """Each edge between known users with its ``share`` of its voter's upvotes."""
+    known = edges = materialize(edges)
+    for end, other_end in (("user_id", "owner_id"), ("owner_id", "user_id")):
+        ids = keyed(users, end)
+        known = join_dimension(known, ids, end, spread_by=other_end, how="left_semi", distributed_like=edges)
+    given = known.groupBy("user_id").agg(F.sum("upvotes").alias("given"))
+    weighted = join_dimension(
+        known, given, "user_id", spread_by="owner_id", dimension_rows=population, distributed_like=edges
+    )
+    return weighted.selectExpr("user_id", "owner_id", "upvotes / given AS share")
+
+
 def page_rank(users: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each user's ``reputation`` after ``steps`` of PageRank over weighted upvote edges between known users.
 
@@ -69,22 +83,18 @@ def page_rank(users: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     at a user who earns. The floor is whatever makes all reputations sum to 1.
     """
     population = max(users.count(), 1)
-    edges = materialize(edges)
-    known = join_dimension(edges, keyed(users, "user_id"), "user_id", "owner_id", "left_semi")
-    known = join_dimension(known, keyed(users, "owner_id"), "owner_id", "user_id", "left_semi", distributed_like=edges)
-    given = known.groupBy("user_id").agg(F.sum("upvotes").alias("given"))
-    shares = join_dimension(known, given, "user_id", "owner_id", dimension_rows=population, distributed_like=edges)
-    shares = materialize(shares.select("user_id", "owner_id", (damping * F.expr("upvotes / given")).alias("share")))
-    inflow, earners = materialize_counted(shares.groupBy("owner_id").agg(F.sum("share").alias("share")))
-    earning = inflow.select(F.col("owner_id").alias("user_id"))
-    relayed = materialize(join_dimension(shares, earning, "user_id", "owner_id", "left_semi", dimension_rows=earners))
+    shares = materialize(_edge_shares(users, edges, population))
+    inflow, earner_count = materialize_counted(shares.groupBy("owner_id").agg(F.sum("share").alias("share")))
+    earners = KeySet(inflow.select("owner_id"), earner_count).named("user_id")
+    relayed = materialize(earners.keep(shares))
 
-    floor, earned = 1 / population, earning.withColumn("earned", F.lit(0.0))
+    floor, earned = 1 / population, earners.keys.withColumn("earned", F.lit(0.0))
+    received = (damping * F.sum(F.col("share") * F.col("earned"))).alias("earned")
     for _ in range(steps):
-        passed_on = join_dimension(relayed, earned, "user_id", "owner_id", dimension_rows=earners).drop("user_id")
-        flows = passed_on.unionByName(inflow.withColumn("earned", F.lit(floor)))
-        totals = flows.groupBy(F.col("owner_id").alias("user_id")).agg(F.sum(F.expr("share * earned")).alias("earned"))
+        passed_on = join_dimension(relayed, earned, "user_id", spread_by="owner_id", dimension_rows=earner_count)
+        flows = passed_on.drop("user_id").unionByName(inflow.withColumn("earned", F.lit(floor)))
+        totals = flows.groupBy(F.col("owner_id").alias("user_id")).agg(received)
         earned, all_earned = materialize_measured(totals, F.sum("earned"))
         floor = (1 - (all_earned or 0)) / population
-    everyone = keyed(users, "user_id").join(broadcast_if_small(earned, earners), "user_id", "left")
-    return everyone.select("user_id", (F.coalesce("earned", F.lit(0.0)) + floor).alias("reputation"))
+    everyone = keyed(users, "user_id").join(broadcast_if_small(earned, earner_count), "user_id", "left")
+    return everyone.select("user_id", (F.zeroifnull("earned") + floor).alias("reputation"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votemart.operators.frames import keyed, labelled
-from votemart.operators.skew import broadcast_if_small
+from votemart.operators.skew import broadcast_if_small, join_dimension
 from votemart.session import materialize_counted, materialize_measured
 
 PATH_SEPARATOR = " > "
@@ -70,12 +70,19 @@ class Hierarchy:
         return self.attach_ancestors(rows).select(F.col("ancestor_id").alias("category_id"), *others)
 
     def attach_root(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the ``root_id`` of each row's category and the category's ``depth`` below it.
+        """Add to totals per category the ``root_id`` above them, and the category's ``depth`` below it.
 
         Rows whose category reaches no root drop out, or keep nulls in a left join.
         """
-        roots = self.closure.where("is_root").select("category_id", F.col("ancestor_id").alias("root_id"), "depth")
-        return rows.join(broadcast_if_small(roots, self.size), "category_id", how)
+        return rows.join(broadcast_if_small(self._roots(), self.size), "category_id", how)
+
+    def rooted_images(self, images: DataFrame) -> DataFrame:
+        """All images with the ``root_id`` above their category, which is null if there is none."""
+        roots = self._roots().drop("depth")
+        return join_dimension(images, roots, "category_id", spread_by="id", how="left", dimension_rows=self.size)
+
+    def _roots(self) -> DataFrame:
+        return self.closure.where("is_root").selectExpr("category_id", "ancestor_id AS root_id", "depth")
 
 
 def breadcrumbs(hierarchy: Hierarchy, categories: DataFrame, requested: DataFrame) -> DataFrame:

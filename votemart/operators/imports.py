@@ -46,7 +46,7 @@ def _each_claim(lines: DataFrame) -> DataFrame:
 
 def _unblocked(lines: DataFrame, taken: DataFrame) -> DataFrame:
     """The lines that claim nothing that is ``taken``."""
-    blocked = join_dimension(_each_claim(lines), taken.select("claim"), "claim", "line_no", "left_semi")
+    blocked = join_dimension(_each_claim(lines), taken.select("claim"), "claim", spread_by="line_no", how="left_semi")
     return lines.join(blocked, "line_no", "left_anti")
 
 
@@ -181,4 +181,4 @@ def new_tags(resolved: DataFrame) -> DataFrame:
 def new_links(accepted: DataFrame, resolved: DataFrame) -> DataFrame:
     """The rows to add to the links table for accepted uploads."""
     named = accepted.select(F.col("new_id").alias("image_id"), F.explode(usable_tag_names()).alias("name"))
-    return join_dimension(named, keyed(resolved, "tag_id", "name"), "name", "image_id").select("image_id", "tag_id")
+    return join_dimension(named, keyed(resolved, "tag_id", "name"), "name", spread_by="image_id").drop("name")

@@ -21,7 +21,7 @@ from votemart.functions.scoring import COUNTERS, MEASURES, bucket_score
 from votemart.operators.constraints import flag_known
 from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.metrics import roll_up
-from votemart.operators.skew import join_dimension, shuffle_partitions
+from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import STAMP, add_to_stored, add_up, amounts, stamped
 
 ROW_KEY = ("category_id", "year", "bucket_id")
@@ -43,8 +43,7 @@ def all_grains(tallies: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     )
     subtree_hours = add_up(hierarchy.fan_out(own_hours), "category_id", "year", "clock_hour")
     # A category's year has at most 8,784 hours and no bucket reaches beyond it, so the 19 copies are never shuffled.
-    # The explicit partition count stops Spark from merging tasks whose few rows are about to be multiplied.
-    years = subtree_hours.repartition(shuffle_partitions(tallies.sparkSession), "category_id", "year")
+    years = subtree_hours.repartition("category_id", "year")
     return add_up(years.withColumn("bucket_id", F.explode(buckets_of_hour("clock_hour"))), *ROW_KEY)
 
 

@@ -106,12 +106,12 @@ def related_tags(image_tags: DataFrame) -> DataFrame:
     uses, tag_count = materialize_counted(uses.where(F.col("images") > 1))
     extent = F.struct(F.count("*"), F.max("width"))
     widths, (image_count, widest) = materialize_measured(tags.image_widths(image_tags), extent)
-    links = join_dimension(image_tags, uses, "tag_id", "image_id", "left_semi", dimension_rows=tag_count)
+    links = join_dimension(image_tags, uses, "tag_id", spread_by="image_id", how="left_semi", dimension_rows=tag_count)
 
     if (widest or 0) <= tags.MAX_NARROW_TAGS:
         pairs = _narrow_pairs(links)
     else:
-        links = join_dimension(links, widths, "image_id", "tag_id", dimension_rows=image_count)
+        links = join_dimension(links, widths, "image_id", spread_by="tag_id", dimension_rows=image_count)
         is_wide = F.col("width") > tags.MAX_NARROW_TAGS
         narrow = materialize(_narrow_pairs(links.where(~is_wide)))
         wide = _wide_pairs(links.where(is_wide), narrow).withColumn("shared_images", F.lit(1))
@@ -121,7 +121,7 @@ def related_tags(image_tags: DataFrame) -> DataFrame:
     for side, other in (("a", "b"), ("b", "a")):
         counts, popular = uses.toDF(f"tag_{side}", f"images_{side}"), image_tags.toDF("image_id", f"tag_{side}")
         pairs = join_dimension(
-            pairs, counts, f"tag_{side}", f"tag_{other}", dimension_rows=tag_count, distributed_like=popular
+            pairs, counts, f"tag_{side}", spread_by=f"tag_{other}", dimension_rows=tag_count, distributed_like=popular
         )
     shared, images_a, images_b = (F.col(name).cast("double") for name in ("shared_images", "images_a", "images_b"))
     return pairs.select(

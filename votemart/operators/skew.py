@@ -64,9 +64,9 @@ def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
     key: str | Sequence[str],
+    *,
     spread_by: str,
     how: str = "inner",
-    *,
     dimension_rows: int | None = None,
     distributed_like: DataFrame | None = None,
 ) -> DataFrame:

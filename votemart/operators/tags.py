@@ -130,8 +130,8 @@ def _daily_voters(dated: DataFrame, image_tags: DataFrame) -> DataFrame:
 def tags_by_day(tags: DataFrame, image_tags: DataFrame, votes: DataFrame) -> DataFrame:
     """Pooled counters and score per tag and date, with exact numbers of distinct images and voters."""
     key = ["tag_id", "vote_date"]
-    links = image_tags.groupBy("image_id", "tag_id").agg(F.count("*").alias("links"))
-    links = join_dimension(links, keyed(tags, "tag_id"), "tag_id", "image_id", "left_semi", distributed_like=image_tags)
+    known = join_dimension(image_tags, keyed(tags, "tag_id"), "tag_id", spread_by="image_id", how="left_semi")
+    links = known.groupBy("image_id", "tag_id").agg(F.count("*").alias("links"))
     dated = votes.withColumn("vote_date", F.to_date("voted_at"))
     image_days = add_up(vote_tallies(dated), "image_id", "vote_date")
     tagged = join_dimension(links, image_days, "image_id", spread_by="tag_id", distributed_like=image_tags)

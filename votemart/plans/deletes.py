@@ -27,21 +27,10 @@ from votemart.operators.tallies import vote_tallies
 from votemart.plans import layers
 from votemart.plans.layers import CATEGORY_METRICS, CLOSURE, IMAGE_METRICS, PERIODIC, RETRACTIONS
 from votemart.plans.votes import APPLIED_COMMANDS
-from votemart.schemas import IMAGE_TAGS, STORED_TABLES, VOTE_COMMANDS, VOTES, ForeignKey, Table
+from votemart.schemas import IMAGE_TAGS, STORED_TABLES, VOTE_COMMANDS, VOTES, Table
 from votemart.session import materialize
 from votemart.sources.mart import Mart, Release, Tables
 
-# The mart's own tables whose rows go when their image or user does.
-_DEPENDANTS = {
-    IMAGE_METRICS: Table(
-        IMAGE_METRICS,
-        "image_id bigint, total_votes bigint",
-        key=("image_id",),
-        foreign_keys=(ForeignKey("image_id", "images"),),
-    ),
-    APPLIED_COMMANDS: VOTE_COMMANDS,
-}
-
 
 @dataclass(frozen=True)
 class Deletion:
@@ -53,31 +42,44 @@ class Deletion:
 
 
 def _prune(release: Release, cascade: Cascade, name: str, table: Table, rows: DataFrame) -> None:
-    release.update(name, cascade.changed(table, rows).select(*table.key), partial(cascade.survivors, table), rows)
+    """Apply the cascade to the table ``name``, which has the foreign keys of ``table`` and now holds ``rows``."""
+    keys = cascade.changed(table, rows).select(*table.key)
+    release.update(name, keys, partial(cascade.survivors, table), initial=rows)
+
+
+def _as_retractions(votes: DataFrame, run_time: datetime) -> DataFrame:
+    change = {"seq": F.lit(None).cast("bigint"), "op": F.lit(DELETE), "changed_at": wall_clock(run_time)}
+    return votes.withColumns(change).select(F.col("id").alias("vote_id"), *EVENT, "changed_at")
+
+
+def _correct_layers(release: Release, cascade: Cascade, retractions: DataFrame, run_time: datetime) -> None:
+    # Cutting the hierarchy regroups votes that stay, so the layers above images are then summed anew.
+    regrouped = {CATEGORY_METRICS, PERIODIC} if cascade.removes_from("categories") else set()
+    held = set(layers.held_layers(release))
+    if cascade.reaches(VOTES):
+        layers.apply_to_layers(release, retractions, held - regrouped)
+    if IMAGE_METRICS in held and cascade.removes_from("images"):
+        gone = cascade.gone["images"].named("image_id")
+        release.update(IMAGE_METRICS, gone.keys, gone.drop)
+    if regrouped and release.holds(CLOSURE):
+        layers.regroup_layers(release, held & regrouped, run_time)
 
 
 def apply_deletes(mart: Mart, subjects: Collection[str], run_time: datetime) -> Deletion:
     """Publish what the requests to delete rows of the tables ``subjects`` leave, with all layers brought in line."""
     cascade = Cascade.of(mart.read, mart.read("catalog_edits"), subjects)
     votes = layers.live_votes(mart)
-    removed = cascade.changed(VOTES, votes) if cascade.reaches(VOTES) else votes.limit(0)
-    change = {"seq": F.lit(None).cast("bigint"), "op": F.lit(DELETE), "changed_at": wall_clock(run_time)}
-    retractions = removed.withColumns(change).select(F.col("id").alias("vote_id"), *EVENT, "changed_at")
-    # Cutting the hierarchy regroups votes that stay, so the layers above images are then summed anew.
-    regrouped = [CATEGORY_METRICS, PERIODIC] if cascade.removes_from("categories") else []
-
+    retractions = _as_retractions(votes.limit(0), run_time)
     with mart.release() as release:
         for table in filter(cascade.reaches, STORED_TABLES):
             _prune(release, cascade, table.name, table, votes if table is VOTES else mart.read(table.name))
         if cascade.reaches(VOTES):
-            retractions = materialize(retractions)
+            retractions = materialize(_as_retractions(cascade.changed(VOTES, votes), run_time))
             release.append(RETRACTIONS, retractions)
-            layers.apply_to_layers(release, retractions, [layer for layer in layers.LAYERS if layer not in regrouped])
-        for name, table in _DEPENDANTS.items():
-            if release.holds(name) and cascade.reaches(table):
-                _prune(release, cascade, name, table, release.read(name))
-        if regrouped and release.holds(CLOSURE):
-            layers.regroup_layers(release, [layer for layer in regrouped if release.holds(layer)], run_time)
+            # Otherwise a later DELETE would be replayed against the removed vote and withdraw it a second time.
+            if mart.holds(APPLIED_COMMANDS):
+                _prune(release, cascade, APPLIED_COMMANDS, VOTE_COMMANDS, mart.read(APPLIED_COMMANDS))
+        _correct_layers(release, cascade, retractions, run_time)
     return Deletion(cascade, release.before, retractions)
 
 
