@@ -34,7 +34,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, so that tests can make the first one fail.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

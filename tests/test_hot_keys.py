@@ -37,14 +37,15 @@ def test_only_a_hot_key_is_found(events):
 def test_salted_join_equals_plain_join(events, how):
     dimension = events.sparkSession.range(1_000).selectExpr("id % 500 AS key", "id AS label")
     facts = events.withColumn("key", F.nullif("key", F.lit(3)))
-    assert rows_of(join_dimension(facts, dimension, "key", "seq", how)) == rows_of(facts.join(dimension, "key", how))
+    salted = join_dimension(facts, dimension, "key", spread_by="seq", how=how)
+    assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
 def test_salted_join_spreads_the_hot_key(events):
     facts = events.sparkSession.range(300_000).selectExpr("id AS seq", "if(id % 2 = 0, 0, id % 997) AS key")
     dimension = events.sparkSession.range(1_000).toDF("key")
     assert largest_share(facts.join(dimension, "key")) > 0.5
-    assert largest_share(join_dimension(facts, dimension, "key", "seq")) < 0.2
+    assert largest_share(join_dimension(facts, dimension, "key", spread_by="seq")) < 0.2
 
 
 def test_rows_are_numbered_across_tasks(events):

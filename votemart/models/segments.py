@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votemart.operators.skew import join_dimension
-from votemart.session import materialize, materialize_measured
+from votemart.session import in_background, materialize, materialize_measured
 
 _HOURS = range(24)
-_SEED = 7
+
+# k-means can settle on a poor split, so the best of several starts is kept.
+_SEEDS = (1, 2, 3)
 
 
 @dataclass(frozen=True)
@@ -41,14 +44,20 @@ def _distance_to(centre: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
+def _best_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    starts = (partial(KMeans(k=segments, seed=seed, tol=1e-3).fit, points) for seed in _SEEDS)
+    fits = [in_background(profiles.sparkSession, start) for start in starts]
+    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def segment_voters(votes: DataFrame, segments: int, min_votes: int) -> Segmentation:
     """Cluster hour profiles by k-means. ``distance`` is to the exact mean profile of the member's final segment."""
     profiles, differ = materialize_measured(hour_profiles(votes, min_votes), F.min("profile") != F.max("profile"))
     nearest = F.lit(0)
     if differ:
-        points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        centres = KMeans(k=segments, seed=_SEED, tol=1e-3).fit(points).clusterCenters()
-        distances = F.array(*(_distance_to(F.lit(centre.tolist())) for centre in centres))
+        distances = F.array(*(_distance_to(F.lit(centre)) for centre in _best_centres(profiles, segments)))
         nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     assigned = materialize(profiles.withColumn("segment", nearest))
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean_profile")

@@ -44,14 +44,20 @@ def scored(totals: DataFrame, key: str) -> DataFrame:
     return totals.select(key, *COUNTERS, overall_score().alias("score"))
 
 
+def _table_rows(totals: DataFrame, key: str) -> DataFrame:
+    """Files are sorted by key, so that a lookup of one id reads a single page of each."""
+    return totals.sortWithinPartitions(key).select(key, *COUNTERS, overall_score().alias("score"), *STAMP)
+
+
 def as_built(totals: DataFrame, key: str, as_of: datetime) -> DataFrame:
     """Rows of a metrics table that was built from scratch at ``as_of``."""
-    return scored(totals, key).withColumns({"updated_at": wall_clock(as_of), "last_seq": F.lit(None).cast("bigint")})
+    stamp = {"updated_at": wall_clock(as_of), "last_seq": F.lit(None).cast("bigint")}
+    return _table_rows(totals.withColumns(stamp), key)
 
 
 def add_deltas(stored: DataFrame, deltas: DataFrame, key: str) -> DataFrame:
     """Rows of a metrics table after adding stamped deltas. An emptied row stays, with score 0."""
-    return add_to_stored(stored, deltas, [key]).select(key, *COUNTERS, overall_score().alias("score"), *STAMP)
+    return _table_rows(add_to_stored(stored, deltas, [key]), key)
 
 
 def by_level(image_metrics: DataFrame, category_metrics: DataFrame) -> DataFrame:
