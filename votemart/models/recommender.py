@@ -113,7 +113,7 @@ def recommend(history: History, count: int) -> DataFrame:
 
 def most_upvoted(history: History, users: DataFrame, count: int) -> DataFrame:
     """The baseline: the ``count`` eligible images with the most upvotes, for those of ``users`` who have upvoted."""
-    chosen = KeySet.of(users.select("user_id")).keep(history.barred)
+    chosen = KeySet.of(users.select("user_id")).keep(history.barred, spread_by="image_id")
     shelf = history.catalog.select(_shelf().alias("shelf"), "image_id", "upvotes")
     offers = _first_eligible(replace(history, barred=materialize(chosen)), shelf, "upvotes", count)
     return first_rows_within(offers, "user_id", [F.desc("upvotes"), "image_id"], count).select(*PAIR)

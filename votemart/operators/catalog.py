@@ -44,7 +44,7 @@ class Cascade:
         """Follow the requests to delete rows of the tables ``subjects``. Unknown and repeated ids do nothing."""
         cascade = cls()
         for table in (table for table in STORED_TABLES if table.name in SUBJECTS):
-            doomed = [parents.keep(read(table.name)) for parents in cascade._fatal_ids(table)]
+            doomed = [_with(table, read(table.name), parents) for parents in cascade._fatal_ids(table)]
             if table.name in subjects:
                 requested = _requests(edits, "delete", table.name).select("id").distinct()
                 doomed.append(relevant_rows(read(table.name).select("id"), requested).join(requested, "id"))
@@ -62,7 +62,7 @@ class Cascade:
 
     def survivors(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that are left, with the pointers to deleted rows cleared."""
-        left = _without(rows, self._fatal_ids(table))
+        left = _without(table, rows, self._fatal_ids(table))
         for column, ids in self._pointers(table, OnDelete.SET_NULL).items():
             flags, spread_by = ids.keys.withColumn("is_gone", F.lit(True)), table.column_besides(column)
             flagged = join_dimension(left, flags, column, spread_by=spread_by, how="left", dimension_rows=ids.count)
@@ -73,10 +73,12 @@ class Cascade:
         """The rows that are deleted or lose a pointer, each once, with their ``effect``. Deletion wins."""
         causes = [(ids, DELETED) for ids in self._fatal_ids(table)]
         causes += [(ids, SET_NULL) for ids in self._pointers(table, OnDelete.SET_NULL).values()]
-        return union_all(
-            _without(ids.keep(rows), [earlier for earlier, _ in causes[:index]]).withColumn("effect", F.lit(effect))
-            for index, (ids, effect) in enumerate(causes)
-        )
+        earlier: list[KeySet] = []
+        hit = []
+        for ids, effect in causes:
+            hit.append(_without(table, _with(table, rows, ids), earlier).withColumn("effect", F.lit(effect)))
+            earlier.append(ids)
+        return union_all(hit)
 
     def _pointers(self, table: Table, action: OnDelete) -> dict[str, KeySet]:
         keys = (key for key in table.foreign_keys if key.parent in self.gone and key.on_delete is action)
@@ -88,9 +90,13 @@ class Cascade:
         return list(self._pointers(table, OnDelete.CASCADE).values())
 
 
-def _without(rows: DataFrame, key_sets: list[KeySet]) -> DataFrame:
-    for keys in key_sets:
-        rows = keys.drop(rows)
+def _with(table: Table, rows: DataFrame, ids: KeySet) -> DataFrame:
+    return ids.keep(rows, spread_by=table.column_besides(*ids.keys.columns))
+
+
+def _without(table: Table, rows: DataFrame, id_sets: list[KeySet]) -> DataFrame:
+    for ids in id_sets:
+        rows = ids.drop(rows, spread_by=table.column_besides(*ids.keys.columns))
     return rows
 
 

@@ -41,7 +41,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def not_overtaken(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """The ``latest`` changes of a batch, except where a later change of the pair has already been ``applied``."""
     latest, count = materialize_counted(latest)
-    rivals = KeySet(latest.select(*PAIR), count).keep(applied)
+    rivals = KeySet(latest.select(*PAIR), count).keep(applied, spread_by="seq")
     compared = latest.join(rivals.groupBy(*PAIR).agg(F.max("seq").alias("applied_seq")), list(PAIR), "left")
     return compared.where("applied_seq IS NULL OR seq > applied_seq").drop("applied_seq")
 

@@ -161,7 +161,8 @@ def orphan_rows(read: ReadTable, tables: Sequence[Table], usage: DataFrame) -> D
         if name in broken:
             ids = KeySet(keyed(orphans.where(F.col("reference") == name), key.column), broken[name])
             record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
-            found.append(ids.keep(read(table.name)).select(F.lit(name), key.column, record).toDF(*found[0].columns))
+            rows = ids.keep(read(table.name), spread_by=table.column_besides(key.column))
+            found.append(rows.select(F.lit(name), key.column, record).toDF(*found[0].columns))
     return union_all(found)
 
 

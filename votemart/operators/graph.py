@@ -86,7 +86,7 @@ def page_rank(users: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     shares = materialize(_edge_shares(users, edges, population))
     inflow, earner_count = materialize_counted(shares.groupBy("owner_id").agg(F.sum("share").alias("share")))
     earners = KeySet(inflow.select("owner_id"), earner_count).named("user_id")
-    relayed = materialize(earners.keep(shares))
+    relayed = materialize(earners.keep(shares, spread_by="owner_id"))
 
     floor, earned = 1 / population, earners.keys.withColumn("earned", F.lit(0.0))
     received = (damping * F.sum(F.col("share") * F.col("earned"))).alias("earned")

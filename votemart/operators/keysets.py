@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votemart.operators.skew import broadcast_limit, fits_broadcast
+from votemart.operators.skew import broadcast_limit, fits_broadcast, join_dimension
 from votemart.session import materialize_counted
 
 # A Bloom filter is a table of numbered 64-bit words, and each key sets three bits of one word. About 1% of the other
@@ -37,23 +37,29 @@ class KeySet:
         """The same keys, for a table that has them in other columns."""
         return KeySet(self.keys.toDF(*columns), self.count)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return self._join(self._sift(rows, "left_semi") if self._words() else rows, "left_semi")
+    def keep(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The rows that have one of the keys. If many rows can share a key, name a column to ``spread_by``."""
+        return self._join(self._sift(rows, "left_semi") if self._words() else rows, "left_semi", spread_by)
 
-    def drop(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys."""
+    def drop(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The rows that have none of the keys. If many rows can share a key, name a column to ``spread_by``."""
         if not self._words():
-            return self._join(rows, "left_anti")
-        return self._sift(rows, "left_anti").union(self._join(self._sift(rows, "left_semi"), "left_anti"))
+            return self._join(rows, "left_anti", spread_by)
+        return self._sift(rows, "left_anti").union(self._join(self._sift(rows, "left_semi"), "left_anti", spread_by))
 
     def _are_few(self) -> bool:
         has_text = any(data_type == "string" for _, data_type in self.keys.dtypes)
         return not has_text and fits_broadcast(self.keys, self.count)
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(self.keys) if self._are_few() else self.keys
-        return rows.join(keys, self.keys.columns, how).select(*rows.columns)
+    def _join(self, rows: DataFrame, how: str, spread_by: str | None) -> DataFrame:
+        key = self.keys.columns
+        if self._are_few():
+            joined = rows.join(F.broadcast(self.keys), key, how)
+        elif spread_by:
+            joined = join_dimension(rows, self.keys, key, spread_by=spread_by, how=how)
+        else:
+            joined = rows.join(self.keys, key, how)
+        return joined.select(*rows.columns)
 
     def _words(self) -> int:
         """The size of the Bloom filter; 0 if none is needed or none that fits would help."""

@@ -70,7 +70,8 @@ def tag_deltas(image_tags: DataFrame, images: DataFrame, metrics: DataFrame, ima
         }
     )
     known = changes.join(touched(keyed(images, "image_id")), "image_id")
-    linked = join_dimension(touched(image_tags), known, "image_id", spread_by="tag_id", dimension_rows=count)
+    links = touched(image_tags, spread_by="tag_id")
+    linked = join_dimension(links, known, "image_id", spread_by="tag_id", dimension_rows=count)
     return add_up_tags(linked, "tag_id").drop("avg_score")
 
 

@@ -19,7 +19,7 @@ from votemart.functions.calendar import wall_clock
 from votemart.functions.deltas import DELETE
 from votemart.functions.scoring import MEASURES
 from votemart.operators import periodic
-from votemart.operators.catalog import DELETED, SUBJECTS, Cascade
+from votemart.operators.catalog import SUBJECTS, Cascade
 from votemart.operators.frames import keyed, labelled
 from votemart.operators.ledger import EVENT
 from votemart.operators.metrics import attach_category
@@ -34,17 +34,17 @@ from votemart.sources.mart import Mart, Release, Tables
 
 @dataclass(frozen=True)
 class Deletion:
-    """What one run deleted: the ``cascade``, the mart ``before`` it, and the removed votes as DELETE changes."""
+    """The mart ``before`` a run, and per stored table the rows that the run ``changed``, with their ``effect``."""
 
-    cascade: Cascade
     before: Tables
-    retractions: DataFrame
+    changed: dict[str, DataFrame]
 
 
-def _prune(release: Release, cascade: Cascade, name: str, table: Table, rows: DataFrame) -> None:
-    """Apply the cascade to the table ``name``, which has the foreign keys of ``table`` and now holds ``rows``."""
-    keys = cascade.changed(table, rows).select(*table.key)
-    release.update(name, keys, partial(cascade.survivors, table), initial=rows)
+def _prune(release: Release, cascade: Cascade, name: str, table: Table, rows: DataFrame) -> DataFrame:
+    """Apply the cascade to the table ``name``, which has the keys of ``table``. Returns the ``rows`` that change."""
+    changed = materialize(cascade.changed(table, rows))
+    release.update(name, changed.select(*table.key), partial(cascade.survivors, table), initial=rows)
+    return changed
 
 
 def _as_retractions(votes: DataFrame, run_time: datetime) -> DataFrame:
@@ -52,11 +52,13 @@ def _as_retractions(votes: DataFrame, run_time: datetime) -> DataFrame:
     return votes.withColumns(change).select(F.col("id").alias("vote_id"), *EVENT, "changed_at")
 
 
-def _correct_layers(release: Release, cascade: Cascade, retractions: DataFrame, run_time: datetime) -> None:
+def _correct_layers(release: Release, cascade: Cascade, removed_votes: DataFrame | None, run_time: datetime) -> None:
     # Cutting the hierarchy regroups votes that stay, so the layers above images are then summed anew.
     regrouped = {CATEGORY_METRICS, PERIODIC} if cascade.removes_from("categories") else set()
     held = set(layers.held_layers(release))
-    if cascade.reaches(VOTES):
+    if removed_votes is not None:
+        retractions = _as_retractions(removed_votes, run_time)
+        release.append(RETRACTIONS, retractions)
         layers.apply_to_layers(release, retractions, held - regrouped)
     if IMAGE_METRICS in held and cascade.removes_from("images"):
         gone = cascade.gone["images"].named("image_id")
@@ -68,19 +70,16 @@ def _correct_layers(release: Release, cascade: Cascade, retractions: DataFrame,
 def apply_deletes(mart: Mart, subjects: Collection[str], run_time: datetime) -> Deletion:
     """Publish what the requests to delete rows of the tables ``subjects`` leave, with all layers brought in line."""
     cascade = Cascade.of(mart.read, mart.read("catalog_edits"), subjects)
-    votes = layers.live_votes(mart)
-    retractions = _as_retractions(votes.limit(0), run_time)
     with mart.release() as release:
+        changed = {}
         for table in filter(cascade.reaches, STORED_TABLES):
-            _prune(release, cascade, table.name, table, votes if table is VOTES else mart.read(table.name))
-        if cascade.reaches(VOTES):
-            retractions = materialize(_as_retractions(cascade.changed(VOTES, votes), run_time))
-            release.append(RETRACTIONS, retractions)
-            # Otherwise a later DELETE would be replayed against the removed vote and withdraw it a second time.
-            if mart.holds(APPLIED_COMMANDS):
-                _prune(release, cascade, APPLIED_COMMANDS, VOTE_COMMANDS, mart.read(APPLIED_COMMANDS))
-        _correct_layers(release, cascade, retractions, run_time)
-    return Deletion(cascade, release.before, retractions)
+            rows = layers.live_votes(mart) if table is VOTES else mart.read(table.name)
+            changed[table.name] = _prune(release, cascade, table.name, table, rows)
+        # Otherwise a later DELETE would be replayed against a removed vote and withdraw it a second time.
+        if mart.holds(APPLIED_COMMANDS) and cascade.reaches(VOTE_COMMANDS):
+            _prune(release, cascade, APPLIED_COMMANDS, VOTE_COMMANDS, mart.read(APPLIED_COMMANDS))
+        _correct_layers(release, cascade, changed.get("votes"), run_time)
+    return Deletion(release.before, changed)
 
 
 def catalog_deletes_apply(
@@ -93,17 +92,13 @@ def catalog_deletes_apply(
     """
     mart = Mart(spark, input_dir, mart_dir)
     layers.ensure_layers(mart, (IMAGE_METRICS, CATEGORY_METRICS), SNAPSHOT_TIME)
-    deletion = apply_deletes(mart, SUBJECTS, run_time)
+    changed = apply_deletes(mart, SUBJECTS, run_time).changed
 
-    def effects(table: Table) -> DataFrame:
-        if table is VOTES:
-            changed = deletion.retractions.select(F.col("vote_id").alias("id"), F.lit(DELETED).alias("effect"))
-        else:
-            changed = deletion.cascade.changed(table, deletion.before.read(table.name))
-        row = IMAGE_TAGS.key if table is IMAGE_TAGS else ("id", F.lit(None).cast("bigint"))
-        return changed.select(*row, "effect").toDF("row_id", "tag_id", "effect")
+    def effects(name: str) -> DataFrame:
+        row = IMAGE_TAGS.key if name == IMAGE_TAGS.name else ("id", F.lit(None).cast("bigint"))
+        return changed[name].select(*row, "effect").toDF("row_id", "tag_id", "effect")
 
-    return labelled("table_name", {table.name: effects(table) for table in STORED_TABLES})
+    return labelled("table_name", {name: effects(name) for name in changed})
 
 
 def delete_users_cascade(
@@ -115,8 +110,8 @@ def delete_users_cascade(
     """
     mart = Mart(spark, input_dir, mart_dir)
     layers.ensure_layers(mart, (IMAGE_METRICS, CATEGORY_METRICS), SNAPSHOT_TIME)
-    retractions = apply_deletes(mart, ["users"], run_time).retractions
-    lost = retractions.groupBy("image_id").agg(F.count("*").alias("removed_votes"))
+    removed = apply_deletes(mart, ["users"], run_time).changed["votes"]
+    lost = removed.groupBy("image_id").agg(F.count("*").alias("removed_votes"))
     surviving = lost.join(keyed(mart.read("images"), "image_id"), "image_id")
     return surviving.join(mart.read(IMAGE_METRICS), "image_id").select("image_id", "removed_votes", *MEASURES)
 
@@ -132,7 +127,7 @@ def delete_images_cascade(
     mart = Mart(spark, input_dir, mart_dir)
     layers.ensure_layers(mart, layers.LAYERS, SNAPSHOT_TIME)
     deletion = apply_deletes(mart, ["images"], run_time)
-    removed = attach_category(vote_tallies(deletion.retractions), deletion.before.read("images"))
+    removed = attach_category(vote_tallies(deletion.changed["votes"]), deletion.changed["images"])
     lost = periodic.one_grain(removed, layers.hierarchy_of(mart), "year")
     lost = lost.select("category_id", "year", F.col("total_votes").alias("removed_votes"))
     return lost.join(periodic.grain_slice(mart.read(PERIODIC), "year"), ["category_id", "year"])
@@ -158,8 +153,7 @@ def delete_categories_set_null(
 def delete_tags_cascade(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Remove tags and their links. Returns each image that lost a tag, with the ids of those it still has."""
     mart = Mart(spark, input_dir, mart_dir)
-    deletion = apply_deletes(mart, ["tags"], RUN_TIME)
-    lost_links = deletion.cascade.changed(IMAGE_TAGS, deletion.before.read("image_tags"))
+    lost_links = apply_deletes(mart, ["tags"], RUN_TIME).changed["image_tags"]
     lost = lost_links.groupBy("image_id").agg(F.count("*").alias("removed_tags"))
     remaining = F.sort_array(F.collect_list("tag_id")).alias("remaining_tag_ids")
     return lost.join(mart.read("image_tags"), "image_id", "left").groupBy(*lost.columns).agg(remaining)

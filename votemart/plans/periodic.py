@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votemart.defaults import CLOSED_YEAR, SNAPSHOT_TIME
-from votemart.functions.calendar import wall_clock
 from votemart.functions.grains import BUCKET
 from votemart.functions.scoring import COUNTERS, MEASURES
 from votemart.operators import periodic
@@ -71,9 +68,7 @@ def periodic_backfill_year(
     if with_pending_changes:
         pending = stamped(change_tallies(layers.pending_changes(mart)), "voted_at")
         tallies = tallies.unionByName(pending.select(*columns))
-    # A range of times can be checked against file statistics; year(voted_at) can't.
-    start, end = wall_clock(datetime(year, 1, 1)), wall_clock(datetime(year + 1, 1, 1))
-    in_year = tallies.where((F.col("voted_at") >= start) & (F.col("voted_at") < end))
+    in_year = tallies.where(F.year("voted_at") == year)
     totals = periodic.all_grains(attach_category(in_year, mart.read("images")), layers.hierarchy_of(mart))
     with mart.release() as release:
         release.replace_partition(PERIODIC, year, periodic.as_built(totals))

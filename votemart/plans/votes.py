@@ -48,7 +48,9 @@ def apply_commands(mart: Mart, batch: DataFrame, strict_weeks: bool = False) ->
         release.append(REJECTED_COMMANDS, fresh.where(F.col("reason").isNotNull()))
         release.append(APPLIED_COMMANDS, events)
         touched = KeySet.of(events.select(*PAIR)).keep
-        applied = mart.read(APPLIED_COMMANDS, touched) if mart.holds(APPLIED_COMMANDS) else events.limit(0)
+        applied = events.limit(0)
+        if mart.holds(APPLIED_COMMANDS):
+            applied = touched(mart.read(APPLIED_COMMANDS), spread_by="seq")
         changes = materialize(_committed(ledger.revise(layers.live_votes(mart, touched), applied, events), fresh))
         storing = in_background(mart.spark, lambda: layers.store_votes(release, ledger.net_votes(changes)))
         layers.apply_to_layers(release, changes)

@@ -53,9 +53,9 @@ class Table:
     def unique_keys(self) -> list[tuple[str, ...]]:
         return [self.key, *((column,) for column in self.also_unique)]
 
-    def column_besides(self, column: str) -> str:
-        """A column that tells apart the rows which share a value in ``column``."""
-        return next(other for other in self.columns if other != column)
+    def column_besides(self, column: str) -> str | None:
+        """A key column that tells apart the rows which share a value in ``column``; None if no two rows do."""
+        return next((other for other in self.key if other != column), None)
 
 
 PAIR = ("image_id", "user_id")
