@@ -2,15 +2,15 @@
 
 from decimal import Decimal
 
-from tests.building import LATER, edit, rows_of, small_gallery
+from tests.building import LATER, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount, contents, stored
 from votemart import Mart
 from votemart.functions.scoring import MEASURES
 from votemart.operators.constraints import violations
 from votemart.plans import deletes, moves
 from votemart.plans.periodic import category_metrics_periodic
-from votemart.plans.votes import vote_ingest
-from votemart.schemas import STORED_TABLES
+from votemart.plans.votes import apply_commands
+from votemart.schemas import STORED_TABLES, VOTE_COMMANDS
 
 
 def test_a_deleted_image_leaves_its_old_categories(spark, make_input, mart_dir):
@@ -42,13 +42,17 @@ def test_all_kinds_of_delete_at_once(large_spark, make_input, mart_dir):
     assert contents(spark, mart_dir) == before
 
 
-def test_an_erased_users_vote_is_not_withdrawn_a_second_time(spark, make_input, mart_dir):
-    cast, withdrawn = (1, "INSERT", 20, 9, 1, None, LATER), (2, "DELETE", 20, 9, None, None, LATER)
-    source = make_input(**small_gallery(), vote_commands=[cast], catalog_edits=[edit(1, "delete_user", 9)])
-    vote_ingest(spark, source, mart_dir)
+def test_a_late_command_does_not_bring_an_erased_users_vote_back(spark, make_input, mart_dir):
+    source = make_input(**small_gallery(), catalog_edits=[edit(1, "delete_user", 9)])
+
+    def apply(*commands):
+        apply_commands(Mart(spark, source, mart_dir), frame(spark, VOTE_COMMANDS.ddl, commands))
+
+    apply((1, "INSERT", 20, 9, 1, None, LATER), (3, "INSERT", 20, 9, -1, None, LATER))
     lost = deletes.delete_users_cascade(spark, source, mart_dir)
     assert rows_of(lost, "image_id", "removed_votes", "total_votes") == [(10, 1, 2), (20, 1, 2)]
-    vote_ingest(spark, make_input(**small_gallery(), vote_commands=[cast, withdrawn]), mart_dir)
+    apply((2, "DELETE", 20, 9, None, None, LATER))
+    assert (9,) not in stored(spark, mart_dir, "votes", "user_id")
     assert_layers_equal_a_recount(spark, source, mart_dir)
 
 

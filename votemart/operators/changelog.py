@@ -12,7 +12,7 @@ from votemart.operators.keysets import KeySet
 from votemart.operators.metrics import attach_category
 from votemart.operators.timeline import Timeline
 from votemart.schemas import PAIR
-from votemart.session import materialize_counted
+from votemart.session import materialize_measured
 
 
 def check_changes(changes: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def not_overtaken(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """The ``latest`` changes of a batch, except where a later change of the pair has already been ``applied``."""
-    latest, count = materialize_counted(latest)
-    rivals = KeySet(latest.select(*PAIR), count).keep(applied, spread_by="seq")
+    latest, (count, earliest) = materialize_measured(latest, F.struct(F.count("*"), F.min("seq")))
+    rivals = KeySet(latest.select(*PAIR), count).keep(applied.where(F.col("seq") > earliest), spread_by="seq")
     compared = latest.join(rivals.groupBy(*PAIR).agg(F.max("seq").alias("applied_seq")), list(PAIR), "left")
     return compared.where("applied_seq IS NULL OR seq > applied_seq").drop("applied_seq")
 

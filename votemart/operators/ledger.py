@@ -115,9 +115,9 @@ def update_attempts(votes: DataFrame, checked: DataFrame) -> DataFrame:
 def revise(live: DataFrame, applied: DataFrame, fresh: DataFrame) -> DataFrame:
     """The changes that bring the outcome of the ``applied`` events to that of the ``fresh`` ones as well.
 
-    All three hold only the pairs that ``fresh`` touches. Each pair is replayed with and without the fresh events and
-    the difference is returned, so an event that arrives late takes its place in the order and undoes whatever
-    should not have happened.
+    ``live`` has the votes of the pairs that ``fresh`` touches, and ``applied`` the history of at least those with a
+    late event. Each pair is replayed with and without the fresh events and the difference is returned, so a late
+    event takes its place in the order and undoes whatever should not have happened.
     """
     known = _as_events(live).unionByName(applied.select(*EVENT))
     events = union_all([known.withColumn("side", F.explode(F.lit([-1, 1]))), fresh.withColumn("side", F.lit(1))])

@@ -75,7 +75,7 @@ def apply_deletes(mart: Mart, subjects: Collection[str], run_time: datetime) ->
         for table in filter(cascade.reaches, STORED_TABLES):
             rows = layers.live_votes(mart) if table is VOTES else mart.read(table.name)
             changed[table.name] = _prune(release, cascade, table.name, table, rows)
-        # Otherwise a later DELETE would be replayed against a removed vote and withdraw it a second time.
+        # Otherwise a late command could replay this history and bring a removed vote back.
         if mart.holds(APPLIED_COMMANDS) and cascade.reaches(VOTE_COMMANDS):
             _prune(release, cascade, APPLIED_COMMANDS, VOTE_COMMANDS, mart.read(APPLIED_COMMANDS))
         _correct_layers(release, cascade, changed.get("votes"), run_time)

@@ -35,6 +35,18 @@ def _committed(changes: DataFrame, commands: DataFrame) -> DataFrame:
     return changes.withColumn("changed_at", commands.agg(F.max("received_at")).scalar())
 
 
+def _history(mart: Mart, events: DataFrame, pairs: KeySet) -> DataFrame:
+    """The applied commands of those ``pairs`` for which one of ``events`` may be late.
+
+    For all other pairs the live vote says enough, so a batch that arrives in order reads no history.
+    """
+    if not (mart.holds(APPLIED_COMMANDS) and pairs.count):
+        return events.limit(0)
+    applied, (earliest,) = mart.read(APPLIED_COMMANDS), events.agg(F.min("seq")).first()
+    overtaken = KeySet.of(pairs.keep(applied.where(F.col("seq") > earliest).select(*PAIR).distinct()))
+    return overtaken.keep(applied, spread_by="seq") if overtaken.count else events.limit(0)
+
+
 def apply_commands(mart: Mart, batch: DataFrame, strict_weeks: bool = False) -> None:
     """Publish the votes and metric layers that result from one batch of raw commands.
 
@@ -47,11 +59,9 @@ def apply_commands(mart: Mart, batch: DataFrame, strict_weeks: bool = False) ->
     with mart.release() as release:
         release.append(REJECTED_COMMANDS, fresh.where(F.col("reason").isNotNull()))
         release.append(APPLIED_COMMANDS, events)
-        touched = KeySet.of(events.select(*PAIR)).keep
-        applied = events.limit(0)
-        if mart.holds(APPLIED_COMMANDS):
-            applied = touched(mart.read(APPLIED_COMMANDS), spread_by="seq")
-        changes = materialize(_committed(ledger.revise(layers.live_votes(mart, touched), applied, events), fresh))
+        pairs = KeySet.of(events.select(*PAIR))
+        revised = ledger.revise(layers.live_votes(mart, pairs.keep), _history(mart, events, pairs), events)
+        changes = materialize(_committed(revised, fresh))
         storing = in_background(mart.spark, lambda: layers.store_votes(release, ledger.net_votes(changes)))
         layers.apply_to_layers(release, changes)
         storing.result()
