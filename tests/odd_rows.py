@@ -72,7 +72,7 @@ def _stored_tables(pick: random.Random) -> dict[str, list]:
             for image, owner, category in zip(IMAGES, owners, [2, *USED_CATEGORIES * 3])
         ],
         "votes": [(-index, *pair, pick.choice([1, 1, 1, -1]), _time(pick)) for index, pair in enumerate(pairs)],
-        "tags": list(zip(TAGS, ["", "sea", "Sea", "sea ", "café", "café", "x" * 50, "unused"])),
+        "tags": list(zip(TAGS, ["", "sea", "Sea", "sea ", "café", "cafe\u0301", "x" * 50, "unused"])),
         "image_tags": sorted(
             {(pick.choice([*IMAGES, UNKNOWN]), pick.choice([*TAGS[:-1], 0, 0, UNKNOWN])) for _ in range(110)}
         ),
@@ -130,7 +130,7 @@ def _edits(pick: random.Random) -> list[dict]:
 def _imports(pick: random.Random) -> dict[str, list]:
     names = [*(f"n{number}" for number in range(40)), "u1", "U1", "", None, "😀" * 50, "😀" * 51]
     emails = [*(f"n{number}@example.com" for number in range(40)), "u2@example.com", None, "e" * 101, *["none"] * 20]
-    tag_names = ["sea", "sea", "SEA", "", "café", "new", "newer", None, "x" * 50, "x" * 51]
+    tag_names = ["sea", "sea", "SEA", "", "cafe\u0301", "new", "newer", None, "x" * 50, "x" * 51]
 
     def wanted_id() -> int | None:
         return pick.choice([None] * 6 + [-50, 0, 60, 60, 61, 2**42])

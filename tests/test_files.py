@@ -10,7 +10,7 @@ from tests.checking import stored
 from votemart.defaults import RUN_TIME
 from votemart.plans.transfer import export_table, load_table
 
-AWKWARD = ["", " ", '"', ",", "\\", "\t", "\n", "\r", "#", "\0", "﻿", " ", "N", "😀"]
+AWKWARD = ["", " ", '"', ",", "\\", "\t", "\n", "\r", "#", "\0", "\ufeff", "\u2028", "N", "😀"]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])

@@ -8,6 +8,7 @@ from tests.checking import contents, stored
 from tests.comparing import assert_matches
 from votemart import Mart
 from votemart.functions.grains import GRAINS
+from votemart.operators.periodic import grain_slice
 from votemart.plans import periodic
 from votemart.plans.common_sql import grain_query
 from votemart.plans.layers import PERIODIC
@@ -26,6 +27,12 @@ def test_any_grain_and_year_can_be_sliced(spark, odd_mart, grain):
     assert_matches(rows.toArrow(), grain_query(grain, where="year = 2021"), odd_mart.input_dir)
 
 
+@pytest.mark.parametrize("grain", ["year", "month+day"])
+def test_a_table_without_labels_is_sliced_by_its_null_dimensions(odd_mart, grain):
+    rows = grain_slice(odd_mart.read(PERIODIC).drop("grain"), grain)
+    assert_matches(rows.toArrow(), grain_query(grain), odd_mart.input_dir)
+
+
 def test_a_slice_opens_only_its_own_partition(spark, odd_mart, capsys):
     periodic.periodic_grain_slice(spark, odd_mart.input_dir, odd_mart.folder, grain="hour").explain("formatted")
     (pruning,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]

@@ -77,8 +77,12 @@ def add_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def grain_slice(periodic: DataFrame, grain: str, year: int | None = None) -> DataFrame:
-    """One grain, and optionally one year, of the periodic table, without the dimensions that it doesn't have."""
-    rows = periodic.where(F.col("grain") == grain)
+    """One grain, and optionally one year, of the periodic table, without the dimensions that it doesn't have.
+
+    In a table without grain labels, such as the operational database's, the non-null dimensions tell the grain.
+    """
+    label = F.col("grain") if "grain" in periodic.columns else grain_of_bucket()
+    rows = periodic.where(label == grain)
     if year is not None:
         rows = rows.where(F.col("year") == year)
     return rows.select("category_id", "year", *grain_dimensions(grain), *MEASURES)
