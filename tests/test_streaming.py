@@ -14,6 +14,7 @@ from tests.odd_rows import odd_tables
 from votemart import Mart
 from votemart.plans.build import rebuild_all_metrics
 from votemart.plans.changes import votes_merge_changes
+from votemart.plans.imports import user_import
 from votemart.schemas import VOTE_CHANGES, VOTE_COMMANDS
 from votemart.streaming import boards, live
 
@@ -64,16 +65,24 @@ def test_a_crash_before_or_after_a_release_loses_and_repeats_nothing(spark, make
     assert Mart(spark, source, mart_dir).release_no == 2
 
 
-def test_a_running_stream_publishes_after_every_batch(spark, make_input, mart_dir, tmp_path):
-    source, inbox = make_input(**small_gallery()), tmp_path / "inbox"
+def test_a_running_stream_publishes_every_batch_and_sees_other_jobs_releases(spark, make_input, mart_dir, tmp_path):
+    source = make_input(**small_gallery(), user_signups=[(1, 50, "newcomer", "newcomer@example.com")])
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
     query = live.command_stream(Mart(spark, source, mart_dir)).start(str(inbox), every="200 milliseconds")
+
+    def vote_ids_after(seq, op):
+        deliver(inbox, VOTE_COMMANDS, [(seq, op, 30, 50, 1, None, LATER)])
+        # The first wait can end on a look at the inbox that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return rows_of(Mart(spark, source, mart_dir).read("votes").where("user_id = 50"), "id")
+
     try:
-        for seq, op, live_ids in ((1, "INSERT", [(6,)]), (2, "DELETE", []), (3, "INSERT", [(7,)])):
-            deliver(inbox, VOTE_COMMANDS, [(seq, op, 30, 7, 1, None, LATER)])
-            query.processAllAvailable()
-            query.processAllAvailable()
-            assert rows_of(Mart(spark, source, mart_dir).read("votes").where("image_id = 30"), "id") == live_ids
+        user_import(spark, source, mart_dir)
+        assert vote_ids_after(1, "INSERT") == [(6,)]
+        assert vote_ids_after(2, "DELETE") == []
+        assert vote_ids_after(3, "INSERT") == [(7,)]
     finally:
         query.stop()
 

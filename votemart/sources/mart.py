@@ -60,7 +60,7 @@ class Tables:
 
 
 class Mart(Tables):
-    """The last release in ``folder`` at the time of opening, plus those published through this object.
+    """The last release in ``folder`` when it was opened or refreshed, plus those published through this object.
 
     Without a folder, a new mart is started in the cluster's shared folder.
     """
@@ -68,9 +68,15 @@ class Mart(Tables):
     def __init__(self, spark: SparkSession, input_dir: str, folder: str | None = None) -> None:
         super().__init__(spark, input_dir, folder.rstrip("/") if folder else new_folder(spark, "mart"))
         self._releases = Folder(spark, f"{self.folder}/_releases")
-        self.release_no = self._last_release_no()
-        if self.release_no:
-            self._versions, self.counters = self._load(self.release_no)
+        self.release_no = 0
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the last release, if another job has published one meanwhile."""
+        last = self._last_release_no()
+        if last > self.release_no:
+            self._versions, self.counters = self._load(last)
+            self.release_no = last
 
     def release(self) -> Release:
         """Begin the next release. Use it in a ``with`` block, which publishes it unless an error is raised."""

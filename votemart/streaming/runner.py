@@ -7,6 +7,7 @@ together with their effect. A batch that Spark repeats after a crash is therefor
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from votemart.schemas import Table
 from votemart.session import new_folder
 from votemart.sources.mart import Mart
 
+log = logging.getLogger(__name__)
+
 # A backlog is worked off in batches of at most this many files.
 MAX_FILES_PER_BATCH = 1_000
 
@@ -40,7 +43,7 @@ class FeedStream:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             files.parquet(inbox)
-            .writeStream.foreachBatch(lambda batch, _: self.step(self.mart, batch))
+            .writeStream.foreachBatch(self._apply)
             .option("checkpointLocation", checkpoint or f"{self.mart.folder}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
@@ -59,3 +62,9 @@ class FeedStream:
             self.replay()
         else:
             self.start(inbox, every).awaitTermination()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Imports, deletes and compactions may run between batches, so each batch starts from the last release."""
+        self.mart.refresh()
+        self.step(self.mart, batch)
+        log.info("stream %s: batch %d is in release %d", self.name, batch_id, self.mart.release_no)
