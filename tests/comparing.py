@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 
 from votemart.jobs import Job
-from votemart.schemas import INPUT_TABLES
 
 
 def statement_of(job: Job) -> str | None:
@@ -24,10 +23,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the input tables of ``folder`` as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

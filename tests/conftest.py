@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests.building import write_tables
 from tests.odd_rows import odd_tables
-from votemart.operators import skew, tags
+from votemart.operators import similarity, skew
 from votemart.session import build_session
-from votemart.sources import versions
 
 # The tests run thousands of tiny stages, which never repay the JVM's optimising compiler, and Hadoop starts a
 # process for every local file that it creates.
@@ -64,12 +63,9 @@ def mart_dir(tmp_path) -> str:
 
 
 def as_if_large(spark: SparkSession, patch: pytest.MonkeyPatch) -> SparkSession:
-    """A session in which small tables take the paths of large ones: no broadcasts, salted keys, patched tables."""
+    """A session in which small tables take the paths of large ones: no broadcasts, salted keys, many tiles."""
     patch.setattr(skew, "MIN_HOT_ROWS", 12)
-    patch.setattr(tags, "MAX_NARROW_TAGS", 3)
-    patch.setattr(versions, "MAX_APPENDED_FOLDERS", 1)
-    patch.setattr(versions, "MIN_PATCHED_ROWS", 1)
-    patch.setattr(versions, "PATCH_BUDGET", 1_000)
+    patch.setattr(similarity, "TILE_SIDE", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

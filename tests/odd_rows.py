@@ -155,8 +155,20 @@ def _imports(pick: random.Random) -> dict[str, list]:
     return {"user_signups": signups[::-1], "image_uploads": uploads[::-1]}
 
 
+def _category_requests(pick: random.Random) -> list[tuple]:
+    names = [*(f"c{number}" for number in range(110)), " c>1 ", "", None, "😀" * 100, "😀" * 101, *["new"] * 25]
+    ids = [*range(200, 250), 0, -9, UNKNOWN]
+    lines = [
+        (line, pick.choice([None, pick.choice(ids), pick.choice(ids)]), pick.choice(names), pick.choice([None, 12, 126, *pick.sample(ids, 5)]))
+        for line in range(-5, 150)
+    ]
+    # A branch twelve deep, a line that is its own parent, and two that name each other.
+    lines += [(line, line + 100, f"deep{line}", line + 99 if line > 200 else 4) for line in range(200, 212)]
+    return [*lines, (300, 400, "self", 400), (301, 401, "one", 402), (302, 402, "other", 401)][::-1]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list]:
-    """The rows of all twelve input tables."""
+    """The rows of all input tables."""
     pick = random.Random(seed)
     feeds = {"periodic_deltas": _corrections(pick), "catalog_edits": _edits(pick), **_vote_feeds(pick)}
-    return {**feeds, **_imports(pick), **_stored_tables(pick)}
+    return {**feeds, **_imports(pick), **_stored_tables(pick), "category_requests": _category_requests(pick)}

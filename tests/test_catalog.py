@@ -2,12 +2,12 @@
 
 from decimal import Decimal
 
-from tests.building import LATER, edit, frame, rows_of, small_gallery
+from tests.building import LATER, NOON, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount, contents, stored
 from votemart import Mart
 from votemart.functions.scoring import MEASURES
 from votemart.operators.constraints import violations
-from votemart.plans import deletes, moves
+from votemart.plans import catch_up, deletes, layers, moves
 from votemart.plans.periodic import category_metrics_periodic
 from votemart.plans.votes import apply_commands
 from votemart.schemas import STORED_TABLES, VOTE_COMMANDS
@@ -80,3 +80,27 @@ def test_a_move_into_a_cycle_is_reported_and_its_drift_repaired(spark, make_inpu
     drift = rows_of(moves.repair_metrics(spark, source, mart_dir, verify=True), "side", "id", "total_votes")
     assert drift == [("rebuilt", 3, 5), ("stored", 1, 5), ("stored", 3, 3)]
     assert moves.repair_metrics(spark, source, mart_dir).isEmpty()
+
+
+def test_catching_up_applies_edits_in_order_and_sets_aside_what_names_nothing(spark, make_input, mart_dir):
+    requests = [("move_image", 10, 4), ("delete_user", 9), ("move_image", 30, 3), ("delete_tag", 2)]
+    requests += [("delete_category", 3), ("move_image", 20, 3), ("move_category", 4, 1), ("move_user", 7)]
+    log = [(1, "INSERT", 10, 7, -1, LATER, LATER), (2, "INSERT", 20, 404, 1, LATER, LATER)]
+    log += [(3, "DELETE", 20, 8, -1, NOON, LATER), (4, "INSERT", 20, 9, 1, LATER, LATER)]
+    edits = [edit(seq, *request) for seq, request in enumerate(requests)]
+    source = make_input(**small_gallery(), vote_changes=log, catalog_edits=edits)
+
+    assert rows_of(catch_up.mart_catch_up(spark, source, mart_dir), "level", "id", "month", "positive_votes", "negative_votes") == [
+        *(("category", 1, None, 1, 2), ("category", 4, None, 1, 2), ("image", 10, None, 1, 1), ("image", 20, None, 0, 1)),
+        *(("month", 1, 3, 1, 1), ("month", 1, 10, 0, 1), ("month", 4, 3, 1, 1), ("month", 4, 10, 0, 1)),
+        ("tag", 1, None, 1, 2),
+    ]
+    skipped = [(2, "unknown_subject"), (5, "unknown_target"), (7, "unsupported_kind")]
+    assert stored(spark, mart_dir, "skipped_edits", "seq", "reason") == skipped
+    assert stored(spark, mart_dir, "rejected_changes", "seq", "reason") == [(2, "unknown_user"), (4, "deleted_user")]
+    mart = Mart(spark, "", mart_dir)
+    assert rows_of(violations(layers.reader(mart), STORED_TABLES)) == []
+    assert_layers_equal_a_recount(spark, source, mart_dir)
+
+    catch_up.mart_catch_up(spark, source, mart_dir, batches=1)
+    assert Mart(spark, source, mart_dir).release_no == mart.release_no == 3

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.building import frame, rows_of
 from votemart.operators.keysets import KeySet
 from votemart.operators.numbering import assign_ids, largest_id, number_rows, number_rows_within
-from votemart.operators.skew import hot_slots, join_dimension
+from votemart.operators.similarity import tiled_join
+from votemart.operators.skew import broadcast_limit, fits_broadcast, hot_slots, join_dimension
 from votemart.operators.timeline import Timeline
 
 ROWS = 9_000
@@ -82,15 +83,25 @@ def test_a_cut_timeline_equals_a_whole_one(events):
     assert looked_at(cut) == looked_at(whole)
 
 
-@pytest.mark.parametrize(("limit", "is_sifted"), [("1m", False), ("4k", True), ("100", False), ("-1", False)])
-def test_a_key_set_splits_a_table_exactly_at_any_broadcast_limit(events, capsys, limit, is_sifted):
+@pytest.mark.parametrize(("limit", "size"), [("1m", 2**20), ("4KB", 4_096), ("100b", 100), ("-1", -1)])
+def test_a_key_set_splits_a_table_exactly_at_any_broadcast_limit(events, capsys, limit, size):
     events.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    wanted = events.where("value > 30").select("key", "value")
-    keys = KeySet.of(wanted)
-    kept = keys.keep(events)
-    assert rows_of(kept) == rows_of(events.where("value > 30"))
+    assert broadcast_limit(events.sparkSession) == size
+    keys = KeySet.of(events.where("value > 30").select("key", "value"))
+    assert rows_of(keys.keep(events)) == rows_of(events.where("value > 30"))
     assert rows_of(keys.drop(events)) == rows_of(events.where("value <= 30"))
     keys.keep(events).explain()
-    plan = capsys.readouterr().out
-    assert ("bit_or" in plan) == is_sifted
-    assert not is_sifted or plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert ("Broadcast" in capsys.readouterr().out) == (limit == "1m")
+
+
+def test_a_row_count_bounds_nested_fields_but_not_text(events):
+    events.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    assert fits_broadcast(events.selectExpr("(seq, key)"), 6) and not fits_broadcast(events.selectExpr("(seq, key)"), 7)
+    assert not fits_broadcast(events.selectExpr("string(seq)"), 1)
+    assert fits_broadcast(events.sparkSession.range(2).selectExpr("string(id)"))
+
+
+def test_the_pairs_of_one_prolific_voter_are_spread_over_all_tasks(events):
+    sides = [events.sparkSession.range(1_000).selectExpr("0 AS user_id", "1000 AS width", f"id AS {side}") for side in "ab"]
+    pairs = tiled_join(*sides, "user_id", ("a", "b"))
+    assert pairs.count() == 1_000**2 and largest_share(pairs) < 0.3

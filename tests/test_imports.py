@@ -24,12 +24,12 @@ def admitted_by_hand(lines):
     return admitted
 
 
-def test_a_long_chain_of_clashes_is_settled_in_order(spark, monkeypatch):
-    monkeypatch.setattr(operators, "REPLAYED_LINES", 900)
+def test_a_long_chain_of_clashes_is_settled_in_order(spark):
     pick = random.Random(5)
     lines = [(line, f"n{line // 2}", f"e{(line + 1) // 2}") for line in range(2_000)]
     for line in range(2_000, 2_600):
         lines.append((line, f"n{pick.randrange(1_200)}", pick.choice(["none", None, f"e{line - 2_000}"])))
+    lines += [(line, f"m{line // 10}-{line // 2}", f"f{line // 10}-{(line + 1) // 2}") for line in range(3_000, 4_000)]
     lines += [(-1, None, None)]
     pick.shuffle(lines)
     rows = frame(spark, LINES, lines)
@@ -95,3 +95,21 @@ def test_orphans_are_written_with_the_key_they_break(spark, make_input, mart_dir
     assert validate_foreign_keys(spark, source, mart_dir).count() == 12
     ((broken, missing_id, record),) = stored(spark, mart_dir, "orphan_rows")
     assert (broken, missing_id, json.loads(record)) == ("image_tags.tag_id", 404, {"image_id": 10, "tag_id": 404})
+
+
+def test_categories_need_an_earlier_parent_and_arrive_with_their_closure(spark, make_input, mart_dir):
+    lines = {
+        (1, 20, "owls", 21): ("unknown_parent", None, None, None),
+        (2, 21, "raptors", 3): ("accepted", 21, 4, 1),
+        (3, None, "owls", 21): ("accepted", 24, 5, 1),
+        (4, 22, "owls", 404): ("duplicate", None, None, None),
+        (5, None, "barn owls", 22): ("unknown_parent", None, None, None),
+        (6, 20, "", 20): ("accepted", 20, 1, None),
+        (7, 23, None, None): ("missing_value", None, None, None),
+    }
+    source = make_input(**small_gallery(), category_requests=list(lines))
+    for _ in range(2):
+        assert [row[1:] for row in rows_of(imports.category_import(spark, source, mart_dir))] == list(lines.values())
+        assert stored(spark, mart_dir, "categories", "id") == list(zip([1, 2, 3, 4, 20, 21, 24]))
+    assert (24, 1) in stored(spark, mart_dir, "category_closure", "category_id", "ancestor_id")
+    assert stored(spark, mart_dir, "category_cycles", "category_id") == [(20,)]

@@ -52,3 +52,7 @@ def test_sql_sees_the_tables_and_three_functions(spark, make_input, mart_dir):
     for arguments, reason in (("'INSERT', 0", "invalid_value"), ("'UPSERT', 1", "unsupported_op")):
         with pytest.raises(PySparkException, match=reason):
             session.sql(f"SELECT * FROM vote_delta({arguments})").collect()
+        assert session.sql(f"SELECT * FROM try_vote_delta({arguments})").isEmpty()
+    assert rows_of(session.sql("SELECT * FROM try_vote_delta('INSERT', 1)")) == [(1, 0, 1)]
+    assert rows_of(session.sql("SELECT * FROM ancestors_of(3)")) == [(1, 2), (2, 1), (3, 0)]
+    assert all(session.sql(f"SELECT * FROM ancestors_of({category})").isEmpty() for category in ("NULL", 404))

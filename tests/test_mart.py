@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of, users
 from votemart import Mart
-from votemart.operators.keysets import KeySet
-from votemart.plans.build import compact_mart, unused_folders
 from votemart.session import shared_folder
+from votemart.sources.parquet import Layout
 
 DDL = "year int, id bigint, amount bigint"
 
@@ -62,16 +60,6 @@ def test_a_reader_keeps_its_release_and_a_new_one_finds_the_last(spark, mart_dir
     assert [(reader.release_no, reader.read("table").count()) for reader in readers] == [(n, n) for n in range(1, 7)]
 
 
-def test_only_folders_that_no_kept_release_reads_are_listed_as_unused(spark, mart_dir):
-    mart, folders = Mart(spark, "", mart_dir), []
-    for change in ("write", "write", "append", "write"):
-        with mart.release() as release:
-            getattr(release, change)("table", spark.range(0, 1, 1, 1))
-        folders.append({str(Path(urlparse(name).path).parent) for name in files_of(mart, "table")})
-    assert rows_of(unused_folders(spark, "", mart_dir, keep_releases=2)) == sorted(zip(folders[0]))
-    assert rows_of(unused_folders(spark, "", mart_dir, keep_releases=0)) == sorted(zip(folders[0] | folders[2]))
-
-
 def test_a_new_mart_lies_in_the_shared_folder(spark):
     assert Path(Mart(spark, "").folder).parent == Path(shared_folder(spark))
 
@@ -82,17 +70,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-@pytest.mark.parametrize("partition_by", [(), ("year",)])
-def test_any_mix_of_changes_reads_like_a_dict(large_spark, mart_dir, partition_by):
-    spark, pick = large_spark, random.Random(4)
-    model = {(year, row_id): 0 for year in (1, 2, 3) for row_id in range(8)}
+@pytest.mark.parametrize("partition_by", [{}, {"year": "year"}, {"same_year": "year + 0"}])
+def test_any_mix_of_changes_reads_like_a_dict(spark, mart_dir, partition_by):
+    pick = random.Random(4)
+    model = {(year, row_id): 0 for year in (0, 1, 2, 3) for row_id in range(8)}
 
     def as_frame(rows):
         return frame(spark, DDL, [(*key, amount) for key, amount in rows.items()])
 
     mart = Mart(spark, "", mart_dir)
     with mart.release() as release:
-        release.write("table", as_frame(model), partition_by)
+        release.write("table", as_frame(model), Layout(partition_by, ["id"]))
     first_files = files_of(mart, "table")
 
     for step, action in enumerate(["update", "delete", "append", "update", "replace", "delete", "append"], start=1):
@@ -104,7 +92,7 @@ def test_any_mix_of_changes_reads_like_a_dict(large_spark, mart_dir, partition_b
             elif action == "replace" and partition_by:
                 rows = {key: amount for key, amount in rows.items() if key[0] == 2}
                 model = {key: amount for key, amount in model.items() if key[0] != 2}
-                release.replace_partition("table", 2, as_frame(rows))
+                release.replace_partitions("table", [2], as_frame(rows))
             else:
                 keys = as_frame(rows).drop("amount")
                 model = {key: amount for key, amount in model.items() if key not in rows}
@@ -113,27 +101,11 @@ def test_any_mix_of_changes_reads_like_a_dict(large_spark, mart_dir, partition_b
         model |= rows
         assert rows_of(Mart(spark, "", mart_dir).read("table")) == rows_of(as_frame(model)), action
 
-    assert {name for name in first_files if "year=2" not in name} <= files_of(mart, "table")
-    assert rows_of(compact_mart(spark, "", mart_dir), "table_name") == [("table",)]
-    compacted = Mart(spark, "", mart_dir)
-    assert (compacted.fragmented(), rows_of(compacted.read("table"))) == ([], rows_of(as_frame(model)))
+    assert first_files & files_of(mart, "table") == {name for name in first_files if "year=0" in name}
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, mart_dir):
     mart = Mart(spark, "", mart_dir)
     with mart.release() as release:
-        release.write("table", frame(spark, DDL, []), ["year"])
+        release.write("table", frame(spark, DDL, []), Layout({"year": "year"}))
     assert (mart.read("table").columns, mart.read("table").count()) == (["year", "id", "amount"], 0)
-
-
-def test_a_patch_is_folded_once_it_has_cost_as_much_as_a_rewrite(spark, mart_dir, monkeypatch):
-    monkeypatch.setattr("votemart.sources.versions.MIN_PATCHED_ROWS", 1)
-    mart, is_patched = Mart(spark, "", mart_dir), []
-    with mart.release() as release:
-        release.write("table", spark.range(10))
-    for start in (0, 2, 4):
-        gone = KeySet(spark.range(start, start + 2), 2)
-        with mart.release() as release:
-            release.update("table", gone.keys, gone.drop)
-        is_patched.append(mart.fragmented() == ["table"])
-    assert (is_patched, rows_of(mart.read("table"))) == ([True, True, False], [(6,), (7,), (8,), (9,)])

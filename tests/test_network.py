@@ -33,7 +33,7 @@ def test_similar_images_misses_no_pair(large_spark, min_jaccard, min_shared):
 
 
 def test_related_tags_counts_wide_images_in_full(spark, monkeypatch):
-    monkeypatch.setattr("votemart.operators.tags.MAX_NARROW_TAGS", 6)
+    monkeypatch.setattr("votemart.operators.similarity.TILE_SIDE", 6)
     pick = random.Random(9)
     tags = {image: pick.sample(range(60), width) for image, width in enumerate([45, 30, 9, *[6, 5, 3, 1] * 25])}
     shared = Counter(pair for carried in tags.values() for pair in combinations(sorted(carried), 2))

@@ -15,6 +15,7 @@ from votemart import Mart
 from votemart.plans.build import rebuild_all_metrics
 from votemart.plans.changes import votes_merge_changes
 from votemart.plans.imports import user_import
+from votemart.plans.layers import live_votes
 from votemart.schemas import VOTE_CHANGES, VOTE_COMMANDS
 from votemart.streaming import boards, live
 
@@ -30,7 +31,11 @@ def deliver(inbox, feed, rows):
 @pytest.mark.parametrize(
     ("job", "feed"),
     [
+        (live.stream_vote_mart, VOTE_COMMANDS),
         (live.stream_vote_ledger, VOTE_COMMANDS),
+        (live.stream_image_metrics, VOTE_CHANGES),
+        (live.stream_category_metrics, VOTE_CHANGES),
+        (live.stream_periodic_metrics, VOTE_CHANGES),
         (boards.stream_tag_stats, VOTE_CHANGES),
         (boards.stream_weekly_leaders, VOTE_CHANGES),
         (boards.stream_vote_bursts, VOTE_CHANGES),
@@ -76,7 +81,7 @@ def test_a_running_stream_publishes_every_batch_and_sees_other_jobs_releases(spa
         # The first wait can end on a look at the inbox that began before the file landed.
         query.processAllAvailable()
         query.processAllAvailable()
-        return rows_of(Mart(spark, source, mart_dir).read("votes").where("user_id = 50"), "id")
+        return rows_of(live_votes(Mart(spark, source, mart_dir)).where("user_id = 50"), "id")
 
     try:
         user_import(spark, source, mart_dir)

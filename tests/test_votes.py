@@ -69,7 +69,7 @@ def test_commands_may_arrive_in_any_order_and_any_number_of_times(large_spark, o
     for start in range(0, len(commands), 100):
         votes.apply_commands(mart, frame(spark, VOTE_COMMANDS.ddl, commands[start : start + 120]))
 
-    live = mart.read("votes")
+    live = layers.live_votes(mart)
     assert_matches(live.drop("id").toArrow(), live_sql.STREAM_VOTE_LEDGER, odd_dir)
     assert live.select("id").dropna().distinct().count() == live.count()
     measures = by_level(mart.read(layers.IMAGE_METRICS), mart.read(layers.CATEGORY_METRICS))

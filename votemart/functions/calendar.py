@@ -45,6 +45,12 @@ def microseconds(time: Column) -> Column:
     return F.call_function("div", time - wall_clock(datetime(1970, 1, 1)), F.lit(timedelta(microseconds=1)))
 
 
+def bucket_date() -> Column:
+    """The date of a row's ``year``, ``month`` and ``day``; null if there is no such date."""
+    midnight = (F.lit(0), F.lit(0), F.lit(0))
+    return F.try_make_timestamp_ntz("year", "month", "day", *midnight).cast("date")
+
+
 def month_start(time: Column) -> Column:
     """The first date of the month."""
     return F.trunc(time.cast("date"), "month")

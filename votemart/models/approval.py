@@ -47,7 +47,8 @@ def _others_lean(name: str, base_rate: float) -> Column:
 def _surroundings(per_image: DataFrame, image_tags: DataFrame, base_rate: float) -> DataFrame:
     """Per image: how the other images of its owner, category and root fared, and on average those of its tags."""
     own_groups = per_image.unpivot(["image_id", "up", "seen"], ["owner_id", "category_id", "root_id"], "kind", "id")
-    tagged = per_image.join(image_tags, "image_id").withColumns({"kind": F.lit("tag_id"), "id": F.col("tag_id")})
+    linked = join_dimension(image_tags, per_image, "image_id", spread_by="tag_id")
+    tagged = linked.withColumns({"kind": F.lit("tag_id"), "id": F.col("tag_id")})
     members = own_groups.unionByName(tagged.select(*own_groups.columns)).dropna(subset=["id"])
     members, count = materialize_counted(members)
     groups = _evidence(members, "group", "kind", "id")

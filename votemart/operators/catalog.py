@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votemart.functions.calendar import microseconds
@@ -17,7 +17,7 @@ from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import add_up, amounts, negated
 from votemart.operators.timeline import Timeline
 from votemart.schemas import STORED_TABLES, OnDelete, Table
-from votemart.session import materialize
+from votemart.session import materialize, materialize_counted
 
 DELETED = "deleted"
 SET_NULL = "set_null"
@@ -100,6 +100,52 @@ def _without(table: Table, rows: DataFrame, id_sets: list[KeySet]) -> DataFrame:
     return rows
 
 
+def _lifetimes(requests: DataFrame, read: ReadTable) -> DataFrame:
+    """For each existing row that ``requests`` name: the ``seq`` of the delete that ends it, or else the largest."""
+    named = requests.select(F.explode(F.array("subject", "target")).alias("subject")).distinct()
+    rows = union_all(
+        read(table).select(
+            _row_key(table, F.col("id")).alias("subject"),
+            _row_key("users", F.col("user_id") if table == "images" else F.lit(None)).alias("owner"),
+        )
+        for table in SUBJECTS
+    )
+    ends = requests.where(F.col("kind").startswith("delete_")).groupBy("subject").agg(F.min("seq").alias("until"))
+    own = materialize(rows.join(named, "subject", "left_semi").join(ends, "subject", "left"))
+    owners = own.where(F.col("until").isNotNull()).selectExpr("subject AS owner", "until AS owner_until")
+    both = join_dimension(own, owners, "owner", spread_by="subject", how="left")
+    return both.select("subject", F.least("until", "owner_until", F.lit(2**63 - 1)).alias("until"))
+
+
+def _row_key(table: str, row_id: Column) -> Column:
+    return F.struct(F.lit(list(SUBJECTS).index(table)).alias("table"), row_id.cast("bigint").alias("id"))
+
+
+def check_edits(edits: DataFrame, read: ReadTable) -> DataFrame:
+    """Add the ``reason`` to skip an edit when all are applied in ``seq`` order; null if there is none.
+
+    Rows only ever cease to exist, so no replay is needed: a row exists up to its first delete, or its owner's.
+    """
+    subject = F.coalesce(
+        *(
+            F.when(F.col("kind") == f"{verb}_{SUBJECTS[table]}", _row_key(table, F.col(f"{SUBJECTS[table]}_id")))
+            for verb, tables in (("delete", SUBJECTS), ("move", ("images", "categories")))
+            for table in tables
+        )
+    )
+    has_target = F.col("kind").startswith("move_") & F.col("new_category_id").isNotNull()
+    target = F.when(has_target, _row_key("categories", F.col("new_category_id")))
+    judged = requests = edits.withColumns({"subject": subject, "target": target})
+    lifetimes, count = materialize_counted(_lifetimes(requests, read))
+    reason = F.when(F.col("subject").isNull(), "unsupported_kind")
+    for role in ("subject", "target"):
+        lives = lifetimes.toDF(role, f"{role}_until")
+        judged = join_dimension(judged, lives, role, spread_by="seq", how="left", dimension_rows=count, distributed_like=requests)
+        exists = F.coalesce(F.col("seq") <= F.col(f"{role}_until"), F.lit(False))
+        reason = reason.when(F.col(role).isNotNull() & ~exists, f"unknown_{role}")
+    return judged.select(*edits.columns, reason.alias("reason"))
+
+
 def valid_moves(edits: DataFrame, table: str, categories: DataFrame) -> DataFrame:
     """The requests to move rows of ``table`` whose target is a known category, or null for none."""
     moves = flag_known(_requests(edits, "move", table), "new_category_id", categories, "known", spread_by="seq")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +73,23 @@ def value_violations(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*table.key, F.inline(F.array_compact(faults)))
 
 
+def with_reason(rows: DataFrame, table: Table, read: ReadTable, more_faults: Mapping[str, Column]) -> DataFrame:
+    """Add the first ``reason`` to refuse each row: a missing value, one of ``more_faults``, an orphan or a duplicate.
+
+    All rows that share a key are refused, and nulls in a key are equal.
+    """
+    flagged = rows.withColumns({"row_key": F.struct(*table.key), "row_hash": F.xxhash64(*rows.columns)})
+    faults = {"missing_value": reduce(or_, map(F.isnull, table.required)), **more_faults}
+    repeats, count = materialize_counted(flagged.groupBy("row_key").count().where(F.col("count") > 1))
+    flagged = join_dimension(flagged, repeats, "row_key", spread_by="row_hash", how="left", dimension_rows=count)
+    for key in table.foreign_keys:
+        flagged = flag_known(flagged, key.column, read(key.parent), f"has_{key.column}", "row_hash", like=rows)
+        faults[f"unknown_{key.column}"] = F.col(key.column).isNotNull() & ~F.col(f"has_{key.column}")
+    faults["duplicate"] = F.col("count").isNotNull()
+    reason = F.coalesce(*(F.when(is_broken, name) for name, is_broken in faults.items()))
+    return flagged.select(*rows.columns, reason.alias("reason"))
+
+
 def key_text(columns: Sequence[str]) -> Column:
     """A key as text, its parts joined by a colon."""
     return F.concat_ws(":", *(F.col(column).cast("string") for column in columns))
@@ -78,13 +97,13 @@ def key_text(columns: Sequence[str]) -> Column:
 
 def key_values(rows: DataFrame, keys: dict[str, Sequence[str]]) -> DataFrame:
     """``key_name``, ``key_value`` and a ``digest`` of both, per row and key. Keys that hold a null are skipped."""
-    per_key = {
-        name: rows.dropna(subset=list(columns)).select(
-            key_text(columns).alias("key_value"), F.xxhash64(F.lit(name), *columns).alias("digest")
-        )
-        for name, columns in keys.items()
-    }
-    return labelled("key_name", per_key)
+
+    def value(name: str, columns: Sequence[str]) -> Column:
+        parts = (key_text(columns).alias("key_value"), F.xxhash64(F.lit(name), *columns).alias("digest"))
+        return F.when(reduce(and_, map(F.isnotnull, columns)), F.struct(F.lit(name).alias("key_name"), *parts))
+
+    values = rows.select(F.inline(F.array(*(value(name, columns) for name, columns in keys.items()))))
+    return values.where(F.col("key_name").isNotNull())
 
 
 def repeated_keys(values: DataFrame) -> DataFrame:
@@ -115,15 +134,20 @@ def foreign_keys(tables: Sequence[Table]) -> dict[str, tuple[Table, ForeignKey]]
 def foreign_key_usage(read: ReadTable, tables: Sequence[Table]) -> DataFrame:
     """Per foreign key (``reference``) and ``id``: the ``rows`` that hold the id, and whether it ``is_orphan``.
 
-    Ids are counted before they are looked up, so a popular parent is looked up once.
+    Each table is scanned once, and ids are counted before they are looked up, so a popular parent is looked up once.
     """
-    keys = foreign_keys(tables)
-    used = {
-        name: read(table.name).select(F.lit(key.parent).alias("parent"), F.col(key.column).alias("id"))
-        for name, (table, key) in keys.items()
-    }
-    parents = {key.parent: read(key.parent).select("id", F.lit(True).alias("found")) for _, key in keys.values()}
-    counts = labelled("reference", used).groupBy("reference", "parent", "id").agg(F.count("*").alias("rows"))
+
+    def pointers(table: Table) -> DataFrame:
+        own = [
+            F.struct(F.lit(name).alias("reference"), F.lit(key.parent).alias("parent"), F.col(key.column).alias("id"))
+            for name, (_, key) in foreign_keys([table]).items()
+        ]
+        return read(table.name).select(F.inline(F.array(*own)))
+
+    used = union_all(pointers(table) for table in tables if table.foreign_keys)
+    parent_names = sorted({key.parent for _, key in foreign_keys(tables).values()})
+    parents = {name: read(name).select("id", F.lit(True).alias("found")) for name in parent_names}
+    counts = used.groupBy("reference", "parent", "id").agg(F.count("*").alias("rows"))
     is_orphan = F.col("id").isNotNull() & F.col("found").isNull()
     looked_up = counts.join(labelled("parent", parents), ["parent", "id"], "left")
     return looked_up.select("reference", "id", "rows", is_orphan.alias("is_orphan"))

@@ -12,14 +12,14 @@ from votemart.operators.frames import union_all
 from votemart.session import materialize_counted, materialize_measured
 
 
-def split_feed(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a whole feed into at most ``batches`` consecutive ranges of ``seq`` of about equal size."""
+def split_feed(feed: DataFrame, batches: int, order: str = "seq") -> list[DataFrame]:
+    """Cut a whole feed into at most ``batches`` consecutive ranges of ``order`` of about equal size."""
     shares = [index / batches for index in range(1, batches)]
-    cuts = feed.agg(F.percentile_approx("seq", shares)).first()[0] if shares else None
+    cuts = feed.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
     ranges = []
     for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
-        rows = feed if low is None else feed.where(F.col("seq") > low)
-        ranges.append(rows if high is None else rows.where(F.col("seq") <= high))
+        rows = feed if low is None else feed.where(F.col(order) > low)
+        ranges.append(rows if high is None else rows.where(F.col(order) <= high))
     return ranges
 
 

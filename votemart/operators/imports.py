@@ -1,7 +1,8 @@
-"""Admit raw sign-ups and uploads as if their lines were inserted one by one, but without reading them in order."""
+"""Admit raw lines as if they were inserted one by one, but without reading them all in order."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
@@ -14,87 +15,119 @@ from pyspark.sql import functions as F
 from votemart.functions.calendar import parse_written_time
 from votemart.operators.constraints import flag_known
 from votemart.operators.frames import keyed, union_all
-from votemart.operators.keysets import KeySet
+from votemart.operators.graph import connected_components
 from votemart.operators.numbering import assign_ids, largest_id
 from votemart.operators.skew import join_dimension
-from votemart.schemas import IMAGES, TAGS, USERS, Table
+from votemart.schemas import CATEGORIES, IMAGES, TAGS, USERS, Table
 from votemart.session import materialize, materialize_counted
 
 ACCEPTED = "accepted"
 
-# How many lines one task replays in order when clashes form long chains.
-REPLAYED_LINES = 100_000
+_MOST_LEFT_BY_A_PASS = 0.7
+
+
+def _value_fault(table: Table) -> Column:
+    missing = reduce(or_, (F.isnull(column) for column in table.required if column != "id"))
+    too_long = reduce(or_, (F.length(column) > limit for column, limit in table.max_length.items()))
+    return F.when(missing, "missing_value").when(too_long, "too_long")
 
 
 def _line_fault(table: Table, now: datetime) -> Column:
     """The first rule of ``table`` that a raw line breaks on its own; null if it breaks none."""
     (time,) = table.defaults_to_now
-    missing = reduce(or_, (F.isnull(column) for column in table.required if column != "id"))
-    too_long = reduce(or_, (F.length(column) > limit for column, limit in table.max_length.items()))
-    bad_time = F.col(time).isNotNull() & parse_written_time(F.col(time), now).isNull()
-    return F.when(missing, "missing_value").when(too_long, "too_long").when(bad_time, "bad_time")
+    return _value_fault(table).when(F.col(time).isNotNull() & parse_written_time(F.col(time), now).isNull(), "bad_time")
+
+
+def _claim(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}="), value.cast("string"))
 
 
 def _claims(columns: Sequence[str]) -> Column:
     """The non-null unique values of a row, each marked with its column."""
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns)))
+    return F.array_compact(F.array(*(_claim(name, F.col(name)) for name in columns)))
 
 
 def _each_claim(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", F.explode("claims").alias("claim"))
 
 
-def _unblocked(lines: DataFrame, taken: DataFrame) -> DataFrame:
-    """The lines that claim nothing that is ``taken``."""
+def _each_mention(lines: DataFrame) -> DataFrame:
+    """Each line with every value that it claims or needs."""
+    return lines.select("line_no", F.explode(F.array_compact(F.array_append("claims", F.col("need")))).alias("claim"))
+
+
+def _stored_claims(stored: DataFrame, unique: Sequence[str], mentions: DataFrame) -> DataFrame:
+    """Those of the mentioned values that stored rows hold, as the claims of a line before all others."""
+    in_use = stored.select(F.lit(-(2**63)).alias("line_no"), F.explode(_claims(unique)).alias("claim"))
+    return materialize(in_use.join(mentions.select("claim").distinct(), "claim", "left_semi").distinct())
+
+
+def _still_open(lines: DataFrame, taken: DataFrame, has_needs: bool) -> DataFrame:
+    """The lines that claim nothing ``taken``. A need is met if an earlier line took it, and hopeless if a later did."""
     blocked = join_dimension(_each_claim(lines), taken.select("claim"), "claim", spread_by="line_no", how="left_semi")
-    return lines.join(blocked, "line_no", "left_anti")
+    free = lines.join(blocked, "line_no", "left_anti")
+    if not has_needs:
+        return free
+    suppliers = taken.selectExpr("claim AS need", "line_no AS supplier")
+    supplied = join_dimension(free, suppliers, "need", spread_by="line_no", how="left", distributed_like=lines)
+    hopeful = supplied.where("supplier IS NULL OR supplier <= line_no")
+    return hopeful.select("line_no", "claims", F.when(F.isnull("supplier"), F.col("need")).alias("need"))
 
 
 def _unrivalled(lines: DataFrame) -> DataFrame:
-    """The lines that are the first to make each of their claims."""
+    """The lines that need nothing more and are the first to make each of their claims."""
     firsts = _each_claim(lines).groupBy("claim").agg(F.min("line_no").alias("line_no"))
     wins = firsts.groupBy("line_no").agg(F.count("*").alias("wins"))
-    return lines.join(wins, "line_no").where(F.col("wins") == F.size("claims")).drop("wins")
+    return lines.join(wins, "line_no").where((F.col("wins") == F.size("claims")) & F.isnull("need")).drop("wins")
 
 
-def _replay_earliest(lines: DataFrame) -> DataFrame:
-    """The winners among the earliest lines, which depend on no later line and so can be settled on their own."""
+def _replay_groups(lines: DataFrame) -> DataFrame:
+    """The winners of each group of lines that shared values connect. Groups are replayed side by side."""
 
     def replay(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken: set[str] = set()
-
-        def wins(claims: Sequence[str]) -> bool:
-            is_free = taken.isdisjoint(claims)
-            if is_free:
-                taken.update(claims)
-            return is_free
-
+        current, taken = None, set()
         for chunk in chunks:
-            yield chunk.loc[[wins(claims) for claims in chunk["claims"]]]
-
-    return lines.orderBy("line_no").limit(REPLAYED_LINES).mapInPandas(replay, lines.schema)
-
-
-def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str]) -> DataFrame:
+            winners = []
+            for group, line_no, claims, need in chunk.itertuples(index=False):
+                if group != current:
+                    current, taken = group, set()
+                if taken.isdisjoint(claims) and (need is None or need in taken):
+                    taken.update(claims)
+                    winners.append(line_no)
+            yield pd.DataFrame({"line_no": winners}, dtype="int64")
+
+    mentions = _each_mention(lines)
+    firsts = mentions.groupBy("claim").agg(F.min("line_no").alias("low"))
+    edges = join_dimension(mentions, firsts, "claim", spread_by="line_no").selectExpr("line_no AS high", "low")
+    groups = connected_components(edges.where("high > low")).toDF("line_no", "group")
+    grouped = lines.join(groups, "line_no", "left").withColumn("group", F.coalesce("group", "line_no"))
+    ordered = grouped.select("group", "line_no", "claims", "need").repartition("group").sortWithinPartitions("group", "line_no")
+    return ordered.mapInPandas(replay, "line_no bigint")
+
+
+def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str], parent: str | None = None) -> DataFrame:
     """The ``line_no`` of each line that shares no ``unique`` value with a stored row or an earlier admitted line.
 
+    Its ``parent`` column, unless null, must also hold the id of a stored row, of itself or of an earlier admitted line.
+
     A refused line blocks nothing, so one verdict can hang on another. Each pass admits the lines that have no earlier
-    rival and drops those they block, which settles any number of lines that share one value. Chains of clashes give
-    up only two lines per pass, so when a pass makes little headway, the next replays the earliest lines in order.
+    rival and drops those they block, which settles any number of lines that share one value. Chains give up only a
+    line or two per pass, so once a pass settles few, what is left is split into independent groups and replayed.
     """
-    open_lines = lines.select("line_no", _claims(unique).alias("claims"))
-    admitted = [open_lines.where(F.size("claims") == 0)]
-    open_lines = open_lines.where(F.size("claims") > 0)
-    in_use = stored.select(F.explode(_claims(unique)).alias("claim"))
-    taken = KeySet.of(_each_claim(open_lines).select("claim")).keep(in_use)
-    open_lines, remaining = materialize_counted(_unblocked(open_lines, taken))
-    is_stuck = False
-    while remaining:
-        winners = materialize(_replay_earliest(open_lines) if is_stuck else _unrivalled(open_lines))
+    need = _claim("id", F.nullif(parent, "id") if parent else F.lit(None))
+    open_lines = lines.select("line_no", _claims(unique).alias("claims"), need.alias("need"))
+    is_free = (F.size("claims") == 0) & F.isnull("need")
+    admitted, open_lines = [open_lines.where(is_free)], open_lines.where(~is_free)
+    taken = _stored_claims(stored, unique, _each_mention(open_lines))
+    open_lines, remaining = materialize_counted(_still_open(open_lines, taken, bool(parent)))
+    before = math.inf
+    while 0 < remaining <= _MOST_LEFT_BY_A_PASS * before:
+        winners, before = materialize(_unrivalled(open_lines)), remaining
         admitted.append(winners)
-        open_lines, left = materialize_counted(_unblocked(open_lines, _each_claim(winners)))
-        is_stuck, remaining = not is_stuck and 2 * left > remaining, left
-    return union_all(admitted).select("line_no")
+        open_lines, remaining = materialize_counted(_still_open(open_lines, _each_claim(winners), bool(parent)))
+    if remaining:
+        admitted.append(materialize(_replay_groups(open_lines)))
+    return union_all(rows.select("line_no") for rows in admitted)
 
 
 def _judge(lines: DataFrame, screened: DataFrame, table: Table, stored: DataFrame, now: datetime) -> DataFrame:
@@ -133,6 +166,23 @@ def judge_uploads(
     return _judge(uploads, lines.withColumn("fault", fault), IMAGES, images, now)
 
 
+def judge_categories(requests: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category requests with their ``outcome``, and the ``new_id`` of those accepted."""
+    unique = ["id", *CATEGORIES.also_unique]
+    screened = materialize(requests.withColumn("fault", _value_fault(CATEGORIES)))
+    sound = screened.where(F.isnull("fault")).withColumn("claims", _claims(unique))
+    admitted = materialize(sound.join(first_come(sound, categories, unique, parent="parent_id"), "line_no"))
+    ids = keyed(assign_ids(admitted, ["line_no"], largest_id(categories, screened)), "new_id", "line_no")
+
+    refused = _each_claim(sound.join(admitted, "line_no", "left_anti"))
+    holders = _each_claim(admitted).unionByName(_stored_claims(categories, unique, refused)).toDF("holder", "claim")
+    clashes = join_dimension(refused, holders, "claim", spread_by="line_no").where("holder <= line_no")
+    duplicates = clashes.select("line_no", F.lit("duplicate").alias("clash")).distinct()
+    outcome = F.coalesce("fault", "clash", F.when(F.isnull("new_id"), "unknown_parent").otherwise(ACCEPTED))
+    judged = screened.join(ids, "line_no", "left").join(duplicates, "line_no", "left")
+    return judged.select(*requests.columns, outcome.alias("outcome"), "new_id")
+
+
 def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
     """The accepted lines as rows of ``table``."""
     (time,) = table.defaults_to_now

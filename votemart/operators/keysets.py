@@ -1,28 +1,20 @@
-"""Find the rows of a huge table that a batch names, by scanning the table instead of shuffling it."""
+"""Semi and anti joins against a counted set of keys."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from votemart.operators.skew import broadcast_limit, fits_broadcast, join_dimension
+from votemart.operators.skew import broadcast_if_small, fits_broadcast, join_dimension
 from votemart.session import materialize_counted
 
-# A Bloom filter is a table of numbered 64-bit words, and each key sets three bits of one word. About 1% of the other
-# keys pass at 4 keys per word, and about 45% at 32.
-_BYTES_PER_WORD = 16
-_BEST_KEYS_PER_WORD = 4
-_MOST_KEYS_PER_WORD = 32
-
 
 @dataclass(frozen=True)
 class KeySet:
     """At most ``count`` distinct ``keys``, whose columns are named as in the tables to search.
 
-    Few keys are broadcast. For more, a Bloom filter no larger than the session's broadcast limit is, and only the rows
-    that pass it are shuffled for the exact comparison. Only beyond that is the whole table shuffled.
+    Keys within the session's broadcast limit are broadcast, so that the table is scanned but not shuffled.
     """
 
     keys: DataFrame
@@ -39,46 +31,20 @@ class KeySet:
 
     def keep(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The rows that have one of the keys. If many rows can share a key, name a column to ``spread_by``."""
-        return self._join(self._sift(rows, "left_semi") if self._words() else rows, "left_semi", spread_by)
+        return self._join(rows, "left_semi", spread_by)
 
     def drop(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The rows that have none of the keys. If many rows can share a key, name a column to ``spread_by``."""
-        if not self._words():
-            return self._join(rows, "left_anti", spread_by)
-        return self._sift(rows, "left_anti").union(self._join(self._sift(rows, "left_semi"), "left_anti", spread_by))
-
-    def _are_few(self) -> bool:
-        has_text = any(data_type == "string" for _, data_type in self.keys.dtypes)
-        return not has_text and fits_broadcast(self.keys, self.count)
+        return self._join(rows, "left_anti", spread_by)
 
     def _join(self, rows: DataFrame, how: str, spread_by: str | None) -> DataFrame:
         key = self.keys.columns
-        if self._are_few():
-            joined = rows.join(F.broadcast(self.keys), key, how)
-        elif spread_by:
-            joined = join_dimension(rows, self.keys, key, spread_by=spread_by, how=how)
+        if spread_by:
+            joined = join_dimension(rows, self.keys, key, spread_by=spread_by, how=how, dimension_rows=self.count)
         else:
-            joined = rows.join(self.keys, key, how)
+            joined = rows.join(broadcast_if_small(self.keys, self.count), key, how)
         return joined.select(*rows.columns)
 
-    def _words(self) -> int:
-        """The size of the Bloom filter; 0 if none is needed or none that fits would help."""
-        affordable = broadcast_limit(self.keys.sparkSession) // _BYTES_PER_WORD
-        if self._are_few() or self.count > affordable * _MOST_KEYS_PER_WORD:
-            return 0
-        return min(affordable, self.count // _BEST_KEYS_PER_WORD + 1)
-
-    def _place(self) -> tuple[Column, Column]:
-        """A key's word and its bits within that word."""
-        digest = f"xxhash64({', '.join(self.keys.columns)})"
-        bits = (f"shiftleft(1L, int(shiftrightunsigned({digest}, {start}) & 63))" for start in (46, 52, 58))
-        return F.expr(f"pmod({digest}, {self._words()})"), F.expr(" | ".join(bits))
-
-    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
-        word, bits = self._place()
-        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
-
 
 def relevant_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to ``keys`` before a batch is joined to it. One that can be broadcast stays as it is."""

@@ -17,7 +17,7 @@ from votemart.operators.frames import union_all
 from votemart.operators.keysets import KeySet
 from votemart.operators.timeline import Timeline
 from votemart.schemas import PAIR
-from votemart.session import materialize, materialize_counted
+from votemart.session import materialize
 
 EVENT = ("seq", "op", *PAIR, "value", "voted_at")
 
@@ -140,24 +140,7 @@ def replace_votes(votes: DataFrame, pairs: KeySet, added: DataFrame) -> DataFram
     return pairs.drop(votes).unionByName(added.select(*votes.columns))
 
 
-def first_inserts(votes: DataFrame, checked: DataFrame) -> DataFrame:
-    """The first valid INSERT of each pair, with the pair's number of ``inserts`` and whether it ``has_vote``."""
-    inserts = ledger_events(checked).where(F.col("op") == INSERT)
-    firsts = inserts.groupBy(*PAIR).agg(
-        F.min("seq").alias("seq"),
-        F.min_by("value", "seq").alias("value"),
-        F.min_by("voted_at", "seq").alias("voted_at"),
-        F.count("*").alias("inserts"),
-    )
-    firsts, count = materialize_counted(firsts)
-    taken = KeySet(firsts.select(*PAIR), count).keep(votes).select(*PAIR, F.lit(True).alias("has_vote"))
-    return firsts.join(taken, list(PAIR), "left").fillna(False, ["has_vote"])
-
-
-def withdrawals(votes: DataFrame, commands: DataFrame) -> DataFrame:
-    """The stored votes that a DELETE names, each once, as changes with the vote's own value and time."""
-    requests = commands.where(F.col("op") == DELETE).groupBy(*PAIR).agg(F.min("seq").alias("seq"))
-    requests, count = materialize_counted(requests)
-    named = KeySet(requests.select(*PAIR), count).keep(votes.drop("seq"))
-    removed = named.join(requests, list(PAIR)).withColumn("op", F.lit(DELETE))
-    return removed.select(F.col("id").alias("vote_id"), *EVENT)
+def last_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each pair's outcome from its last batch. Within a batch, a vote that was cast follows one that was ended."""
+    last = F.max_by(F.struct("*"), F.col("batch_start") * 2 + F.col("is_live").cast("int"))
+    return outcomes.groupBy(*PAIR).agg(last.alias("last")).select("last.*")

@@ -45,8 +45,7 @@ def scored(totals: DataFrame, key: str) -> DataFrame:
 
 
 def _table_rows(totals: DataFrame, key: str) -> DataFrame:
-    """Files are sorted by key, so that a lookup of one id reads a single page of each."""
-    return totals.sortWithinPartitions(key).select(key, *COUNTERS, overall_score().alias("score"), *STAMP)
+    return totals.select(key, *COUNTERS, overall_score().alias("score"), *STAMP)
 
 
 def as_built(totals: DataFrame, key: str, as_of: datetime) -> DataFrame:

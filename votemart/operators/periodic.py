@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votemart.functions.calendar import date_and_hour_dimensions, time_dimensions
+from votemart.functions.calendar import bucket_date, date_and_hour_dimensions, time_dimensions
 from votemart.functions.deltas import DELTA_OF
 from votemart.functions.grains import (
     BUCKET,
@@ -71,6 +71,12 @@ def as_built(totals: DataFrame) -> DataFrame:
     return _table_rows(filled.withColumn("last_seq", F.lit(None).cast("bigint")))
 
 
+def as_loaded(rows: DataFrame) -> DataFrame:
+    """Rows of a periodic table from buckets with their own measures and stamp, whose dimensions are within range."""
+    packed = rows.withColumn("grain", grain_of_bucket()).withColumn("bucket_id", bucket_id())
+    return packed.fillna(OTHER_GRAIN, ["grain"]).select("grain", *BUCKET, *MEASURES, *STAMP, "bucket_id")
+
+
 def add_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
     """Rows of the periodic table after adding stamped deltas. An emptied bucket stays, with a null score."""
     return _table_rows(add_to_stored(stored, deltas, ROW_KEY))
@@ -112,6 +118,11 @@ def correction_tallies(corrections: DataFrame) -> DataFrame:
     return stamped(labelled.withColumn("bucket_id", bucket_id()), "event_at")
 
 
+def undated(buckets: DataFrame) -> DataFrame:
+    """The rows whose month and day are each in range but make no date of their year."""
+    return buckets.where(F.col("month").isNotNull() & F.col("day").isNotNull() & bucket_date().isNull())
+
+
 def match_buckets(periodic: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per correction: whether its bucket is stored, and the stored counters. Null dimensions match null.
 

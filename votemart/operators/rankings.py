@@ -52,7 +52,8 @@ def score_ranks(metrics: DataFrame) -> DataFrame:
 def images_by_tag(tags: DataFrame, image_tags: DataFrame, images: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every link of a known tag and image, with the image's measures and its ``position`` under that tag."""
     measured = keyed(images, "image_id", "title").join(metrics.select("image_id", *MEASURES), "image_id", "left")
-    placed = number_rows_within(image_tags.join(measured, "image_id"), "tag_id", best_first("image_id"), "position")
+    linked = join_dimension(image_tags, measured, "image_id", spread_by="tag_id")
+    placed = number_rows_within(linked, "tag_id", best_first("image_id"), "position")
     names = keyed(tags, "tag_id", tag_name="name")
     named = join_dimension(placed, names, "tag_id", spread_by="image_id", distributed_like=image_tags)
     return named.select("tag_id", "image_id", "tag_name", "title", *MEASURES, "position")

@@ -9,11 +9,23 @@ from votemart.operators import tags
 from votemart.operators.frames import union_all
 from votemart.operators.numbering import number_rows_within
 from votemart.operators.skew import join_dimension, shuffle_partitions
-from votemart.session import materialize, materialize_counted, materialize_measured
+from votemart.session import materialize, materialize_counted
 
 # Keeps a bound such as 2/3 * 6 from landing just above a whole number.
 _SLACK = 1e-9
 
+# The members of a group are compared in square tiles with about this many on a side.
+TILE_SIDE = 128
+
+
+def tiled_join(left: DataFrame, right: DataFrame, group: str, members: tuple[str, str]) -> DataFrame:
+    """Join on ``group``, with each group cut into tiles that are spread over all tasks. Both sides give its ``width``."""
+    bands, tasks = F.ceil(F.col("width") / TILE_SIDE), shuffle_partitions(left.sparkSession)
+    tile, any_band = [group, "row", "column"], F.explode(F.sequence(F.lit(0).cast("bigint"), bands - 1))
+    rows = left.select("*", F.pmod(F.xxhash64(members[0]), bands).alias("row"), any_band.alias("column"))
+    columns = right.select("*", any_band.alias("row"), F.pmod(F.xxhash64(members[1]), bands).alias("column"))
+    return rows.drop("width").repartition(tasks, *tile).join(columns.drop("width").repartition(tasks, *tile), tile)
+
 
 def similar_images(votes: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
     """All pairs of images whose sets of upvoters share ``min_shared`` users and reach ``min_jaccard``.
@@ -35,20 +47,29 @@ def similar_images(votes: DataFrame, min_jaccard: float, min_shared: int) -> Dat
         return (shared >= min_shared) & (shared >= fans_of_both * (min_jaccard / (1 + min_jaccard) - _SLACK))
 
     # The smaller image's partner is at least as large; the larger one's has at least min_jaccard of its fans.
-    smaller = ranked.where(enough(F.col("rank"), F.col("fans") * 2))
     larger = ranked.where(enough(F.col("rank"), F.col("fans") * (1 + min_jaccard)))
+    widths = larger.groupBy("user_id").agg(F.count("*").alias("width")).where(F.col("width") > 1)
+    larger = materialize(join_dimension(larger, widths, "user_id", spread_by="image_id"))
+    smaller = larger.where(enough(F.col("rank"), F.col("fans") * 2))
+    sides = (
+        rows.toDF("user_id", side, f"{side}_fans", f"{side}_rank", "width")
+        for side, rows in (("small", smaller), ("large", larger))
+    )
     both = F.col("small_fans") + F.col("large_fans")
-    candidates = (
-        smaller.toDF("user_id", "small", "small_fans", "small_rank")
-        .join(larger.toDF("user_id", "large", "large_fans", "large_rank"), "user_id")
+    candidates = materialize(
+        tiled_join(*sides, "user_id", ("small", "large"))
         .where(F.expr("(small_fans, small) < (large_fans, large)") & enough(F.least("small_rank", "large_rank"), both))
-        .select("small", "large", both.alias("both"))
+        .select("small", "large", F.col("small_fans").alias("fans"), both.alias("both"))
         .distinct()
     )
 
+    # A pair's work is the fans of its smaller image, so one image may be heavy in pairs, in fans or in both.
     members = ranked.select("user_id", "image_id")
+    pieces = F.ceil(F.col("fans") / TILE_SIDE)
+    fans_of_small = ranked.select("user_id", F.col("image_id").alias("small"), (F.col("rank") % pieces).alias("piece"))
+    in_pieces = candidates.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
     overlaps = (
-        candidates.join(members.toDF("user_id", "small"), "small")
+        join_dimension(in_pieces, fans_of_small, ["small", "piece"], spread_by="large")
         .join(members.toDF("user_id", "large"), ["user_id", "large"])
         .groupBy("small", "large", "both")
         .agg(F.count("*").alias("shared_fans"))
@@ -72,13 +93,8 @@ def _narrow_pairs(links: DataFrame) -> DataFrame:
 
 
 def _tiled_pairs(links: DataFrame) -> DataFrame:
-    """The tag pairs of each image, cut into square tiles that are spread over all tasks."""
-    bands = F.ceil(F.col("width") / tags.MAX_NARROW_TAGS)
-    own_band, any_band = F.pmod(F.xxhash64("tag_id"), bands), F.explode(F.sequence(F.lit(0).cast("bigint"), bands - 1))
-    tile, tasks = ["image_id", "row", "column"], shuffle_partitions(links.sparkSession)
-    rows = links.select("image_id", own_band, any_band, "tag_id").toDF(*tile, "tag_a").repartition(tasks, *tile)
-    columns = links.select("image_id", any_band, own_band, "tag_id").toDF(*tile, "tag_b").repartition(tasks, *tile)
-    return rows.join(columns, tile).where(F.col("tag_a") < F.col("tag_b")).select("tag_a", "tag_b")
+    sides = (links.select("image_id", "width", F.col("tag_id").alias(side)) for side in ("tag_a", "tag_b"))
+    return tiled_join(*sides, "image_id", ("tag_a", "tag_b")).where("tag_a < tag_b").select("tag_a", "tag_b")
 
 
 def _wide_pairs(links: DataFrame, narrow: DataFrame) -> DataFrame:
@@ -104,19 +120,14 @@ def related_tags(image_tags: DataFrame) -> DataFrame:
     """The pairs of tags that share at least two images, with their Jaccard index and lift."""
     uses = image_tags.groupBy("tag_id").agg(F.count("*").alias("images"))
     uses, tag_count = materialize_counted(uses.where(F.col("images") > 1))
-    extent = F.struct(F.count("*"), F.max("width"))
-    widths, (image_count, widest) = materialize_measured(tags.image_widths(image_tags), extent)
+    widths, image_count = materialize_counted(tags.image_widths(image_tags))
     links = join_dimension(image_tags, uses, "tag_id", spread_by="image_id", how="left_semi", dimension_rows=tag_count)
+    links = join_dimension(links, widths, "image_id", spread_by="tag_id", dimension_rows=image_count)
 
-    if (widest or 0) <= tags.MAX_NARROW_TAGS:
-        pairs = _narrow_pairs(links)
-    else:
-        links = join_dimension(links, widths, "image_id", spread_by="tag_id", dimension_rows=image_count)
-        is_wide = F.col("width") > tags.MAX_NARROW_TAGS
-        narrow = materialize(_narrow_pairs(links.where(~is_wide)))
-        wide = _wide_pairs(links.where(is_wide), narrow).withColumn("shared_images", F.lit(1))
-        pairs = narrow.unionByName(wide).groupBy("tag_a", "tag_b").agg(F.sum("shared_images").alias("shared_images"))
-
+    is_wide = F.col("width") > TILE_SIDE
+    narrow = materialize(_narrow_pairs(links.where(~is_wide)))
+    wide = _wide_pairs(links.where(is_wide), narrow).withColumn("shared_images", F.lit(1))
+    pairs = narrow.unionByName(wide).groupBy("tag_a", "tag_b").agg(F.sum("shared_images").alias("shared_images"))
     pairs = pairs.where(F.col("shared_images") > 1)
     for side, other in (("a", "b"), ("b", "a")):
         counts, popular = uses.toDF(f"tag_{side}", f"images_{side}"), image_tags.toDF("image_id", f"tag_{side}")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 2_000
@@ -22,21 +24,44 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
+def _bytes(size: str) -> float:
+    """Read a size as Spark writes it in settings and plans, such as "32m" or "1.5 KiB"."""
+    number, unit = re.match(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)", size.strip().lower()).groups()
+    return float(number) * 1_024 ** " kmgtpe".index(unit)
+
+
+def broadcast_limit(spark: SparkSession) -> float:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes. Nothing larger is ever broadcast."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _width(data_type: DataType) -> float:
+    """The bytes of one value, or of one element of an array; infinite if there is no bound."""
+    if isinstance(data_type, StructType):
+        return sum(_width(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _width(data_type.elementType)
+    return math.inf if isinstance(data_type, StringType | BinaryType | MapType) else _BYTES_PER_VALUE
+
+
+def _estimated_size(rows: DataFrame) -> float:
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).first()
+    size = re.search(r"sizeInBytes=([^,)]+)", plan)
+    return _bytes(size[1]) if size else math.inf
 
 
 def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
-    """Compare with the session's broadcast limit: a known count of fixed-width rows, or else Spark's size estimate."""
-    limit = broadcast_limit(rows.sparkSession)
-    if count is None:
-        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-    return count * len(rows.columns) * _BYTES_PER_VALUE <= limit
+    """Whether ``rows`` are within the session's broadcast limit.
+
+    ``count`` bounds the rows, and the elements of each array column. Without it, or if a column holds text, Spark's
+    own estimate decides, as it would in a plain join.
+    """
+    limit, width = broadcast_limit(rows.sparkSession), _width(rows.schema)
+    return limit >= 0 and (_estimated_size(rows) if count is None or width == math.inf else count * width) <= limit
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` rows of fixed-width columns for broadcast if they fit the session's limit."""
+    """Mark ``count`` rows for broadcast if they fit the session's limit."""
     return F.broadcast(rows) if fits_broadcast(rows, count) else rows
 
 

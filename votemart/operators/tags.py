@@ -14,9 +14,6 @@ from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import add_up, vote_tallies
 from votemart.session import materialize, materialize_counted
 
-# An image with more tags than this is wide, and is kept out of the steps that multiply rows by its tags.
-MAX_NARROW_TAGS = 128
-
 STATS = ("image_count", *COUNTERS, "avg_score")
 
 # Everything that the statistics are derived from; all of it adds up over images.
@@ -75,18 +72,15 @@ def tag_deltas(image_tags: DataFrame, images: DataFrame, metrics: DataFrame, ima
     return add_up_tags(linked, "tag_id").drop("avg_score")
 
 
-def stale_tags(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The tags whose vote total or mean score ``deltas`` would change, with stored and current values."""
-    changes = deltas.select("tag_id", *(F.col(name).alias(f"added_{name}") for name in TAG_SUMS))
-    current = {name: F.col(name) + F.col(f"added_{name}") for name in TAG_SUMS}
-    compared = stored.join(changes, "tag_id").select(
-        "tag_id",
-        F.col("total_votes").alias("stored_total"),
-        current["total_votes"].alias("current_total"),
-        F.col("avg_score").alias("stored_avg_score"),
-        mean_score(current["score_hundredths"], current["scored_images"]).alias("current_avg_score"),
-    )
-    return compared.where("stored_total != current_total OR stored_avg_score != current_avg_score")
+def stale_tags(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The tags whose vote total or mean score differs between two sets of statistics, with both values."""
+    sides = [
+        rows.selectExpr("tag_id", f"total_votes AS {side}_total", f"avg_score AS {side}_avg_score")
+        for side, rows in (("stored", stored), ("current", current))
+    ]
+    same = F.expr("stored_total <=> current_total AND stored_avg_score <=> current_avg_score")
+    compared = sides[0].join(sides[1], "tag_id", "full").where(~same)
+    return compared.select("tag_id", "stored_total", "current_total", "stored_avg_score", "current_avg_score")
 
 
 def tags_by_category(
@@ -106,37 +100,34 @@ def image_widths(image_tags: DataFrame) -> DataFrame:
 def _daily_voters(dated: DataFrame, image_tags: DataFrame) -> DataFrame:
     """The exact number of ``voters`` per tag and ``vote_date``.
 
-    This takes a row per vote and tag, which a popular image with a great many tags can't afford. The widest such
-    image of a user's day is therefore its anchor: anchors are counted before they meet their tags, and the user's
-    other votes count only for the tags that the anchor lacks.
+    That would take a row per vote and tag, which a popular image with a great many tags can't afford. So the image
+    with the most tags of each user's day is its anchor. Anchors are counted before they meet their tags, and the
+    user's other votes of that day count only for the tags that the anchor lacks.
     """
-
-    def count(tagged: DataFrame) -> DataFrame:
-        return tagged.groupBy("tag_id", "vote_date").agg(F.count_distinct("user_id").alias("voters"))
-
-    wide, wide_count = materialize_counted(image_widths(image_tags).where(F.col("width") > MAX_NARROW_TAGS))
-    if not wide_count:
-        return count(join_dimension(dated, image_tags, "image_id", spread_by="user_id"))
-
-    on_wide = join_dimension(dated, wide, "image_id", spread_by="user_id", dimension_rows=wide_count)
-    anchors = materialize(on_wide.groupBy("user_id", "vote_date").agg(F.max_by("image_id", "width").alias("anchor")))
-    others = dated.join(anchors, ["user_id", "vote_date"], "left").where("NOT image_id <=> anchor")
-    tagged = join_dimension(others, image_tags, "image_id", spread_by="user_id", distributed_like=dated)
-    uncovered = tagged.join(image_tags.withColumnRenamed("image_id", "anchor"), ["anchor", "tag_id"], "left_anti")
+    day = ["user_id", "vote_date"]
+    on_tagged = join_dimension(dated.select("image_id", *day), image_widths(image_tags), "image_id", spread_by="user_id")
+    anchors = materialize(on_tagged.groupBy(*day).agg(F.max_by("image_id", "width").alias("anchor"), F.count("*").alias("votes")))
     per_anchor = anchors.groupBy(F.col("anchor").alias("image_id"), "vote_date").agg(F.count("*").alias("voters"))
     covered = join_dimension(image_tags, per_anchor, "image_id", spread_by="tag_id").drop("image_id")
-    return covered.unionByName(count(uncovered)).groupBy("tag_id", "vote_date").agg(F.sum("voters").alias("voters"))
+
+    busy = join_dimension(dated.select("image_id", *day), anchors.where("votes > 1"), day, spread_by="image_id")
+    others = materialize(busy.where("image_id != anchor"))
+    tagged = materialize(join_dimension(others, image_tags, "image_id", spread_by="user_id"))
+    of_anchor = image_tags.withColumnRenamed("image_id", "anchor")
+    lacking = join_dimension(tagged, of_anchor, ["anchor", "tag_id"], spread_by="user_id", how="left_anti")
+    uncovered = lacking.groupBy("tag_id", "vote_date").agg(F.count_distinct("user_id").alias("voters"))
+    return covered.unionByName(uncovered).groupBy("tag_id", "vote_date").agg(F.sum("voters").alias("voters"))
 
 
 def tags_by_day(tags: DataFrame, image_tags: DataFrame, votes: DataFrame) -> DataFrame:
     """Pooled counters and score per tag and date, with exact numbers of distinct images and voters."""
     key = ["tag_id", "vote_date"]
     known = join_dimension(image_tags, keyed(tags, "tag_id"), "tag_id", spread_by="image_id", how="left_semi")
-    links = known.groupBy("image_id", "tag_id").agg(F.count("*").alias("links"))
+    links = materialize(known.groupBy("image_id", "tag_id").agg(F.count("*").alias("links")))
     dated = votes.withColumn("vote_date", F.to_date("voted_at"))
     image_days = add_up(vote_tallies(dated), "image_id", "vote_date")
     tagged = join_dimension(links, image_days, "image_id", spread_by="tag_id", distributed_like=image_tags)
     counters = (F.sum(F.col(counter) * F.col("links")).alias(counter) for counter in COUNTERS)
     counts = tagged.groupBy(*key).agg(*counters, F.count("*").alias("voted_images"))
-    days = counts.join(_daily_voters(dated, image_tags), key)
+    days = counts.join(_daily_voters(dated, links.drop("links")), key)
     return days.select(*key, *COUNTERS, bucket_score().alias("score"), "voted_images", "voters")

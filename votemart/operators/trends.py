@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votemart.functions.calendar import day_period
+from votemart.functions.calendar import bucket_date, day_period
 from votemart.functions.scoring import COUNTERS, bucket_score
 from votemart.operators.frames import keyed
 from votemart.operators.hierarchy import Hierarchy
@@ -22,6 +22,11 @@ def root_rows(grain: DataFrame, categories: DataFrame) -> DataFrame:
     return grain.withColumnRenamed("category_id", "root_id").join(roots, "root_id")
 
 
+def dated(buckets: DataFrame) -> DataFrame:
+    """Buckets with their ``vote_date``. Those that a correction made for a day that doesn't exist are left out."""
+    return buckets.withColumn("vote_date", bucket_date()).where(F.col("vote_date").isNotNull())
+
+
 def weekly_top(weeks: DataFrame, hierarchy: Hierarchy, categories: DataFrame, places: int) -> DataFrame:
     """The categories with the most positive votes per week, ties included.
 
@@ -112,8 +117,8 @@ def peak_slots(root_hours: DataFrame) -> DataFrame:
 
 def weekday_hours(root_clock_hours: DataFrame) -> DataFrame:
     """All 168 cells of weekday and hour per root and year, from the month+day+hour grain."""
-    hour_of_week = F.weekday(F.make_date("year", "month", "day")) * 24 + F.col("hour")
-    cells = root_clock_hours.groupBy("root_id", "year", hour_of_week.alias("cell")).agg(*counter_sums())
+    hour_of_week = F.weekday("vote_date") * 24 + F.col("hour")
+    cells = dated(root_clock_hours).groupBy("root_id", "year", hour_of_week.alias("cell")).agg(*counter_sums())
     week = _fill_gaps(cells, ["root_id", "year"], F.col("cell"), first=F.lit(0), last=F.lit(7 * 24 - 1))
     return week.select(
         "root_id",
@@ -127,9 +132,9 @@ def weekday_hours(root_clock_hours: DataFrame) -> DataFrame:
 
 def spikes(dates: DataFrame, min_votes: int, factor: int, prior_days: int) -> DataFrame:
     """The dates on which a category had ``min_votes`` and over ``factor`` times its mean of the ``prior_days``."""
-    dated = dates.select("category_id", F.make_date("year", "month", "day").alias("vote_date"), *COUNTERS)
+    days = dated(dates).select("category_id", "vote_date", *COUNTERS)
     before = Window.partitionBy("category_id").orderBy(F.unix_date("vote_date")).rangeBetween(-prior_days, -1)
-    compared = dated.withColumn("prior_votes", F.coalesce(F.sum("total_votes").over(before), F.lit(0)))
+    compared = days.withColumn("prior_votes", F.coalesce(F.sum("total_votes").over(before), F.lit(0)))
     at_this_pace = F.col("total_votes") * prior_days
     flagged = compared.where((F.col("total_votes") >= min_votes) & (at_this_pace > F.col("prior_votes") * factor))
     return flagged.withColumn("ratio", F.try_divide(at_this_pace, F.col("prior_votes")))

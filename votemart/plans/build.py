@@ -12,12 +12,13 @@ from votemart.defaults import RUN_TIME, SNAPSHOT_TIME
 from votemart.functions.scoring import MEASURES, WIDE_SCORE_TYPE
 from votemart.operators import constraints, metrics
 from votemart.operators.frames import labelled
-from votemart.operators.tallies import add_up, tallies_after
+from votemart.operators.tallies import tallies_after
 from votemart.plans import layers
 from votemart.plans.layers import CATEGORY_METRICS, IMAGE_METRICS, PERIODIC
 from votemart.plans.tags import TAG_STATS, write_tag_stats
+from votemart.plans.votes import APPLIED_COMMANDS, REJECTED_COMMANDS
 from votemart.schemas import IMAGE_TAGS, STORED_TABLES, TAGS
-from votemart.sources.mart import Mart, Release
+from votemart.sources.mart import Mart
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ def mart_initial_load(
         if with_tags:
             write_tag_stats(release, run_time)
             built["tag"] = TAG_STATS
-        release.write(VIOLATIONS, constraints.violations(mart.read, checked))
+        release.write(VIOLATIONS, constraints.violations(layers.reader(mart), checked))
         if fail_on_violation:
             constraints.refuse_any(release.read(VIOLATIONS), "the stored tables break their rules")
     if mart.rows_written(VIOLATIONS):
@@ -77,11 +78,7 @@ def rebuild_after_failure(spark: SparkSession, input_dir: str, *, run_time: date
     """
     mart = Mart(spark, input_dir)
     layers.ensure_layers(mart, (IMAGE_METRICS, CATEGORY_METRICS), SNAPSHOT_TIME)
-    image_totals = add_up(tallies_after(mart.read("votes"), layers.pending_changes(mart)), "image_id")
-    category_totals = metrics.category_totals(image_totals, mart.read("images"), layers.hierarchy_of(mart))
-
-    def write(release: Release, layer: str, totals: DataFrame, key: str) -> None:
-        release.write(layer, metrics.as_built(totals.where(F.col("total_votes") > 0), key, run_time))
+    tallies = tallies_after(mart.read("votes"), layers.pending_changes(mart))
 
     def published() -> DataFrame:
         reader = Mart(spark, input_dir, mart.folder)
@@ -92,37 +89,25 @@ def rebuild_after_failure(spark: SparkSession, input_dir: str, *, run_time: date
     phases = {"before": published()}
 
     stopped = mart.release()
-    write(stopped, IMAGE_METRICS, image_totals, "image_id")
+    layers.build_layers(stopped, [IMAGE_METRICS], run_time, tallies)
     written = stopped.rows_written(IMAGE_METRICS)
     log.info("stopping a rebuild that has written %d image rows", written)
     phases["after_failure"] = published()
 
     with Mart(spark, input_dir, mart.folder).release() as restarted:
-        write(restarted, IMAGE_METRICS, image_totals, "image_id")
-        write(restarted, CATEGORY_METRICS, category_totals, "category_id")
+        layers.build_layers(restarted, (IMAGE_METRICS, CATEGORY_METRICS), run_time, tallies)
     phases["after_restart"] = published()
     return labelled("phase", phases)
 
 
-def compact_mart(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Rewrite, each in one piece, the tables that incremental runs have patched or appended to. Returns their names.
+def merge_votes(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Rewrite the votes with the outcomes that batches have appended, and the feeds' logs each in one folder.
 
-    No row changes. Schedule it between batches, so that readers don't have to merge a growing number of pieces.
+    No live vote changes. Schedule it between batches, say nightly. Returns the live votes.
     """
     mart = Mart(spark, input_dir, mart_dir)
-    names = mart.fragmented()
     with mart.release() as release:
-        for name in names:
-            release.write(name, mart.read(name))
-    return spark.createDataFrame([(name,) for name in names], "table_name string")
-
-
-def unused_folders(
-    spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, keep_releases: int = 10
-) -> DataFrame:
-    """List the folders that only older releases or failed jobs wrote, for retention tooling to remove.
-
-    Run it while no job is writing, and keep enough releases for the longest-running reader.
-    """
-    folders = Mart(spark, input_dir, mart_dir).unused_folders(keep_releases)
-    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+        layers.merge_outcomes(release)
+        for name in filter(mart.holds, (layers.APPLIED_CHANGES, APPLIED_COMMANDS, REJECTED_COMMANDS)):
+            release.write(name, mart.read(name).sort("seq"))
+    return mart.read("votes")

@@ -10,35 +10,71 @@ from pyspark.sql import functions as F
 from votemart.defaults import SNAPSHOT_TIME
 from votemart.functions.deltas import delta_columns
 from votemart.operators import changelog
+from votemart.operators.constraints import flag_known
 from votemart.operators.feeds import split_feed
 from votemart.operators.periodic import without_bookkeeping
-from votemart.plans import layers
+from votemart.plans import boards, layers
 from votemart.plans.layers import APPLIED_CHANGES, CATEGORY_METRICS, IMAGE_METRICS, PERIODIC
 from votemart.schemas import PAIR
-from votemart.sources.mart import Mart
+from votemart.sources.mart import Mart, Release, Tables
 
 VOTE_HISTORY = "vote_history"
+REJECTED_CHANGES = "rejected_changes"
 
 
-def _deciding_changes(mart: Mart, fresh: DataFrame) -> DataFrame:
+def _with_reason(tables: Tables, changes: DataFrame, must_be_known: bool) -> DataFrame:
+    """Add the ``reason`` to refuse a change: its image or user was deleted, or with ``must_be_known`` never existed."""
+    flagged, reasons = changes, [F.lit(None).cast("string")]
+    for table, subject in (("images", "image"), ("users", "user")):
+        column, deleted = f"{subject}_id", layers.deleted_ids(table)
+        if must_be_known or tables.holds(deleted):
+            flagged = flag_known(flagged, column, tables.read(table), table, spread_by="seq", like=changes)
+        if tables.holds(deleted):
+            flagged = flag_known(flagged, column, tables.read(deleted), deleted, spread_by="seq", like=changes)
+            reasons.append(F.when(F.col(deleted) & ~F.col(table), f"deleted_{subject}"))
+        if must_be_known:
+            reasons.append(F.when(~F.col(table), f"unknown_{subject}"))
+    return flagged.select(*changes.columns, F.coalesce(*reasons).alias("reason"))
+
+
+def acceptable_changes(tables: Tables, changes: DataFrame) -> DataFrame:
+    """The changes that name no deleted user or image."""
+    return _with_reason(tables, changes, must_be_known=False).where(F.col("reason").isNull()).drop("reason")
+
+
+def record_changes(release: Release, batch: DataFrame, must_be_known: bool = False) -> DataFrame | None:
+    """Log the changes that the mart has not seen as applied or rejected. Returns the former; None if none is new."""
+    checked = _with_reason(release, changelog.only_valid(layers.after_snapshot(release, batch)), must_be_known)
+    fresh = layers.new_rows(release, checked.distinct(), APPLIED_CHANGES, REJECTED_CHANGES)
+    if fresh is None:
+        return None
+    if must_be_known or any(release.holds(layers.deleted_ids(table)) for table in ("images", "users")):
+        release.append(REJECTED_CHANGES, fresh.where(F.col("reason").isNotNull()))
+    accepted = fresh.where(F.col("reason").isNull()).drop("reason")
+    release.append(APPLIED_CHANGES, accepted)
+    return accepted
+
+
+def deciding_changes(before: Tables, fresh: DataFrame) -> DataFrame:
+    """The last of the ``fresh`` changes of each pair, unless a later one had been applied ``before``."""
     latest = changelog.latest_changes(fresh)
-    return changelog.not_overtaken(latest, mart.read(APPLIED_CHANGES)) if mart.holds(APPLIED_CHANGES) else latest
+    return changelog.not_overtaken(latest, before.read(APPLIED_CHANGES)) if before.holds(APPLIED_CHANGES) else latest
 
 
 def apply_changes(mart: Mart, batch: DataFrame, keep_votes: bool = False) -> None:
-    """Publish one batch of the change log to every layer that the mart holds, each ``seq`` once however late.
+    """Publish one batch of the change log to every layer and board that the mart holds, each ``seq`` once however late.
 
-    The votes table is merged too if the mart holds one or ``keep_votes`` asks for it; otherwise no vote is read.
+    Changes that name a deleted user or image go to ``rejected_changes``. The votes are brought up to date too if the
+    mart holds them or ``keep_votes`` asks for it; otherwise no vote is read.
     """
-    changes = changelog.only_valid(layers.after_snapshot(mart, batch)).distinct()
-    fresh = layers.new_rows(mart, changes, APPLIED_CHANGES)
-    if fresh is None:
-        return
     with mart.release() as release:
-        release.append(APPLIED_CHANGES, fresh)
+        fresh = record_changes(release, batch)
+        if fresh is None:
+            return
+        layers.apply_to_layers(release, fresh, logged=fresh)
         if keep_votes or mart.holds("votes"):
-            layers.store_votes(release, _deciding_changes(mart, fresh))
-        layers.apply_to_layers(release, fresh)
+            layers.store_votes(release, deciding_changes(mart, fresh))
+        boards.advance_boards(release, fresh, logged=fresh)
 
 
 def _keep_current(mart: Mart, layer: str, batches: int, snapshot_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -99,7 +135,9 @@ def votes_merge_changes(
     mart = Mart(spark, input_dir, mart_dir)
     for batch in split_feed(mart.read("vote_changes"), batches):
         apply_changes(mart, batch, keep_votes=True)
-    return layers.live_votes(mart).select(*PAIR, "value", "voted_at", F.col("seq").alias("last_seq"))
+    with mart.release() as release:
+        layers.merge_outcomes(release)
+    return mart.read("votes").select(*PAIR, "value", "voted_at", F.col("seq").alias("last_seq"))
 
 
 def vote_deltas(spark: SparkSession, input_dir: str) -> DataFrame:

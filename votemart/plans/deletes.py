@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from votemart.defaults import RUN_TIME, SNAPSHOT_TIME
 from votemart.functions.calendar import wall_clock
-from votemart.functions.deltas import DELETE
+from votemart.functions.deltas import DELETE, INSERT
 from votemart.functions.scoring import MEASURES
 from votemart.operators import periodic
 from votemart.operators.catalog import SUBJECTS, Cascade
@@ -24,10 +24,10 @@ from votemart.operators.frames import keyed, labelled
 from votemart.operators.ledger import EVENT
 from votemart.operators.metrics import attach_category
 from votemart.operators.tallies import vote_tallies
-from votemart.plans import layers
+from votemart.plans import boards, layers
 from votemart.plans.layers import CATEGORY_METRICS, CLOSURE, IMAGE_METRICS, PERIODIC, RETRACTIONS
 from votemart.plans.votes import APPLIED_COMMANDS
-from votemart.schemas import IMAGE_TAGS, STORED_TABLES, VOTE_COMMANDS, VOTES, Table
+from votemart.schemas import IMAGE_TAGS, STORED_TABLES, VOTE_CHANGES, VOTE_COMMANDS, VOTES, Table
 from votemart.session import materialize
 from votemart.sources.mart import Mart, Release, Tables
 
@@ -40,45 +40,74 @@ class Deletion:
     changed: dict[str, DataFrame]
 
 
-def _prune(release: Release, cascade: Cascade, name: str, table: Table, rows: DataFrame) -> DataFrame:
-    """Apply the cascade to the table ``name``, which has the keys of ``table``. Returns the ``rows`` that change."""
-    changed = materialize(cascade.changed(table, rows))
-    release.update(name, changed.select(*table.key), partial(cascade.survivors, table), initial=rows)
+def _prune(release: Release, cascade: Cascade, name: str, table: Table) -> DataFrame:
+    """Apply the cascade to the table ``name``, which has the keys of ``table``. Returns the rows that change."""
+    changed = materialize(cascade.changed(table, release.before.read(name)))
+    release.update(name, changed, partial(cascade.survivors, table))
     return changed
 
 
+def _erase_votes(release: Release, cascade: Cascade) -> DataFrame:
+    """Rewrite the files that hold a vote of a deleted row, live or not. Returns the live ones."""
+    live = layers.live_votes(release.before)
+    if not release.holds("votes"):
+        layers.write_votes(release, cascade.survivors(VOTES, live))
+        return materialize(cascade.changed(VOTES, live))
+    removed = near = materialize(cascade.changed(VOTES, live))
+    if release.holds(layers.VOTE_OUTCOMES):
+        near = near.unionByName(_prune(release, cascade, layers.VOTE_OUTCOMES, VOTES), allowMissingColumns=True)
+    release.update("votes", near, partial(cascade.survivors, VOTES))
+    return removed
+
+
 def _as_retractions(votes: DataFrame, run_time: datetime) -> DataFrame:
     change = {"seq": F.lit(None).cast("bigint"), "op": F.lit(DELETE), "changed_at": wall_clock(run_time)}
     return votes.withColumns(change).select(F.col("id").alias("vote_id"), *EVENT, "changed_at")
 
 
-def _correct_layers(release: Release, cascade: Cascade, removed_votes: DataFrame | None, run_time: datetime) -> None:
-    # Cutting the hierarchy regroups votes that stay, so the layers above images are then summed anew.
-    regrouped = {CATEGORY_METRICS, PERIODIC} if cascade.removes_from("categories") else set()
-    held = set(layers.held_layers(release))
-    if removed_votes is not None:
-        retractions = _as_retractions(removed_votes, run_time)
-        release.append(RETRACTIONS, retractions)
-        layers.apply_to_layers(release, retractions, held - regrouped)
-    if IMAGE_METRICS in held and cascade.removes_from("images"):
+def _retract(release: Release, cascade: Cascade, removed: DataFrame, kept: Collection[str], run_time: datetime) -> None:
+    retractions = _as_retractions(removed, run_time)
+    release.append(RETRACTIONS, retractions)
+    layers.apply_to_layers(release, retractions, kept)
+    # Otherwise a late command could replay this history and bring a removed vote back.
+    if release.holds(APPLIED_COMMANDS):
+        _prune(release, cascade, APPLIED_COMMANDS, VOTE_COMMANDS)
+    if release.holds(layers.BACKFILLED_CHANGES):
+        void = _prune(release, cascade, layers.BACKFILLED_CHANGES, VOTE_CHANGES)
+        undone = void.withColumn("op", F.when(F.col("op") == INSERT, DELETE).otherwise(INSERT))
+        layers.apply_to_layers(release, undone, {PERIODIC} & set(kept))
+    if release.holds(IMAGE_METRICS) and cascade.removes_from("images"):
         gone = cascade.gone["images"].named("image_id")
         release.update(IMAGE_METRICS, gone.keys, gone.drop)
-    if regrouped and release.holds(CLOSURE):
-        layers.regroup_layers(release, held & regrouped, run_time)
+
+
+def delete_rows(release: Release, cascade: Cascade, kept: Collection[str], run_time: datetime) -> dict[str, DataFrame]:
+    """Carry a cascade out, and retract its votes from the layers ``kept``. Returns each table's changed rows.
+
+    The ids of deleted users and images are recorded, so that changes which name them later can be refused.
+    """
+    changed = {
+        table.name: _erase_votes(release, cascade) if table is VOTES else _prune(release, cascade, table.name, table)
+        for table in filter(cascade.reaches, STORED_TABLES)
+    }
+    for table in filter(cascade.removes_from, ("users", "images")):
+        release.append(layers.deleted_ids(table), cascade.gone[table].keys)
+    if "votes" in changed:
+        _retract(release, cascade, changed["votes"], kept, run_time)
+    return changed
 
 
 def apply_deletes(mart: Mart, subjects: Collection[str], run_time: datetime) -> Deletion:
     """Publish what the requests to delete rows of the tables ``subjects`` leave, with all layers brought in line."""
     cascade = Cascade.of(mart.read, mart.read("catalog_edits"), subjects)
+    # Cutting the hierarchy regroups votes that stay, so the layers above images are then summed anew.
+    regrouped = {CATEGORY_METRICS, PERIODIC} if cascade.removes_from("categories") else set()
+    held = set(layers.held_layers(mart))
     with mart.release() as release:
-        changed = {}
-        for table in filter(cascade.reaches, STORED_TABLES):
-            rows = layers.live_votes(mart) if table is VOTES else mart.read(table.name)
-            changed[table.name] = _prune(release, cascade, table.name, table, rows)
-        # Otherwise a late command could replay this history and bring a removed vote back.
-        if mart.holds(APPLIED_COMMANDS) and cascade.reaches(VOTE_COMMANDS):
-            _prune(release, cascade, APPLIED_COMMANDS, VOTE_COMMANDS, mart.read(APPLIED_COMMANDS))
-        _correct_layers(release, cascade, changed.get("votes"), run_time)
+        changed = delete_rows(release, cascade, held - regrouped, run_time)
+        if regrouped and release.holds(CLOSURE):
+            layers.regroup_layers(release, held & regrouped, run_time)
+        boards.regroup_boards(release)
     return Deletion(release.before, changed)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that admit new users, images and tags under the rules of their tables."""
+"""Jobs that admit new users, images, tags and categories under the rules of their tables."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from votemart.defaults import RUN_TIME
 from votemart.operators import imports
+from votemart.operators.hierarchy import cycles
 from votemart.operators.imports import ACCEPTED
 from votemart.operators.numbering import assign_ids, largest_id
-from votemart.schemas import IMAGE_UPLOADS, IMAGES, USER_SIGNUPS, USERS, Table
+from votemart.plans import layers
+from votemart.plans.moves import CYCLES
+from votemart.schemas import CATEGORY_REQUESTS, IMAGE_UPLOADS, IMAGES, USER_SIGNUPS, USERS, Table
 from votemart.session import materialize
 from votemart.sources.mart import Mart, Release, Tables
 
@@ -114,6 +117,33 @@ def image_import(
     return _outcomes(mart, IMAGE_UPLOADS, delivery)
 
 
+def category_import(
+    spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, delivery: str | None = None
+) -> DataFrame:
+    """Add requested categories in line order, and publish them together with their new closure.
+
+    Returns each line's ``outcome``: 'missing_value', 'too_long', 'duplicate', 'unknown_parent' or 'accepted', and for
+    the last its id, the length of its chain and its root. A parent must be stored, or be the line itself or an earlier
+    accepted one. Refused lines go to ``rejected_category_requests``, and all cycles to ``category_cycles``. A line is
+    judged once per ``delivery``, which is named after the input folder unless given.
+    """
+    mart = Mart(spark, input_dir, mart_dir)
+    categories, delivery = mart.read("categories"), delivery or mart.input_dir
+    judged = materialize(imports.judge_categories(_open_lines(mart, CATEGORY_REQUESTS, delivery), categories))
+    accepted = judged.where(F.col("outcome") == ACCEPTED).selectExpr("new_id AS id", "name", "parent_id")
+    with mart.release() as release:
+        release.append("categories", accepted, initial=categories)
+        outcomes = judged.selectExpr("line_no", "outcome", "new_id AS category_id")
+        _record(release, CATEGORY_REQUESTS, delivery, judged, outcomes)
+        hierarchy = layers.refresh_hierarchy(release)
+        release.write(CYCLES, cycles(hierarchy, release.read("categories")))
+    outcomes = _outcomes(mart, CATEGORY_REQUESTS, delivery)
+    chains = outcomes.join(mart.read(layers.CLOSURE), "category_id").groupBy("line_no")
+    root_id = F.max(F.when(F.col("is_root"), F.col("ancestor_id")))
+    summary = chains.agg(F.count("*").cast("int").alias("ancestor_count"), root_id.alias("root_id"))
+    return outcomes.join(summary, "line_no", "left")
+
+
 def tag_names_upsert(
     spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, delivery: str | None = None
 ) -> DataFrame:

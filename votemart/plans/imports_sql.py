@@ -67,6 +67,35 @@ IMAGE_IMPORT = sql.query(
     FROM judged""",
 )
 
+CATEGORY_IMPORT = sql.query(
+    """lines AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY line_no) AS step, ['n' || name, 'i' || id] AS claims,
+            coalesce(parent_id IS NULL OR parent_id = id OR parent_id IN (SELECT id FROM categories), false) AS has_parent,
+            CASE WHEN name IS NULL THEN 'missing_value' WHEN length(name) > 100 THEN 'too_long'
+                WHEN name IN (SELECT name FROM categories) OR id IN (SELECT id FROM categories) THEN 'duplicate'
+            END AS fault
+        FROM category_requests)""",
+    """inserted (step, outcome, taken) AS (
+        SELECT 0::BIGINT, NULL::VARCHAR, []::VARCHAR[]
+        UNION ALL
+        SELECT l.step,
+            coalesce(fault, CASE WHEN list_has_any(taken, claims) THEN 'duplicate'
+                WHEN has_parent OR list_contains(taken, 'i' || parent_id) THEN 'accepted'
+                ELSE 'unknown_parent' END) AS verdict,
+            if(verdict = 'accepted', taken || claims, taken)
+        FROM inserted i JOIN lines l ON l.step = i.step + 1)""",
+    f"""judged AS MATERIALIZED (
+        SELECT line_no, outcome, parent_id,
+            if({_ACCEPTED}, {_next_id("categories", "category_requests", _ACCEPTED)}, NULL) AS category_id
+        FROM lines JOIN inserted USING (step))""",
+    f"""grown AS (
+        SELECT id, parent_id FROM categories UNION ALL SELECT category_id, parent_id FROM judged WHERE {_ACCEPTED})""",
+    sql.closure(categories="grown"),
+    """SELECT line_no, outcome, category_id, nullif(count(ancestor_id), 0)::INT AS ancestor_count,
+        max(ancestor_id) FILTER (next_id IS NULL) AS root_id
+    FROM judged LEFT JOIN closure USING (category_id) GROUP BY ALL""",
+)
+
 TAG_NAMES_UPSERT = """
 SELECT name AS tag_name,
     coalesce(id, (SELECT greatest(max(id), 0) FROM tags) + count(*) FILTER (id IS NULL) OVER (ORDER BY first_seen))

@@ -2,6 +2,9 @@
 
 A mart holds whichever layers its jobs have needed so far. Every job that changes votes passes the changes on to all
 of them in the same release.
+
+The table ``votes`` is partitioned by image and sorted by pair. A batch doesn't rewrite it, but appends what became of
+its pairs to ``vote_outcomes``; ``live_votes`` reads both, and ``merge_outcomes`` folds them into one.
 """
 
 from __future__ import annotations
@@ -12,18 +15,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from votemart.functions.scoring import COUNTERS
 from votemart.operators import metrics, periodic
 from votemart.operators.changelog import latest_changes
+from votemart.operators.constraints import ReadTable
 from votemart.operators.feeds import unseen
+from votemart.operators.frames import keyed, union_all
 from votemart.operators.hierarchy import Hierarchy
 from votemart.operators.keysets import KeySet, relevant_rows
-from votemart.operators.ledger import replace_votes
+from votemart.operators.ledger import last_outcomes, replace_votes
 from votemart.operators.numbering import largest_id, number_rows
-from votemart.operators.tallies import add_up, change_tallies, stamped, vote_tallies
-from votemart.schemas import PAIR
-from votemart.session import materialize, materialize_measured
+from votemart.operators.skew import shuffle_partitions
+from votemart.operators.tallies import STAMP, add_up, change_tallies, negated, stamped, vote_tallies
+from votemart.schemas import PAIR, VOTES
+from votemart.session import materialize_measured
 from votemart.sources.mart import Mart, Release, Tables
-from votemart.sources.versions import Transform
+from votemart.sources.parquet import Layout
 
 IMAGE_METRICS = "image_metrics"
 CATEGORY_METRICS = "category_metrics"
@@ -33,16 +40,31 @@ LAYERS = (IMAGE_METRICS, CATEGORY_METRICS, PERIODIC)
 CLOSURE = "category_closure"
 APPLIED_CHANGES = "applied_changes"
 RETRACTIONS = "retractions"
+VOTE_OUTCOMES = "vote_outcomes"
+
+# All votes per month, uncategorised ones included. It is kept whenever the periodic table is.
+MONTHLY_VOTES = "monthly_votes"
+
+# What the periodic table counts besides the live votes: corrections, and logged changes that only a backfill has seen.
+CORRECTED_BUCKETS = "corrected_buckets"
+BACKFILLED_CHANGES = "backfilled_changes"
 
-PERIODIC_PARTITIONS = ("year", "grain")
+# The corrections that the category metrics have taken since they were last built.
+APPLIED_IMAGE_CORRECTIONS = "applied_image_corrections"
 
 # The counter that holds the last logged change which the mart's copy of the votes already includes.
 SNAPSHOT_SEQ = "snapshot_seq"
 
-_LAST_VOTE_ID = "last_vote_id"
+_LAST_VOTE_ID, _OUTCOME_ROWS = "last_vote_id", "vote_outcome_rows"
+_VOTE = (*VOTES.columns, "seq")
 _KEY_OF = {IMAGE_METRICS: "image_id", CATEGORY_METRICS: "category_id"}
 
 
+def deleted_ids(table: str) -> str:
+    """The table that keeps the ids of the rows deleted from ``table``."""
+    return f"deleted_{table}"
+
+
 def hierarchy_of(tables: Tables) -> Hierarchy:
     """The stored closure, or else a freshly computed one."""
     if tables.holds(CLOSURE):
@@ -62,16 +84,38 @@ def snapshot_votes(votes: DataFrame) -> DataFrame:
     return votes.withColumn("seq", F.lit(None).cast("bigint"))
 
 
-def live_votes(tables: Tables, narrow: Transform = lambda votes: votes) -> DataFrame:
-    """The votes that the layers count: the mart's own, or else the input's plus any changes that it has applied."""
-    if tables.holds("votes"):
-        return tables.read("votes", narrow)
-    votes = snapshot_votes(tables.read("votes"))
-    if tables.holds(APPLIED_CHANGES):
-        outcomes = latest_changes(tables.read(APPLIED_CHANGES))
-        added = number_rows(outcomes.where("is_live"), ["seq"], "id", after=largest_id(votes))
-        votes = replace_votes(votes, KeySet.of(outcomes.select(*PAIR)), added)
-    return narrow(votes)
+def by_image(tables: Tables, *then_by: str) -> Layout:
+    """Partitions by a hash of the image, as many as the session has shuffle partitions, with sorted files."""
+    return Layout({"image_bucket": f"pmod(xxhash64(image_id), {shuffle_partitions(tables.spark)})"}, ["image_id", *then_by])
+
+
+def live_votes(tables: Tables, among: KeySet | None = None) -> DataFrame:
+    """The votes that the layers count: the mart's own, or else the input's plus any changes that it has applied.
+
+    With pairs or images to look ``among``, only their votes are returned and only their partitions are read.
+    """
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows if among is None else among.keep(rows, None if "user_id" in among.keys.columns else "user_id")
+
+    if not tables.holds("votes"):
+        votes = snapshot_votes(tables.read("votes"))
+        if tables.holds(APPLIED_CHANGES):
+            outcomes = latest_changes(tables.read(APPLIED_CHANGES))
+            added = number_rows(outcomes.where("is_live"), ["seq"], "id", after=largest_id(votes))
+            votes = replace_votes(votes, KeySet.of(outcomes.select(*PAIR)), added)
+        return narrowed(votes)
+    votes = narrowed(tables.read("votes", among and among.keys))
+    if not tables.holds(VOTE_OUTCOMES):
+        return votes
+    outcomes = narrowed(tables.read(VOTE_OUTCOMES))
+    changed = KeySet(outcomes.select(*PAIR), tables.counters[_OUTCOME_ROWS])
+    return replace_votes(votes, changed, last_outcomes(outcomes).where("is_live"))
+
+
+def reader(tables: Tables) -> ReadTable:
+    """Reads any table by name, and for "votes" the live ones."""
+    return lambda name: live_votes(tables) if name == "votes" else tables.read(name)
 
 
 def after_snapshot(tables: Tables, changes: DataFrame) -> DataFrame:
@@ -124,24 +168,67 @@ def held_layers(tables: Tables) -> list[str]:
     return [layer for layer in LAYERS if tables.holds(layer)]
 
 
-def build_layers(release: Release, layers: Collection[str], as_of: datetime) -> None:
-    """Replace ``layers`` with what the live votes give."""
+def _months(tallies: DataFrame) -> DataFrame:
+    return add_up(tallies, F.year("voted_at").alias("year"), F.month("voted_at").alias("month"))
+
+
+def monthly_votes_of(tables: Tables) -> DataFrame:
+    """The counters of every month that has a live vote."""
+    months = tables.read(MONTHLY_VOTES) if tables.holds(MONTHLY_VOTES) else _months(vote_tallies(live_votes(tables)))
+    return months.where(F.col("total_votes") > 0)
+
+
+def periodic_tallies(tables: Tables, images: KeySet | None = None) -> DataFrame:
+    """Stamped tallies of the votes and backfilled changes that the periodic table counts, of all or some images."""
+    columns = (*PAIR, "voted_at", *COUNTERS, *STAMP)
+    tallies = stamped(vote_tallies(live_votes(tables, images)), "voted_at", order="id").select(*columns)
+    if not tables.holds(BACKFILLED_CHANGES):
+        return tallies
+    ahead = stamped(change_tallies(tables.read(BACKFILLED_CHANGES)), "voted_at").select(*columns)
+    return tallies.unionByName(ahead if images is None else images.keep(ahead, spread_by="last_seq"))
+
+
+def periodic_rows(tables: Tables, hierarchy: Hierarchy, year: int | None = None) -> DataFrame:
+    """The periodic table, or one year of it, from scratch. Corrections of categories that still exist are kept."""
+    tallies = periodic_tallies(tables).where(F.lit(year is None) | (F.year("voted_at") == year))
+    rows = periodic.as_built(periodic.all_grains(metrics.attach_category(tallies, tables.read("images")), hierarchy))
+    if not tables.holds(CORRECTED_BUCKETS):
+        return rows
+    corrections = tables.read(CORRECTED_BUCKETS).where(F.lit(year is None) | (F.col("year") == year))
+    return periodic.add_deltas(rows, corrections.join(keyed(tables.read("categories"), "category_id"), "category_id"))
+
+
+def write_layer(release: Release, layer: str, rows: DataFrame) -> None:
+    """Replace a layer. New category metrics have no image corrections in them, so those can be applied again."""
+    layouts = {
+        IMAGE_METRICS: by_image(release),
+        CATEGORY_METRICS: Layout(sort_by=["category_id"]),
+        PERIODIC: Layout({"year": "year", "grain": "grain"}),
+    }
+    release.write(layer, rows, layouts[layer])
+    if layer == CATEGORY_METRICS:
+        release.forget(APPLIED_IMAGE_CORRECTIONS)
+
+
+def build_layers(release: Release, layers: Collection[str], as_of: datetime, tallies: DataFrame | None = None) -> None:
+    """Replace ``layers`` with what the live votes give. Given ``tallies``, the image metrics count those instead."""
     if IMAGE_METRICS in layers:
-        totals = add_up(vote_tallies(live_votes(release)), "image_id")
-        release.write(IMAGE_METRICS, metrics.as_built(totals, "image_id", as_of))
+        totals = add_up(vote_tallies(live_votes(release)) if tallies is None else tallies, "image_id")
+        write_layer(release, IMAGE_METRICS, metrics.as_built(totals.where(F.col("total_votes") > 0), "image_id", as_of))
     if CATEGORY_METRICS in layers or PERIODIC in layers:
         regroup_layers(release, layers, as_of)
 
 
 def regroup_layers(release: Release, layers: Collection[str], as_of: datetime) -> None:
     """Replace the closure, and those of ``layers`` that depend on it. Categories are summed from image metrics."""
-    hierarchy, images = refresh_hierarchy(release), release.read("images")
     if PERIODIC in layers:
-        tallies = metrics.attach_category(stamped(vote_tallies(live_votes(release)), "voted_at", order="id"), images)
-        release.write(PERIODIC, periodic.as_built(periodic.all_grains(tallies, hierarchy)), PERIODIC_PARTITIONS)
+        release.write(MONTHLY_VOTES, _months(vote_tallies(live_votes(release))))
+    hierarchy = refresh_hierarchy(release)
+    if PERIODIC in layers:
+        write_layer(release, PERIODIC, periodic_rows(release, hierarchy))
     if CATEGORY_METRICS in layers:
-        totals = metrics.category_totals(voted_images(release), images, hierarchy)
-        release.write(CATEGORY_METRICS, metrics.as_built(totals, "category_id", as_of))
+        totals = metrics.category_totals(voted_images(release), release.read("images"), hierarchy)
+        write_layer(release, CATEGORY_METRICS, metrics.as_built(totals, "category_id", as_of))
 
 
 def ensure_layers(mart: Mart, layers: Collection[str], as_of: datetime) -> None:
@@ -150,13 +237,15 @@ def ensure_layers(mart: Mart, layers: Collection[str], as_of: datetime) -> None:
         build_layers(release, [layer for layer in layers if not mart.holds(layer)], as_of)
 
 
-def add_to_layer(release: Release, layer: str, deltas: DataFrame) -> None:
-    """Upsert stamped deltas into a stored layer."""
-    if layer == PERIODIC:
-        release.update(layer, deltas.select(*periodic.ROW_KEY), lambda rows: periodic.add_deltas(rows, deltas))
-    else:
-        key = _KEY_OF[layer]
-        release.update(layer, deltas.select(key), lambda rows: metrics.add_deltas(rows, deltas, key))
+def add_to_layer(release: Release, layer: str, deltas: DataFrame, near: DataFrame | None = None) -> None:
+    """Upsert stamped deltas into a stored layer. ``near`` has the deltas' partitions, if it is cheaper to scan."""
+
+    def with_deltas(rows: DataFrame) -> DataFrame:
+        if layer == PERIODIC:
+            return periodic.add_deltas(rows, deltas)
+        return metrics.add_deltas(rows, deltas, _KEY_OF[layer])
+
+    release.update(layer, deltas if near is None else near, with_deltas)
 
 
 def images_of_batch(tables: Tables, changes: DataFrame) -> DataFrame:
@@ -164,42 +253,88 @@ def images_of_batch(tables: Tables, changes: DataFrame) -> DataFrame:
     return relevant_rows(tables.read("images").select("id", "category_id"), changes.selectExpr("image_id AS id"))
 
 
-def apply_to_layers(release: Release, changes: DataFrame, layers: Collection[str] = LAYERS) -> None:
-    """Pass vote inserts and deletes on to the stored layers, under the catalog as it was before the release."""
+def _add_to_periodic(release: Release, tallies: DataFrame, images: DataFrame) -> None:
+    """Send the tallies of changes to every ancestor and grain. Only the years of their votes are rewritten."""
+    categorised = metrics.attach_category(stamped(tallies, "voted_at"), images)
+    deltas = periodic.all_grains(categorised, hierarchy_of(release.before))
+    add_to_layer(release, PERIODIC, deltas, near=tallies.select(F.year("voted_at").alias("year")))
+
+
+def _settle_backfilled(release: Release, logged: DataFrame | None) -> list[DataFrame]:
+    """Take ``logged`` changes off the backfill's record, and return the tallies that undo its counting of them."""
+    if logged is None or not release.holds(BACKFILLED_CHANGES):
+        return []
+    ahead = release.read(BACKFILLED_CHANGES)
+    release.write(BACKFILLED_CHANGES, ahead.join(logged, "seq", "left_anti"))
+    return [negated(change_tallies(ahead.join(logged, "seq", "left_semi")))]
+
+
+def apply_to_layers(
+    release: Release, changes: DataFrame, layers: Collection[str] = LAYERS, logged: DataFrame | None = None
+) -> None:
+    """Pass vote inserts and deletes on to the stored layers, under the catalog as it was before the release.
+
+    ``logged`` has the rows of the change log that they stand for, if they come from there.
+    """
+    counted_already = _settle_backfilled(release, logged)
     layers = [layer for layer in layers if release.holds(layer)]
     tallies = change_tallies(changes)
     per_image = add_up(stamped(tallies, "changed_at"), "image_id")
     if IMAGE_METRICS in layers:
-        add_to_layer(release, IMAGE_METRICS, per_image)
+        add_to_layer(release, IMAGE_METRICS, per_image, near=changes)
     if not (CATEGORY_METRICS in layers or PERIODIC in layers):
         return
-    hierarchy, images = hierarchy_of(release.before), images_of_batch(release.before, changes)
-    if CATEGORY_METRICS in layers:
-        add_to_layer(release, CATEGORY_METRICS, metrics.category_totals(per_image, images, hierarchy))
+    images = images_of_batch(release.before, changes)
     if PERIODIC in layers:
-        categorised = metrics.attach_category(stamped(tallies, "voted_at"), images)
-        add_to_layer(release, PERIODIC, materialize(periodic.all_grains(categorised, hierarchy)))
+        parts = (rows.select("seq", "image_id", "voted_at", *COUNTERS) for rows in (tallies, *counted_already))
+        _add_to_periodic(release, union_all(parts), images)
+    if PERIODIC in layers and release.holds(MONTHLY_VOTES):
+        release.write(MONTHLY_VOTES, add_up(release.read(MONTHLY_VOTES).unionByName(_months(tallies)), "year", "month"))
+    if CATEGORY_METRICS in layers:
+        add_to_layer(release, CATEGORY_METRICS, metrics.category_totals(per_image, images, hierarchy_of(release.before)))
+
+
+def write_votes(release: Release, votes: DataFrame) -> None:
+    """Replace the mart's votes, appended outcomes included."""
+    release.write("votes", votes, by_image(release, "user_id"))
+    release.forget(VOTE_OUTCOMES)
+    release.counters.pop(_OUTCOME_ROWS, None)
+
+
+def merge_outcomes(release: Release) -> None:
+    """Make the table ``votes`` hold exactly the live votes."""
+    if release.holds(VOTE_OUTCOMES) or not release.holds("votes"):
+        write_votes(release, live_votes(release))
 
 
 def store_votes(release: Release, outcomes: DataFrame) -> DataFrame:
     """Remove the vote of each pair in ``outcomes`` and add those marked ``is_live``, which are returned.
 
-    New votes get increasing ids in ``seq`` order, after the last id that the mart has given out.
+    New votes get increasing ids in ``seq`` order, after the last id that the mart has given out. A mart's first batch
+    copies the input's votes as it goes; later ones only append.
     """
-    votes = live_votes(release.before)
     outcomes, (count, live) = materialize_measured(outcomes, F.struct(F.count("*"), F.count_if("is_live")))
-    last_id = release.counters.get(_LAST_VOTE_ID) or largest_id(votes)
-    release.counters[_LAST_VOTE_ID] = last_id + live
-    added = number_rows(outcomes.where("is_live"), ["seq"], "id", after=last_id)
-    pairs = KeySet(outcomes.select(*PAIR), count)
-    release.update("votes", pairs.keys, lambda rows: replace_votes(rows, pairs, added), initial=votes)
-    return added.select(*votes.columns)
+    if _LAST_VOTE_ID not in release.counters:
+        release.counters[_LAST_VOTE_ID] = largest_id(live_votes(release.before))
+    added = number_rows(outcomes.where("is_live"), ["seq"], "id", after=release.counters[_LAST_VOTE_ID])
+    release.counters[_LAST_VOTE_ID] += live
+    if release.holds("votes"):
+        rows = added.unionByName(outcomes.where("NOT is_live"), allowMissingColumns=True)
+        position = release.counters.get(_OUTCOME_ROWS, 0)
+        rows = rows.select(*_VOTE, "is_live", F.lit(position).cast("bigint").alias("batch_start"))
+        release.append(VOTE_OUTCOMES, rows.sortWithinPartitions(*PAIR))
+        release.counters[_OUTCOME_ROWS] = position + count
+    else:
+        write_votes(release, replace_votes(live_votes(release.before), KeySet(outcomes.select(*PAIR), count), added))
+    return added.select(*_VOTE)
 
 
 def replace_table(release: Release, name: str, rows: DataFrame) -> None:
     """Replace an input table with a new copy. The layers are left for a rebuild."""
-    release.write(name, snapshot_votes(rows) if name == "votes" else rows)
     if name == "votes":
+        write_votes(release, snapshot_votes(rows))
         release.counters.pop(_LAST_VOTE_ID, None)
+    else:
+        release.write(name, rows)
     if name == "categories" and release.holds(CLOSURE):
         refresh_hierarchy(release)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,68 @@ from pyspark.sql import functions as F
 from votemart.defaults import RUN_TIME, SNAPSHOT_TIME
 from votemart.functions.calendar import wall_clock
 from votemart.functions.deltas import DELTA_OF
+from votemart.functions.grains import BUCKET
 from votemart.functions.scoring import COUNTERS, MEASURES, WIDE_SCORE_TYPE, overall_score
 from votemart.operators import catalog, metrics, periodic
 from votemart.operators.constraints import refuse_any
 from votemart.operators.hierarchy import Hierarchy, changed_links, cycles
+from votemart.operators.keysets import KeySet
 from votemart.operators.skew import join_dimension
 from votemart.operators.tallies import add_up, change_tallies, is_nonzero, tallies_after, vote_tallies
-from votemart.plans import layers
+from votemart.plans import boards, layers
 from votemart.plans.layers import CATEGORY_METRICS, IMAGE_METRICS, PERIODIC
 from votemart.schemas import CATEGORIES, IMAGES
 from votemart.session import in_background, materialize, materialize_counted
-from votemart.sources.mart import Mart, Tables
+from votemart.sources.mart import Mart, Release, Tables
 
 CYCLES = "category_cycles"
 DRIFT_REPORT = "metrics_drift"
 
+_DELTAS = tuple(DELTA_OF[counter] for counter in COUNTERS)
+
 
 def _final_moves(tables: Tables, table: str) -> DataFrame:
     return catalog.final_moves(tables.read("catalog_edits"), table, tables.read("categories"))
 
 
+def move_categories(release: Release, edits: DataFrame) -> None:
+    """Give each category the parent of its last valid move. The closure and the layers are left to the caller."""
+    categories = release.before.read("categories")
+    release.write("categories", catalog.apply_moves(categories, catalog.final_moves(edits, "categories", categories), "parent_id"))
+
+
+def move_images(release: Release, edits: DataFrame, kept: Collection[str], run_time: datetime) -> dict[str, DataFrame]:
+    """Move images, carrying their votes from the old category chain to the new one in the layers ``kept``.
+
+    Returns the non-zero net change of each such layer above the images. Only the periodic one needs any votes read.
+    """
+    before, hierarchy, net = release.before, layers.hierarchy_of(release.before), {}
+    targets = catalog.final_moves(edits, "images", before.read("categories"))
+    moved, count = materialize_counted(catalog.relocations(before.read("images"), targets))
+    by_image = moved.withColumnRenamed("id", "image_id")
+    stamp = {"updated_at": wall_clock(run_time), "last_seq": F.lit(None).cast("bigint")}
+    release.write("images", catalog.apply_moves(before.read("images"), moved, "category_id"))
+    if PERIODIC in kept:
+        tallies = layers.periodic_tallies(before, KeySet(by_image.select("image_id"), count))
+        tallies = join_dimension(tallies, by_image, "image_id", spread_by="user_id", dimension_rows=count)
+        carried = catalog.transfers(tallies.withColumn("last_seq", stamp["last_seq"]), "voted_at")
+        net[PERIODIC] = materialize(periodic.all_grains(carried, hierarchy).where(is_nonzero()))
+        layers.add_to_layer(release, PERIODIC, net[PERIODIC])
+    if CATEGORY_METRICS in kept:
+        carried = catalog.transfers(layers.voted_images(before).join(by_image, "image_id"))
+        net[CATEGORY_METRICS] = materialize(metrics.roll_up(carried, hierarchy).where(is_nonzero()))
+        layers.add_to_layer(release, CATEGORY_METRICS, net[CATEGORY_METRICS].withColumns(stamp))
+    return net
+
+
+def _moved_layer(mart: Mart, layer: str, key: Collection[str], run_time: datetime) -> DataFrame:
+    """Publish the image moves. Returns the rows of ``layer`` that they changed, each with its three deltas."""
+    with mart.release() as release:
+        net = move_images(release, mart.read("catalog_edits"), layers.held_layers(mart), run_time)[layer]
+        boards.regroup_boards(release)
+    return net.select(*key, *COUNTERS).withColumnsRenamed(DELTA_OF).join(mart.read(layer), list(key))
+
+
 def category_moves_apply(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Re-parent categories, and return the ancestor links 'lost' and 'gained', which tell whose totals are stale.
 
@@ -39,8 +82,7 @@ def category_moves_apply(spark: SparkSession, input_dir: str, mart_dir: str | No
     mart = Mart(spark, input_dir, mart_dir)
     before = in_background(spark, lambda: layers.hierarchy_of(mart))
     with mart.release() as release:
-        moves = _final_moves(mart, "categories")
-        release.write("categories", catalog.apply_moves(mart.read("categories"), moves, "parent_id"))
+        move_categories(release, mart.read("catalog_edits"))
         after = layers.refresh_hierarchy(release)
         release.write(CYCLES, cycles(after, release.read("categories")))
         changed = changed_links(before.result(), after)
@@ -57,22 +99,20 @@ def category_metrics_apply_delta(
     """
     mart = Mart(spark, input_dir, mart_dir)
     layers.ensure_layers(mart, (IMAGE_METRICS, CATEGORY_METRICS), SNAPSHOT_TIME)
-    hierarchy = layers.hierarchy_of(mart)
-    moved, count = materialize_counted(catalog.relocations(mart.read("images"), _final_moves(mart, "images")))
-    by_image = moved.withColumnRenamed("id", "image_id")
-    stamp = {"updated_at": wall_clock(run_time), "last_seq": F.lit(None).cast("bigint")}
-    with mart.release() as release:
-        release.update("images", moved.select("id"), lambda images: catalog.apply_moves(images, moved, "category_id"))
-        carried = catalog.transfers(layers.voted_images(mart).join(by_image, "image_id"))
-        net = materialize(metrics.roll_up(carried, hierarchy).where(is_nonzero()))
-        layers.add_to_layer(release, CATEGORY_METRICS, net.withColumns(stamp))
-        if mart.holds(PERIODIC):
-            tallies = vote_tallies(layers.live_votes(mart)).withColumns({**stamp, "updated_at": F.col("voted_at")})
-            tallies = join_dimension(tallies, by_image, "image_id", spread_by="user_id", dimension_rows=count)
-            buckets = periodic.all_grains(catalog.transfers(tallies, "voted_at"), hierarchy)
-            layers.add_to_layer(release, PERIODIC, materialize(buckets.where(is_nonzero())))
-    deltas = net.select("category_id", *(F.col(counter).alias(DELTA_OF[counter]) for counter in COUNTERS))
-    return deltas.join(mart.read(CATEGORY_METRICS).select("category_id", *MEASURES), "category_id")
+    return _moved_layer(mart, CATEGORY_METRICS, ["category_id"], run_time).select("category_id", *_DELTAS, *MEASURES)
+
+
+def periodic_under_moves(
+    spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Move images, carrying their votes from the old category chain to the new one in all 19 grains.
+
+    Only the moved images' votes are counted, and images and metrics are published together, so a rerun finds nothing
+    left to move. Returns each bucket whose counters changed, with the change and its new measures.
+    """
+    mart = Mart(spark, input_dir, mart_dir)
+    layers.ensure_layers(mart, [PERIODIC], SNAPSHOT_TIME)
+    return _moved_layer(mart, PERIODIC, periodic.ROW_KEY, run_time).select("grain", *BUCKET, *_DELTAS, *MEASURES)
 
 
 def _totals_as_counted(snapshot: Tables, hierarchy: Hierarchy) -> DataFrame:
@@ -123,6 +163,7 @@ def _recounted(tables: Tables) -> DataFrame:
 def _repair(mart: Mart, run_time: datetime, verify: bool) -> DataFrame:
     with mart.release() as release:
         layers.build_layers(release, layers.held_layers(mart), run_time)
+        boards.regroup_boards(release)
         repaired = _both_levels(release)
         release.write(DRIFT_REPORT, metrics.differences(_both_levels(mart), repaired, "level", "id"))
         if verify:

@@ -53,6 +53,22 @@ CATEGORY_METRICS_APPLY_DELTA = sql.query(
     WHERE d_tot != 0 OR d_pos != 0 OR d_neg != 0""",
 )
 
+PERIODIC_UNDER_MOVES = sql.query(
+    sql.CLOSURE,
+    sql.STORED,
+    _MOVES,
+    _MOVED_IMAGES,
+    f"""placed AS (
+        SELECT category_id, value, voted_at, 1 AS sign, 1 AS side FROM {sql.reach("stored", "moved_images")}
+        UNION ALL SELECT category_id, value, voted_at, 0, -1 FROM {sql.reach("stored")})""",
+    f"""SELECT grain, {sql.BUCKET}, d_tot, d_pos, d_neg, {sql.BUCKET_MEASURES}
+    FROM (
+        SELECT grain, {sql.BUCKET}, {sql.COUNTS}, sum(side)::BIGINT AS d_tot,
+            sum(if(value = 1, side, 0))::BIGINT AS d_pos, sum(if(value = -1, side, 0))::BIGINT AS d_neg
+        FROM {sql.buckets("placed")} GROUP BY ALL)
+    WHERE d_tot != 0 OR d_pos != 0 OR d_neg != 0""",
+)
+
 _AS_COUNTED = ",\n".join(
     [
         sql.CLOSURE,

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votemart.defaults import CLOSED_YEAR, SNAPSHOT_TIME
 from votemart.functions.grains import BUCKET
-from votemart.functions.scoring import COUNTERS, MEASURES
+from votemart.functions.scoring import MEASURES
 from votemart.operators import periodic
 from votemart.operators.feeds import split_feed
-from votemart.operators.metrics import attach_category
-from votemart.operators.tallies import STAMP, change_tallies, counter_sums, stamped, vote_tallies
+from votemart.operators.tallies import counter_sums
 from votemart.plans import layers
-from votemart.plans.layers import PERIODIC
+from votemart.plans.changes import acceptable_changes
+from votemart.plans.layers import BACKFILLED_CHANGES, CORRECTED_BUCKETS, PERIODIC
 from votemart.sources.mart import Mart
+from votemart.sources.parquet import Layout
+
+log = logging.getLogger(__name__)
 
-CORRECTED_BUCKETS = "corrected_buckets"
+UNDATED_BUCKETS = "undated_buckets"
 APPLIED_CORRECTIONS = "applied_corrections"
 REJECTED_CORRECTIONS = "rejected_corrections"
 
@@ -57,21 +62,18 @@ def periodic_backfill_year(
 ) -> DataFrame:
     """Recompute one calendar year of the periodic table, all or nothing, and keep the files of all other years.
 
-    The year is built from the live votes and the part of the change log that the mart has not applied; switch
-    ``with_pending_changes`` off if an incremental job is going to apply that part. Emptied buckets go. Returns the
-    size and summed counters of each stored grain and year.
+    The year is built from the live votes, its corrections and, ``with_pending_changes``, the part of the change log
+    that the mart has not applied. Those changes are recorded, so that the incremental jobs don't count them in this
+    table again. Emptied buckets go. Returns the size and summed counters of each stored grain and year.
     """
     mart = Mart(spark, input_dir, mart_dir)
     layers.ensure_layers(mart, [PERIODIC], SNAPSHOT_TIME)
-    columns = ("image_id", "voted_at", *COUNTERS, *STAMP)
-    tallies = stamped(vote_tallies(layers.live_votes(mart)), "voted_at", order="id").select(*columns)
-    if with_pending_changes:
-        pending = stamped(change_tallies(layers.pending_changes(mart)), "voted_at")
-        tallies = tallies.unionByName(pending.select(*columns))
-    in_year = tallies.where(F.year("voted_at") == year)
-    totals = periodic.all_grains(attach_category(in_year, mart.read("images")), layers.hierarchy_of(mart))
     with mart.release() as release:
-        release.replace_partition(PERIODIC, year, periodic.as_built(totals))
+        if with_pending_changes:
+            pending = acceptable_changes(mart, layers.pending_changes(mart).where(F.year("voted_at") == year))
+            if (ahead := layers.new_rows(mart, pending, BACKFILLED_CHANGES)) is not None:
+                release.append(BACKFILLED_CHANGES, ahead)
+        release.replace_partitions(PERIODIC, [year], layers.periodic_rows(release, layers.hierarchy_of(mart), year))
     return mart.read(PERIODIC).groupBy("grain", "year").agg(F.count("*").alias("row_count"), *counter_sums())
 
 
@@ -86,10 +88,15 @@ def apply_corrections(mart: Mart, batch: DataFrame) -> None:
     with mart.release() as release:
         release.append(REJECTED_CORRECTIONS, fresh.where(F.col("reason").isNotNull()))
         release.append(APPLIED_CORRECTIONS, valid)
-        buckets = deltas.select(*periodic.ROW_KEY)
-        release.update(CORRECTED_BUCKETS, buckets, lambda rows: periodic.add_deltas(rows, deltas), deltas.limit(0))
+        if release.holds(CORRECTED_BUCKETS):
+            release.update(CORRECTED_BUCKETS, deltas, lambda rows: periodic.add_deltas(rows, deltas))
+        else:
+            release.write(CORRECTED_BUCKETS, periodic.add_deltas(deltas.limit(0), deltas), Layout({"year": "year"}))
         if release.holds(PERIODIC):
             layers.add_to_layer(release, PERIODIC, deltas)
+        release.append(UNDATED_BUCKETS, periodic.undated(valid))
+    if undated := mart.rows_written(UNDATED_BUCKETS):
+        log.warning("%d corrections name no real date and are listed in the table %s", undated, UNDATED_BUCKETS)
 
 
 def periodic_upsert(spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, batches: int = 3) -> DataFrame:
@@ -97,7 +104,8 @@ def periodic_upsert(spark: SparkSession, input_dir: str, mart_dir: str | None =
 
     Corrections add up in ``corrected_buckets``, which is returned, and also go into the periodic table if the mart
     holds one. They don't spread to ancestors. Those without a year or a known category, or with a dimension out of
-    range, go to ``rejected_corrections``. A score that doesn't fit its column is null.
+    range, go to ``rejected_corrections``. Those for a day that doesn't exist, such as February 31, are applied and
+    listed in ``undated_buckets``; reports by date leave them out. A score that doesn't fit its column is null.
     """
     mart = Mart(spark, input_dir, mart_dir)
     corrections = mart.read("periodic_deltas")

@@ -9,7 +9,7 @@ from votemart.functions.deltas import INSERT
 from votemart.operators import constraints, periodic
 from votemart.operators.changelog import check_changes
 from votemart.operators.frames import labelled, union_all
-from votemart.plans.layers import live_votes
+from votemart.plans.layers import live_votes, reader
 from votemart.plans.votes import check_commands
 from votemart.schemas import IMAGE_UPLOADS, PAIR, PERIODIC_DELTAS, STORED_TABLES, USER_SIGNUPS, VOTE_COMMANDS
 from votemart.session import materialize
@@ -86,9 +86,9 @@ def validate_foreign_keys(spark: SparkSession, input_dir: str, mart_dir: str | N
     """
     mart = Mart(spark, input_dir, mart_dir)
     tables = (*STORED_TABLES, VOTE_COMMANDS, IMAGE_UPLOADS, PERIODIC_DELTAS)
-    usage = materialize(constraints.foreign_key_usage(mart.read, tables))
+    usage = materialize(constraints.foreign_key_usage(reader(mart), tables))
     with mart.release() as release:
-        release.write(ORPHAN_ROWS, constraints.orphan_rows(mart.read, tables, usage))
+        release.write(ORPHAN_ROWS, constraints.orphan_rows(reader(mart), tables, usage))
     return constraints.foreign_key_summary(usage, tables)
 
 

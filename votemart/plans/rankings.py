@@ -8,7 +8,7 @@ from votemart.operators import rankings
 from votemart.operators.frames import labelled
 from votemart.operators.numbering import first_rows
 from votemart.operators.tags import tag_totals
-from votemart.plans.layers import hierarchy_of, image_metrics_of, voted_images
+from votemart.plans.layers import hierarchy_of, image_metrics_of, reader, voted_images
 from votemart.schemas import INPUT_TABLES
 from votemart.session import materialize
 from votemart.sources.mart import Mart
@@ -19,7 +19,7 @@ def ordered_preview(
 ) -> DataFrame:
     """Show the first rows of an input table in key order, with their ``position``."""
     key = INPUT_TABLES[table].key
-    rows = Mart(spark, input_dir, mart_dir).read(table)
+    rows = reader(Mart(spark, input_dir, mart_dir))(table).select(*INPUT_TABLES[table].columns)
     return first_rows(rows, key, count).select(*key, "position", *rows.drop(*key).columns)
 
 

@@ -11,6 +11,7 @@ from votemart.functions.calendar import instant
 from votemart.operators import rankings, similarity, tags
 from votemart.operators.tallies import add_up, change_tallies
 from votemart.plans import layers
+from votemart.plans.changes import acceptable_changes
 from votemart.session import materialize
 from votemart.sources.mart import Mart, Release, Tables
 
@@ -53,15 +54,19 @@ def tag_stats_refresh(
 
 
 def tag_stats_staleness(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Show the tags whose vote total or mean score the pending part of the change log has made stale.
+    """Show the tags whose stored vote total or mean score differs from what the whole change log makes of it.
 
-    Only the links of changed images are revisited. An image that has lost all its votes counts with score 0.
+    The stored values are those of the last refresh; a mart that has had none stands as if it had one just now. An
+    image that has lost all its votes counts with score 0. A tag that is in use on one side only is null on the other.
     """
     mart = Mart(spark, input_dir, mart_dir)
     all_tags, links, images = _tagging(mart)
-    stored = materialize(layers.image_metrics_of(mart))
-    deltas = tags.tag_deltas(links, images, stored, add_up(change_tallies(layers.pending_changes(mart)), "image_id"))
-    return tags.stale_tags(tags.tag_totals(all_tags, links, images, stored), deltas)
+    so_far = materialize(layers.image_metrics_of(mart))
+    totals = materialize(tags.tag_totals(all_tags, links, images, so_far))
+    pending = add_up(change_tallies(acceptable_changes(mart, layers.pending_changes(mart))), "image_id")
+    deltas = tags.tag_deltas(links, images, so_far, pending).join(totals, "tag_id", "left_semi")
+    current = tags.add_up_tags(deltas.unionByName(totals.select(*deltas.columns)), "tag_id")
+    return tags.stale_tags(mart.read(TAG_STATS) if mart.holds(TAG_STATS) else totals, current)
 
 
 def tagged_image_metrics(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:

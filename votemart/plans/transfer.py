@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from votemart.defaults import RUN_TIME
 from votemart.operators.constraints import RejectedBatch
 from votemart.plans import layers
-from votemart.schemas import INPUT_TABLES, STORED_TABLES, VOTE_CHANGES
+from votemart.plans.takeover import load_layer
+from votemart.schemas import IMAGE_TAGS, INPUT_TABLES, METRIC_TABLES, STORED_TABLES, TAGS, VOTE_CHANGES
 from votemart.sources import files
 from votemart.sources.database import Database
 from votemart.sources.mart import Mart
+from votemart.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,9 @@ EXTRACT_REPORT = "extract_report"
 # Session settings with this prefix become connection properties, which keeps passwords off command lines.
 JDBC_SETTINGS = "spark.votemart.jdbc."
 
+_DECLARED = INPUT_TABLES | METRIC_TABLES
+_OPTIONAL_IN_DATABASE = (TAGS, IMAGE_TAGS, VOTE_CHANGES)
+
 
 def load_table(
     spark: SparkSession,
@@ -36,14 +41,17 @@ def load_table(
 ) -> DataFrame:
     """Load the input folder's CSV, JSON lines or Parquet files as one table of the mart, in its declared schema.
 
-    An omitted timestamp takes ``run_time``, and no other value changes. Records that can't be parsed are published
-    in ``unreadable_<table>``. Returns the typed rows.
+    It may be an input table or a metric layer. An omitted timestamp takes ``run_time``, an omitted measure is 0, and no
+    other value changes. Records that can't be parsed are published in ``unreadable_<table>``. Returns the typed rows.
     """
-    mart, declared = Mart(spark, input_dir, mart_dir), INPUT_TABLES[table]
-    loaded = files.load_files(spark, input_dir, file_format, declared, run_time)
+    mart, declared = Mart(spark, input_dir, mart_dir), _DECLARED[table]
     with mart.release() as release:
-        layers.replace_table(release, table, loaded.rows)
-        release.write(f"unreadable_{table}", loaded.unreadable)
+        if table in METRIC_TABLES:
+            load_layer(release, table, input_dir, file_format, run_time)
+        else:
+            loaded = files.load_files(spark, input_dir, file_format, declared, run_time)
+            layers.replace_table(release, table, loaded.rows)
+            release.write(f"unreadable_{table}", loaded.unreadable)
     if unreadable := mart.rows_written(f"unreadable_{table}"):
         log.warning("%d records could not be read and are listed in the table unreadable_%s", unreadable, table)
     return mart.read(table).select(*declared.columns)
@@ -53,9 +61,9 @@ def export_table(
     spark: SparkSession, input_dir: str, mart_dir: str | None = None, *, table: str, to: str, file_format: str = "csv"
 ) -> DataFrame:
     """Write a table to a new folder of CSV, JSON lines or Parquet files, which ``load_table`` reads back exactly."""
-    rows = Mart(spark, input_dir, mart_dir).read(table)
-    if table in INPUT_TABLES:
-        rows = rows.select(*INPUT_TABLES[table].columns)
+    rows = layers.reader(Mart(spark, input_dir, mart_dir))(table)
+    if table in _DECLARED:
+        rows = rows.select(*_DECLARED[table].columns)
     files.export_files(rows, to, file_format)
     return rows
 
@@ -73,16 +81,21 @@ def extract_database(
     Many tasks read at once and can't share a transaction, so one more connection holds share locks meanwhile. Writers
     wait until the copy is done; run it in a quiet period. The copy is published only if its row counts match the
     database's. Returns them with ``last_change_seq``, the last logged change that the copy includes; the incremental
-    jobs skip the log up to there. Run ``mart_initial_load`` next.
+    jobs skip the log up to there. A database without tag tables gives empty ones, and one without a change log gives
+    no position. Run ``mart_initial_load`` next.
     """
     mart, database = Mart(spark, input_dir, mart_dir), Database(spark, url, _connection_properties(spark))
     with database.transaction() as source, mart.release() as release:
-        source.freeze([*STORED_TABLES, VOTE_CHANGES])
-        position = source.aggregate(VOTE_CHANGES, "MAX(seq)")
-        counts = {table.name: source.aggregate(table, "COUNT(*)") for table in STORED_TABLES}
+        absent = [table for table in _OPTIONAL_IN_DATABASE if not source.has(table)]
+        source.freeze([table for table in (*STORED_TABLES, VOTE_CHANGES) if table not in absent])
+        position = None if VOTE_CHANGES in absent else source.aggregate(VOTE_CHANGES, "MAX(seq)")
+        counts = dict.fromkeys((table.name for table in STORED_TABLES), 0)
         for table in STORED_TABLES:
-            ranges = source.key_ranges(table, counts[table.name], rows_per_task)
-            layers.replace_table(release, table.name, database.read(table, ranges))
+            rows = empty_table(spark, table)
+            if table not in absent:
+                counts[table.name] = source.aggregate(table, "COUNT(*)")
+                rows = database.read(table, source.key_ranges(table, counts[table.name], rows_per_task))
+            layers.replace_table(release, table.name, rows)
         if incomplete := [name for name, count in counts.items() if release.rows_written(name) != count]:
             raise RejectedBatch(f"the copies of {incomplete} don't have the database's row counts")
         if position is not None:

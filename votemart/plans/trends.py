@@ -13,8 +13,8 @@ from votemart.sources.mart import Mart, Tables
 HOURLY_METRICS = "category_metrics_hourly"
 
 
-def _last_vote_time(tables: Tables) -> Column:
-    return layers.live_votes(tables).agg(F.max("voted_at")).scalar()
+def _last_month(tables: Tables) -> Column:
+    return layers.monthly_votes_of(tables).agg(F.max(F.make_date("year", "month", F.lit(1)))).scalar()
 
 
 def top_categories_by_week(
@@ -33,13 +33,13 @@ def top_categories_by_week(
 def quarterly_engagement_trend(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Show each category's votes quarter by quarter, without gaps, against the quarter and the year before."""
     mart = Mart(spark, input_dir, mart_dir)
-    return trends.quarterly_trend(layers.grain_of(mart, "quarter"), _last_vote_time(mart))
+    return trends.quarterly_trend(layers.grain_of(mart, "quarter"), _last_month(mart))
 
 
 def category_score_history(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Chart how each category's all-time counters and score stood at the end of every month since its first vote."""
     mart = Mart(spark, input_dir, mart_dir)
-    return trends.score_history(layers.grain_of(mart, "month"), _last_vote_time(mart))
+    return trends.score_history(layers.grain_of(mart, "month"), _last_month(mart))
 
 
 def peak_activity_time(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:

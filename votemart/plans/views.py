@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from votemart.defaults import SNAPSHOT_TIME
 from votemart.plans import layers
 from votemart.schemas import INPUT_TABLES
 from votemart.sources.folders import Folder
@@ -28,24 +29,52 @@ FROM (
     END AS sign)
 """
 
+_TRY_VOTE_DELTA = """
+CREATE OR REPLACE TEMPORARY FUNCTION try_vote_delta(op STRING, value INT)
+RETURNS TABLE (d_pos INT, d_neg INT, d_tot INT)
+RETURN SELECT sign * (1 + value) DIV 2, sign * (1 - value) DIV 2, sign
+FROM explode(if(value IN (1, -1), map('INSERT', array(1), 'DELETE', array(-1))[op], NULL)) AS valid(sign)
+"""
+
 _ANCESTORS_OF = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION ancestors_of(category BIGINT)
 RETURNS TABLE (id BIGINT, depth INT)
 RETURN SELECT ancestor_id, depth FROM {layers.CLOSURE} WHERE category_id = category
 """
 
+_CHANGE_IMPACT = """
+WITH net AS (
+    SELECT image_id, sum(d_tot) AS d_tot, sum(d_pos) AS d_pos, sum(d_neg) AS d_neg
+    FROM (SELECT DISTINCT seq, op, image_id, value FROM vote_changes) AS change,
+        LATERAL try_vote_delta(change.op, change.value)
+    GROUP BY image_id
+),
+own AS (
+    SELECT net.*, images.category_id, stored.total_votes, stored.score
+    FROM net
+    LEFT JOIN images ON images.id = net.image_id
+    LEFT JOIN image_metrics AS stored ON stored.image_id = net.image_id AND stored.total_votes > 0
+)
+SELECT own.image_id, ancestor.id AS category_id, d_tot, d_pos, d_neg,
+    own.total_votes AS image_votes, own.score AS image_score,
+    stored.total_votes AS category_votes, stored.score AS category_score
+FROM own
+LEFT JOIN LATERAL ancestors_of(own.category_id) AS ancestor
+LEFT JOIN category_metrics AS stored ON stored.category_id = ancestor.id AND stored.total_votes > 0
+"""
+
 
 def register_views(tables: Tables) -> None:
-    """Make every input and mart table a temporary view of one release, and define three SQL functions.
+    """Make every input and mart table a temporary view of one release, and define four SQL functions.
 
-    They are ``net_score(positive, negative, total)`` and the table functions ``vote_delta(op, value)`` and
-    ``ancestors_of(category)``.
+    They are ``net_score(positive, negative, total)`` and the table functions ``ancestors_of(category)``,
+    ``vote_delta(op, value)``, which fails on an invalid op or value, and ``try_vote_delta``, which then has no row.
     """
     present = Folder(tables.spark, tables.input_dir).names()
     for name in {*tables.names(), *(name for name in INPUT_TABLES if f"{name}.parquet" in present)}:
-        (layers.live_votes(tables) if name == "votes" else tables.read(name)).createOrReplaceTempView(name)
+        layers.reader(tables)(name).createOrReplaceTempView(name)
     layers.hierarchy_of(tables).closure.createOrReplaceTempView(layers.CLOSURE)
-    for definition in (_NET_SCORE, _VOTE_DELTA, _ANCESTORS_OF):
+    for definition in (_NET_SCORE, _VOTE_DELTA, _TRY_VOTE_DELTA, _ANCESTORS_OF):
         tables.spark.sql(definition)
 
 
@@ -53,3 +82,13 @@ def run_sql(spark: SparkSession, input_dir: str, mart_dir: str | None = None, *,
     """Run a Spark SQL query over the input tables and the tables of the mart."""
     register_views(Mart(spark, input_dir, mart_dir))
     return spark.sql(query)
+
+
+def sql_change_impact(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Show in SQL which categories each image's logged changes would reach, beside the measures stored for both.
+
+    Nothing is applied. An image that reaches no category has one row with a null ``category_id``.
+    """
+    mart = Mart(spark, input_dir, mart_dir)
+    layers.ensure_layers(mart, (layers.IMAGE_METRICS, layers.CATEGORY_METRICS), SNAPSHOT_TIME)
+    return run_sql(spark, input_dir, mart.folder, query=_CHANGE_IMPACT)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votemart.defaults import SNAPSHOT_TIME
-from votemart.functions.deltas import INSERT, delta_columns
+from votemart.functions.deltas import DELETE, INSERT, delta_columns
 from votemart.functions.scoring import MEASURES
 from votemart.operators import ledger
 from votemart.operators.constraints import refuse_any
 from votemart.operators.feeds import split_feed
 from votemart.operators.keysets import KeySet
 from votemart.operators.metrics import by_level
-from votemart.plans import layers
+from votemart.plans import boards, layers
 from votemart.plans.layers import CATEGORY_METRICS, IMAGE_METRICS, RETRACTIONS
 from votemart.schemas import PAIR
-from votemart.session import in_background, materialize, materialize_counted
-from votemart.sources.mart import Mart, Tables
+from votemart.session import in_background, materialize
+from votemart.sources.mart import Mart, Release, Tables
 
 APPLIED_COMMANDS = "applied_commands"
 REJECTED_COMMANDS = "rejected_commands"
@@ -35,36 +36,60 @@ def _committed(changes: DataFrame, commands: DataFrame) -> DataFrame:
     return changes.withColumn("changed_at", commands.agg(F.max("received_at")).scalar())
 
 
-def _history(mart: Mart, events: DataFrame, pairs: KeySet) -> DataFrame:
+def _history(tables: Tables, events: DataFrame, pairs: KeySet) -> DataFrame:
     """The applied commands of those ``pairs`` for which one of ``events`` may be late.
 
     For all other pairs the live vote says enough, so a batch that arrives in order reads no history.
     """
-    if not (mart.holds(APPLIED_COMMANDS) and pairs.count):
+    if not (tables.holds(APPLIED_COMMANDS) and pairs.count):
         return events.limit(0)
-    applied, (earliest,) = mart.read(APPLIED_COMMANDS), events.agg(F.min("seq")).first()
-    overtaken = KeySet.of(pairs.keep(applied.where(F.col("seq") > earliest).select(*PAIR).distinct()))
+    applied, (earliest,) = tables.read(APPLIED_COMMANDS), events.agg(F.min("seq")).first()
+    overtaken = KeySet.of(pairs.keep(applied.where(F.col("seq") > earliest), spread_by="seq").select(*PAIR))
     return overtaken.keep(applied, spread_by="seq") if overtaken.count else events.limit(0)
 
 
+@dataclass(frozen=True)
+class _Effects:
+    """The votes that the pairs of a batch had ``before``, the ``changes`` that it made, and the votes it ``added``."""
+
+    before: DataFrame
+    changes: DataFrame
+    added: DataFrame
+
+
+def _unseen(tables: Tables, checked: DataFrame) -> DataFrame | None:
+    return layers.new_rows(tables, checked, APPLIED_COMMANDS, REJECTED_COMMANDS)
+
+
+def _apply(release: Release, fresh: DataFrame) -> _Effects:
+    """Record checked commands that the mart has not seen, and pass their effect on to votes, layers and boards."""
+    events = ledger.ledger_events(fresh)
+    release.append(REJECTED_COMMANDS, fresh.where(F.col("reason").isNotNull()))
+    release.append(APPLIED_COMMANDS, events)
+    pairs = KeySet.of(events.select(*PAIR))
+    before = layers.live_votes(release.before, pairs)
+    changes = materialize(_committed(ledger.revise(before, _history(release.before, events, pairs), events), fresh))
+    storing = in_background(release.spark, lambda: layers.store_votes(release, ledger.net_votes(changes)))
+    layers.apply_to_layers(release, changes)
+    boards.advance_boards(release, changes)
+    return _Effects(before, changes, storing.result())
+
+
 def apply_commands(mart: Mart, batch: DataFrame, strict_weeks: bool = False) -> None:
-    """Publish the votes and metric layers that result from one batch of raw commands.
+    """Publish the votes, metric layers and boards that result from one batch of raw commands.
 
     Commands that the mart has seen before change nothing, and late ones take their place in ``seq`` order.
     """
-    fresh = layers.new_rows(mart, check_commands(mart, batch, strict_weeks), APPLIED_COMMANDS, REJECTED_COMMANDS)
-    if fresh is None:
-        return
-    events = ledger.ledger_events(fresh)
-    with mart.release() as release:
-        release.append(REJECTED_COMMANDS, fresh.where(F.col("reason").isNotNull()))
-        release.append(APPLIED_COMMANDS, events)
-        pairs = KeySet.of(events.select(*PAIR))
-        revised = ledger.revise(layers.live_votes(mart, pairs.keep), _history(mart, events, pairs), events)
-        changes = materialize(_committed(revised, fresh))
-        storing = in_background(mart.spark, lambda: layers.store_votes(release, ledger.net_votes(changes)))
-        layers.apply_to_layers(release, changes)
-        storing.result()
+    fresh = _unseen(mart, check_commands(mart, batch, strict_weeks))
+    if fresh is not None:
+        with mart.release() as release:
+            _apply(release, fresh)
+
+
+def _unseen_of_kind(mart: Mart, op: str) -> DataFrame:
+    checked = check_commands(mart, mart.read("vote_commands").where(F.col("op") == op))
+    fresh = _unseen(mart, checked)
+    return checked.limit(0) if fresh is None else fresh
 
 
 def vote_ingest(
@@ -93,33 +118,33 @@ def vote_insert(
 ) -> DataFrame:
     """Add the first valid INSERT of every pair that has no vote yet, ignoring all other commands.
 
-    A further vote of the same user on the same image is skipped, or fails the batch with ``fail_on_repeat``. Returns
-    the added votes with their new ids.
+    A further vote of the same user on the same image is skipped, or fails the batch with ``fail_on_repeat``. Commands
+    that any job has applied to the mart are not applied again. Returns the added votes with their new ids.
     """
     mart = Mart(spark, input_dir, mart_dir)
-    commands = mart.read("vote_commands")
-    firsts = ledger.first_inserts(layers.live_votes(mart), check_commands(mart, commands.where(F.col("op") == INSERT)))
-    if fail_on_repeat:
-        refuse_any(firsts.where("has_vote OR inserts > 1").select(*PAIR), "a user votes twice on one image")
+    fresh = _unseen_of_kind(mart, INSERT)
     with mart.release() as release:
-        added = layers.store_votes(release, firsts.where("NOT has_vote").withColumn("is_live", F.lit(True)))
-        layers.apply_to_layers(release, _committed(added.withColumn("op", F.lit(INSERT)), commands))
-    return added.select(*PAIR, "id", "seq", "value", "voted_at")
+        effects = _apply(release, fresh)
+        if fail_on_repeat:
+            skipped = ledger.ledger_events(fresh).join(effects.changes, "seq", "left_anti")
+            refuse_any(skipped.select(*PAIR), "a user votes twice on one image")
+    return effects.added.select(*PAIR, "id", "seq", "value", "voted_at")
 
 
 def vote_delete(spark: SparkSession, input_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Withdraw every stored vote that a DELETE names, ignoring all other commands.
 
-    Adds the withdrawn votes to ``retractions`` and returns them, with their stored value and time and their deltas.
+    Commands that any job has applied to the mart are not applied again, and a DELETE never removes a vote that a
+    later command cast. Adds the withdrawn votes to ``retractions`` and returns them, with their stored value and time
+    and their deltas.
     """
     mart = Mart(spark, input_dir, mart_dir)
-    commands, votes = mart.read("vote_commands"), layers.live_votes(mart)
-    removed, count = materialize_counted(_committed(ledger.withdrawals(votes, commands), commands))
-    pairs = KeySet(removed.select(*PAIR), count)
     with mart.release() as release:
-        release.update("votes", pairs.keys, pairs.drop, initial=votes)
+        effects = _apply(release, _unseen_of_kind(mart, DELETE))
+        stored = effects.before.select(*PAIR, F.col("id").alias("vote_id"), F.col("seq").alias("stored_seq"))
+        ended = effects.changes.where(F.col("op") == DELETE).join(stored, list(PAIR)).where("cast_seq <=> stored_seq")
+        removed = materialize(ended.select("vote_id", *ledger.EVENT, "changed_at"))
         release.append(RETRACTIONS, removed)
-        layers.apply_to_layers(release, removed)
     return removed.withColumns(delta_columns(F.col("op"), F.col("value"))).drop("op", "changed_at")
 
 

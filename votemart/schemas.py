@@ -40,10 +40,11 @@ class Table:
     allowed_values: Mapping[str, tuple] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
     defaults_to_now: tuple[str, ...] = ()
+    defaults_to_zero: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.ddl.split(","))
+        return dict(column.split() for column in self.ddl.split(", "))
 
     @property
     def columns(self) -> list[str]:
@@ -159,7 +160,45 @@ IMAGE_UPLOADS = Table(
     max_length={**IMAGES.max_length, "tag_names": TAGS.max_length["name"]},
     foreign_keys=IMAGES.foreign_keys,
 )
+CATEGORY_REQUESTS = Table("category_requests", "line_no bigint, id bigint, name string, parent_id bigint", key=("line_no",))
 
-FEEDS = (VOTE_CHANGES, VOTE_COMMANDS, PERIODIC_DELTAS, CATALOG_EDITS, USER_SIGNUPS, IMAGE_UPLOADS)
+FEEDS = (VOTE_CHANGES, VOTE_COMMANDS, PERIODIC_DELTAS, CATALOG_EDITS, USER_SIGNUPS, IMAGE_UPLOADS, CATEGORY_REQUESTS)
 
 INPUT_TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS)}
+
+# The remaining tables are not part of an input folder. Users bring them from elsewhere.
+IMAGE_CORRECTIONS = Table(
+    "image_corrections", "seq bigint, image_id bigint, d_tot bigint, d_pos bigint, d_neg bigint", key=("seq",)
+)
+
+_MEASURES = ("total_votes", "positive_votes", "negative_votes", "score")
+
+
+def _metric_table(name: str, key_ddl: str, parent: str, also_required: tuple[str, ...]) -> Table:
+    key = tuple(column.split()[0] for column in key_ddl.split(", "))
+    return Table(
+        name,
+        f"{key_ddl}, total_votes bigint, positive_votes bigint, negative_votes bigint, score decimal(5,2), "
+        "updated_at timestamp_ntz",
+        key=key,
+        required=(key[0], *also_required),
+        foreign_keys=(ForeignKey(key[0], parent),),
+        defaults_to_now=("updated_at",),
+        defaults_to_zero=_MEASURES,
+    )
+
+
+METRIC_TABLES = {
+    table.name: table
+    for table in (
+        _metric_table("image_metrics", "image_id bigint", "images", (*_MEASURES, "updated_at")),
+        _metric_table("category_metrics", "category_id bigint", "categories", ()),
+        _metric_table(
+            "category_metrics_periodic",
+            "category_id bigint, year int, semester int, quarter int, trimester int, month int, week_of_year int, "
+            "week_of_month int, day int, day_of_week int, day_period string, hour int",
+            "categories",
+            ("year",),
+        ),
+    )
+}

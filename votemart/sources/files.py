@@ -64,7 +64,9 @@ def export_files(rows: DataFrame, path: str, file_format: str) -> None:
 
 
 def _default(table: Table, column: str, now: datetime) -> Column:
-    return wall_clock(now) if column in table.defaults_to_now else F.lit(None).cast(table.types[column])
+    if column in table.defaults_to_now:
+        return wall_clock(now)
+    return F.lit(0 if column in table.defaults_to_zero else None).cast(table.types[column])
 
 
 def _schema(table: Table, columns: Sequence[str]) -> str:
@@ -102,8 +104,9 @@ def _parse_json(spark: SparkSession, path: str, table: Table, now: datetime) ->
         F.col("_metadata.file_path").alias("file"),
     )
     values = {column: F.col("record")[column] for column in table.columns}
-    for column in table.defaults_to_now:
-        values[column] = F.when(F.array_contains("fields", column), values[column]).otherwise(wall_clock(now))
+    for column in (*table.defaults_to_now, *table.defaults_to_zero):
+        is_given = F.array_contains("fields", column)
+        values[column] = F.when(is_given, values[column]).otherwise(_default(table, column, now))
     is_unreadable = F.col("fields").isNull() | F.col("record")[_UNREADABLE].isNotNull()
     return records.withColumns({**values, _UNREADABLE: F.when(is_unreadable, F.col("line"))})
 
@@ -121,7 +124,8 @@ def _parse_parquet(spark: SparkSession, path: str, table: Table, now: datetime)
 def load_files(spark: SparkSession, path: str, file_format: str, table: Table, now: datetime) -> Loaded:
     """Parse an export once, with the declared types of ``table``.
 
-    An omitted timestamp becomes ``now`` and any other omitted value null. An explicit null is never defaulted.
+    An omitted timestamp becomes ``now``, an omitted measure 0 and any other omitted value null. An explicit null is
+    never defaulted.
     """
     _check_format(file_format)
     parse = {"csv": _parse_csv, "json": _parse_json, "parquet": _parse_parquet}[file_format]

@@ -1,4 +1,4 @@
-"""A mart: a folder of Parquet tables that are published together or not at all.
+"""A mart: a folder of plain Parquet tables that are published together or not at all.
 
 Jobs write to new folders and finish by adding one numbered file to ``_releases`` that lists the folders of every
 table. Readers follow the last such file, so they never see the work of a job that stopped halfway, and a restart
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, wait
 from copy import copy
 from dataclasses import asdict
@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from votemart.session import in_background, new_folder
 from votemart.sources.folders import Folder
+from votemart.sources.parquet import Layout, ParquetTable
 from votemart.sources.tables import read_table
-from votemart.sources.versions import TableFolders, Transform, Version
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Tables:
@@ -31,32 +33,32 @@ class Tables:
         self.input_dir = input_dir.rstrip("/")
         self.folder = folder
         self.counters: dict[str, int] = {}
-        self._versions: dict[str, Version] = {}
+        self._tables: dict[str, ParquetTable | Future[ParquetTable]] = {}
 
     def names(self) -> list[str]:
         """The tables that the mart holds."""
-        return sorted(self._versions)
+        return sorted(self._tables)
 
     def holds(self, name: str) -> bool:
         """Whether the mart has its own version of a table."""
-        return name in self.names()
+        return name in self._tables
 
-    def read(self, name: str, narrow: Transform = lambda rows: rows) -> DataFrame:
-        """The rows of a table. ``narrow`` is a filter or semi join to apply directly to its files."""
-        version = self._version(name)
-        if version is None:
-            return narrow(read_table(self.spark, self.input_dir, name))
-        return self._folders(name).read(version, narrow)
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. If it is partitioned, ``near`` limits them to the partitions of those rows."""
+        if not self.holds(name):
+            return read_table(self.spark, self.input_dir, name)
+        table = self._table(name)
+        if near is not None and table.layout.partition_by:
+            table = table.only(table.layout.partitions_of(near))
+        return table.read(self.spark, self.folder)
 
     def rows_written(self, name: str) -> int:
-        """How many rows were written or appended to a table that the mart holds."""
-        return self._version(name).rows
-
-    def _version(self, name: str) -> Version | None:
-        return self._versions.get(name)
+        """How many rows the last write, append or update put into a table that the mart holds."""
+        return self._table(name).rows_written
 
-    def _folders(self, name: str) -> TableFolders:
-        return TableFolders(self.spark, self.folder, name)
+    def _table(self, name: str) -> ParquetTable:
+        table = self._tables[name]
+        return table.result() if isinstance(table, Future) else table
 
 
 class Mart(Tables):
@@ -75,28 +77,14 @@ class Mart(Tables):
         """Move on to the last release, if another job has published one meanwhile."""
         last = self._last_release_no()
         if last > self.release_no:
-            self._versions, self.counters = self._load(last)
-            self.release_no = last
+            listed = json.loads(self._releases.read_text(_release_file(last)))
+            self._tables = {name: ParquetTable.from_dict(fields) for name, fields in listed["tables"].items()}
+            self.release_no, self.counters = last, listed["counters"]
 
     def release(self) -> Release:
         """Begin the next release. Use it in a ``with`` block, which publishes it unless an error is raised."""
         return Release(self)
 
-    def fragmented(self) -> list[str]:
-        """The tables that have a patch or were written in several pieces."""
-        return [name for name, version in self._versions.items() if len(version.writes) > 1]
-
-    def unused_folders(self, keep_releases: int) -> list[str]:
-        """The table folders that none of the last ``keep_releases`` releases needs."""
-        kept = range(self.release_no, max(self.release_no - max(keep_releases, 1), 0), -1)
-        used = {folder for number in kept for version in self._load(number)[0].values() for folder in version.writes}
-        written = (f"{name}/{write}" for name in self.names() for write in self._folders(name).all_writes())
-        return [f"{self.folder}/{folder}" for folder in written if folder not in used]
-
-    def _load(self, number: int) -> tuple[dict[str, Version], dict[str, int]]:
-        manifest = json.loads(self._releases.read_text(_release_file(number)))
-        return {name: Version.from_dict(fields) for name, fields in manifest["tables"].items()}, manifest["counters"]
-
     def _last_release_no(self) -> int:
         """Release numbers have no gaps, so the last is found by bisection without listing a stream's many files."""
 
@@ -108,10 +96,10 @@ class Mart(Tables):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_unused)
 
-    def _publish(self, number: int, versions: dict[str, Version], counters: dict[str, int]) -> None:
-        manifest = {"counters": counters, "tables": {name: asdict(version) for name, version in versions.items()}}
-        self._releases.create_text(_release_file(number), json.dumps(manifest, indent=1))
-        self.release_no, self._versions, self.counters = number, dict(versions), dict(counters)
+    def _publish(self, number: int, tables: dict[str, ParquetTable], counters: dict[str, int]) -> None:
+        listed = {"counters": counters, "tables": {name: asdict(table) for name, table in tables.items()}}
+        self._releases.create_text(_release_file(number), json.dumps(listed, indent=1))
+        self.release_no, self._tables, self.counters = number, dict(tables), dict(counters)
 
 
 class Release(Tables):
@@ -123,62 +111,66 @@ class Release(Tables):
 
     def __init__(self, mart: Mart) -> None:
         super().__init__(mart.spark, mart.input_dir, mart.folder)
-        self.before = copy(mart)
-        self._mart = mart
-        self._versions = dict(mart._versions)
-        self.counters = dict(mart.counters)
-        self._writes: dict[str, Future[Version]] = {}
+        self._mart, self._number = mart, mart.release_no + 1
+        self._tables, self.counters = dict(mart._tables), dict(mart.counters)
+        self._writes: list[Future[ParquetTable]] = []
+        self.before: Tables = copy(mart)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
-        wait(self._writes.values())
+        wait(self._writes)
         if error_type is None and self._writes:
-            versions = {name: self._version(name) for name in self.names()}
-            self._mart._publish(self.before.release_no + 1, versions, self.counters)
+            self._mart._publish(self._number, {name: self._table(name) for name in self.names()}, self.counters)
 
-    def names(self) -> list[str]:
-        return sorted({*self._versions, *self._writes})
+    def next_step(self) -> None:
+        """Make ``before`` the state reached so far, for a further step of the same release to start from."""
+        self.before = Tables(self.spark, self.input_dir, self.folder)
+        self.before._tables, self.before.counters = dict(self._tables), dict(self.counters)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> None:
-        """Replace a table as a whole. It keeps its partition columns unless others are given."""
-        version = self._version(name)
-        if partition_by is None:
-            partition_by = version.partition_by if version else ()
-        self._start(name, lambda folders: folders.write(rows, partition_by))
+    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Replace a table as a whole. It keeps its layout unless another is given."""
+        layout = layout or (self._table(name).layout if self.holds(name) else Layout())
+        self._start(name, lambda: ParquetTable.write(rows, self.folder, name, layout))
 
     def append(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Add rows to a table. One that the mart doesn't hold yet starts as ``initial``, or else empty."""
-        version = self._version(name)
-        if version is None:
+        if not self.holds(name):
             self.write(name, rows if initial is None else initial.unionByName(rows))
-        else:
-            self._start(name, lambda folders: folders.append(version, rows))
+            return
+        table = self._table(name)
+        self._start(name, lambda: table.plus(ParquetTable.write(rows, self.folder, name, table.layout)))
 
-    def update(self, name: str, keys: DataFrame, change: Transform, initial: DataFrame | None = None) -> None:
-        """Add, alter or remove the rows that have one of ``keys``.
+    def update(self, name: str, near: DataFrame, change: Transform) -> None:
+        """Replace the partitions that the rows ``near`` fall in with what ``change`` makes of them.
 
-        ``change`` gets a part of the table that includes those rows and returns what replaces that part; it must
-        pass all other rows through. A table that the mart doesn't hold yet starts as ``initial``, or else as the
-        input table of that name.
+        The other partitions keep their files. A table without partitions is replaced as a whole.
         """
-        version = self._version(name)
-        if version is None:
-            self.write(name, change(self.read(name) if initial is None else initial))
-        else:
-            self._start(name, lambda folders: folders.update(version, keys, change))
-
-    def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
-        """Replace the rows whose first partition column equals ``value``. The other partitions keep their files."""
-        version = self._version(name)
-        self._start(name, lambda folders: folders.replace_partition(version, value, rows))
-
-    def _start(self, name: str, produce: Callable[[TableFolders], Version]) -> None:
-        self._writes[name] = in_background(self.spark, lambda: produce(self._folders(name)))
-
-    def _version(self, name: str) -> Version | None:
-        return self._writes[name].result() if name in self._writes else super()._version(name)
+        if not (self.holds(name) and self._table(name).layout.partition_by):
+            self.write(name, change(self.read(name)))
+            return
+        table = self._table(name)
+
+        def rewrite() -> ParquetTable:
+            values = table.layout.partitions_of(near)
+            rows = change(table.only(values).read(self.spark, self.folder))
+            return table.without(values).plus(ParquetTable.write(rows, self.folder, name, table.layout))
+
+        self._start(name, rewrite)
+
+    def replace_partitions(self, name: str, values: Collection[int], rows: DataFrame) -> None:
+        """Replace the partitions with these ``values`` of the first partition column by ``rows``."""
+        table = self._table(name).without(values)
+        self._start(name, lambda: table.plus(ParquetTable.write(rows, self.folder, name, table.layout)))
+
+    def forget(self, name: str) -> None:
+        """Leave a table out of this release, if the mart holds it. Its files stay for readers of earlier ones."""
+        self._tables.pop(name, None)
+
+    def _start(self, name: str, produce: Callable[[], ParquetTable]) -> None:
+        self._tables[name] = writing = in_background(self.spark, produce)
+        self._writes.append(writing)
 
 
 def _release_file(number: int) -> str:

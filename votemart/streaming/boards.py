@@ -1,62 +1,23 @@
 """Live boards fed by the stream of committed vote changes.
 
-A board starts from the mart's live votes and then keeps its own record of the changes it has applied, so it never
-depends on another stream. ``inbox`` and ``every`` work as in ``votemart.streaming.live``.
+There is one such stream, and each of its batches advances all layers and boards that the mart holds, in one release.
+These jobs add a board to the mart and run that stream. ``inbox`` and ``every`` work as in ``votemart.streaming.live``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votemart.functions.deltas import INSERT
-from votemart.functions.scoring import COUNTERS
-from votemart.operators import metrics, tags, trends
-from votemart.operators.changelog import only_valid
-from votemart.operators.frames import keyed
-from votemart.operators.tallies import add_up, change_tallies, vote_tallies
-from votemart.plans import layers
-from votemart.schemas import VOTE_CHANGES
-from votemart.sources.mart import Mart, Release
-from votemart.sources.tables import empty_table
-from votemart.streaming.runner import FeedStream
-
-LIVE_TAG_STATS = "live_tag_stats"
-WEEKLY_LEADERS = "weekly_leaders"
-VOTE_BURSTS = "vote_bursts"
-
-# The running totals behind each board.
-_TAGGED_IMAGES = "live_tag_stats_images"
-_ROOT_WEEKS = "weekly_leaders_totals"
-_WINDOWS = "vote_bursts_windows"
-
-Step = Callable[[Release, DataFrame], None]
-
-
-def _run_board(mart: Mart, board: str, begin: Step, advance: Step, inbox: str | None, every: str | None) -> DataFrame:
-    """``begin`` a board from the tallies of the live votes, then ``advance`` it by those of each batch."""
-    applied = f"{board}_applied"
-
-    def step(mart: Mart, batch: DataFrame) -> None:
-        fresh = layers.new_rows(mart, only_valid(layers.after_snapshot(mart, batch)).distinct(), applied)
-        if fresh is not None:
-            with mart.release() as release:
-                release.append(applied, fresh.select("seq"))
-                advance(release, change_tallies(fresh))
-
-    if not mart.holds(board):
-        with mart.release() as first:
-            begin(first, vote_tallies(layers.live_votes(mart)))
-            if mart.holds(layers.APPLIED_CHANGES):
-                first.write(applied, mart.read(layers.APPLIED_CHANGES).select("seq"))
-    FeedStream(mart, board, VOTE_CHANGES, step).run(inbox, every)
-    return mart.read(board)
+from votemart.defaults import SNAPSHOT_TIME
+from votemart.operators import tags
+from votemart.operators.frames import labelled
+from votemart.plans import boards, layers
+from votemart.plans.boards import LIVE_TAG_STATS, VOTE_BURSTS, WEEKLY_LEADERS
+from votemart.sources.mart import Mart
+from votemart.streaming.live import change_stream
 
-
-def _add_counters(release: Release, table: str, deltas: DataFrame, *key: str) -> None:
-    release.update(table, deltas.select(*key), lambda rows: add_up(rows.unionByName(deltas), *key))
+_USUAL_BURST = {boards.BURST_WINDOW: 10, boards.BURST_SLIDE: 5, boards.BURST_VOTES: 10}
 
 
 def stream_tag_stats(
@@ -67,33 +28,11 @@ def stream_tag_stats(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep tag statistics fresh in ``live_tag_stats`` instead of waiting for a full refresh.
-
-    Each tag keeps the sum and the number of its images' scores, so a batch visits only the links of the images that
-    it changes. Tags and links are taken to stay as they are.
-    """
+    """Keep tag statistics fresh in ``live_tag_stats`` instead of waiting for a full refresh."""
     mart = Mart(spark, input_dir, mart_dir)
-    all_tags, links, images = mart.read("tags"), mart.read("image_tags"), mart.read("images")
-
-    def image_metrics(release: Release) -> DataFrame:
-        return metrics.scored(release.read(_TAGGED_IMAGES), "image_id")
-
-    def begin(release: Release, tallies: DataFrame) -> None:
-        release.write(_TAGGED_IMAGES, add_up(tallies, "image_id"))
-        release.write(LIVE_TAG_STATS, tags.tag_totals(all_tags, links, images, image_metrics(release)).drop("tag_name"))
-
-    def advance(release: Release, tallies: DataFrame) -> None:
-        per_image = add_up(tallies, "image_id")
-        per_tag = tags.tag_deltas(links, images, image_metrics(release), per_image)
-        per_tag = per_tag.join(keyed(all_tags, "tag_id"), "tag_id")
-        _add_counters(release, _TAGGED_IMAGES, per_image, "image_id")
-
-        def with_deltas(rows: DataFrame) -> DataFrame:
-            return tags.add_up_tags(rows.drop("avg_score").unionByName(per_tag), "tag_id")
-
-        release.update(LIVE_TAG_STATS, per_tag.select("tag_id"), with_deltas)
-
-    return _run_board(mart, LIVE_TAG_STATS, begin, advance, inbox, every).select("tag_id", *tags.STATS)
+    boards.ensure_board(mart, LIVE_TAG_STATS)
+    change_stream(mart).run(inbox, every)
+    return mart.read(LIVE_TAG_STATS).select("tag_id", *tags.STATS)
 
 
 def stream_weekly_leaders(
@@ -109,23 +48,9 @@ def stream_weekly_leaders(
     Back-dated votes and withdrawals revise past weeks, and a root that loses the lead leaves the board.
     """
     mart = Mart(spark, input_dir, mart_dir)
-    hierarchy = layers.hierarchy_of(mart)
-    key = ("year", "week_of_year", "root_id")
-
-    def root_weeks(tallies: DataFrame, images: DataFrame) -> DataFrame:
-        week = (F.year("voted_at").alias("year"), F.weekofyear("voted_at").alias("week_of_year"))
-        own = add_up(metrics.attach_category(tallies, images), "category_id", *week)
-        return add_up(hierarchy.attach_root(own), *key)
-
-    def begin(release: Release, tallies: DataFrame) -> None:
-        release.write(_ROOT_WEEKS, root_weeks(tallies, mart.read("images")))
-        release.write(WEEKLY_LEADERS, trends.weekly_leaders(release.read(_ROOT_WEEKS)))
-
-    def advance(release: Release, tallies: DataFrame) -> None:
-        _add_counters(release, _ROOT_WEEKS, root_weeks(tallies, layers.images_of_batch(mart, tallies)), *key)
-        release.write(WEEKLY_LEADERS, trends.weekly_leaders(release.read(_ROOT_WEEKS)))
-
-    return _run_board(mart, WEEKLY_LEADERS, begin, advance, inbox, every)
+    boards.ensure_board(mart, WEEKLY_LEADERS)
+    change_stream(mart).run(inbox, every)
+    return mart.read(WEEKLY_LEADERS)
 
 
 def stream_vote_bursts(
@@ -135,29 +60,34 @@ def stream_vote_bursts(
     *,
     inbox: str | None = None,
     every: str | None = None,
-    window: str = "10 minutes",
-    slide: str = "5 minutes",
-    min_votes: int = 10,
+    window_minutes: int = _USUAL_BURST[boards.BURST_WINDOW],
+    slide_minutes: int = _USUAL_BURST[boards.BURST_SLIDE],
+    min_votes: int = _USUAL_BURST[boards.BURST_VOTES],
 ) -> DataFrame:
     """Keep in ``vote_bursts`` an alert for each image and sliding window of commit time with a pile-on of votes.
 
     Withdrawals don't count. An alert appears as soon as its window reaches ``min_votes``, and a late vote still
-    counts for its own windows.
+    counts for its own windows, as do the changes that the mart applied before it had this board.
     """
     mart = Mart(spark, input_dir, mart_dir)
-    key = ("image_id", "window_start", "window_end")
-
-    def windows(tallies: DataFrame) -> DataFrame:
-        counts = add_up(tallies.where(F.col("op") == INSERT), "image_id", F.window("changed_at", window, slide))
-        return counts.select("image_id", "window.start", "window.end", *COUNTERS).toDF(*key, *COUNTERS)
-
-    def begin(release: Release, _: DataFrame) -> None:
-        nothing = windows(change_tallies(empty_table(spark, VOTE_CHANGES)))
-        release.write(_WINDOWS, nothing)
-        release.write(VOTE_BURSTS, nothing)
+    boards.ensure_board(mart, VOTE_BURSTS, dict(zip(_USUAL_BURST, (window_minutes, slide_minutes, min_votes))))
+    change_stream(mart).run(inbox, every)
+    return mart.read(VOTE_BURSTS)
 
-    def advance(release: Release, tallies: DataFrame) -> None:
-        _add_counters(release, _WINDOWS, windows(tallies), *key)
-        release.write(VOTE_BURSTS, release.read(_WINDOWS).where(F.col("total_votes") >= min_votes))
 
-    return _run_board(mart, VOTE_BURSTS, begin, advance, inbox, every)
+def stream_layers_and_boards(
+    spark: SparkSession,
+    input_dir: str,
+    mart_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep all three metric layers and all three boards current from one stream. Returns the size of each."""
+    mart, all_boards = Mart(spark, input_dir, mart_dir), (LIVE_TAG_STATS, WEEKLY_LEADERS, VOTE_BURSTS)
+    layers.ensure_layers(mart, layers.LAYERS, SNAPSHOT_TIME)
+    for board in all_boards:
+        boards.ensure_board(mart, board, _USUAL_BURST | mart.counters)
+    change_stream(mart).run(inbox, every)
+    row_count = F.count("*").alias("row_count")
+    return labelled("table_name", {name: mart.read(name).agg(row_count) for name in (*layers.LAYERS, *all_boards)})

@@ -50,9 +50,12 @@ class FeedStream:
         )
 
     def replay(self) -> None:
-        """Stream the input folder's whole feed table, in deliveries between which the stream stops and resumes."""
+        """Stream the input folder's whole feed table, in deliveries between which the stream stops and resumes.
+
+        Rows are delivered in the order in which their files hold them, so late rows and copies stay late.
+        """
         scratch = new_folder(self.mart.spark, "replay")
-        for delivery in split_feed(self.mart.read(self.feed.name), REPLAY_DELIVERIES):
+        for delivery in split_feed(self.mart.read(self.feed.name), REPLAY_DELIVERIES, order="_metadata.row_index"):
             delivery.write.mode("append").parquet(f"{scratch}/inbox")
             self.start(f"{scratch}/inbox", checkpoint=f"{scratch}/checkpoint").awaitTermination()
 
@@ -64,7 +67,7 @@ class FeedStream:
             self.start(inbox, every).awaitTermination()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Imports, deletes and compactions may run between batches, so each batch starts from the last release."""
+        """Imports, deletes and merges may run between batches, so each batch starts from the last release."""
         self.mart.refresh()
         self.step(self.mart, batch)
         log.info("stream %s: batch %d is in release %d", self.name, batch_id, self.mart.release_no)
