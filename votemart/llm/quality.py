@@ -1,7 +1,8 @@
 """Score the quality of documents with a small convolutional network over their bytes.
 
-A document is covered by overlapping chunks. Learned filters slide over each chunk's embedded bytes and are max-pooled,
-a hidden layer turns the pooled responses into the chunk's log odds, and their mean gives the document's probability.
+A document is covered by overlapping chunks. Learned filters slide over each chunk's embedded bytes and are max-pooled
+in a few cells. A hidden layer sees each filter's peak and how much that changes from cell to cell, which is nothing in
+text that repeats itself, and gives the chunk's log odds. Their mean over all chunks gives the probability.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from votemart.llm.training import labelled_sample
 
 CHUNK_BYTES, CHUNK_STRIDE = 256, 240
-EMBEDDING, FILTER_WIDTH, FILTERS, HIDDEN = 8, 5, 32, 24
+EMBEDDING, FILTER_WIDTH, FILTERS, CELLS, HIDDEN = 8, 5, 32, 14, 24
 
 # This byte never occurs in UTF-8.
 _PADDING = b"\xff"
 _CHUNKS_AT_ONCE = 32
 _BATCH_DOCUMENTS, _BATCH_CHUNKS = 24, 3
-_LEARNING_RATE, _WEIGHT_DECAY = 0.02, 1e-4
+_LEARNING_RATE, _WEIGHT_DECAY, _LEAST_DIFFICULTY = 0.005, 1e-4, 0.005
 
 
 def chunk_starts(length: int) -> np.ndarray:
@@ -47,7 +48,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityNetwork:
-    """The weights of the network: about 4,000 numbers."""
+    """The weights of the network: about 5,000 numbers."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -62,7 +63,7 @@ class QualityNetwork:
         weights = (
             random.normal(0, 0.5, (256, EMBEDDING)),
             random.normal(0, (FILTER_WIDTH * EMBEDDING) ** -0.5, (FILTER_WIDTH * EMBEDDING, FILTERS)),
-            random.normal(0, 0.5 * FILTERS**-0.5, (FILTERS, HIDDEN)),
+            random.normal(0, 0.5 * FILTERS**-0.5, (2 * FILTERS, HIDDEN)),
             np.zeros(HIDDEN),
             np.zeros(HIDDEN),
             np.array([np.log(prior / (1 - prior))]),
@@ -70,60 +71,72 @@ class QualityNetwork:
         return cls(*(array.astype(np.float32) for array in weights))
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
-        """Each filter's response, by position, chunk and filter."""
+        """Each filter's response, by cell, position in the cell, chunk and filter."""
         windows = self.embedding.take(sliding_window_view(chunks.T, FILTER_WIDTH, axis=0), axis=0)
-        return (windows.reshape(-1, len(self.filters)) @ self.filters).reshape(-1, len(chunks), FILTERS)
+        return (windows.reshape(-1, len(self.filters)) @ self.filters).reshape(CELLS, -1, len(chunks), FILTERS)
 
-    def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(pooled @ self.hidden + self.hidden_bias)
-        return hidden, hidden @ self.output + self.output_bias
+    def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features, hidden layer and log odds of each chunk."""
+        features = np.hstack([pooled.max(axis=0), np.abs(np.diff(pooled, axis=0)).sum(axis=0)])
+        hidden = np.maximum(features @ self.hidden + self.hidden_bias, 0)
+        return features, hidden, hidden @ self.output + self.output_bias
 
     def score(self, text: str | None) -> float:
         """The probability that a text is good. Every byte counts, and a null text is empty."""
         data = _padded_bytes(text)
         starts, total = chunk_starts(len(data)), 0.0
         for first in range(0, len(starts), _CHUNKS_AT_ONCE):
-            pooled = self._responses(_chunks(data, starts[first : first + _CHUNKS_AT_ONCE])).max(axis=0)
-            total += float(self._head(pooled)[1].sum())
+            pooled = self._responses(_chunks(data, starts[first : first + _CHUNKS_AT_ONCE])).max(axis=1)
+            total += float(self._head(pooled)[-1].sum())
         return float(_sigmoid(total / len(starts)))
 
-    def gradients(self, documents: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean log loss. ``documents`` holds bytes by document, chunk and position."""
+    def gradients(self, documents: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The gradient of the mean log loss, and each document's error. Bytes come by document, chunk and position."""
         chunks = documents.reshape(-1, CHUNK_BYTES)
         responses = self._responses(chunks)
-        peaks, pooled = responses.argmax(axis=0), responses.max(axis=0)
-        hidden, log_odds = self._head(pooled)
+        peaks, pooled = responses.argmax(axis=1), responses.max(axis=1)
+        features, hidden, log_odds = self._head(pooled)
         errors = _sigmoid(log_odds.reshape(len(labels), -1).mean(axis=1)) - labels
 
         d_log_odds = np.repeat(errors, documents.shape[1]) / len(chunks)
-        d_hidden = np.outer(d_log_odds, self.output) * (1 - hidden**2)
-        d_pooled = d_hidden @ self.hidden.T
-        # Only the window at which a filter peaked has any effect.
-        peak_bytes = chunks[np.arange(len(chunks))[:, None, None], peaks[:, :, None] + np.arange(FILTER_WIDTH)]
-        peak_windows = self.embedding[peak_bytes].reshape(len(chunks), FILTERS, -1)
-        d_windows = (d_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
+        d_hidden = np.outer(d_log_odds, self.output) * (hidden > 0)
+        d_peak, d_change = np.hsplit(d_hidden @ self.hidden.T, 2)
+        rises = np.pad(np.sign(np.diff(pooled, axis=0)), [(1, 1), (0, 0), (0, 0)])
+        is_highest = np.arange(CELLS)[:, None, None] == pooled.argmax(axis=0)
+        d_pooled = (is_highest * d_peak - np.diff(rises, axis=0) * d_change).ravel()
+        # Only the window at which a filter peaked has any effect. Sum those up by offset, byte value and filter.
+        starts = peaks + np.arange(CELLS)[:, None, None] * responses.shape[1] + np.arange(len(chunks))[:, None] * CHUNK_BYTES
+        places = ((chunks.take(starts + offset) * np.int64(FILTERS) + np.arange(FILTERS)) for offset in range(FILTER_WIDTH))
+        d_taps = np.stack([np.bincount(place.ravel(), d_pooled, 256 * FILTERS).reshape(256, -1) for place in places])
         return {
-            "embedding": np.column_stack([np.bincount(peak_bytes.ravel(), column, 256) for column in d_windows.T]),
-            "filters": np.einsum("cfw,cf->wf", peak_windows, d_pooled),
-            "hidden": pooled.T @ d_hidden,
+            "embedding": (d_taps @ self.filters.reshape(FILTER_WIDTH, EMBEDDING, FILTERS).mT).sum(axis=0),
+            "filters": (self.embedding.T @ d_taps).reshape(self.filters.shape),
+            "hidden": features.T @ d_hidden,
             "hidden_bias": d_hidden.sum(axis=0),
             "output": hidden.T @ d_log_odds,
             "output_bias": d_log_odds.sum(keepdims=True),
-        }
+        }, errors
 
 
 def fit_network(documents: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> QualityNetwork:
-    """Train with Adam on random chunks of random documents, at a learning rate that falls to 0."""
+    """Train with Adam on random chunks, at a learning rate that falls to 0.
+
+    Documents are drawn more often the worse they were last scored, so that rare kinds of junk are learned too.
+    """
     random = np.random.default_rng(seed)
     network = QualityNetwork.initial(random, prior=(labels.sum() + 1) / (len(labels) + 2))
     if len(set(labels.tolist())) < 2:
         return network
     means, squares = ({name: np.zeros_like(weights) for name, weights in vars(network).items()} for _ in range(2))
+    least_difficulty = _LEAST_DIFFICULTY / np.where(labels == 1, labels.mean(), 1 - labels.mean())
+    difficulty = 10 * least_difficulty.astype(float)
     for step in range(1, steps + 1):
-        rows = random.integers(len(labels), size=_BATCH_DOCUMENTS)
+        rows = random.choice(len(labels), _BATCH_DOCUMENTS, p=difficulty / difficulty.sum())
         chunks = random.integers(documents.shape[1], size=(_BATCH_DOCUMENTS, _BATCH_CHUNKS))
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in network.gradients(documents[rows[:, None], chunks], labels[rows]).items():
+        gradients, errors = network.gradients(documents[rows[:, None], chunks], labels[rows])
+        difficulty[rows] = np.abs(errors) + least_difficulty[rows]
+        for name, gradient in gradients.items():
             weights = getattr(network, name)
             gradient = gradient + _WEIGHT_DECAY * weights
             means[name] += 0.1 * (gradient - means[name])
