@@ -1,66 +1,30 @@
-"""Score documents for toxicity after undoing their disguises.
-
-A few words make a document toxic, however long it is. So the model is a learned list of markers, whole words and
-stems, and each marker that the restored text holds is an independent chance of its being toxic (a noisy OR).
-"""
+"""Score documents for toxicity: undo their disguises, then look the restored words up in a learned lexicon."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votemart.llm.deobfuscation import Decoder, train_language_model
+from votemart.llm.lexicon import Lexicon, fit_lexicon, markers_of, words_of
 from votemart.llm.training import labelled_sample
 from votemart.session import materialize_measured
 
-MIN_STEM, MAX_STEM, MAX_WORD = 4, 10, 40
-
 # A candidate's documents must be exp(MIN_EVIDENCE) times likelier if it is a marker than if it is an ordinary word.
-MIN_EVIDENCE = 7.0
-MAX_CANDIDATES, CANDIDATES_PER_DOCUMENT = 50_000, 64
-
-# How much more rarely than others a document with a marker is taken to be clean.
-_MARKER_LEAK = 0.03
-_FITTING_ROUNDS = 50
-_TEXTS_PER_COUNT = 1_000
-_WORD = re.compile(r"[^\W\d_]+")
-
-
-def _markers_of(word: str) -> list[str]:
-    """A word's stems, and the word itself with a space after it."""
-    return [*(word[:end] for end in range(MIN_STEM, min(len(word), MAX_STEM) + 1)), (word + " ")[:MAX_WORD]]
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Markers with their weights, and the chance that a text without any of them is toxic."""
-
-    weights: Mapping[str, float]
-    background: float = 0.0
+MIN_EVIDENCE = 6.0
+MAX_CANDIDATES, WORDS_PER_DOCUMENT = 50_000, 32
 
-    @cached_property
-    def _beginnings(self) -> frozenset[str]:
-        return frozenset(marker[:MIN_STEM].rstrip() for marker in self.weights)
-
-    def find(self, restored: str) -> list[str]:
-        """The markers that a text holds, heaviest first."""
-        beginnings = self._beginnings
-        words = [word for word in set(_WORD.findall(restored)) if word[:MIN_STEM] in beginnings]
-        found = {marker for word in words for marker in _markers_of(word) if marker in self.weights}
-        return sorted(found, key=lambda marker: (-self.weights[marker], marker))
-
-    def score(self, markers: Iterable[str]) -> float:
-        """The chance that a text with these markers is toxic."""
-        return 1 - (1 - self.background) * math.prod(1 - self.weights[marker] for marker in markers)
+# A document with a marker is taken to be clean this many times as often as any document.
+_MARKER_LEAK = 0.2
+_TEXTS_PER_COUNT = 500
+_COUNTS = pa.schema({"marker": pa.string(), "holders": pa.int64(), "toxic": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -76,60 +40,11 @@ def _count_markers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for start in range(0, len(batch), _TEXTS_PER_COUNT):
             holders, toxic = Counter(), Counter()
             for row in batch.slice(start, _TEXTS_PER_COUNT).to_pylist():
-                markers = {marker for word in set(_WORD.findall(row["text"])) for marker in _markers_of(word)}
+                markers = set(chain.from_iterable(map(markers_of, words_of(row["text"]))))
                 holders.update(markers)
                 toxic.update(markers if row["label"] else ())
             columns = [list(holders), list(holders.values()), [toxic.get(marker, 0) for marker in holders]]
-            yield pa.record_batch(columns, pa.schema({"marker": pa.string(), "holders": pa.int64(), "toxic": pa.int64()}))
-
-
-def _distinct_markers(findings: Sequence[Sequence[str]], clean: Mapping[str, int]) -> dict[str, np.ndarray]:
-    """Each marker's toxic documents. Of markers that the sample cannot tell apart, the longest stem stays."""
-    documents = defaultdict(list)
-    for number, markers in enumerate(findings):
-        for marker in markers:
-            documents[marker].append(number)
-    by_preference = sorted(documents, key=lambda marker: (not marker.endswith(" "), len(marker), marker))
-    kept = {(clean[marker], *documents[marker]): marker for marker in by_preference}
-    return {marker: np.array(documents[marker]) for marker in sorted(kept.values())}
-
-
-def _cover(documents: Mapping[str, np.ndarray], clean: Mapping[str, int], toxic_count: int) -> list[str]:
-    """Choose markers greedily by weighted covering: a toxic document counts half as much each time it is explained.
-
-    The rare words of a family of near copies all look toxic. This takes only a few of them.
-    """
-    markers = list(documents)
-    sizes = np.array([len(documents[marker]) for marker in markers])
-    owners, held = np.repeat(np.arange(len(markers)), sizes), np.concatenate(list(documents.values()))
-    reliability = (sizes / (sizes + [clean[marker] for marker in markers])) ** 4
-    unexplained, chosen = np.ones(toxic_count), []
-    while (gains := np.bincount(owners, unexplained[held]) * reliability).max() >= 1:
-        best = gains.argmax()
-        chosen.append(markers[best])
-        unexplained[documents[markers[best]]] /= 2
-        reliability[best] = 0
-    return chosen
-
-
-def fit_lexicon(findings: Sequence[Sequence[str]], clean: Mapping[str, int], document_count: int) -> Lexicon:
-    """Fit a noisy OR by expectation maximisation.
-
-    ``findings`` lists the candidates in each toxic document, and ``clean`` counts each one's other documents.
-    """
-    documents = _distinct_markers(findings, clean)
-    weights = dict.fromkeys(_cover(documents, clean, len(findings)) if documents else [], 0.5)
-    background = 0.5
-    for _ in range(_FITTING_ROUNDS):
-        harmless = np.full(len(findings), 1 - background)
-        for marker, weight in weights.items():
-            harmless[documents[marker]] *= 1 - weight
-        credit = 1 / (1 - harmless)
-        background = (background * credit.sum() + 1) / (document_count + 2)
-        for marker, weight in weights.items():
-            weights[marker] = weight * credit[documents[marker]].sum() / (len(documents[marker]) + clean[marker])
-    shrunk = {marker: float(weight / (1 + 1 / len(documents[marker]))) for marker, weight in weights.items()}
-    return Lexicon(shrunk, float(background))
+            yield pa.record_batch(columns, _COUNTS)
 
 
 def _learn_lexicon(restored: DataFrame) -> Lexicon:
@@ -146,17 +61,20 @@ def _learn_lexicon(restored: DataFrame) -> Lexicon:
 
     @F.arrow_udf("array<string>")
     def strongest_in(texts: pa.Array) -> pa.Array:
-        found = [candidates.find(text.as_py())[:CANDIDATES_PER_DOCUMENT] for text in texts]
+        found = [[word for word, _ in candidates.find(text.as_py())[:WORDS_PER_DOCUMENT]] for text in texts]
         return pa.array(found, pa.list_(pa.string()))
 
-    findings = sorted(markers for (markers,) in sample.where("label = 1").select(strongest_in("text")).collect())
-    return fit_lexicon(findings, {row.marker: row.clean for row in rows}, document_count)
+    found = sorted(sample.select(strongest_in("text"), "label").collect())
+    counted = {row.marker: (row.toxic, row.clean) for row in rows}
+    return fit_lexicon([words for words, _ in found], [label for _, label in found], counted)
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, seed: int = 0) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, seed: int = 0
+) -> ToxicityModel:
     """Learn spelling from all of ``docs``, and markers from at most ``max_documents`` labelled ones.
 
-    ``labels`` has doc_id and label, where 1 marks a toxic document. Without any marker, every text gets the smoothed
+    ``labels`` has doc_id and label, where 1 marks a toxic document. Without any marker, every text gets about the
     share of toxic documents, 0.5 without labels.
     """
     decoder = Decoder(train_language_model(docs))
@@ -171,19 +89,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each row's ``score``, from 0 to 1, and the ``markers`` behind it, replacing columns of those names.
+    """Add each row's ``score``, from 0 to 1, and the ``toxic_words`` behind it, replacing columns of those names.
 
     The score depends on the whole text alone, so copies score alike. A null text scores as the empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("score double, markers array<string>")
+    @F.arrow_udf("score double, words array<string>")
     def judge(texts: pa.Array) -> pa.Array:
         decoder, lexicon = shared.value.decoder, shared.value.lexicon
         found = [lexicon.find(decoder.restore(text.as_py())) for text in texts]
-        columns = [pa.array(map(lexicon.score, found), pa.float64()), pa.array(found, pa.list_(pa.string()))]
-        return pa.StructArray.from_arrays(columns, ["score", "markers"])
+        words = pa.array([list(dict(entries)) for entries in found], pa.list_(pa.string()))
+        scores = pa.array(map(lexicon.score, found), pa.float64())
+        return pa.StructArray.from_arrays([scores, words], ["score", "words"])
 
     # Spark would otherwise decode each text again for a filter on the score.
     judged = docs.withColumn("score", judge.asNondeterministic()(F.col("text").cast("string")))
-    return judged.withColumns({"markers": F.col("score.markers"), "score": F.col("score.score")})
+    return judged.withColumns({"toxic_words": F.col("score.words"), "score": F.col("score.score")})
