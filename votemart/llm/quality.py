@@ -105,17 +105,19 @@ class QualityNetwork:
         is_highest = np.arange(CELLS)[:, None, None] == pooled.argmax(axis=0)
         d_pooled = (is_highest * d_peak - np.diff(rises, axis=0) * d_change).ravel()
         # Only the window at which a filter peaked has any effect. Sum those up by offset, byte value and filter.
-        starts = peaks + np.arange(CELLS)[:, None, None] * responses.shape[1] + np.arange(len(chunks))[:, None] * CHUNK_BYTES
-        places = ((chunks.take(starts + offset) * np.int64(FILTERS) + np.arange(FILTERS)) for offset in range(FILTER_WIDTH))
+        cell_starts = np.arange(CELLS)[:, None, None] * responses.shape[1]
+        starts = np.arange(len(chunks))[:, None] * CHUNK_BYTES + cell_starts + peaks
+        places = (chunks.take(starts + tap) * np.int64(FILTERS) + np.arange(FILTERS) for tap in range(FILTER_WIDTH))
         d_taps = np.stack([np.bincount(place.ravel(), d_pooled, 256 * FILTERS).reshape(256, -1) for place in places])
-        return {
+        gradients = {
             "embedding": (d_taps @ self.filters.reshape(FILTER_WIDTH, EMBEDDING, FILTERS).mT).sum(axis=0),
             "filters": (self.embedding.T @ d_taps).reshape(self.filters.shape),
             "hidden": features.T @ d_hidden,
             "hidden_bias": d_hidden.sum(axis=0),
             "output": hidden.T @ d_log_odds,
             "output_bias": d_log_odds.sum(keepdims=True),
-        }, errors
+        }
+        return gradients, errors
 
 
 def fit_network(documents: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> QualityNetwork:

@@ -37,14 +37,10 @@ def quantise(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
     usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    vectors = usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(scaled, _floor).alias("vector"))
+    vectors = usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(scaled, F.floor).alias("vector"))
     return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _floor(component: Column) -> Column:
-    return F.floor(component)
-
-
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows, cut or padded with zeros to ``width``."""
     lists = vectors.combine_chunks()
@@ -78,7 +74,9 @@ def _each_of(first: int, last: int) -> Column:
     return F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, components_per_task: int = COMPONENTS_PER_TASK) -> DataFrame:
+def top_k(
+    queries: DataFrame, vectors: DataFrame, k: int = 10, components_per_task: int = COMPONENTS_PER_TASK
+) -> DataFrame:
     """Each query's ``k`` highest inner products with vectors of other ids: query_id, rank, vec_id and score.
 
     Both inputs are as ``quantise`` returns them. Ties go to the smaller ``vec_id``. A query with fewer than ``k``
