@@ -157,9 +157,9 @@ def _imports(pick: random.Random) -> dict[str, list]:
 
 def _category_requests(pick: random.Random) -> list[tuple]:
     names = [*(f"c{number}" for number in range(110)), " c>1 ", "", None, "😀" * 100, "😀" * 101, *["new"] * 25]
-    ids = [*range(200, 250), 0, -9, UNKNOWN]
+    ids, stored = [*range(200, 250), 0, -9, UNKNOWN], [None, 12, 126]
     lines = [
-        (line, pick.choice([None, pick.choice(ids), pick.choice(ids)]), pick.choice(names), pick.choice([None, 12, 126, *pick.sample(ids, 5)]))
+        (line, pick.choice([None, *pick.sample(ids, 2)]), pick.choice(names), pick.choice(stored + pick.sample(ids, 5)))
         for line in range(-5, 150)
     ]
     # A branch twelve deep, a line that is its own parent, and two that name each other.

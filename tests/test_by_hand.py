@@ -6,7 +6,19 @@ from decimal import Decimal
 import pytest
 
 from tests.building import LATER, NOON, edit, image, rows_of, small_gallery, users, votes, write_tables
-from votemart.plans import audience, changes, estimates, hierarchy, metrics, moves, periodic, quality, rankings, tags, trends
+from votemart.plans import (
+    audience,
+    changes,
+    estimates,
+    hierarchy,
+    metrics,
+    moves,
+    periodic,
+    quality,
+    rankings,
+    tags,
+    trends,
+)
 
 TICK, HOUR, DAY = timedelta(microseconds=1), timedelta(hours=1), timedelta(days=1)
 THIRD = Decimal("33.33")
@@ -27,7 +39,9 @@ def gallery(tmp_path_factory):
             (2, "INSERT", 20, 7, 1, LATER + HOUR, LATER + HOUR),
             *[(3, "DELETE", 20, 8, -1, NOON, LATER + 2 * HOUR)] * 2,
         ],
-        catalog_edits=[edit(1, "move_image", 20, 3, LATER + HOUR), edit(2, "delete_image", 30), edit(3, "delete_category", 4)],
+        catalog_edits=[
+            edit(1, "move_image", 20, 3, LATER + HOUR), edit(2, "delete_image", 30), edit(3, "delete_category", 4)
+        ],
         periodic_deltas=[
             bucket(1, 3, month=3),
             bucket(2, 3, month=3),
@@ -62,7 +76,7 @@ def test_a_tied_week_has_two_winners(spark, seasons):
 
 def test_empty_quarters_have_rows_but_no_score_and_give_no_growth(spark, seasons):
     land = trends.quarterly_engagement_trend(spark, seasons).where("category_id = 1")
-    assert rows_of(land, "year", "quarter", "total_votes", "score", "prev_quarter_votes", "prev_year_votes", "growth") == [
+    assert rows_of(land.drop("category_id", "positive_votes", "negative_votes")) == [
         (2024, 1, 1, 100, None, None, None),
         (2024, 2, 0, None, 1, None, -1.0),
         (2024, 3, 0, None, 0, None, None),
@@ -90,7 +104,9 @@ def test_the_morning_ends_with_the_eleventh_hour(spark, seasons):
 
 
 def test_a_heatmap_has_all_cells_and_sunday_is_seven(spark, seasons):
-    sea = rows_of(trends.weekday_hour_heatmap(spark, seasons).where("root_id = 2"), "day_of_week", "hour", "total_votes")
+    sea = rows_of(
+        trends.weekday_hour_heatmap(spark, seasons).where("root_id = 2"), "day_of_week", "hour", "total_votes"
+    )
     assert sea == [(day, hour, int((day, hour) == (7, 11))) for day in range(1, 8) for hour in range(24)]
 
 
@@ -139,7 +155,7 @@ def test_the_median_of_two_scores_is_the_lower(spark, gallery):
 
 def test_subtrees_and_lookups(spark, gallery):
     summary = hierarchy.category_subtree_summary(spark, gallery)
-    assert rows_of(summary, "category_id", "subtree_categories", "height", "own_votes", "subtree_votes", "parent_share") == [
+    assert rows_of(summary.drop("own_images", "subtree_images")) == [
         (1, 4, 2, 0, 5, None),
         (2, 3, 1, 0, 5, 1.0),
         (3, 1, 0, 3, 3, 0.6),
@@ -180,9 +196,13 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_sitting(spark, make_input
 
 
 def test_the_first_week_ends_after_exactly_168_hours(spark, make_input):
-    cast = votes((1, 1, -1, NOON - TICK), (1, 2, 1, NOON), (1, 3, 1, NOON + 168 * HOUR - TICK), (1, 4, -1, NOON + 168 * HOUR))
+    cast = votes(
+        (1, 1, -1, NOON - TICK), (1, 2, 1, NOON), (1, 3, 1, NOON + 168 * HOUR - TICK), (1, 4, -1, NOON + 168 * HOUR)
+    )
     source = make_input(images=[{"id": 1, "uploaded_at": NOON}, {"id": 2, "uploaded_at": NOON}, {"id": 3}], votes=cast)
-    assert rows_of(audience.image_early_reception(spark, source)) == [(1, NOON, 2, 1, 100, -100), (2, None, 0, 0, None, None)]
+    assert rows_of(audience.image_early_reception(spark, source)) == [
+        (1, NOON, 2, 1, 100, -100), (2, None, 0, 0, None, None)
+    ]
 
 
 def test_a_user_who_upvotes_nobody_passes_their_reputation_to_everyone(spark, make_input):

@@ -90,8 +90,10 @@ def test_catching_up_applies_edits_in_order_and_sets_aside_what_names_nothing(sp
     edits = [edit(seq, *request) for seq, request in enumerate(requests)]
     source = make_input(**small_gallery(), vote_changes=log, catalog_edits=edits)
 
-    assert rows_of(catch_up.mart_catch_up(spark, source, mart_dir), "level", "id", "month", "positive_votes", "negative_votes") == [
-        *(("category", 1, None, 1, 2), ("category", 4, None, 1, 2), ("image", 10, None, 1, 1), ("image", 20, None, 0, 1)),
+    caught_up = catch_up.mart_catch_up(spark, source, mart_dir)
+    assert rows_of(caught_up, "level", "id", "month", "positive_votes", "negative_votes") == [
+        *(("category", 1, None, 1, 2), ("category", 4, None, 1, 2)),
+        *(("image", 10, None, 1, 1), ("image", 20, None, 0, 1)),
         *(("month", 1, 3, 1, 1), ("month", 1, 10, 0, 1), ("month", 4, 3, 1, 1), ("month", 4, 10, 0, 1)),
         ("tag", 1, None, 1, 2),
     ]

@@ -102,6 +102,8 @@ def test_a_row_count_bounds_nested_fields_but_not_text(events):
 
 
 def test_the_pairs_of_one_prolific_voter_are_spread_over_all_tasks(events):
-    sides = [events.sparkSession.range(1_000).selectExpr("0 AS user_id", "1000 AS width", f"id AS {side}") for side in "ab"]
+    sides = [
+        events.sparkSession.range(1_000).selectExpr("0 AS user_id", "1000 AS width", f"id AS {side}") for side in "ab"
+    ]
     pairs = tiled_join(*sides, "user_id", ("a", "b"))
     assert pairs.count() == 1_000**2 and largest_share(pairs) < 0.3

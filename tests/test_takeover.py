@@ -17,8 +17,12 @@ def test_metric_tables_take_their_defaults_and_are_checked_against_the_votes(spa
     fish, march = {"total_votes": 2, "negative_votes": 2, "score": -100}, {"year": 2025, "month": 3}
     # Made-up exports, with one deliberately corrupted line.
     exports = {
-        "image_metrics": [{"image_id": 20, **fish}, {"image_id": 30}, {"image_id": 404}, {"image_id": 10, "score": None}],
-        "category_metrics": [{"category_id": 3}, {"category_id": 4, **fish, "score": 7}, *[{"category_id": 1}] * 2, "{"],
+        "image_metrics": [
+            {"image_id": 20, **fish}, {"image_id": 30}, {"image_id": 404}, {"image_id": 10, "score": None}
+        ],
+        "category_metrics": [
+            {"category_id": 3}, {"category_id": 4, **fish, "score": 7}, *[{"category_id": 1}] * 2, "{"
+        ],
         "category_metrics_periodic": [
             {"category_id": 4, **march, **fish},
             {"category_id": 3, **march, "score": None},
@@ -63,7 +67,8 @@ def test_one_metric_table_loads_from_a_csv_file_without_its_measures(spark, make
 
 def test_image_corrections_reach_each_ancestor_once_and_can_follow_a_rebuild(spark, make_input, mart_dir, tmp_path):
     source, folder = make_input(**small_gallery()), str(tmp_path / "corrections")
-    frame(spark, IMAGE_CORRECTIONS.ddl, [*[(1, 10, -2, 30, None)] * 2, (2, 30, 5, 5, 0), (3, None, 1, 1, 1)]).write.parquet(folder)
+    corrections = [*[(1, 10, -2, 30, None)] * 2, (2, 30, 5, 5, 0), (3, None, 1, 1, 1)]
+    frame(spark, IMAGE_CORRECTIONS.ddl, corrections).write.parquet(folder)
     above = (3, 32, 3, Decimal("966.67"), RUN_TIME)
     corrected = [(1, *above), (2, *above), (3, 1, 32, 1, None, RUN_TIME), (4, 2, 0, 2, -100, SNAPSHOT_TIME)]
     for is_rebuilt in (True, False, True):

@@ -140,7 +140,9 @@ def check_edits(edits: DataFrame, read: ReadTable) -> DataFrame:
     reason = F.when(F.col("subject").isNull(), "unsupported_kind")
     for role in ("subject", "target"):
         lives = lifetimes.toDF(role, f"{role}_until")
-        judged = join_dimension(judged, lives, role, spread_by="seq", how="left", dimension_rows=count, distributed_like=requests)
+        judged = join_dimension(
+            judged, lives, role, spread_by="seq", how="left", dimension_rows=count, distributed_like=requests
+        )
         exists = F.coalesce(F.col("seq") <= F.col(f"{role}_until"), F.lit(False))
         reason = reason.when(F.col(role).isNotNull() & ~exists, f"unknown_{role}")
     return judged.select(*edits.columns, reason.alias("reason"))

@@ -101,8 +101,8 @@ def _replay_groups(lines: DataFrame) -> DataFrame:
     edges = join_dimension(mentions, firsts, "claim", spread_by="line_no").selectExpr("line_no AS high", "low")
     groups = connected_components(edges.where("high > low")).toDF("line_no", "group")
     grouped = lines.join(groups, "line_no", "left").withColumn("group", F.coalesce("group", "line_no"))
-    ordered = grouped.select("group", "line_no", "claims", "need").repartition("group").sortWithinPartitions("group", "line_no")
-    return ordered.mapInPandas(replay, "line_no bigint")
+    ordered = grouped.repartition("group").sortWithinPartitions("group", "line_no")
+    return ordered.select("group", "line_no", "claims", "need").mapInPandas(replay, "line_no bigint")
 
 
 def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str], parent: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ TILE_SIDE = 128
 
 
 def tiled_join(left: DataFrame, right: DataFrame, group: str, members: tuple[str, str]) -> DataFrame:
-    """Join on ``group``, with each group cut into tiles that are spread over all tasks. Both sides give its ``width``."""
+    """Join on ``group``, whose ``width`` both sides give. Each group is cut into tiles that go to different tasks."""
     bands, tasks = F.ceil(F.col("width") / TILE_SIDE), shuffle_partitions(left.sparkSession)
     tile, any_band = [group, "row", "column"], F.explode(F.sequence(F.lit(0).cast("bigint"), bands - 1))
     rows = left.select("*", F.pmod(F.xxhash64(members[0]), bands).alias("row"), any_band.alias("column"))

@@ -105,12 +105,14 @@ def _daily_voters(dated: DataFrame, image_tags: DataFrame) -> DataFrame:
     user's other votes of that day count only for the tags that the anchor lacks.
     """
     day = ["user_id", "vote_date"]
-    on_tagged = join_dimension(dated.select("image_id", *day), image_widths(image_tags), "image_id", spread_by="user_id")
-    anchors = materialize(on_tagged.groupBy(*day).agg(F.max_by("image_id", "width").alias("anchor"), F.count("*").alias("votes")))
+    votes = dated.select("image_id", *day)
+    widest = (F.max_by("image_id", "width").alias("anchor"), F.count("*").alias("votes"))
+    on_tagged = join_dimension(votes, image_widths(image_tags), "image_id", spread_by="user_id")
+    anchors = materialize(on_tagged.groupBy(*day).agg(*widest))
     per_anchor = anchors.groupBy(F.col("anchor").alias("image_id"), "vote_date").agg(F.count("*").alias("voters"))
     covered = join_dimension(image_tags, per_anchor, "image_id", spread_by="tag_id").drop("image_id")
 
-    busy = join_dimension(dated.select("image_id", *day), anchors.where("votes > 1"), day, spread_by="image_id")
+    busy = join_dimension(votes, anchors.where("votes > 1"), day, spread_by="image_id")
     others = materialize(busy.where("image_id != anchor"))
     tagged = materialize(join_dimension(others, image_tags, "image_id", spread_by="user_id"))
     of_anchor = image_tags.withColumnRenamed("image_id", "anchor")

@@ -41,7 +41,8 @@ def _add_counters(release: Release, table: str, deltas: DataFrame, *key: str) ->
 
 
 def _begin_tag_stats(release: Release) -> None:
-    release.write(_TAGGED_IMAGES, layers.image_metrics_of(release).select("image_id", *COUNTERS), layers.by_image(release))
+    per_image = layers.image_metrics_of(release).select("image_id", *COUNTERS)
+    release.write(_TAGGED_IMAGES, per_image, layers.by_image(release))
     tagging = (release.read(name) for name in ("tags", "image_tags", "images"))
     totals = tags.tag_totals(*tagging, metrics.scored(release.read(_TAGGED_IMAGES), "image_id"))
     release.write(LIVE_TAG_STATS, totals.drop("tag_name"))
@@ -71,7 +72,8 @@ def _begin_leaders(release: Release) -> None:
 
 
 def _advance_leaders(release: Release, tallies: DataFrame) -> None:
-    _add_counters(release, _ROOT_WEEKS, _root_weeks(release, tallies, layers.images_of_batch(release, tallies)), *_ROOT_WEEK)
+    weeks = _root_weeks(release, tallies, layers.images_of_batch(release, tallies))
+    _add_counters(release, _ROOT_WEEKS, weeks, *_ROOT_WEEK)
     release.write(WEEKLY_LEADERS, trends.weekly_leaders(release.read(_ROOT_WEEKS)))
 
 

@@ -70,7 +70,7 @@ IMAGE_IMPORT = sql.query(
 CATEGORY_IMPORT = sql.query(
     """lines AS MATERIALIZED (
         SELECT *, row_number() OVER (ORDER BY line_no) AS step, ['n' || name, 'i' || id] AS claims,
-            coalesce(parent_id IS NULL OR parent_id = id OR parent_id IN (SELECT id FROM categories), false) AS has_parent,
+            parent_id IS NULL OR parent_id = id OR parent_id IN (SELECT id FROM categories) AS has_parent,
             CASE WHEN name IS NULL THEN 'missing_value' WHEN length(name) > 100 THEN 'too_long'
                 WHEN name IN (SELECT name FROM categories) OR id IN (SELECT id FROM categories) THEN 'duplicate'
             END AS fault

@@ -86,7 +86,8 @@ def snapshot_votes(votes: DataFrame) -> DataFrame:
 
 def by_image(tables: Tables, *then_by: str) -> Layout:
     """Partitions by a hash of the image, as many as the session has shuffle partitions, with sorted files."""
-    return Layout({"image_bucket": f"pmod(xxhash64(image_id), {shuffle_partitions(tables.spark)})"}, ["image_id", *then_by])
+    bucket = f"pmod(xxhash64(image_id), {shuffle_partitions(tables.spark)})"
+    return Layout({"image_bucket": bucket}, ["image_id", *then_by])
 
 
 def live_votes(tables: Tables, among: KeySet | None = None) -> DataFrame:
@@ -291,7 +292,8 @@ def apply_to_layers(
     if PERIODIC in layers and release.holds(MONTHLY_VOTES):
         release.write(MONTHLY_VOTES, add_up(release.read(MONTHLY_VOTES).unionByName(_months(tallies)), "year", "month"))
     if CATEGORY_METRICS in layers:
-        add_to_layer(release, CATEGORY_METRICS, metrics.category_totals(per_image, images, hierarchy_of(release.before)))
+        per_category = metrics.category_totals(per_image, images, hierarchy_of(release.before))
+        add_to_layer(release, CATEGORY_METRICS, per_category)
 
 
 def write_votes(release: Release, votes: DataFrame) -> None:

@@ -38,7 +38,8 @@ def _final_moves(tables: Tables, table: str) -> DataFrame:
 def move_categories(release: Release, edits: DataFrame) -> None:
     """Give each category the parent of its last valid move. The closure and the layers are left to the caller."""
     categories = release.before.read("categories")
-    release.write("categories", catalog.apply_moves(categories, catalog.final_moves(edits, "categories", categories), "parent_id"))
+    targets = catalog.final_moves(edits, "categories", categories)
+    release.write("categories", catalog.apply_moves(categories, targets, "parent_id"))
 
 
 def move_images(release: Release, edits: DataFrame, kept: Collection[str], run_time: datetime) -> dict[str, DataFrame]:

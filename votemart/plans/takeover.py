@@ -45,7 +45,8 @@ def _all_levels(image: DataFrame, category: DataFrame, buckets: DataFrame) -> Da
 
 
 def _recount(tables: Tables) -> DataFrame:
-    tallies, images, hierarchy = vote_tallies(layers.live_votes(tables)), tables.read("images"), layers.hierarchy_of(tables)
+    tallies = vote_tallies(layers.live_votes(tables))
+    images, hierarchy = tables.read("images"), layers.hierarchy_of(tables)
     per_image = materialize(add_up(tallies, "image_id"))
     return _all_levels(
         metrics.scored(per_image, "image_id"),

@@ -160,7 +160,9 @@ IMAGE_UPLOADS = Table(
     max_length={**IMAGES.max_length, "tag_names": TAGS.max_length["name"]},
     foreign_keys=IMAGES.foreign_keys,
 )
-CATEGORY_REQUESTS = Table("category_requests", "line_no bigint, id bigint, name string, parent_id bigint", key=("line_no",))
+CATEGORY_REQUESTS = Table(
+    "category_requests", "line_no bigint, id bigint, name string, parent_id bigint", key=("line_no",)
+)
 
 FEEDS = (VOTE_CHANGES, VOTE_COMMANDS, PERIODIC_DELTAS, CATALOG_EDITS, USER_SIGNUPS, IMAGE_UPLOADS, CATEGORY_REQUESTS)
 

@@ -48,11 +48,13 @@ class ParquetTable:
         """Write ``rows`` to a new folder of the table ``name``."""
         folder, partitions, written = f"{name}/{uuid.uuid4().hex}", list(layout.partition_by), Observation()
         placed = rows.withColumns({column: F.expr(value) for column, value in layout.partition_by.items()})
-        placed = (placed.hint("rebalance", *partitions) if partitions else placed).observe(written, F.count("*").alias("rows"))
+        if partitions:
+            placed = placed.hint("rebalance", *partitions)
+        placed = placed.observe(written, F.count("*").alias("rows"))
         if layout.sort_by:
             placed = placed.sortWithinPartitions(*partitions, *layout.sort_by)
-        writer = placed.write.partitionBy(*partitions).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(f"{root}/{folder}")
+        writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(*partitions).parquet(f"{root}/{folder}")
         folders = [folder] if written.get["rows"] else []
         if partitions:
             entries = Folder(rows.sparkSession, f"{root}/{folder}").names()
