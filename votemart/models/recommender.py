@@ -25,8 +25,9 @@ from votemart.session import materialize, materialize_counted, materialize_measu
 HALF_LIFE_DAYS = 60
 FRESH_HEAT = 1_000_000
 
-# The overall trend weighs as much as this many of the user's own upvotes.
-TREND_WEIGHT = 30
+# The overall trend weighs as much as this many of the user's own upvotes. This and the half-life gave the most hits in
+# the six months before the default cutoff, when trained on the votes before those.
+TREND_WEIGHT = 100
 
 # One task lists at most this many places of a shelf for one user.
 PLACES_PER_TASK = 100_000
