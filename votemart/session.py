@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -57,7 +59,8 @@ def expose_package(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach and which outlives them.
 
-    Only a session that runs on one machine may leave the setting out.
+    Only a session that runs on one machine may leave the setting out. It then gets a temporary folder, which
+    lasts as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -65,6 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _runs_on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="votemart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
