@@ -62,7 +62,9 @@ def test_every_stage_takes_null_repeated_and_very_long_rows(spark, tmp_path, nam
     folder = write_corpus(tmp_path, texts, labels=[(None, 1, 1), (1, None, None)], items=[None, ""])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     result = rows_of(stage(spark, docs, folder), *docs.columns)
-    assert set(result) <= set(rows_of(docs)) and result if name == "source_mixing" else result == rows_of(docs)
+    assert result and set(result) <= set(rows_of(docs))
+    if name != "source_mixing":
+        assert result == rows_of(docs)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
