@@ -29,11 +29,16 @@ def test_changes_may_arrive_in_any_order_and_any_number_of_times(large_spark, od
         (changes.image_metrics_incremental, changes_sql.IMAGE_METRICS_INCREMENTAL),
         (changes.category_metrics_incremental, changes_sql.CATEGORY_METRICS_INCREMENTAL),
         (changes.periodic_incremental, changes_sql.PERIODIC_INCREMENTAL),
-        (changes.votes_merge_changes, changes_sql.VOTES_MERGE_CHANGES),
     ):
         assert_matches(job(spark, odd_dir, mart_dir, batches=1).toArrow(), statement, odd_dir)
     assert Mart(spark, odd_dir, mart_dir).release_no == mart.release_no
 
+    # The first merge folds the appended outcomes into the votes, and the second has nothing to do.
+    for _ in range(2):
+        merged = changes.votes_merge_changes(spark, odd_dir, mart_dir)
+        assert_matches(merged.toArrow(), changes_sql.VOTES_MERGE_CHANGES, odd_dir)
+        assert Mart(spark, odd_dir, mart_dir).release_no == mart.release_no + 1
+
 
 def test_no_vote_is_read_after_the_start(spark, make_input, mart_dir):
     gallery = small_gallery()
