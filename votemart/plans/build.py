@@ -12,7 +12,7 @@ from votemart.defaults import RUN_TIME, SNAPSHOT_TIME
 from votemart.functions.scoring import MEASURES, WIDE_SCORE_TYPE
 from votemart.operators import constraints, metrics
 from votemart.operators.frames import labelled
-from votemart.operators.tallies import tallies_after
+from votemart.operators.tallies import add_up, tallies_after
 from votemart.plans import layers
 from votemart.plans.layers import CATEGORY_METRICS, IMAGE_METRICS, PERIODIC
 from votemart.plans.tags import TAG_STATS, write_tag_stats
@@ -78,7 +78,7 @@ def rebuild_after_failure(spark: SparkSession, input_dir: str, *, run_time: date
     """
     mart = Mart(spark, input_dir)
     layers.ensure_layers(mart, (IMAGE_METRICS, CATEGORY_METRICS), SNAPSHOT_TIME)
-    tallies = tallies_after(mart.read("votes"), layers.pending_changes(mart))
+    per_image = add_up(tallies_after(mart.read("votes"), layers.pending_changes(mart)), "image_id")
 
     def published() -> DataFrame:
         reader = Mart(spark, input_dir, mart.folder)
@@ -89,13 +89,13 @@ def rebuild_after_failure(spark: SparkSession, input_dir: str, *, run_time: date
     phases = {"before": published()}
 
     stopped = mart.release()
-    layers.build_layers(stopped, [IMAGE_METRICS], run_time, tallies)
+    layers.build_layers(stopped, [IMAGE_METRICS], run_time, per_image)
     written = stopped.rows_written(IMAGE_METRICS)
     log.info("stopping a rebuild that has written %d image rows", written)
     phases["after_failure"] = published()
 
     with Mart(spark, input_dir, mart.folder).release() as restarted:
-        layers.build_layers(restarted, (IMAGE_METRICS, CATEGORY_METRICS), run_time, tallies)
+        layers.build_layers(restarted, (IMAGE_METRICS, CATEGORY_METRICS), run_time, per_image)
     phases["after_restart"] = published()
     return labelled("phase", phases)
 

@@ -211,24 +211,29 @@ def write_layer(release: Release, layer: str, rows: DataFrame) -> None:
         release.forget(APPLIED_IMAGE_CORRECTIONS)
 
 
-def build_layers(release: Release, layers: Collection[str], as_of: datetime, tallies: DataFrame | None = None) -> None:
-    """Replace ``layers`` with what the live votes give. Given ``tallies``, the image metrics count those instead."""
+def build_layers(
+    release: Release, layers: Collection[str], as_of: datetime, per_image: DataFrame | None = None
+) -> None:
+    """Replace ``layers`` with what the live votes give. Given totals ``per_image``, the all-time ones take those."""
     if IMAGE_METRICS in layers:
-        totals = add_up(vote_tallies(live_votes(release)) if tallies is None else tallies, "image_id")
+        totals = add_up(vote_tallies(live_votes(release)), "image_id") if per_image is None else per_image
         write_layer(release, IMAGE_METRICS, metrics.as_built(totals.where(F.col("total_votes") > 0), "image_id", as_of))
     if CATEGORY_METRICS in layers or PERIODIC in layers:
-        regroup_layers(release, layers, as_of)
+        regroup_layers(release, layers, as_of, per_image)
 
 
-def regroup_layers(release: Release, layers: Collection[str], as_of: datetime) -> None:
-    """Replace the closure, and those of ``layers`` that depend on it. Categories are summed from image metrics."""
+def regroup_layers(
+    release: Release, layers: Collection[str], as_of: datetime, per_image: DataFrame | None = None
+) -> None:
+    """Replace the closure and those of ``layers`` that depend on it. Categories sum ``per_image`` or image metrics."""
     if PERIODIC in layers:
         release.write(MONTHLY_VOTES, _months(vote_tallies(live_votes(release))))
     hierarchy = refresh_hierarchy(release)
     if PERIODIC in layers:
         write_layer(release, PERIODIC, periodic_rows(release, hierarchy))
     if CATEGORY_METRICS in layers:
-        totals = metrics.category_totals(voted_images(release), release.read("images"), hierarchy)
+        per_image = voted_images(release) if per_image is None else per_image
+        totals = metrics.category_totals(per_image, release.read("images"), hierarchy).where(F.col("total_votes") > 0)
         write_layer(release, CATEGORY_METRICS, metrics.as_built(totals, "category_id", as_of))
 
 
