@@ -36,7 +36,7 @@ def test_every_short_history_in_every_order_of_arrival(spark, make_input, mart_d
     for batch in batches:
         apply_commands(mart, frame(spark, VOTE_COMMANDS.ddl, batch))
 
-    assert rows_of(mart.read("votes"), "image_id", "value", "voted_at", "seq") == expected
-    assert max(Counter(rows_of(mart.read("votes"), "id")).values()) == 1
+    assert rows_of(layers.live_votes(mart), "image_id", "value", "voted_at", "seq") == expected
+    assert max(Counter(rows_of(layers.live_votes(mart), "id")).values()) == 1
     counted = rows_of(mart.read(layers.IMAGE_METRICS), "image_id", "total_votes", "positive_votes", "negative_votes")
     assert [row for row in counted if any(row[1:])] == [(row[0], 1, row[1] == 1, row[1] == -1) for row in expected]
