@@ -201,7 +201,7 @@ def _indexes(benchmark: DataFrame, rule: MatchRule, passages_per_index: int) ->
             yield PassageIndex(*zip(*sorted(rows, key=lambda row: row.passage)), rule)
 
 
-def _leaks_in(index: Broadcast[PassageIndex], texts_per_search: int = 500) -> Column:
+def _leaks_in(index: Broadcast[PassageIndex], texts_per_search: int = 250) -> Column:
     @F.arrow_udf("array<struct<item_id: long, edits: long, start: long, end: long>>")
     def leaks(texts: pa.Array) -> pa.Array:
         parts = (texts.slice(start, texts_per_search).to_pylist() for start in range(0, len(texts), texts_per_search))

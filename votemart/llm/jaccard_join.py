@@ -36,6 +36,7 @@ SHINGLES_PER_TILE = 1 << 19
 
 # A document takes up at least this much of a tile, which bounds a tile's documents too.
 _MIN_WEIGHT = 256
+_TEXTS_AT_ONCE = 400
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -50,7 +51,13 @@ _PROFILE = pa.schema(
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each document, ascending and end to end, and how many each has."""
-    words = Words.of(pc.ascii_lower(block.texts))
+    starts = range(0, len(block.texts), _TEXTS_AT_ONCE)
+    hashes, sizes = zip(*(_sets_of(block.texts.slice(start, _TEXTS_AT_ONCE), width) for start in starts))
+    return np.concatenate(hashes), np.concatenate(sizes)
+
+
+def _sets_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.of(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     hashes, ends = words.window_hashes(width, counts, lanes=1).ravel(), np.cumsum(counts)
     for own in np.split(hashes, ends[:-1]):

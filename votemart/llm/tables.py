@@ -12,10 +12,23 @@ from pyspark.sql import functions as F
 from votemart.session import expose_package
 from votemart.sources.tables import table_path
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Scan one of the corpus tables."""
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for the operators. No result depends on this.
+
+    By default Spark hands Python up to 64 MB of text at once, and holds several copies of it outside the heap. Unless
+    the session has its own setting, that is lowered.
+    """
     expose_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Prepare the session, and scan one of the corpus tables."""
+    prepare_session(spark)
     return spark.read.parquet(table_path(input_dir, name))
 
 
