@@ -58,7 +58,7 @@ def test_divide_skip_finds_the_first_record_with_enough_overlap(records, data):
 
 @pytest.mark.parametrize(
     ("width", "similarity", "sizes"),
-    [(5, 0.8, {}), (4, 0.85, {"block_bytes": 30_000, "shingles_per_tile": 2_000})],
+    [(5, 0.8, {}), (4, 0.85, {"block_bytes": 30_000, "shingles_per_tile": 8_000})],
     ids=["one tile each", "many tiles"],
 )
 def test_groups_are_those_of_comparing_all_pairs(large_spark, width, similarity, sizes):

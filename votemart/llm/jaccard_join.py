@@ -8,7 +8,8 @@ lists. It is solved in three steps, none of which lists the pairs of a group.
 2. Each of the others joins the *bucket* of the smallest ``doc_id`` on each of those lists. Near copies agree on that
    id, so a document joins few buckets, and every linked pair shares one.
 3. DivideSkip searches each bucket, passing over documents that are connected already. A large bucket is cut into
-   tiles that all hold its most typical member; only documents that don't end up with that one visit the other tiles.
+   small parts that all hold its most typical member. Only the documents that don't end up connected with that one
+   then search the whole bucket, tile by tile.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from votemart.session import materialize, materialize_counted
 SHINGLES_PER_TILE = 1 << 19
 
 # A document takes up at least this much of a tile, which bounds a tile's documents too.
-_MIN_WEIGHT = 256
+_MIN_WEIGHT = 1_024
+_PARTS_PER_TILE = 8
 _TEXTS_AT_ONCE = 400
 _PROFILE = pa.schema(
     {
@@ -121,7 +123,7 @@ class _Search:
     def __init__(self, profiles: DataFrame, similarity: Fraction, shingles_per_tile: int) -> None:
         self.profiles, self.similarity = profiles, similarity
         self.sets = profiles.where(F.col("shared").isNotNull())
-        self.tiles_needed = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / shingles_per_tile)
+        self._tiles_filled = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / shingles_per_tile
 
     def copy_edges(self) -> DataFrame:
         """An edge from each document to the first one with the same set."""
@@ -138,28 +140,37 @@ class _Search:
         placed = join_dimension(postings, lists.where("length > 1"), "shingle", spread_by="doc_id")
         return placed.select("bucket", "doc_id", "n_shingles", "typicality").distinct()
 
+    def large_buckets(self, members: DataFrame) -> DataFrame:
+        """The buckets of several ``parts``, with their number of ``tiles`` and most typical member, the ``pivot``."""
+        buckets = members.groupBy("bucket").agg(
+            F.ceil(self._tiles_filled * _PARTS_PER_TILE).alias("parts"),
+            F.ceil(self._tiles_filled).alias("tiles"),
+            F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"),
+        )
+        return buckets.where("parts > 1")
+
     def _link(self, placed: DataFrame) -> DataFrame:
         similarity, sets = self.similarity, self.sets.select("doc_id", "n_shingles", "typicality", "shared")
         tiles = placed.join(sets, "doc_id").groupBy("bucket", "tile", "visit")
         return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "high long, low long")
 
-    def edges_within_tiles(self, members: DataFrame, large: DataFrame, large_count: int) -> DataFrame:
-        """Search each tile on its own, with its bucket's most typical member in it."""
+    def edges_within_parts(self, members: DataFrame, large: DataFrame, large_count: int) -> DataFrame:
+        """Search each part on its own, with its bucket's most typical member in it."""
         sized = join_dimension(members, large, "bucket", spread_by="doc_id", how="left", dimension_rows=large_count)
         others = sized.where(~F.col("doc_id").eqNullSafe(F.col("pivot")))
-        placed = others.select("bucket", "doc_id", _tile_of(F.coalesce("tiles", F.lit(1))).alias("tile"))
-        pivots = large.select("bucket", "pivot", _every("tiles"))
+        placed = others.select("bucket", "doc_id", _tile_of(F.coalesce("parts", F.lit(1))).alias("tile"))
+        pivots = large.select("bucket", "pivot", _every("parts"))
         roles = ("0 AS visit", "doc_id AS component", "true AS asks", "true AS answers")
         return self._link(placed.union(pivots).selectExpr("*", *roles))
 
-    def edges_across_tiles(self, members: DataFrame, large: DataFrame, large_count: int, known: DataFrame) -> DataFrame:
+    def edges_across_parts(self, members: DataFrame, large: DataFrame, large_count: int, known: DataFrame) -> DataFrame:
         """Let the members of large buckets that ``known`` doesn't connect with their pivot search all tiles."""
         sized = join_dimension(members, large, "bucket", spread_by="doc_id", dimension_rows=large_count)
         found = sized.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         labelled = materialize(found.withColumn("component", F.coalesce("component", "doc_id")))
         main = labelled.where("doc_id = pivot").selectExpr("bucket", "component AS main").distinct()
         judged = join_dimension(labelled, main, "bucket", spread_by="doc_id", dimension_rows=large_count)
-        visits = judged.where("component != main").groupBy("bucket").agg(self.tiles_needed.alias("visits"))
+        visits = judged.where("component != main").groupBy("bucket").agg(F.ceil(self._tiles_filled).alias("visits"))
         hosts = join_dimension(judged, visits, "bucket", spread_by="doc_id", dimension_rows=large_count)
 
         def seated(rows: DataFrame, tile: Column, visit: Column, asks: bool) -> DataFrame:
@@ -199,12 +210,10 @@ def near_duplicate_groups(
     profiles = materialize(blocks.map_with(sketch, profile, from_arrow_schema(_PROFILE)))
     search = _Search(profiles, threshold, shingles_per_tile)
     members = materialize(search.members())
-    pivot = F.max(F.struct("typicality", "doc_id"))["doc_id"]
-    buckets = members.groupBy("bucket").agg(search.tiles_needed.alias("tiles"), pivot.alias("pivot"))
-    large, large_count = materialize_counted(buckets.where("tiles > 1"))
-    components = connected_components(search.edges_within_tiles(members, large, large_count).union(search.copy_edges()))
+    large, large_count = materialize_counted(search.large_buckets(members))
+    components = connected_components(search.edges_within_parts(members, large, large_count).union(search.copy_edges()))
     if large_count:
-        more, more_count = materialize_counted(search.edges_across_tiles(members, large, large_count, components))
+        more, more_count = materialize_counted(search.edges_across_parts(members, large, large_count, components))
         if more_count:
             components = connected_components(more.union(components.where("node != component")))
     labelled = profiles.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component"), "doc_id", "left")
