@@ -22,7 +22,6 @@ DEPTH = 3
 COUNTERS_PER_ITEM = 4
 
 _KEY_BITS = np.uint64(32)
-_MAX_COUNT = np.iinfo(np.uint32).max
 
 
 def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -35,27 +34,33 @@ def _block_sketch(block: Block, hashes: np.ndarray, shards: int) -> pa.Table:
     return send(block, addresses >> _KEY_BITS, keys=addresses.astype(np.uint32), counts=counts.astype(np.uint32))
 
 
-def _merge_shard(sketches: pa.Table) -> pa.Table:
+def _merge_shard(sketches: pa.Table, estimate_type: type) -> pa.Table:
     keys = unpack(sketches["keys"], np.uint32).astype(np.uint64)
     counts = unpack(sketches["counts"], np.uint32).astype(np.int64)
     width = COUNTERS_PER_ITEM * len(keys)
-    least = np.full(len(keys), _MAX_COUNT, np.int64)
+    least = np.full(len(keys), np.iinfo(estimate_type).max, np.int64)
     for row in range(DEPTH):
         cells = (mix(keys, seed=row) % np.uint64(width)).view(np.int64)
         counters = np.zeros(width, np.int64)
         np.add.at(counters, cells, counts)
         np.minimum(least, counters[cells], out=least)
-    return reply(sketches, packed_sizes(sketches["keys"], np.uint32), estimates=least.astype(np.uint32))
+    return reply(sketches, packed_sizes(sketches["keys"], np.uint32), estimates=least.astype(estimate_type))
 
 
-def merged_sketch(blocks: Blocks, items_of: Callable[[Block], np.ndarray]) -> DataFrame:
-    """Count the 64-bit hashes that ``items_of`` finds in all blocks. Returns replies for ``estimates`` to read."""
+def merged_sketch(
+    blocks: Blocks, items_of: Callable[[Block], np.ndarray], estimate_type: type = np.uint32
+) -> DataFrame:
+    """Count the 64-bit hashes that ``items_of`` finds in all blocks. Returns replies for ``estimates`` to read.
+
+    Estimates saturate at the largest value of the unsigned ``estimate_type``.
+    """
     shards = blocks.count
     sketches = blocks.map(lambda block: _block_sketch(block, items_of(block), shards), message_schema("keys", "counts"))
-    return sketches.groupBy("shard").applyInArrow(_merge_shard, message_schema("estimates"))
+    by_shard = sketches.groupBy("shard")
+    return by_shard.applyInArrow(lambda shard: _merge_shard(shard, estimate_type), message_schema("estimates"))
 
 
-def estimates(hashes: np.ndarray, replies: pa.Table, shards: int) -> np.ndarray:
+def estimates(hashes: np.ndarray, replies: pa.Table, shards: int, estimate_type: type = np.uint32) -> np.ndarray:
     """How often each of a block's items occurs in the whole corpus: never too low, and seldom too high."""
     _, places = np.unique(_addresses(hashes, shards), return_inverse=True)
-    return unpack(replies["estimates"], np.uint32)[places]
+    return unpack(replies["estimates"], estimate_type)[places]

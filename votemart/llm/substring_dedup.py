@@ -1,8 +1,10 @@
 """Remove passages that an earlier document already holds, with a count-min sketch as a prefilter.
 
 The first pass sketches all windows of words. The sketch never underestimates, so a window that it counts once is
-unique. The second pass groups the others exactly, by 128-bit fingerprint, to find the first document of each. The
+unique. The second pass groups the others exactly, by fingerprint, to find the first document of each. The
 third cuts them out of all later documents.
+
+A fingerprint has 128 bits: 32 choose its shard, and only the other 96 need to travel there.
 """
 
 from __future__ import annotations
@@ -34,30 +36,30 @@ class _Windows:
 
 
 def _as_keys(hashes: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(16), hashes.size // 2, [None, pa.py_buffer(hashes.ravel())])
+    key_type = pa.binary(hashes.shape[1] * hashes.itemsize)
+    return pa.Array.from_buffers(key_type, len(hashes), [None, pa.py_buffer(hashes.ravel())])
 
 
 def _groups(hashes: np.ndarray) -> np.ndarray:
-    """Number the distinct 128-bit hashes in order of appearance."""
+    """Number the distinct rows of ``hashes`` in order of appearance."""
     return _as_keys(hashes).dictionary_encode().indices.to_numpy()
 
 
 def _send_suspects(block: Block, sketch: pa.Table, width: int, shards: int) -> pa.Table:
     """Send off the block's first occurrence of each window that is estimated to be repeated."""
     windows = _Windows(block, width)
-    suspects = np.flatnonzero(count_min.estimates(windows.hashes[:, 0], sketch, shards) > 1)
+    suspects = np.flatnonzero(count_min.estimates(windows.hashes[:, 0], sketch, shards, np.uint8) > 1)
     firsts = suspects[np.unique(_groups(windows.hashes[suspects]), return_index=True)[1]]
-    targets = windows.hashes[firsts, 1] % np.uint64(shards)
+    quarters = windows.hashes[firsts].view(np.uint32)
+    targets = quarters[:, 3] % np.uint32(shards)
     order = np.argsort(targets, kind="stable")
-    sent = firsts[order]
-    return send(
-        block, targets[order], hashes=windows.hashes[sent], doc_ids=windows.doc_ids[sent], windows=sent.astype(np.int32)
-    )
+    sent = firsts[order].astype(np.int32)
+    return send(block, targets[order], hashes=quarters[order, :3], doc_ids=windows.doc_ids[sent], windows=sent)
 
 
 def _first_holders(suspects: pa.Table) -> pa.Table:
     """Answer each window with the smallest ``doc_id`` that holds it."""
-    groups = _groups(unpack(suspects["hashes"], np.uint64))
+    groups = _groups(unpack(suspects["hashes"], np.uint32).reshape(-1, 3))
     first = np.full(groups.max() + 1, _NO_DOCUMENT)
     np.minimum.at(first, groups, unpack(suspects["doc_ids"], np.int64))
     sizes = packed_sizes(suspects["windows"], np.int32)
@@ -114,7 +116,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, block_byte
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     blocks = Blocks(id_and_text(docs), block_bytes)
-    sketch = count_min.merged_sketch(blocks, lambda block: _Windows(block, window_words, lanes=1).hashes[:, 0])
+    sketch = count_min.merged_sketch(
+        blocks, lambda block: _Windows(block, window_words, lanes=1).hashes[:, 0], estimate_type=np.uint8
+    )
     send_suspects = partial(_send_suspects, width=window_words, shards=blocks.count)
     suspects = blocks.map_with(sketch, send_suspects, message_schema("hashes", "doc_ids", "windows"))
     holders = suspects.groupBy("shard").applyInArrow(_first_holders, message_schema("doc_ids", "windows"))
