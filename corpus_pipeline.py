@@ -40,7 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words: one row per document and epoch."""
+    """Repeat or leave out documents until each source has its share of the words: one row per document and epoch.
+
+    Adds ``repetitions`` and ``epoch``. Input columns of those names, or named source_size or target, don't survive.
+    """
     sized = queries.word_sizes(docs)
     mixed = mixing.with_repetitions(docs, mixing.draw_quotas(sized, queries.mix_targets(sized)))
     return mixing.repeat_documents(mixed).drop("source_size", "target")
