@@ -30,6 +30,7 @@ from votemart.llm.divide_skip import InvertedLists
 from votemart.llm.tables import id_and_text
 from votemart.llm.words import Words
 from votemart.operators.graph import connected_components
+from votemart.operators.keysets import KeySet
 from votemart.operators.skew import broadcast_if_small, join_dimension
 from votemart.session import materialize, materialize_counted
 
@@ -43,6 +44,7 @@ _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
+        "twin": pa.int64(),
         "digest": pa.binary(),
         "typicality": pa.float64(),
         "rarest": pa.list_(pa.int64()),
@@ -71,9 +73,9 @@ def _sets_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(block: Block, sketch: pa.Table, width: int, similarity: Fraction, shards: int) -> pa.Table:
-    """Each document's size; a ``digest`` if it may have a link; and the rest for the block's first of each digest."""
+    """Each document's size and, if it may have a link, either its set or an earlier ``twin`` in the same block."""
     hashes, sizes = _shingle_sets(block, width)
-    cuts, seen, profiles = np.cumsum(sizes)[:-1], set(), []
+    cuts, first_with, profiles = np.cumsum(sizes)[:-1], {}, []
     list_lengths = np.split(count_min.estimates(hashes, sketch, shards), cuts)
     for doc_id, own, lengths in zip(block.doc_ids.to_pylist(), np.split(hashes.view(np.int64), cuts), list_lengths):
         profile, shared = {"doc_id": doc_id, "n_shingles": len(own)}, own[lengths > 1]
@@ -81,11 +83,13 @@ def _profiles(block: Block, sketch: pa.Table, width: int, similarity: Fraction,
         least_overlap = -(-len(own) * similarity.numerator // similarity.denominator)
         if doc_id is None or not len(own) or len(shared) < least_overlap:
             continue
-        profile["digest"] = xxhash.xxh3_128_digest(own.tobytes())
-        if profile["digest"] not in seen:
-            seen.add(profile["digest"])
-            rarest = np.argsort(lengths[lengths > 1], kind="stable")[: len(shared) - least_overlap + 1]
-            profile |= {"typicality": 1 / np.mean(1 / lengths), "rarest": shared[rarest], "shared": shared.tobytes()}
+        digest = xxhash.xxh3_128_digest(own.tobytes())
+        if digest in first_with:
+            profile["twin"] = first_with[digest]
+            continue
+        first_with[digest] = doc_id
+        rarest = shared[np.argsort(lengths[lengths > 1], kind="stable")[: len(shared) - least_overlap + 1]]
+        profile.update(digest=digest, typicality=1 / np.mean(1 / lengths), rarest=rarest, shared=shared.tobytes())
     return pa.Table.from_pylist(profiles, _PROFILE)
 
 
@@ -126,10 +130,11 @@ class _Search:
         self._tiles_filled = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / shingles_per_tile
 
     def copy_edges(self) -> DataFrame:
-        """An edge from each document to the first one with the same set."""
+        """Edges that connect the documents of each set. Only one of them per block is shuffled."""
         firsts = self.sets.groupBy("digest").agg(F.min("doc_id").alias("low"))
-        copies = self.profiles.where(F.col("digest").isNotNull()).select("digest", F.col("doc_id").alias("high"))
-        return join_dimension(copies, firsts, "digest", spread_by="high").where("high > low").select("high", "low")
+        across_blocks = join_dimension(self.sets.select("digest", "doc_id"), firsts, "digest", spread_by="doc_id")
+        edges = across_blocks.select("doc_id", "low").union(self.profiles.select("doc_id", "twin"))
+        return edges.toDF("high", "low").where("high > low")
 
     def members(self) -> DataFrame:
         """The buckets of the first document of each distinct set."""
@@ -149,8 +154,8 @@ class _Search:
         )
         return buckets.where("parts > 1")
 
-    def _link(self, placed: DataFrame) -> DataFrame:
-        similarity, sets = self.similarity, self.sets.select("doc_id", "n_shingles", "typicality", "shared")
+    def _link(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
+        similarity, sets = self.similarity, sets.select("doc_id", "n_shingles", "typicality", "shared")
         tiles = placed.join(sets, "doc_id").groupBy("bucket", "tile", "visit")
         return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "high long, low long")
 
@@ -161,7 +166,7 @@ class _Search:
         placed = others.select("bucket", "doc_id", _tile_of(F.coalesce("parts", F.lit(1))).alias("tile"))
         pivots = large.select("bucket", "pivot", _every("parts"))
         roles = ("0 AS visit", "doc_id AS component", "true AS asks", "true AS answers")
-        return self._link(placed.union(pivots).selectExpr("*", *roles))
+        return self._link(placed.union(pivots).selectExpr("*", *roles), self.sets)
 
     def edges_across_parts(self, members: DataFrame, large: DataFrame, large_count: int, known: DataFrame) -> DataFrame:
         """Let the members of large buckets that ``known`` doesn't connect with their pivot search all tiles."""
@@ -171,7 +176,9 @@ class _Search:
         main = labelled.where("doc_id = pivot").selectExpr("bucket", "component AS main").distinct()
         judged = join_dimension(labelled, main, "bucket", spread_by="doc_id", dimension_rows=large_count)
         visits = judged.where("component != main").groupBy("bucket").agg(F.ceil(self._tiles_filled).alias("visits"))
-        hosts = join_dimension(judged, visits, "bucket", spread_by="doc_id", dimension_rows=large_count)
+        hosts, host_count = materialize_counted(
+            join_dimension(judged, visits, "bucket", spread_by="doc_id", dimension_rows=large_count)
+        )
 
         def seated(rows: DataFrame, tile: Column, visit: Column, asks: bool) -> DataFrame:
             seats = rows.select("bucket", "doc_id", "component", tile.alias("tile"), visit.alias("visit"))
@@ -179,7 +186,7 @@ class _Search:
 
         residents = seated(hosts, _tile_of("tiles"), _every("visits"), asks=False)
         visitors = seated(hosts.where("component != main"), _every("tiles"), _tile_of("visits"), asks=True)
-        return self._link(residents.union(visitors))
+        return self._link(residents.union(visitors), KeySet(hosts.select("doc_id"), host_count).keep(self.sets))
 
 
 def near_duplicate_groups(
