@@ -37,7 +37,8 @@ def quantise(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
     usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    vectors = usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(scaled, F.floor).alias("vector"))
+    floored = F.transform(scaled, lambda component: F.floor(component))
+    vectors = usable.select(F.col("vec_id").cast("long").alias("vec_id"), floored.alias("vector"))
     return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
