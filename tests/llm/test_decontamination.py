@@ -66,6 +66,20 @@ def test_whole_partial_and_restyled_leaks_are_found_anywhere_in_a_text(spark, pa
     assert rows_of(drop_leaking(docs, benchmark)) == rows_of(docs.where("doc_id > 2"))
 
 
+def test_a_large_benchmark_is_searched_one_index_at_a_time(large_spark, capsys):
+    pick = random.Random(8)
+    items = [(item_id, prose(pick, 12)) for item_id in range(9)]
+    copies = [(doc_id, f"{items[0][1]}. {items[4][1]}. {items[8][1]}") for doc_id in range(100, 200)]
+    docs = corpus(large_spark, [*items, *copies, (50, prose(pick, 40)), (51, None)])
+    marked = with_leaks(docs, frame(large_spark, BENCHMARK, items), passages_per_index=3)
+    marked.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    found = {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in rows_of(marked, "doc_id", "leaks")}
+    own = {item_id: [item_id] for item_id, _ in items}
+    assert found == own | {doc_id: [0, 4, 8] for doc_id, _ in copies} | {50: [], 51: []}
+    assert marked.columns == docs.columns
+
+
 def test_empty_tables(spark):
     docs, item = corpus(spark, [(1, "any text")] * 2), [(1, "an item of more than thirty characters")]
     assert rows_of(drop_leaking(docs, frame(spark, BENCHMARK, []))) == rows_of(docs)

@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votemart.llm.words import ranges
+from votemart.operators.frames import union_all
+from votemart.operators.skew import join_dimension
 from votemart.session import materialize_counted
 
-# The most passages in one broadcast index, about 50 MB at the default length. Larger benchmarks get several.
+# The passages in one broadcast index, about 50 MB at the default length. No task holds more than one index.
 PASSAGES_PER_INDEX = 30_000
 
 _SPACE, _PADDING = ord(" "), "\0"
@@ -34,6 +36,7 @@ _CHARS_PER_SEARCH = 1 << 18
 _HITS_PER_SEARCH = 1 << 21
 _BANDS_PER_ALIGNMENT = 4_096
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int64(), "start": pa.int64(), "end": pa.int64()}))
+_LEAKS_DDL = "array<struct<item_id: long, edits: long, start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -190,19 +193,22 @@ def _passage_rows(batches: Iterable[pa.RecordBatch], rule: MatchRule) -> Iterato
         yield pa.record_batch({"item_id": batch["item_id"], "passages": passages})
 
 
-def _indexes(benchmark: DataFrame, rule: MatchRule, passages_per_index: int) -> Iterator[PassageIndex]:
+def _passage_parts(benchmark: DataFrame, rule: MatchRule, passages_per_index: int) -> list[DataFrame]:
+    """The benchmark's distinct passages, dealt evenly into one part or more."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     cut = items.mapInArrow(partial(_passage_rows, rule=rule), "item_id long, passages array<string>")
     passages, count = materialize_counted(cut.select("item_id", F.explode("passages").alias("passage")).distinct())
-    parts = math.ceil(count / passages_per_index)
-    for part in range(parts):
-        rows = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part).collect()
-        if rows:
-            yield PassageIndex(*zip(*sorted(rows, key=lambda row: row.passage)), rule)
+    parts = max(math.ceil(count / passages_per_index), 1)
+    return [passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part) for part in range(parts)]
+
+
+def _broadcast_index(part: DataFrame, rule: MatchRule) -> Broadcast[PassageIndex] | None:
+    rows = sorted(part.collect(), key=lambda row: row.passage)
+    return part.sparkSession.sparkContext.broadcast(PassageIndex(*zip(*rows), rule)) if rows else None
 
 
 def _leaks_in(index: Broadcast[PassageIndex], texts_per_search: int = 250) -> Column:
-    @F.arrow_udf("array<struct<item_id: long, edits: long, start: long, end: long>>")
+    @F.arrow_udf(_LEAKS_DDL)
     def leaks(texts: pa.Array) -> pa.Array:
         parts = (texts.slice(start, texts_per_search).to_pylist() for start in range(0, len(texts), texts_per_search))
         return pa.array([found for part in parts for found in index.value.leaks(part)], _LEAKS)
@@ -211,26 +217,54 @@ def _leaks_in(index: Broadcast[PassageIndex], texts_per_search: int = 250) -> Co
     return leaks.asNondeterministic()(F.col("text").cast("string"))
 
 
+def _text_key() -> Column:
+    text = F.col("text").cast("string")
+    return F.struct(F.xxhash64(text).alias("high"), F.xxhash64(text.isNull(), text).alias("low")).alias("key")
+
+
+def _with_stored_leaks(docs: DataFrame, parts: Sequence[DataFrame], rule: MatchRule) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``text`` and the ``leaks`` that one scan per part finds in it.
+
+    A scan stores its findings once per distinct text, so that its index can be given up before the next is built.
+    """
+    rows, findings, total = docs.select(F.struct("*").alias("row"), "text"), [], 0
+    for part in parts:
+        if index := _broadcast_index(part, rule):
+            searched = docs.select(_text_key(), _leaks_in(index).alias("leaks"))
+            found, count = materialize_counted(searched.select("key", F.explode("leaks").alias("leak")).distinct())
+            index.destroy()
+            findings.append(found)
+            total += count
+    if not total:
+        return rows.withColumn("leaks", F.lit(None).cast(_LEAKS_DDL))
+    by_text = union_all(findings).groupBy("key").agg(F.collect_list("leak").alias("leaks"))
+    keyed = rows.select("*", _text_key(), F.col("row").cast("string").alias("content"))
+    return join_dimension(keyed, by_text, "key", spread_by="content", how="left", dimension_rows=total)
+
+
 def with_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), passages_per_index: int = PASSAGES_PER_INDEX
 ) -> DataFrame:
     """Add ``leaks``: per item of ``benchmark`` (item_id, text) that a document leaks, its closest occurrence.
 
     Each has the ``item_id``, the ``edits`` of that passage, and its ``start`` and ``end`` in code points of the text;
-    the start may be off by the edits. The documents are scanned once and not shuffled.
+    the start may be off by the edits. The documents are scanned once for every ``passages_per_index`` passages. They
+    are shuffled only if there are several scans and their findings exceed the session's broadcast limit.
 
     A column named ``leaks`` is replaced. Null and empty texts leak nothing and are leaked by nothing. Repeated
     documents are each judged, and items with the same ``item_id``, or with none, count as one item.
     """
-    context = docs.sparkSession.sparkContext
-    found = [_leaks_in(context.broadcast(index)) for index in _indexes(benchmark, rule, passages_per_index)]
-    none = F.array().cast("array<struct<item_id: long, edits: long, start: long, end: long>>")
-    ordered = docs.withColumn("leaks", F.array_sort(F.concat(none, *found)))
+    *earlier, last = _passage_parts(benchmark, rule, passages_per_index)
+    rows = _with_stored_leaks(docs, earlier, rule)
+    found = [F.coalesce("leaks", F.array().cast(_LEAKS_DDL))]
+    if index := _broadcast_index(last, rule):
+        found.append(_leaks_in(index))
+    ordered = rows.select("row", F.array_sort(F.concat(*found)).alias("leaks"))
 
     def is_closest(leak: Column, place: Column) -> Column:
         return (place == 0) | ~F.get("leaks", place - 1)["item_id"].eqNullSafe(leak["item_id"])
 
-    return ordered.withColumn("leaks", F.filter("leaks", is_closest))
+    return ordered.select(F.col("row").withField("leaks", F.filter("leaks", is_closest)).alias("row")).select("row.*")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
