@@ -46,12 +46,15 @@ class Block:
 
 
 class Blocks:
-    """The result of ``id_and_text`` in ``count`` blocks of about ``block_bytes`` each. Documents are never cut."""
+    """The result of ``id_and_text`` in ``count`` blocks of about ``block_bytes`` each.
+
+    Documents are never cut. Rows are dealt by id and text together, so neither copies nor rows of one id pile up.
+    """
 
     def __init__(self, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD)).first()[0]
         self.count = max(1, math.ceil((size or 0) / block_bytes))
-        block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(self.count))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
         self._rows = texts.withColumn("block", block)
 
     def map(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
