@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import rows_of
 from tests.llm.corpora import with_clashing_columns
-from votemart.llm.ball_tree import NO_SCORE, BallTree
+from votemart.llm.ball_tree import MAX_SCORE, NO_SCORE, BallTree
 from votemart.llm.top_k import quantise, top_k
 
 
@@ -15,10 +15,15 @@ def searched(spark, rows, k, **options):
     return rows_of(top_k(vectors.where("vec_id % 10 = 0"), vectors, k, **options))
 
 
+def saturated(value, most):
+    return max(-most, min(value, most))
+
+
 def searched_by_hand(rows, k):
-    vectors = {vec_id: [math.floor(1_024 * component) for component in vector] for vec_id, vector in rows}
+    vectors = {vec_id: [math.floor(saturated(1_024 * x, 2**63 - 1_024)) for x in vector] for vec_id, vector in rows}
     for query_id in sorted(vec_id for vec_id in vectors if vec_id % 10 == 0):
         scores = {other: sum(a * b for a, b in zip(vectors[query_id], vector)) for other, vector in vectors.items()}
+        scores = {other: saturated(score, MAX_SCORE) for other, score in scores.items()}
         best = sorted(scores.keys() - {query_id}, key=lambda other: (-scores[other], other))[:k]
         yield from ((query_id, rank, other, scores[other]) for rank, other in enumerate(best, start=1))
 
@@ -31,13 +36,20 @@ def test_results_are_those_of_scoring_all_pairs(spark, components_per_task):
     rows += [
         (2_000, [0.0] * 4), (2_010, []), (2_020, [-9.0]), (2_030, [1e6 + 0.3, 1e6 + 0.7]), (2_031, [1e6 + 0.1, 9.1e5])
     ]
-    unusable = [
-        (3_000, None), (3_010, [1.0, None]), (3_020, [math.nan]), (3_030, [-math.inf]), (3_040, [1e30]), (None, [99.0])
-    ]
+    unusable = [(3_000, None), (3_010, [1.0, None]), (3_020, [math.nan]), (3_030, [-math.inf]), (None, [99.0])]
     found = searched(spark, [*rows, rows[0], *unusable], 5, components_per_task=components_per_task)
     assert found == list(searched_by_hand(rows, 5))
 
 
+@pytest.mark.parametrize("components_per_task", [2**20, 2])
+def test_huge_vectors_take_part_and_only_scores_beyond_64_bits_saturate(spark, components_per_task):
+    rows = [(10, [1.0, 0.5]), (20, [5e9, -3e9]), (30, [3e9, 5e9]), (40, [1e30, 0.0]), (50, [-1e308, 0.0]), (6, [0.0])]
+    found = searched(spark, rows, 5, components_per_task=components_per_task)
+    assert found == list(searched_by_hand(rows, 5))
+    scores = {(query_id, vec_id): score for query_id, _, vec_id, score in found}
+    assert [scores[10, 20], scores[20, 30], scores[40, 50]] == [3_500_000_000 * 1_024**2, 0, -MAX_SCORE]
+
+
 @pytest.mark.parametrize("rows", [[], [(10, [1.0])], [(1, [1.0]), (2, [1.0])], [(10, [1.0]), (2, [-0.0001])]])
 def test_fewer_candidates_than_k(spark, rows):
     assert searched(spark, rows, 10) == list(searched_by_hand(rows, 10))

@@ -10,14 +10,18 @@ import numpy as np
 
 LEAF_SIZE = 128
 
-# Lower than any score.
-NO_SCORE = -np.iinfo(np.int64).max
+# Scores saturate at plus and minus MAX_SCORE, so NO_SCORE is lower than any.
+MAX_SCORE = 2**63 - 2
+NO_SCORE = -MAX_SCORE - 1
 
-# Integer sums of products below this are exact in floating point, where they are much faster.
-_EXACT_IN_DOUBLES = 2.0**52
 _ROUNDING_SLACK = 1e-9
 
 
+def _exact_type(bound: float) -> type:
+    """The fastest type in which integer sums of products up to ``bound`` are exact."""
+    return np.float64 if bound < 2.0**52 else np.int64 if bound < 2.0**62 else object
+
+
 @dataclass(frozen=True)
 class _Ball:
     centre: np.ndarray
@@ -71,11 +75,9 @@ class BallTree:
         """
         as_floats, best, serial = queries.astype(float), _Best(floors, k), count()
         norms = np.linalg.norm(as_floats, axis=1)
-        are_small = norms.max() * (np.linalg.norm(self.root.centre) + self.root.radius) < _EXACT_IN_DOUBLES
-        factors = as_floats if are_small else queries
 
         def entry(ball: _Ball, active: np.ndarray) -> tuple:
-            bounds = as_floats[active] @ ball.centre + norms[active] * ball.radius
+            bounds = np.maximum(as_floats[active] @ ball.centre + norms[active] * ball.radius, -MAX_SCORE)
             return -bounds.max(), next(serial), ball, active, bounds
 
         frontier = [entry(self.root, np.arange(len(queries)))]
@@ -87,7 +89,9 @@ class BallTree:
             for child in ball.children:
                 heapq.heappush(frontier, entry(child, active))
             if not ball.children:
-                scores = (factors[active] @ self.vectors[ball.members].T.astype(factors.dtype)).astype(np.int64)
+                exact = _exact_type(norms[active].max() * (np.linalg.norm(ball.centre) + ball.radius))
+                products = queries[active].astype(exact) @ self.vectors[ball.members].T.astype(exact)
+                scores = products.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
                 scores[query_ids[active, None] == self.ids[ball.members]] = NO_SCORE
                 best.offer(active, scores, self.ids[ball.members])
                 self.scored += scores.size

@@ -24,20 +24,23 @@ COMPONENTS_PER_TASK = 1 << 22
 
 _WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 2_048
-_MAX_SQUARED_NORM = 2.0**62
+_MAX_COMPONENT = math.nextafter(2.0**63, 0)
 _MATCHES = ("query_id", "vec_id", "score")
 
 
 def quantise(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding``. Other columns are ignored.
 
-    Rows without an id take no part, nor do null vectors, those with null or non-finite components, and those so long
-    (2 ** 31 after scaling) that a score could leave 64 bits. Of rows with the same id, the greatest vector counts.
+    Rows without an id take no part, nor do null vectors and those with null or non-finite components. A component
+    that would leave 64 bits saturates. Of rows with the same id, the greatest vector counts.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    floored = F.transform(scaled, lambda component: F.floor(component))
+
+    def whole(component: Column) -> Column:
+        return F.floor(F.greatest(F.least(component * scale, F.lit(_MAX_COMPONENT)), F.lit(-_MAX_COMPONENT)))
+
+    components = F.col("embedding").cast("array<double>")
+    is_finite = F.forall(components, lambda component: F.abs(component) < math.inf)
+    usable, floored = embeddings.where(F.col("vec_id").isNotNull() & is_finite), F.transform(components, whole)
     vectors = usable.select(F.col("vec_id").cast("long").alias("vec_id"), floored.alias("vector"))
     return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
@@ -81,7 +84,7 @@ def top_k(
     """Each query's ``k`` highest inner products with vectors of other ids: query_id, rank, vec_id and score.
 
     Both inputs are as ``quantise`` returns them. Ties go to the smaller ``vec_id``. A query with fewer than ``k``
-    candidates gets them all, and a shorter vector is padded with zeros.
+    candidates gets them all, and a shorter vector is padded with zeros. A score that would leave 64 bits saturates.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
