@@ -23,6 +23,12 @@ DISGUISES = {
     "niiiiitwiiit": "nitwit",
     "buffoooooon": "buffoon",
     "b l 0 c k h 3 a d.": "blockhead.",
+    "n  i  t  w  i  t": "nitwit",
+    "d\nu\nl\nl\na\nr\nd": "dullard",
+    "(n i t w i t)": "(nitwit)",
+    "block\u200bhe\u00adad": "blockhead",
+    "nittwit": "nitwit",
+    "bblockheadd,": "blockhead,",
 }
 
 

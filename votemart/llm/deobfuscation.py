@@ -36,11 +36,15 @@ LOOKALIKES = {
     "|": "il",
     "+": "t",
 }
-SEPARATORS = " .-_*"
+# The soft hyphen and the characters of no width, which break a word up without showing.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+SEPARATORS = " .-_*" + INVISIBLE
 
 # What the channel charges for a reading, in nats. A character as written is free. Doubled letters are ordinary
 # spelling, so it costs more to read the second of a run as noise than any later one.
 LOOKALIKE_COST, SEPARATOR_COST, DOUBLING_COST, REPEAT_COST = 1.0, 0.5, 3.5, 0.3
+# A doubled letter marks a disguise if the language model is more surprised by it than this, in nats.
+ODD_DOUBLING = 2 * DOUBLING_COST
 
 # The language model sees ORDER symbols of a word at a time: a boundary, a to z, any other letter, or any digit.
 ORDER = 4
@@ -49,10 +53,13 @@ _CONTEXTS, _WORD_START = SYMBOLS ** (ORDER - 1), 0
 
 _LETTER, _SIGNS = r"[^\W\d_]", re.escape("".join(LOOKALIKES))
 _PART = rf"[\w{_SIGNS}]"
-# Three or more single characters with spaces between them.
-_SPACED = re.compile(rf"\s({_PART}(?: {_PART}){{2,}})(?!{_PART})")
-# The marks of a disguise within a word. A word without them is read as written.
-_DISGUISED = re.compile(rf"{_LETTER}[{_SIGNS}]|[{_SIGNS}]{_LETTER}|({_LETTER})\1\1|{_LETTER}[.\-_*]+{_PART}")
+# Three or more single characters with the same white space between them.
+_SPACED = re.compile(rf"(?P<before>[\s(\"])(?P<run>{_PART}(?P<gap>\s++){_PART}(?:(?P=gap){_PART})+)(?!{_PART})")
+# The marks of a disguise within a word. A word without them or an odd doubling is read as written.
+_DISGUISED = re.compile(
+    rf"{_LETTER}(?:[{_SIGNS}]|[{re.escape(SEPARATORS)}]+{_PART})|[{_SIGNS}]{_LETTER}|({_LETTER})\1\1"
+)
+_DOUBLED = re.compile(rf"({_LETTER})\1")
 _OPENING = "".join(sign for sign in string.punctuation if sign not in LOOKALIKES)
 _CLOSING = _OPENING + "!"
 
@@ -168,11 +175,28 @@ class Decoder:
             reads.append(read)
         return "".join(reversed(reads))
 
+    def _has_odd_doubling(self, word: str) -> bool:
+        symbols, surprisal = memoryview(_symbol_table()), memoryview(self.language_model)
+        for doubled in _DOUBLED.finditer(word):
+            gram = _WORD_START
+            for character in word[max(doubled.end() - ORDER, 0) : doubled.end()]:
+                symbol = symbols[ord(character)]
+                gram = _WORD_START if symbol == BOUNDARY else gram * SYMBOLS + symbol
+            if surprisal[gram] > ODD_DOUBLING:
+                return True
+        return False
+
     def _decode_token(self, token: str) -> str:
         """Decode the word of a token, and leave the punctuation around it and any ornament such as "$$$" alone."""
+        if token.rstrip(_CLOSING).isalpha() and not _DOUBLED.search(token):
+            return token
         has_ornament = not token[-1].isalnum() and token.endswith(token[-1] * 3)
         word = (token.rstrip(token[-1]) if has_ornament else token).rstrip(_CLOSING).lstrip(_OPENING)
-        return token.replace(word, self.decode(word), 1) if _DISGUISED.search(word) else token
+        is_disguised = _DISGUISED.search(word) or self._has_odd_doubling(word)
+        return token.replace(word, self.decode(word), 1) if is_disguised else token
+
+    def _decode_run(self, spaced: re.Match) -> str:
+        return spaced["before"] + self.decode(spaced["run"].replace(spaced["gap"], " "))
 
     @cached_property
     def _restore_token(self) -> Callable[[str], str]:
@@ -180,5 +204,5 @@ class Decoder:
 
     def restore(self, text: str | None) -> str:
         """A whole text with its disguises undone, in lower case and with single spaces. Null is empty."""
-        joined = _SPACED.sub(lambda run: " " + self.decode(run[1]), " " + (text or "").lower())
+        joined = _SPACED.sub(self._decode_run, " " + (text or "").lower())
         return " ".join(map(self._restore_token, joined.split()))
