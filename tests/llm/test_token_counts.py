@@ -3,22 +3,26 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.building import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
-from votemart.llm.token_counts import TokenCounter, tokenizer_path, whole_tokens, with_token_counts
+from votemart.llm.token_counts import TokenCounter, load_counter, tokenizer_path, whole_tokens, with_token_counts
 
 TRICKY = [" ", "  ", "\n", "\r\n", " ", "\x1c", "\x85", "'s", "'LL", "é", "́", "ΑΣ", "İ", "2024", "the"]
-TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "😀", "語"]
+TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "<s>", "<0x0A>", "▁", "😀", "語"]
 
 
-@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def both(request):
     """A counter, and the library's own count."""
     path = tokenizer_path(request.param)
+    if path.endswith(".model"):
+        model = SentencePieceProcessor(model_file=path)
+        return load_counter(path), lambda text: len(model.encode(text or ""))
     tokenizer = Tokenizer.from_file(path)
-    return TokenCounter.from_file(path), lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+    return load_counter(path), lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
 @settings(max_examples=1_000, deadline=None)

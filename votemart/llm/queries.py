@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from votemart.llm import decontamination, jaccard_join, line_dedup, mixing, quality, substring_dedup, top_k, toxicity
 from votemart.llm.tables import read_corpus_table
-from votemart.llm.token_counts import TokenCounter, tokenizer_path, with_token_counts
+from votemart.llm.token_counts import load_counter, tokenizer_path, with_token_counts
 from votemart.llm.training import fold_of
 from votemart.llm.words import word_count
 from votemart.session import materialize
@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of ``CONTEXT_TOKENS``."""
-    counter = TokenCounter.from_file(tokenizer_path(TOKENIZER, tokenizer_dir))
+    counter = load_counter(tokenizer_path(TOKENIZER, tokenizer_dir))
     counted = with_token_counts(_texts(spark, input_dir), counter)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

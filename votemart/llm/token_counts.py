@@ -18,12 +18,19 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 # A text is cut after each word, so that the counts of its pieces can be remembered.
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# The same cut in text that sentencepiece has normalised, where this sign stands for a space.
+_NORMALISED_CUT = re.compile("(?<=[^▁])(?=▁)")
 _CACHED_PIECES = 1 << 19
 
+# A sentencepiece model is a protocol buffer, in which later fields override earlier ones. These bytes are a
+# normalizer_spec with no precompiled_charsmap, and with add_dummy_prefix and remove_extra_whitespaces off.
+_NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
 # Kinds of text on either side of a cut, on which a tokenizer must behave as if the cut weren't there.
 _PROBES = ("ab", "A", "12", "?!", "'s", "é", "́", "語", " ", "\n", "")
 
@@ -97,7 +104,46 @@ class TokenCounter:
         return sum(map(self._count_piece, _CUT.split(text or "")))
 
 
-def with_token_counts(docs: DataFrame, counter: TokenCounter) -> DataFrame:
+@dataclass(frozen=True)
+class PieceCounter:
+    """Counts tokens as a sentencepiece model does, without its begin and end tokens."""
+
+    definition: bytes
+    whole: frozenset[str]
+
+    @classmethod
+    def from_file(cls, path: str) -> PieceCounter:
+        """Load a model file. Raises ``ValueError`` if its tokens can't be counted word by word."""
+        definition = Path(path).read_bytes()
+        encoder = SentencePieceProcessor(model_proto=definition + _NO_NORMALISING)
+        strings = [encoder.id_to_piece(number) for number in range(encoder.vocab_size())]
+        if any(map(_NORMALISED_CUT.search, strings)):
+            raise ValueError(f"the tokens of {path} reach across the ends of words")
+        return cls(definition, frozenset(string for string in strings if len(encoder.encode(string)) == 1))
+
+    def __reduce__(self) -> tuple:
+        return PieceCounter, (self.definition, self.whole)
+
+    @cached_property
+    def _normalise(self) -> Callable[[str], str]:
+        return SentencePieceProcessor(model_proto=self.definition).normalize
+
+    @cached_property
+    def _count_word(self) -> Callable[[str], int]:
+        whole, merge = self.whole, SentencePieceProcessor(model_proto=self.definition + _NO_NORMALISING).encode
+        return lru_cache(maxsize=_CACHED_PIECES)(lambda word: 1 if word in whole else len(merge(word)))
+
+    def count(self, text: str | None) -> int:
+        """The number of tokens in a whole text. A control token's string in it is ordinary text."""
+        return sum(map(self._count_word, _NORMALISED_CUT.split(self._normalise(text or ""))))
+
+
+def load_counter(path: str) -> TokenCounter | PieceCounter:
+    """The counter for a sentencepiece ``.model`` file, or else for a JSON file of the ``tokenizers`` library."""
+    return (PieceCounter if path.endswith(".model") else TokenCounter).from_file(path)
+
+
+def with_token_counts(docs: DataFrame, counter: TokenCounter | PieceCounter) -> DataFrame:
     """Add ``n_tokens`` to every row, replacing a column of that name. Null and empty texts have 0."""
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
