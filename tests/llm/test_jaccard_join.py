@@ -10,15 +10,16 @@ from hypothesis import strategies as st
 from tests.building import in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, prose, reworded, words_of
 from votemart.llm.divide_skip import InvertedLists
-from votemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from votemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
-def grouped_by_hand(rows, width, similarity):
-    def shingles(text):
-        words = words_of(ascii_lower(text or ""))
-        return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+def shingles(text, width):
+    words = words_of(ascii_lower(text or ""))
+    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def grouped_by_hand(rows, width, similarity):
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, own), (other, others) in combinations([pair for pair in sets if pair[0] is not None and pair[1]], 2):
         if (shared := len(own & others)) >= Fraction(str(similarity)) * (len(own) + len(others) - shared):
@@ -67,6 +68,21 @@ def test_groups_are_those_of_comparing_all_pairs(large_spark, width, similarity,
     assert rows_of(groups) == grouped_by_hand(rows, width, similarity)
 
 
+def test_pairs_are_those_of_comparing_all_distinct_sets(large_spark):
+    rows = tangled_corpus()
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in rows]
+    firsts = {own: min(doc_id for doc_id, same in sets if same == own and doc_id is not None) for _, own in sets if own}
+    links = [
+        (*sorted((firsts[one], firsts[other])), len(one & other), len(one | other))
+        for one, other in combinations(firsts, 2)
+        if 9 * len(one & other) >= 4 * (len(one) + len(other))
+    ]
+    members = [(doc_id, len(own), None if doc_id is None else firsts.get(own, doc_id)) for doc_id, own in sets]
+    joined = similar_pairs(corpus(large_spark, rows), block_bytes=30_000, shingles_per_tile=16_000)
+    assert rows_of(joined.pairs) == in_order(links) and len(links) > 100
+    assert rows_of(joined.members) == in_order(members)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = corpus(spark, [(3, "same few words"), (2, "Same few words"), (4, None), (5, None), (None, "same few words")])
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("NOT doc_id <=> 3"))
@@ -74,3 +90,4 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_make_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()
+    assert similar_pairs(corpus(spark, [])).pairs.isEmpty()

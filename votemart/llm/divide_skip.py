@@ -60,15 +60,20 @@ class InvertedLists:
         postings = lists * self._record_count + record
         return int((self._postings.take(np.searchsorted(self._postings, postings), mode="clip") == postings).sum())
 
-    def first_match(self, query: int, wanted: np.ndarray, required: np.ndarray) -> int | None:
-        """The first of the ascending ``wanted`` records r that shares ``required[r]`` tokens with record ``query``."""
+    def matches(self, query: int, wanted: np.ndarray, required: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The ascending ``wanted`` records r that share ``required[r]`` tokens or more with ``query``, and how many."""
         lists = self._lists[self._record_starts[query] : self._record_starts[query + 1]]
         if not len(wanted) or (threshold := int(required[wanted].min())) > len(lists):
-            return None
+            return
         lists = lists[np.argsort(self._lengths[lists], kind="stable")]
         long_count = min(int(threshold / (_MU * math.log2(self._lengths[lists[-1]]) + 1)), threshold - 1)
         short, long = np.split(lists, [len(lists) - long_count])
         for record, count in self._merge_skip(short, threshold - long_count, memoryview(wanted)):
-            if count + long_count >= required[record] and count + self._probe(long, record) >= required[record]:
-                return record
-        return None
+            if count + long_count < required[record]:
+                continue
+            if (overlap := count + self._probe(long, record)) >= required[record]:
+                yield record, overlap
+
+    def first_match(self, query: int, wanted: np.ndarray, required: np.ndarray) -> int | None:
+        """The first record of ``matches``. The search stops there."""
+        return next((record for record, _ in self.matches(query, wanted, required)), None)

@@ -10,10 +10,13 @@ lists. It is solved in three steps, none of which lists the pairs of a group.
 3. DivideSkip searches each bucket, passing over documents that are connected already. A large bucket is cut into
    small parts that all hold its most typical member. Only the documents that don't end up connected with that one
    then search the whole bucket, tile by tile.
+
+``similar_pairs`` returns the links themselves. It shares the first two steps, and passes over nothing in the third.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -51,6 +54,7 @@ _PROFILE = pa.schema(
         "shared": pa.binary(),
     }
 )
+_PAIR = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "n_shared": pa.int64(), "n_union": pa.int64()})
 
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,16 +87,21 @@ def _profiles(block: Block, sketch: pa.Table, width: int, similarity: Fraction,
         least_overlap = -(-len(own) * similarity.numerator // similarity.denominator)
         if doc_id is None or not len(own) or len(shared) < least_overlap:
             continue
-        digest = xxhash.xxh3_128_digest(own.tobytes())
+        profile["digest"] = digest = xxhash.xxh3_128_digest(own.tobytes())
         if digest in first_with:
             profile["twin"] = first_with[digest]
             continue
         first_with[digest] = doc_id
         rarest = shared[np.argsort(lengths[lengths > 1], kind="stable")[: len(shared) - least_overlap + 1]]
-        profile.update(digest=digest, typicality=1 / np.mean(1 / lengths), rarest=rarest, shared=shared.tobytes())
+        profile.update(typicality=1 / np.mean(1 / lengths), rarest=rarest, shared=shared.tobytes())
     return pa.Table.from_pylist(profiles, _PROFILE)
 
 
+def _required_overlaps(sizes: np.ndarray, query: int, similarity: Fraction) -> np.ndarray:
+    """How many shingles each row before ``query`` must share with it."""
+    return -(-(sizes[:query] + sizes[query]) * similarity.numerator // sum(similarity.as_integer_ratio()))
+
+
 def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     """Merge the tile's ``component`` labels along all links from a row that ``asks`` to one that ``answers``.
 
@@ -103,7 +112,7 @@ def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     shared_sizes, labels = packed_sizes(tile["shared"], np.int64), before.copy()
     lists = InvertedLists(unpack(tile["shared"], np.int64), shared_sizes)
     for query in np.flatnonzero(tile["asks"].to_numpy()):
-        required = -(-(sizes[:query] + sizes[query]) * similarity.numerator // sum(similarity.as_integer_ratio()))
+        required = _required_overlaps(sizes, query, similarity)
         wanted = np.flatnonzero(answers[:query] & (np.minimum(shared_sizes[:query], shared_sizes[query]) >= required))
         while (match := lists.first_match(query, wanted[labels[wanted] != labels[query]], required)) is not None:
             low, high = sorted((labels[match], labels[query]))
@@ -113,6 +122,20 @@ def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table({"high": merged, "low": labels[labels != before][places]})
 
 
+def _pair_tiles(rows: pa.Table, similarity: Fraction) -> pa.Table:
+    """The links between the rows whose ``home`` is ``tile`` and those whose home is ``visit``, which may be equal."""
+    doc_ids, sizes, homes = (rows[name].to_numpy() for name in ("doc_id", "n_shingles", "home"))
+    shared_sizes, is_one_tile = packed_sizes(rows["shared"], np.int64), rows["tile"][0] == rows["visit"][0]
+    lists, pairs = InvertedLists(unpack(rows["shared"], np.int64), shared_sizes), []
+    for query in range(len(rows)):
+        required = _required_overlaps(sizes, query, similarity)
+        meets = (doc_ids[:query] != doc_ids[query]) & (is_one_tile | (homes[:query] != homes[query]))
+        wanted = np.flatnonzero(meets & (np.minimum(shared_sizes[:query], shared_sizes[query]) >= required))
+        for match, overlap in lists.matches(query, wanted, required):
+            pairs.append((*sorted(doc_ids[[match, query]]), overlap, sizes[match] + sizes[query] - overlap))
+    return pa.table(list(np.array(pairs, np.int64).reshape(-1, len(_PAIR)).T), schema=_PAIR)
+
+
 def _tile_of(tiles: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "bucket"), tiles)
 
@@ -127,12 +150,18 @@ class _Search:
     def __init__(self, profiles: DataFrame, similarity: Fraction, shingles_per_tile: int) -> None:
         self.profiles, self.similarity = profiles, similarity
         self.sets = profiles.where(F.col("shared").isNotNull())
+        self._firsts = self.sets.groupBy("digest").agg(F.min("doc_id").alias("low"))
         self._tiles_filled = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / shingles_per_tile
 
+    def representatives(self) -> DataFrame:
+        """Each document with the smallest id that has the same set."""
+        documents = self.profiles.select("doc_id", "n_shingles", "digest")
+        found = join_dimension(documents, self._firsts, "digest", spread_by="doc_id", how="left")
+        return found.select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("representative_id"))
+
     def copy_edges(self) -> DataFrame:
         """Edges that connect the documents of each set. Only one of them per block is shuffled."""
-        firsts = self.sets.groupBy("digest").agg(F.min("doc_id").alias("low"))
-        across_blocks = join_dimension(self.sets.select("digest", "doc_id"), firsts, "digest", spread_by="doc_id")
+        across_blocks = join_dimension(self.sets.select("digest", "doc_id"), self._firsts, "digest", spread_by="doc_id")
         edges = across_blocks.select("doc_id", "low").union(self.profiles.select("doc_id", "twin"))
         return edges.toDF("high", "low").where("high > low")
 
@@ -188,6 +217,30 @@ class _Search:
         visitors = seated(hosts.where("component != main"), _every("tiles"), _tile_of("visits"), asks=True)
         return self._link(residents.union(visitors), KeySet(hosts.select("doc_id"), host_count).keep(self.sets))
 
+    def pairs(self, members: DataFrame) -> DataFrame:
+        """Every link within a bucket. A task holds two of its tiles at most."""
+        buckets = members.groupBy("bucket").agg(F.ceil(self._tiles_filled).alias("tiles"))
+        sized = join_dimension(members, buckets, "bucket", spread_by="doc_id")
+        seats = sized.select("bucket", "doc_id", _tile_of("tiles").alias("home"), _every("tiles").alias("other"))
+        placed = seats.withColumns({"tile": F.least("home", "other"), "visit": F.greatest("home", "other")})
+        similarity, sets = self.similarity, self.sets.select("doc_id", "n_shingles", "shared")
+        tiles = placed.join(sets, "doc_id").groupBy("bucket", "tile", "visit")
+        return tiles.applyInArrow(lambda rows: _pair_tiles(rows, similarity), from_arrow_schema(_PAIR)).distinct()
+
+
+def _search_of(docs: DataFrame, width: int, similarity: float, block_bytes: int, shingles_per_tile: int) -> _Search:
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("need shingle_words >= 1 and 0 < similarity <= 1")
+    blocks = Blocks(id_and_text(docs), block_bytes)
+    shards, sketch = blocks.count, count_min.merged_sketch(blocks, lambda block: _shingle_sets(block, width)[0])
+
+    def profile(block: Block, replies: pa.Table) -> pa.Table:
+        return _profiles(block, replies, width, threshold, shards)
+
+    profiles = materialize(blocks.map_with(sketch, profile, from_arrow_schema(_PROFILE)))
+    return _Search(profiles, threshold, shingles_per_tile)
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -205,18 +258,8 @@ def near_duplicate_groups(
     A null or blank text has no shingle and no link. Rows with the same ``doc_id`` are one document with the links of
     all of them. A row without one links with nothing and has a null component. Other columns are ignored.
     """
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("need shingle_words >= 1 and 0 < similarity <= 1")
-    blocks = Blocks(id_and_text(docs), block_bytes)
-    shards, sketch = blocks.count, count_min.merged_sketch(blocks, lambda block: _shingle_sets(block, shingle_words)[0])
-
-    def profile(block: Block, replies: pa.Table) -> pa.Table:
-        return _profiles(block, replies, shingle_words, threshold, shards)
-
-    profiles = materialize(blocks.map_with(sketch, profile, from_arrow_schema(_PROFILE)))
-    search = _Search(profiles, threshold, shingles_per_tile)
-    members = materialize(search.members())
+    search = _search_of(docs, shingle_words, similarity, block_bytes, shingles_per_tile)
+    profiles, members = search.profiles, materialize(search.members())
     large, large_count = materialize_counted(search.large_buckets(members))
     components = connected_components(search.edges_within_parts(members, large, large_count).union(search.copy_edges()))
     if large_count:
@@ -227,6 +270,34 @@ def near_duplicate_groups(
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The result of a join, in which the smallest ``doc_id`` with a set of shingles stands for all that have it.
+
+    ``members`` has doc_id, n_shingles and representative_id for every input row. ``pairs`` has each link between two
+    representatives: left_id, a larger right_id, and the sizes n_shared and n_union.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    shingles_per_tile: int = SHINGLES_PER_TILE,
+) -> SimilarPairs:
+    """The links behind ``near_duplicate_groups``, under the same rules for nulls, blank texts and repeated ids.
+
+    Exact copies add no pairs, but a family of near copies may have a link between any two. If the groups are all you
+    need, ask for those: their search passes over links that connect nothing new.
+    """
+    search = _search_of(docs, shingle_words, similarity, block_bytes, shingles_per_tile)
+    return SimilarPairs(search.representatives(), search.pairs(materialize(search.members())))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the smallest of its group, or null, with all their columns."""
     groups = near_duplicate_groups(docs, shingle_words, similarity)
