@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.building import frame, rows_of
@@ -10,14 +11,19 @@ from votemart.llm.decontamination import MatchRule, PassageIndex, drop_leaking,
 BENCHMARK = "item_id bigint, text string"
 
 
-def fewest_edits(passage, text):
-    """The least edit distance between a passage and any part of a text."""
-    costs = [0] * (len(text) + 1)
-    for row, wanted in enumerate(passage, start=1):
-        above, costs = costs, [row]
-        for column, found in enumerate(text):
-            costs.append(min(above[column] + (wanted != found), above[column + 1] + 1, costs[-1] + 1))
-    return min(costs)
+def fewest_edits(item, text, rule):
+    """The least edits with which any passage of an item occurs within its budget, by full alignments; or None."""
+    item, text = normalise(item.strip())[0], normalise(text)[0]
+    columns, allowed = np.arange(len(text) + 1), []
+    costs = np.zeros((len(item) + 1, len(columns)), int)
+    for length in range(1, len(item) + 1):
+        above = costs[:-1]
+        costs = above + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (item[length - 1 :, None] != text))
+        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
+        if length >= max(min(rule.passage_chars, len(item)), rule.min_chars) and costs.min() <= rule.budget(length):
+            allowed.append(costs.min())
+    return min(allowed, default=None)
 
 
 def mistyped(pick, text, edits):
@@ -32,25 +38,44 @@ def mistyped(pick, text, edits):
 def test_the_filter_loses_no_match_that_a_full_alignment_finds(monkeypatch, rule):
     monkeypatch.setattr(decontamination, "_CHARS_PER_SEARCH", 1_500)
     monkeypatch.setattr(decontamination, "_HITS_PER_SEARCH", 200)
+    monkeypatch.setattr(decontamination, "_PASSAGES_PER_SECTION", 3)
     pick = random.Random(6)
     items = [prose(pick, 7), prose(pick, 12), prose(pick, 22), "la " * 14, "tiny"]
     texts = [*ODD_TEXTS, "la " * 150, items[1][:28], items[1][28:]]
     for _ in range(70):
         leak = mistyped(pick, pick.choice(items[:4]), pick.randint(0, 9))
         texts.append(f"{prose(pick, pick.choice([0, 8]))} {leak} {prose(pick, pick.choice([0, 8]))}".strip())
-    passages = [(item_id, passage) for item_id, item in enumerate(items) for passage in rule.passages(item)]
+    sections = [(item_id, section) for item_id, item in enumerate(items) for section in rule.sections(item)]
 
     expected = [{} for _ in texts]
     for leaks, text in zip(expected, texts):
-        for item_id, passage in passages:
-            edits = fewest_edits(passage, "".join(map(chr, normalise(text)[0])))
-            if edits <= rule.budget(len(passage)):
-                leaks[item_id] = min(edits, leaks.get(item_id, edits))
-    found = PassageIndex(*zip(*passages), rule).leaks(texts)
+        for item_id, item in enumerate(items):
+            if (edits := fewest_edits(item, text, rule)) is not None:
+                leaks[item_id] = edits
+    found = PassageIndex(*zip(*sections), rule).leaks(texts)
     assert [{leak["item_id"]: leak["edits"] for leak in leaks} for leaks in found] == expected
     assert 5 < sum(map(bool, expected)) < len(texts)
 
 
+def test_an_excerpt_is_found_at_every_offset_of_an_item(spark):
+    pick = random.Random(9)
+    item = prose(pick, 450)
+    words = item.split()
+    excerpts = [item[start : start + length] for length in (50, 120) for start in range(len(item) - length + 1)]
+    excerpts += [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    texts = [f"{prose(pick, 5)} {excerpt} {prose(pick, 5)}" for excerpt in excerpts]
+    docs = corpus(spark, [*enumerate(texts), (-1, item[200:245]), (-2, prose(pick, 450))])
+    assert rows_of(drop_leaking(docs, frame(spark, BENCHMARK, [(1, item)])), "doc_id") == [(-2,), (-1,)]
+
+
+def test_a_longer_passage_may_have_more_edits():
+    item, rule = prose(random.Random(10), 30).replace(" ", "")[:75], MatchRule()
+    # Deliberately corrupted where every 50 characters of the item overlap.
+    texts = [item[:34] + "q" * edits + item[34 + edits :] for edits in (6, 7)]
+    found = PassageIndex([1], rule.sections(item), rule).leaks(texts)
+    assert found == [[{"item_id": 1, "edits": 6, "start": 0, "end": 75}], []]
+
+
 @pytest.mark.parametrize("passages_per_index", [1_000, 3])
 def test_whole_partial_and_restyled_leaks_are_found_anywhere_in_a_text(spark, passages_per_index):
     pick = random.Random(7)

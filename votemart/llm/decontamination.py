@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least m + 1 - q (k + 1) of
 its q-grams with that place, all on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands
-of diagonals, and only the bands that reach this bound are aligned. The filter loses no match.
+of diagonals, and only those in bands that reach this bound are extended to local alignments. A passage may start at
+any character of its item, and the filter loses no match.
 
 Texts are compared in lower case, with every run of other characters than letters and digits read as one space.
 """
@@ -24,17 +25,20 @@ from pyspark.sql import functions as F
 from votemart.llm.words import ranges
 from votemart.operators.frames import union_all
 from votemart.operators.skew import join_dimension
-from votemart.session import materialize_counted
+from votemart.session import materialize_counted, materialize_measured
 
-# The passages in one broadcast index, about 50 MB at the default length. No task holds more than one index.
+# The benchmark text in one broadcast index, in lengths of a shortest passage. No task holds more than one index.
 PASSAGES_PER_INDEX = 30_000
 
-_SPACE, _PADDING = ord(" "), "\0"
+# Items and texts are set apart by different codes, so that no match runs on past the end of either.
+_SPACE, _ITEM_END = ord(" "), "\1"
+_PASSAGES_PER_SECTION = 40
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SCREEN_BITS = 22
 _CHARS_PER_SEARCH = 1 << 18
 _HITS_PER_SEARCH = 1 << 21
-_BANDS_PER_ALIGNMENT = 4_096
+_SEEDS_PER_ALIGNMENT = 2_048
+_CHARS_PER_COMPARISON = 64
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int64(), "start": pa.int64(), "end": pa.int64()}))
 _LEAKS_DDL = "array<struct<item_id: long, edits: long, start: long, end: long>>"
 
@@ -43,12 +47,12 @@ _LEAKS_DDL = "array<struct<item_id: long, edits: long, start: long, end: long>>"
 class MatchRule:
     """When a document leaks a benchmark item.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half; a shorter item is one passage. It leaks if
-    one of them occurs with at most ``edit_rate`` edits per character. Items of fewer than ``min_chars`` would occur
-    by chance and are no evidence.
+    A passage is any run of ``passage_chars`` or more characters of an item, or a shorter item whole. The item leaks if
+    a passage occurs with at most ``edit_rate`` edits per character. The default length is that of 13 short words.
+    Items of fewer than ``min_chars`` would occur by chance and are no evidence.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 50
     edit_rate: float = 0.08
     min_chars: int = 30
 
@@ -56,16 +60,20 @@ class MatchRule:
         if not (0 <= self.edit_rate < 1 and 1 <= self.min_chars <= self.passage_chars):
             raise ValueError("need 0 <= edit_rate < 1 and 1 <= min_chars <= passage_chars")
 
-    def budget(self, length: int) -> int:
+    def budget(self, length: int | np.ndarray) -> np.ndarray:
         """The edits that a passage of this length may have."""
-        return int(length * self.edit_rate + 1e-9)
+        return np.floor(length * self.edit_rate + 1e-9).astype(np.int64)
 
-    def passages(self, item: str | None) -> list[str]:
-        """The normalised passages of an item."""
+    def deciding_lengths(self, item_chars: int) -> np.ndarray:
+        """The passage lengths that decide whether an item leaks: if a longer passage occurs, so does half of it."""
+        return np.arange(min(item_chars, self.passage_chars), min(item_chars + 1, 2 * self.passage_chars))
+
+    def sections(self, item: str | None) -> list[str]:
+        """A normalised item, whole or, if it is very long, in sections that overlap by every deciding length."""
         text = normalise(item)[0].tobytes().decode("utf-32-le").strip()
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last] if len(text) >= self.min_chars else []
-        return [text[start : start + self.passage_chars] for start in starts]
+        size, overlap = _PASSAGES_PER_SECTION * self.passage_chars, 2 * self.passage_chars
+        starts = range(0, max(len(text) - overlap, 1), size - overlap) if len(text) >= self.min_chars else []
+        return [text[start : start + size] for start in starts]
 
 
 @cache
@@ -102,25 +110,30 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of normalised passages, with the largest q for which the lemma still bounds every passage."""
-
-    def __init__(self, item_ids: Sequence[int | None], passages: Sequence[str], rule: MatchRule) -> None:
-        self.item_ids = list(item_ids)
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.array([rule.budget(len(passage)) for passage in passages])
-        self.q = int((self.lengths // (self.budgets + 1)).min())
-        self.bounds = self.lengths + 1 - self.q * (self.budgets + 1)
-        self.longest, self.stride = int(self.lengths.max()), int(self.budgets.max()) + 1
-        # No band with its alignment spans more text than this.
-        self.reach = self.longest + 4 * self.stride
-        padded = "".join(passage.ljust(self.longest, _PADDING) for passage in passages)
-        self.codes = _code_points(padded).reshape(len(passages), self.longest)
-
-        hashes = _gram_hashes(self.codes, self.q)
-        owners, offsets = np.nonzero(np.arange(hashes.shape[1]) <= (self.lengths - self.q)[:, None])
-        order = np.argsort(hashes[owners, offsets])
-        self.owners, self.offsets = owners[order].astype(np.int32), offsets[order].astype(np.int32)
-        self.grams, firsts = np.unique(hashes[self.owners, self.offsets], return_index=True)
+    """The q-grams of the ``sections`` of items, with a q for which the lemma bounds every passage."""
+
+    def __init__(self, item_ids: Sequence[int | None], sections: Sequence[str], rule: MatchRule) -> None:
+        self.item_ids, self.rule = list(item_ids), rule
+        self.lengths = np.array([len(section) for section in sections])
+        self.starts = np.cumsum(self.lengths + 1) - self.lengths
+        self.codes = _code_points(_ITEM_END.join(["", *sections, ""]))
+
+        sizes, size_numbers = np.unique(self.lengths.clip(max=2 * rule.passage_chars), return_inverse=True)
+        deciding = [(lengths, rule.budget(lengths) + 1) for lengths in map(rule.deciding_lengths, sizes)]
+        largest_qs = [int((lengths // runs).min()) for lengths, runs in deciding]
+        # At the largest q, a single chance q-gram can be enough to reach the bound.
+        self.q = max(min(*largest_qs, largest_qs[-1] - 1), 1)
+        self.bounds = np.array([(lengths + 1 - self.q * runs).min() for lengths, runs in deciding])[size_numbers]
+        self.stride = int(deciding[-1][1].max())
+        # No occurrence of a passage of a deciding length spans more text than this.
+        self.reach = int(sizes[-1]) + self.stride
+
+        offsets = ranges(self.starts, self.lengths - self.q + 1)
+        hashes = _gram_hashes(self.codes, self.q)[offsets]
+        order = np.argsort(hashes)
+        self.owners = np.repeat(np.arange(len(sections), dtype=np.int32), self.lengths - self.q + 1)[order]
+        self.offsets = offsets[order].astype(np.int32)
+        self.grams, firsts = np.unique(hashes[order], return_index=True)
         self.firsts = np.append(firsts, len(order)).astype(np.int32)
         self.screen = np.zeros(1 << _SCREEN_BITS, bool)
         self.screen[self.grams >> (32 - _SCREEN_BITS)] = True
@@ -133,77 +146,116 @@ class PassageIndex:
         found = self.grams[grams] == hashes[positions]
         return positions[found], grams[found]
 
-    def _dense_bands(self, positions: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """Rows of passage and first diagonal for the bands, two strides wide, that reach the lemma's bound."""
+    def _seeds(self, positions: np.ndarray, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of section, offset and position: one per run of q-grams in a band, two strides wide, at its bound."""
         sizes = self.firsts[grams + 1] - self.firsts[grams]
         if sizes.sum() > _HITS_PER_SEARCH and positions[-1] - positions[0] > 4 * self.reach:
             middle = (positions[0] + positions[-1]) // 2
-            halves = (positions < middle + self.reach, positions >= middle)
-            return np.concatenate([self._dense_bands(positions[half], grams[half]) for half in halves])
+            for half in (positions < middle + self.reach, positions >= middle):
+                yield from self._seeds(positions[half], grams[half])
+            return
         hits = ranges(self.firsts[grams], sizes)
-        strips = (np.repeat(positions, sizes) - self.offsets[hits] + self.longest) // self.stride
-        cells, counts = np.unique(self.owners[hits].astype(np.int64) << 32 | strips, return_counts=True)
+        diagonals = np.repeat(positions, sizes) - self.offsets[hits]
+        hit_cells = self.owners[hits].astype(np.int64) << 32 | (diagonals + len(self.codes)) // self.stride
+        cells, counts = np.unique(hit_cells, return_counts=True)
         counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
         dense = cells[counts >= self.bounds[cells >> 32]]
-        return np.column_stack([dense >> 32, (dense & 0xFFFFFFFF) * self.stride - self.longest])
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of passage, edits and end position for the bands that hold their passage within its budget."""
-        columns = np.arange(4 * self.stride, dtype=np.int32)
-        lowest = diagonals - self.stride
-        text = codes.take(lowest[:, None] + np.arange(self.reach), mode="clip")
-        wanted, lengths = self.codes[passages], self.lengths[passages]
-        edits = np.zeros((len(passages), len(columns)), np.int32)
-        for row in range(lengths.max()):
-            step = edits + (text[:, row : row + len(columns)] != wanted[:, row, None])
-            np.minimum(step[:, :-1], edits[:, 1:] + 1, out=step[:, :-1])
-            step = np.minimum.accumulate(step - columns, axis=1) + columns
-            np.copyto(edits, step, where=(row < lengths)[:, None])
-        found = np.column_stack([passages, edits.min(axis=1), lowest + edits.argmin(axis=1) + lengths])
-        return found[found[:, 1] <= self.budgets[passages]]
+        if len(dense):
+            band = dense.take(np.searchsorted(dense, hit_cells - 1), mode="clip")
+            kept = np.flatnonzero((band <= hit_cells) & (hit_cells <= band + 1))
+            kept = kept[np.lexsort((self.offsets[hits[kept]], diagonals[kept]))]
+            owners, offsets, diagonals = self.owners[hits[kept]], self.offsets[hits[kept]], diagonals[kept]
+            starts_run = np.append(True, (np.diff(offsets) != 1) | (np.diff(diagonals) != 0))
+            yield np.column_stack([owners, offsets, offsets + diagonals])[starts_run]
+
+    def _agreeing(self, codes: np.ndarray, offsets: np.ndarray, positions: np.ndarray, step: int) -> np.ndarray:
+        """For how many characters the index and the text agree from each pair of places, in direction ``step``."""
+        lengths, running, width = np.zeros(len(offsets), np.int64), np.arange(len(offsets)), 1
+        while len(running):
+            ahead = step * (lengths[running] + np.arange(width)[:, None])
+            wanted = self.codes.take(offsets[running] + ahead, mode="clip")
+            same = np.logical_and.accumulate(wanted == codes.take(positions[running] + ahead, mode="clip"))
+            lengths[running] += same.sum(axis=0)
+            running, width = running[same[-1]], min(8 * width, _CHARS_PER_COMPARISON)
+        return lengths
+
+    def _extend(self, codes: np.ndarray, seeds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per number of edits and seed: the most characters of its section that align on one side, and of the text.
+
+        Only the furthest point on each diagonal of the band is kept (Ukkonen, 1985).
+        """
+        owners, offsets, positions = seeds.T
+        room = offsets - self.starts[owners] if step < 0 else self.starts[owners] + self.lengths[owners] - offsets
+        furthest, covered, read = np.zeros((1, len(seeds)), np.int64), [], []
+        for edits in range(self.stride):
+            shifts = np.arange(-edits, edits + 1)[:, None]
+            ahead = step * furthest - (step < 0)
+            places = (offsets + ahead).ravel(), (positions + ahead + step * shifts).ravel()
+            furthest = furthest + self._agreeing(codes, *places, step).reshape(furthest.shape)
+            covered.append(furthest.max(axis=0))
+            read.append(covered[-1] + (furthest * self.stride - np.abs(shifts)).argmax(axis=0) - edits)
+            wider = np.full((len(furthest) + 4, len(seeds)), -1)
+            wider[2:-2] = furthest
+            furthest = np.minimum(np.maximum(np.maximum(wider[1:-1], wider[2:]) + 1, wider[:-2]), room)
+        return np.array(covered), np.array(read)
+
+    def _align(self, codes: np.ndarray, seeds: np.ndarray) -> Iterator[list[int]]:
+        """For each seed in a leaked passage: its section and position, and the fewest edits with their widest span."""
+        (before, read_before), (after, read_after) = (self._extend(codes, seeds, step) for step in (-1, 1))
+        owners, _, positions = seeds.T
+        shortest, is_open = self.lengths[owners].clip(max=self.rule.passage_chars), np.ones(len(seeds), bool)
+        for edits in range(self.stride):
+            splits = before[: edits + 1] + after[edits::-1]
+            lengths = splits.max(axis=0)
+            found = np.flatnonzero(is_open & (lengths >= shortest) & (edits <= self.rule.budget(lengths)))
+            is_open[found] = False
+            split, position = splits[:, found].argmax(axis=0), positions[found]
+            span = position - read_before[split, found], position + read_after[edits - split, found]
+            yield from np.column_stack([owners[found], position, np.full(len(found), edits), *span]).tolist()
 
     def _matches(self, codes: np.ndarray) -> Iterator[list[int]]:
-        bands = []
         for start in range(0, len(codes), _CHARS_PER_SEARCH):
             positions, grams = self._shared_grams(codes[start : start + _CHARS_PER_SEARCH + self.reach])
-            bands.append(self._dense_bands(positions + start, grams))
-        candidates = np.concatenate(bands)
-        for start in range(0, len(candidates), _BANDS_PER_ALIGNMENT):
-            yield from self._align(codes, *candidates[start : start + _BANDS_PER_ALIGNMENT].T).tolist()
+            for seeds in self._seeds(positions + start, grams):
+                for first in range(0, len(seeds), _SEEDS_PER_ALIGNMENT):
+                    yield from self._align(codes, seeds[first : first + _SEEDS_PER_ALIGNMENT])
 
     def leaks(self, texts: Sequence[str | None]) -> list[list[dict]]:
-        """For each text, the closest occurrence of a passage of each item that it leaks."""
+        """For each text, the closest occurrence of a passage of each item that it leaks; the longest on a tie."""
         normalised = [normalise(text) for text in texts]
-        gap = np.zeros(2 * self.reach, np.uint32)
+        gap = np.zeros(2 * self.stride, np.uint32)
         codes = np.concatenate([gap, *(part for text, _ in normalised for part in (text, gap))])
         starts = np.cumsum([len(gap), *(len(text) + len(gap) for text, _ in normalised)])
-        found: list[dict] = [{} for _ in texts]
-        for passage, edits, end in sorted(self._matches(codes), key=lambda match: match[1:]):
-            row, item_id = np.searchsorted(starts, end, side="right") - 1, self.item_ids[passage]
-            if item_id not in found[row]:
-                first, last = end - starts[row] - self.lengths[passage], end - starts[row] - 1
-                first, last = np.flatnonzero(normalised[row][1]).take([first, last], mode="clip")
-                found[row][item_id] = {"item_id": item_id, "edits": edits, "start": first, "end": last + 1}
-        return [list(leaks.values()) for leaks in found]
-
-
-def _passage_rows(batches: Iterable[pa.RecordBatch], rule: MatchRule) -> Iterator[pa.RecordBatch]:
+        closest: dict[tuple, tuple] = {}
+        for section, position, edits, start, end in self._matches(codes):
+            key = np.searchsorted(starts, position, side="right") - 1, self.item_ids[section]
+            match = edits, start - end, start, end
+            closest[key] = min(match, closest.get(key, match))
+        found: list[list[dict]] = [[] for _ in texts]
+        for (row, item_id), (edits, _, start, end) in closest.items():
+            first, last = np.flatnonzero(normalised[row][1]).take([start, end - 1] - starts[row], mode="clip")
+            found[row].append({"item_id": item_id, "edits": edits, "start": first, "end": last + 1})
+        return found
+
+
+def _section_rows(batches: Iterable[pa.RecordBatch], rule: MatchRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        passages = pa.array([rule.passages(text.as_py()) for text in batch["text"]], pa.list_(pa.string()))
-        yield pa.record_batch({"item_id": batch["item_id"], "passages": passages})
+        sections = pa.array([rule.sections(text.as_py()) for text in batch["text"]], pa.list_(pa.string()))
+        yield pa.record_batch({"item_id": batch["item_id"], "sections": sections})
 
 
-def _passage_parts(benchmark: DataFrame, rule: MatchRule, passages_per_index: int) -> list[DataFrame]:
-    """The benchmark's distinct passages, dealt evenly into one part or more."""
+def _section_parts(benchmark: DataFrame, rule: MatchRule, passages_per_index: int) -> list[DataFrame]:
+    """The benchmark's distinct sections, dealt evenly into one part or more."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    cut = items.mapInArrow(partial(_passage_rows, rule=rule), "item_id long, passages array<string>")
-    passages, count = materialize_counted(cut.select("item_id", F.explode("passages").alias("passage")).distinct())
-    parts = max(math.ceil(count / passages_per_index), 1)
-    return [passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part) for part in range(parts)]
+    cut = items.mapInArrow(partial(_section_rows, rule=rule), "item_id long, sections array<string>")
+    distinct = cut.select("item_id", F.explode("sections").alias("section")).distinct()
+    sections, chars = materialize_measured(distinct, F.sum(F.length("section")))
+    parts = math.ceil((chars or 1) / (passages_per_index * rule.passage_chars))
+    return [sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(parts)) == part) for part in range(parts)]
 
 
 def _broadcast_index(part: DataFrame, rule: MatchRule) -> Broadcast[PassageIndex] | None:
-    rows = sorted(part.collect(), key=lambda row: row.passage)
+    rows = sorted(part.collect(), key=lambda row: row.section)
     return part.sparkSession.sparkContext.broadcast(PassageIndex(*zip(*rows), rule)) if rows else None
 
 
@@ -247,14 +299,14 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: per item of ``benchmark`` (item_id, text) that a document leaks, its closest occurrence.
 
-    Each has the ``item_id``, the ``edits`` of that passage, and its ``start`` and ``end`` in code points of the text;
-    the start may be off by the edits. The documents are scanned once for every ``passages_per_index`` passages. They
-    are shuffled only if there are several scans and their findings exceed the session's broadcast limit.
+    Each has the ``item_id``, the ``edits`` of that passage, and its ``start`` and ``end`` in code points of the text.
+    The documents are scanned once for every ``passages_per_index`` passage lengths of benchmark text. They are
+    shuffled only if there are several scans and their findings exceed the session's broadcast limit.
 
     A column named ``leaks`` is replaced. Null and empty texts leak nothing and are leaked by nothing. Repeated
     documents are each judged, and items with the same ``item_id``, or with none, count as one item.
     """
-    *earlier, last = _passage_parts(benchmark, rule, passages_per_index)
+    *earlier, last = _section_parts(benchmark, rule, passages_per_index)
     rows = _with_stored_leaks(docs, earlier, rule)
     found = [F.coalesce("leaks", F.array().cast(_LEAKS_DDL))]
     if index := _broadcast_index(last, rule):
