@@ -29,6 +29,12 @@ DISGUISES = {
     "block\u200bhe\u00adad": "blockhead",
     "nittwit": "nitwit",
     "bblockheadd,": "blockhead,",
+    "nit wit": "nitwit",
+    "du l la rd": "dullard",
+    "b u  f f   o\no n": "buffoon",
+    "'n i t w i t'": "'nitwit'",
+    "bl0ck h3ad!": "blockhead!",
+    "dull-\nard": "dullard",
 }
 
 
@@ -60,7 +66,11 @@ def test_numbers_ornaments_and_plain_words_stay(model):
     assert model.decoder.restore(text) == text
 
 
-@pytest.mark.parametrize("written", ["n1tw1t", "b.a.c.3", "l000mu", "d i f o", "1|!+"])
+def test_joined_tokens_are_also_searched_on_their_own(model):
+    assert model.decoder.searchable("bace bl0ck head lomu") == "bace blockhead lomu block head"
+
+
+@pytest.mark.parametrize("written", ["n1tw1t", "b.a.c.3", "l000mu", "d i f o", "1|!+", "ba\tn1t\twit"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     def cost(path):
         total, context = sum(price for *_, price in path), 0

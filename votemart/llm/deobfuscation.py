@@ -12,6 +12,7 @@ import string
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +40,16 @@ LOOKALIKES = {
 # The soft hyphen and the characters of no width, which break a word up without showing.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 SEPARATORS = " .-_*" + INVISIBLE
+# In a lattice, the white space that looks like the end of a word. A space stands between letters that are spaced out.
+GAP = "\t"
 
 # What the channel charges for a reading, in nats. A character as written is free. Doubled letters are ordinary
 # spelling, so it costs more to read the second of a run as noise than any later one.
 LOOKALIKE_COST, SEPARATOR_COST, DOUBLING_COST, REPEAT_COST = 1.0, 0.5, 3.5, 0.3
 # A doubled letter marks a disguise if the language model is more surprised by it than this, in nats.
 ODD_DOUBLING = 2 * DOUBLING_COST
+# Gaps are ordinary spelling too, and are charged and suspected like doubled letters.
+GAP_COST, ODD_GAP = DOUBLING_COST, ODD_DOUBLING
 
 # The language model sees ORDER symbols of a word at a time: a boundary, a to z, any other letter, or any digit.
 ORDER = 4
@@ -53,8 +58,9 @@ _CONTEXTS, _WORD_START = SYMBOLS ** (ORDER - 1), 0
 
 _LETTER, _SIGNS = r"[^\W\d_]", re.escape("".join(LOOKALIKES))
 _PART = rf"[\w{_SIGNS}]"
-# Three or more single characters with the same white space between them.
-_SPACED = re.compile(rf"(?P<before>[\s(\"])(?P<run>{_PART}(?P<gap>\s++){_PART}(?:(?P=gap){_PART})+)(?!{_PART})")
+# Three or more single characters with white space between them.
+_SPACED = re.compile(rf"(?P<before>[\s(\"])(?P<run>{_PART}\s++{_PART}(?:\s++{_PART})+)(?!{_PART})")
+_WHITE_SPACE = re.compile(r"\s+")
 # The marks of a disguise within a word. A word without them or an odd doubling is read as written.
 _DISGUISED = re.compile(
     rf"{_LETTER}(?:[{_SIGNS}]|[{re.escape(SEPARATORS)}]+{_PART})|[{_SIGNS}]{_LETTER}|({_LETTER})\1\1"
@@ -63,7 +69,7 @@ _DOUBLED = re.compile(rf"({_LETTER})\1")
 _OPENING = "".join(sign for sign in string.punctuation if sign not in LOOKALIKES)
 _CLOSING = _OPENING + "!"
 
-_CACHED_TOKENS = 1 << 18
+_CACHED_TOKENS, _CACHED_STRETCHES = 1 << 18, 1 << 14
 _CHARS_PER_COUNT = 1 << 20
 
 
@@ -129,6 +135,8 @@ def _arcs(character: str, repeats: int) -> tuple[Arc, ...]:
     arcs = [(character, 0.0), *((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))]
     if character in SEPARATORS:
         arcs.append(("", SEPARATOR_COST))
+    elif character == GAP:
+        arcs.append(("", GAP_COST))
     elif repeats:
         arcs.append(("", DOUBLING_COST if repeats == 1 else REPEAT_COST))
     return tuple((read, int(_symbol_table()[ord(read)]) if read else BOUNDARY, cost) for read, cost in arcs)
@@ -153,6 +161,10 @@ class Decoder:
 
     def decode(self, written: str) -> str:
         """The most likely intended form of a word or a spaced-out run."""
+        return "".join(self._best_reads(written))
+
+    def _best_reads(self, written: str) -> list[str]:
+        """What each character stands for on the cheapest path."""
         surprisal = memoryview(self.language_model)
         paths: dict[int, tuple[float, tuple | None]] = {_WORD_START: (0.0, None)}
         for arcs in lattice(written):
@@ -173,7 +185,7 @@ class Decoder:
         while trail:
             read, trail = trail
             reads.append(read)
-        return "".join(reversed(reads))
+        return reads[::-1]
 
     def _has_odd_doubling(self, word: str) -> bool:
         symbols, surprisal = memoryview(_symbol_table()), memoryview(self.language_model)
@@ -196,13 +208,70 @@ class Decoder:
         return token.replace(word, self.decode(word), 1) if is_disguised else token
 
     def _decode_run(self, spaced: re.Match) -> str:
-        return spaced["before"] + self.decode(spaced["run"].replace(spaced["gap"], " "))
+        """If most gaps of a run are its narrowest, the wider ones look like the ends of words."""
+        widths = sorted(map(len, _WHITE_SPACE.findall(spaced["run"])))
+        within_word = widths[0] if widths[len(widths) // 2] == widths[0] else widths[-1]
+        run = _WHITE_SPACE.sub(lambda gap: " " if len(gap[0]) <= within_word else GAP, spaced["run"])
+        return spaced["before"] + self.decode(run)
+
+    def _decode_stretch(self, written: str) -> tuple[str, tuple[str, ...]]:
+        """Decode tokens together with the gaps between them. Also returns those that were joined, each read alone."""
+        reads, words, parts = self._best_reads(written), [], []
+        for gap, end in pairwise([-1, *(place for place, read in enumerate(reads) if read == GAP), len(written)]):
+            alone = list(map(self._restore_token, written[gap + 1 : end].split(GAP)))
+            words.append("".join(reads[gap + 1 : end]) if len(alone) > 1 else alone[0])
+            parts += alone if len(alone) > 1 else ()
+        return " ".join(words), tuple(parts)
+
+    def _surprises(self, contexts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The surprisal of each symbol, when each column of ``rows`` is read on from its context."""
+        grams = np.empty_like(rows)
+        for gram, symbols in zip(grams, rows):
+            np.add(contexts * SYMBOLS, symbols, out=gram)
+            contexts = gram % _CONTEXTS * (symbols != BOUNDARY)
+        return self.language_model.take(grams) * (grams != _WORD_START)
+
+    def _doubtful_stretches(self, text: str) -> list[list[int]]:
+        """The first and last token of each stretch of a singly spaced text whose gaps may lie within a word.
+
+        A gap is in doubt between two short tokens, where closing it pays, and where the spelling around it surprises.
+        The model sees past a short token, so the last two doubts spread to the gap on its other side.
+        """
+        margin = "." * (ORDER - 1)
+        codes = np.frombuffer(f"{margin}{text}{margin}".encode("utf-32-le"), "<u4")
+        gaps = np.flatnonzero(codes == ord(" "))
+        around, contexts = _symbol_table().take(codes.take(gaps + np.arange(1 - ORDER, ORDER)[:, None])), _WORD_START
+        for symbols in around[: ORDER - 1]:
+            contexts = (contexts * SYMBOLS + symbols) * (symbols != BOUNDARY)
+        apart, closed = self._surprises(contexts, around[ORDER - 1 :]), self._surprises(contexts, around[ORDER:])
+        is_odd = (apart.max(axis=0) > ODD_GAP) | (apart.sum(axis=0) > closed.sum(axis=0) + GAP_COST)
+        is_short = np.diff(np.concatenate([[len(margin) - 1], gaps, [len(margin) + len(text)]])) < ORDER
+        linked = np.cumsum(~is_short[:-1])
+        in_doubt = (np.bincount(linked, is_odd)[linked] > 0) | (is_short[:-1] & is_short[1:])
+        return np.flatnonzero(np.diff(np.concatenate([[False], in_doubt, [False]]))).reshape(-1, 2).tolist()
 
     @cached_property
     def _restore_token(self) -> Callable[[str], str]:
         return lru_cache(maxsize=_CACHED_TOKENS)(self._decode_token)
 
+    @cached_property
+    def _restore_stretch(self) -> Callable[[str], tuple[str, tuple[str, ...]]]:
+        return lru_cache(maxsize=_CACHED_STRETCHES)(self._decode_stretch)
+
+    def _restore_with_parts(self, text: str | None) -> list[str]:
+        tokens = _SPACED.sub(self._decode_run, " " + (text or "").lower()).split()
+        words, pieces, parts, done = list(map(self._restore_token, tokens)), [], [], 0
+        for first, last in self._doubtful_stretches(" ".join(words)):
+            stretch, joined = self._restore_stretch(GAP.join(tokens[first : last + 1]))
+            pieces += [*words[done:first], stretch]
+            parts += joined
+            done = last + 1
+        return [" ".join(pieces + words[done:]), *parts]
+
     def restore(self, text: str | None) -> str:
         """A whole text with its disguises undone, in lower case and with single spaces. Null is empty."""
-        joined = _SPACED.sub(self._decode_run, " " + (text or "").lower())
-        return " ".join(map(self._restore_token, joined.split()))
+        return self._restore_with_parts(text)[0]
+
+    def searchable(self, text: str | None) -> str:
+        """The restored text, followed by the tokens that were joined in it, so that a wrong join hides no word."""
+        return " ".join(self._restore_with_parts(text))

@@ -82,7 +82,7 @@ def train_toxicity_model(
 
     @F.arrow_udf("string")
     def restore(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.restore(text.as_py()) for text in texts], pa.string())
+        return pa.array([shared.value.searchable(text.as_py()) for text in texts], pa.string())
 
     sample = labelled_sample(docs, labels, max_documents, seed)
     return ToxicityModel(decoder, _learn_lexicon(sample.withColumn("text", restore("text"))))
@@ -98,7 +98,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("score double, words array<string>")
     def judge(texts: pa.Array) -> pa.Array:
         decoder, lexicon = shared.value.decoder, shared.value.lexicon
-        found = [lexicon.find(decoder.restore(text.as_py())) for text in texts]
+        found = [lexicon.find(decoder.searchable(text.as_py())) for text in texts]
         words = pa.array([list(dict(entries)) for entries in found], pa.list_(pa.string()))
         scores = pa.array(map(lexicon.score, found), pa.float64())
         return pa.StructArray.from_arrays([scores, words], ["score", "words"])
