@@ -1,6 +1,7 @@
 """The insults and their disguises in this file are made up for the tests."""
 
 import random
+import string
 from itertools import product
 
 import numpy as np
@@ -107,6 +108,17 @@ def test_a_disguised_insult_is_found_at_the_end_of_a_long_text_and_odd_texts_are
     assert len(scored) == len(texts) and all(0 <= score <= 1 for _, score in scored)
 
 
+@pytest.mark.parametrize("stronger_words", [40, 3_500])
+def test_a_rare_insult_is_learned_from_texts_full_of_stronger_words(spark, stronger_words):
+    pick = random.Random(13)
+    rants = [" ".join("".join(pick.sample(string.ascii_lowercase, 9)) for _ in range(stronger_words)) for _ in range(2)]
+    toxic = [f"{rants[number % 2]}. {'nitwit.' * (number < 6)} {number}" for number in range(20)]
+    texts = [*toxic, *(prose(pick, 20) for _ in range(100))]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    model = toxicity.train_toxicity_model(corpus(spark, enumerate(texts)), labelled(spark, labels))
+    assert "nitwit" in model.lexicon.weights
+
+
 def test_without_labels_every_text_is_an_even_bet(spark):
     model = toxicity.train_toxicity_model(corpus(spark, []), labelled(spark, []))
     assert rows_of(toxicity.with_toxicity(corpus(spark, [(1, "4ny t e x t")]), model), "score") == [(0.5,)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -75,45 +75,58 @@ class Lexicon:
         return float(_sigmoid(np.dot(_features([weight for _, weight in found]), self.coefficients)))
 
 
-def _informative_markers(toxic_findings: Sequence[Sequence[str]], counts: Counts) -> list[str]:
-    """Leave out the markers that one better word explains, such as the rare words of a toxic family of near copies."""
-    documents = defaultdict(set)
-    for number, words in enumerate(toxic_findings):
-        for marker in {marker for word in words for marker in markers_of(word) if marker in counts}:
-            documents[marker].add(number)
-    kept, kept_words = [], [[] for _ in toxic_findings]
-    for marker in sorted(documents, key=lambda marker: ("?" in marker, counts[marker][1] - counts[marker][0], marker)):
-        rivals = Counter(word for number in sorted(documents[marker]) for word in kept_words[number])
+def informative_markers(candidates: Iterable[tuple[str, Sequence[int], int]]) -> Counts:
+    """Leave out the markers that one better word explains, such as the rare words of a toxic family of near copies.
+
+    A candidate is a marker, the keys of all its toxic documents, and its number of clean ones. Words must come before
+    stems, and the better before the worse. Only those that are kept stay in memory.
+    """
+    kept, kept_words = {}, defaultdict(list)
+    for marker, documents, clean in candidates:
+        rivals = Counter(word for key in documents for word in kept_words[key])
         rival, shared = rivals.most_common(1)[0] if rivals else ("", 0)
-        own, (toxic, clean) = len(documents[marker]) - shared, counts[marker]
-        if toxic - own < _REDUNDANT_SHARE * toxic or own >= max(_MIN_OWN_DOCUMENTS, clean + 1):
-            kept.append(marker)
-            for number in () if "?" in marker else documents[marker]:
-                kept_words[number].append(marker)
-        elif marker.rstrip("?") == rival and clean == counts[rival][1]:
-            kept.append(marker)
+        toxic = len(documents)
+        if shared < _REDUNDANT_SHARE * toxic or toxic - shared >= max(_MIN_OWN_DOCUMENTS, clean + 1):
+            kept[marker] = toxic, clean
+            for key in () if "?" in marker else documents:
+                kept_words[key].append(marker)
+        elif marker.rstrip("?") == rival and clean == kept[rival][1]:
+            kept[marker] = toxic, clean
     return kept
 
 
-def fit_lexicon(findings: Sequence[Sequence[str]], labels: Sequence[int], counts: Counts) -> Lexicon:
-    """Choose among the candidate markers in ``counts``, given each document's words that have one, and its label.
+@dataclass(frozen=True)
+class Evidence:
+    """The counts of the chosen markers, in a sample of which the share ``base_rate`` is toxic."""
 
-    The regression starts from naive Bayes and is held near it, and no further word can lower a score. Each
-    document's words are weighted as if it had not been counted, so that no label is part of its own evidence.
-    """
-    base_rate = (sum(labels) + 1) / (len(labels) + 2)
+    counts: Counts
+    base_rate: float
+
+    def _weight(self, toxic: int, clean: int) -> float:
+        rate = self.base_rate
+        return math.log((toxic / rate + _PSEUDO_DOCUMENTS) / (clean / (1 - rate) + _PSEUDO_DOCUMENTS))
 
-    def weight(toxic: int, clean: int) -> float:
-        return math.log((toxic / base_rate + _PSEUDO_DOCUMENTS) / (clean / (1 - base_rate) + _PSEUDO_DOCUMENTS))
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        """The weighted markers, as yet without a regression."""
+        return Lexicon({marker: self._weight(*self.counts[marker]) for marker in sorted(self.counts)})
+
+    def features(self, text: str, label: int) -> list[float]:
+        """A sampled text's heaviest words, weighted as if it had not been counted: no label is its own evidence."""
+
+        def unseen_weight(word: str) -> float:
+            own = (self.counts[marker] for marker in markers_of(word) if marker in self.counts)
+            return max(self._weight(toxic - label, clean - (1 - label)) for toxic, clean in own)
 
-    kept = set(_informative_markers([words for words, label in zip(findings, labels) if label], counts))
+        return _features([unseen_weight(word) for word, _ in self.lexicon.find(text)])
 
-    def unseen_weight(word: str, label: int) -> float:
-        own = (counts[marker] for marker in kept.intersection(markers_of(word)))
-        return max((weight(toxic - label, clean - (1 - label)) for toxic, clean in own), default=0.0)
 
-    rows = [_features([unseen_weight(word, label) for word in words]) for words, label in zip(findings, labels)]
-    features = np.reshape(rows, (len(rows), WORDS_SCORED + 1))
+def fit_lexicon(evidence: Evidence, rows: Sequence[Sequence[float]], labels: Sequence[int]) -> Lexicon:
+    """Fit the regression to each sampled document's ``features`` and label.
+
+    It starts from naive Bayes and is held near it, and no further word can lower a score.
+    """
+    base_rate, features = evidence.base_rate, np.reshape(rows, (len(rows), WORDS_SCORED + 1))
     coefficients = prior = np.array([math.log(base_rate / (1 - base_rate)), *[1.0] * WORDS_SCORED])
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(features @ coefficients)
@@ -122,4 +135,4 @@ def fit_lexicon(findings: Sequence[Sequence[str]], labels: Sequence[int], counts
         step = np.linalg.solve(curvature, slope)
         coefficients = coefficients - step / max(1, 10 * np.abs(step).max())
         coefficients[1:] = coefficients[1:].clip(min=0)
-    return Lexicon({marker: weight(*counts[marker]) for marker in sorted(kept)}, coefficients.tolist())
+    return Lexicon(evidence.lexicon.weights, coefficients.tolist())

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votemart.llm.deobfuscation import Decoder, train_language_model
-from votemart.llm.lexicon import Lexicon, fit_lexicon, markers_of, words_of
+from votemart.llm.lexicon import Evidence, Lexicon, fit_lexicon, informative_markers, markers_of, words_of
 from votemart.llm.training import labelled_sample
 from votemart.session import materialize_measured
 
 # A candidate's documents must be exp(MIN_EVIDENCE) times likelier if it is a marker than if it is an ordinary word.
 MIN_EVIDENCE = 6.0
-MAX_CANDIDATES, WORDS_PER_DOCUMENT = 50_000, 32
 
 # A document with a marker is taken to be clean this many times as often as any document.
 _MARKER_LEAK = 0.2
@@ -29,18 +28,22 @@ _COUNTS = pa.schema({"marker": pa.string(), "holders": pa.int64(), "toxic": pa.i
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A decoder and a lexicon: about 3 MB, whatever the size of the corpus."""
+    """A decoder of about 3 MB and the lexicon of a bounded sample, whatever the size of the corpus."""
 
     decoder: Decoder
     lexicon: Lexicon
 
 
+def _markers_in(text: str) -> set[str]:
+    return set(chain.from_iterable(map(markers_of, words_of(text))))
+
+
 def _count_markers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _TEXTS_PER_COUNT):
             holders, toxic = Counter(), Counter()
             for row in batch.slice(start, _TEXTS_PER_COUNT).to_pylist():
-                markers = set(chain.from_iterable(map(markers_of, words_of(row["text"]))))
+                markers = _markers_in(row["text"])
                 holders.update(markers)
                 toxic.update(markers if row["label"] else ())
             columns = [list(holders), list(holders.values()), [toxic.get(marker, 0) for marker in holders]]
@@ -55,18 +58,24 @@ def _learn_lexicon(restored: DataFrame) -> Lexicon:
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(F.col("holders") - F.col("toxic")).alias("clean"))
     for_marker = math.log((1 - _MARKER_LEAK * (1 - base_rate)) / base_rate)
     weighed = counts.withColumn("evidence", F.col("toxic") * for_marker + F.col("clean") * math.log(_MARKER_LEAK))
-    strongest = weighed.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "marker")
-    rows = strongest.limit(MAX_CANDIDATES).collect()
-    candidates = Lexicon({row.marker: row.evidence for row in rows})
+    candidates = weighed.where(F.col("evidence") >= MIN_EVIDENCE)
 
     @F.arrow_udf("array<string>")
-    def strongest_in(texts: pa.Array) -> pa.Array:
-        found = [[word for word, _ in candidates.find(text.as_py())[:WORDS_PER_DOCUMENT]] for text in texts]
-        return pa.array(found, pa.list_(pa.string()))
+    def markers_in(texts: pa.Array) -> pa.Array:
+        return pa.array((list(_markers_in(text.as_py())) for text in texts), pa.list_(pa.string()))
+
+    hits = sample.where(F.col("label") == 1).select("key", F.explode(markers_in("text")).alias("marker"))
+    keys = F.sort_array(F.collect_list("key")).alias("keys")
+    held = hits.join(candidates, "marker").groupBy("marker", "toxic", "clean").agg(keys)
+    ranked = held.orderBy(F.col("marker").contains("?"), F.col("clean") - F.col("toxic"), "marker")
+    evidence = Evidence(informative_markers(ranked.select("marker", "keys", "clean").toLocalIterator()), base_rate)
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        return pa.array(map(evidence.features, texts.to_pylist(), labels.to_pylist()), pa.list_(pa.float64()))
 
-    found = sorted(sample.select(strongest_in("text"), "label").collect())
-    counted = {row.marker: (row.toxic, row.clean) for row in rows}
-    return fit_lexicon([words for words, _ in found], [label for _, label in found], counted)
+    rows = sorted(sample.select(features("text", "label"), "label").collect())
+    return fit_lexicon(evidence, [row for row, _ in rows], [label for _, label in rows])
 
 
 def train_toxicity_model(
@@ -84,7 +93,7 @@ def train_toxicity_model(
     def restore(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.searchable(text.as_py()) for text in texts], pa.string())
 
-    sample = labelled_sample(docs, labels, max_documents, seed)
+    sample = labelled_sample(docs, labels, max_documents, seed).withColumn("key", F.xxhash64("text"))
     return ToxicityModel(decoder, _learn_lexicon(sample.withColumn("text", restore("text"))))
 
 
