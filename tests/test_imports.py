@@ -12,6 +12,7 @@ from votemart.plans.quality import validate_foreign_keys
 from votemart.schemas import STORED_TABLES
 
 LINES = "line_no bigint, name string, email string"
+REQUESTS = "line_no bigint, id bigint, name string, parent_id bigint"
 
 
 def admitted_by_hand(lines):
@@ -36,6 +37,45 @@ def test_a_long_chain_of_clashes_is_settled_in_order(spark):
     assert rows_of(operators.first_come(rows, rows.limit(0), ["name", "email"])) == admitted_by_hand(lines)
 
 
+def admitted_and_replayed(spark, monkeypatch, requests):
+    """The admitted line numbers, and how many lines each replay took."""
+    replay, replayed = operators._replay_groups, []
+
+    def counted(lines):
+        verdicts = replay(lines)
+        replayed.append(verdicts.count())
+        return verdicts
+
+    monkeypatch.setattr(operators, "_replay_groups", counted)
+    rows = frame(spark, REQUESTS, requests)
+    admitted = rows_of(operators.first_come(rows, rows.limit(0), ["id", "name"], parent="parent_id"))
+    return [line_no for (line_no,) in admitted], replayed
+
+
+def test_wide_deep_and_orphaned_trees_are_settled_without_a_replay(large_spark, monkeypatch):
+    parents = {0: None, 1: 0} | dict.fromkeys(range(2, 300), 1) | {line: line - 1 for line in range(300, 312)}
+    parents |= {400: 401} | dict.fromkeys(range(401, 410), 400) | dict.fromkeys(range(410, 700), 401)
+    requests = [(line, line, f"n{line}", parent) for line, parent in parents.items()]
+    assert admitted_and_replayed(large_spark, monkeypatch, requests) == (list(range(312)), [])
+
+
+def test_trees_under_a_chain_of_rivals_return_to_the_parallel_passes(spark, monkeypatch):
+    monkeypatch.setattr(operators, "LINES_PER_REPLAY", 40)
+    pick = random.Random(6)
+    requests = [(line, line // 2, f"n{(line + 1) // 2}", None) for line in range(70)]
+    for line in range(70, 600):
+        name = f"m{line - (pick.random() < 0.1)}"
+        requests.append((line, pick.choice([line, line, line - 1, None]), name, pick.randrange(85)))
+    ids, names, expected = set(), set(), []
+    for line, wanted, name, parent in requests:
+        if wanted not in ids - {None} and name not in names and parent in {None, wanted, *ids}:
+            ids.add(wanted)
+            names.add(name)
+            expected.append(line)
+    admitted, replayed = admitted_and_replayed(spark, monkeypatch, requests)
+    assert admitted == expected and 0 < sum(replayed) < 150
+
+
 def test_users_are_added_once_per_delivery(spark, make_input, mart_dir):
     # Made-up accounts.
     signups = [

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votemart.functions.calendar import parse_written_time
@@ -19,11 +18,15 @@ from votemart.operators.graph import connected_components
 from votemart.operators.numbering import assign_ids, largest_id
 from votemart.operators.skew import join_dimension
 from votemart.schemas import CATEGORIES, IMAGES, TAGS, USERS, Table
-from votemart.session import materialize, materialize_counted
+from votemart.session import materialize, materialize_counted, materialize_measured
 
 ACCEPTED = "accepted"
 
+# About so many lines of one group are replayed at a time. Its later lines go back to the parallel passes.
+LINES_PER_REPLAY = 200_000
+
 _MOST_LEFT_BY_A_PASS = 0.7
+_SAMPLES_PER_REPLAY = 100
 
 
 def _value_fault(table: Table) -> Column:
@@ -74,35 +77,75 @@ def _still_open(lines: DataFrame, taken: DataFrame, has_needs: bool) -> DataFram
     return hopeful.select("line_no", "claims", F.when(F.isnull("supplier"), F.col("need")).alias("need"))
 
 
-def _unrivalled(lines: DataFrame) -> DataFrame:
-    """The lines that need nothing more and are the first to make each of their claims."""
-    firsts = _each_claim(lines).groupBy("claim").agg(F.min("line_no").alias("line_no"))
-    wins = firsts.groupBy("line_no").agg(F.count("*").alias("wins"))
-    return lines.join(wins, "line_no").where((F.col("wins") == F.size("claims")) & F.isnull("need")).drop("wins")
+def _follow_suppliers(pending: DataFrame) -> DataFrame:
+    """The verdicts that hold. One that names an ``awaited`` line holds if that line has the same verdict.
+
+    Each step doubles how far a verdict has been traced back, so a tree takes the logarithm of its depth in steps.
+    """
+    pending, waiting = materialize_measured(pending, F.count("awaited"))
+    while waiting:
+        above = pending.selectExpr("line_no AS awaited", "admitted", "awaited AS next", "true AS agrees")
+        linked = join_dimension(pending, above, ["awaited", "admitted"], spread_by="line_no", how="left")
+        upheld = linked.where("awaited IS NULL OR agrees")
+        traced = upheld.selectExpr("line_no", "claims", "admitted", "next AS awaited")
+        pending, waiting = materialize_measured(traced, F.count("awaited"))
+    return pending.drop("awaited")
+
+
+def _parallel_pass(lines: DataFrame, has_needs: bool) -> DataFrame:
+    """The lines whose verdict hangs on no rivalry, with their ``claims`` and whether they are ``admitted``.
+
+    A line that is the first to make each of its claims is admitted with the first line that claims its need. A line is
+    refused if no earlier one claims its need, or with the only one that does.
+    """
+    claimed = _each_claim(lines).groupBy("claim").agg(F.min("line_no").alias("first"), F.count("*").alias("claimants"))
+    wins = claimed.groupBy(F.col("first").alias("line_no")).agg(F.count("*").alias("wins"))
+    ranked, is_unrivalled = lines.join(wins, "line_no", "left"), F.zeroifnull("wins") == F.size("claims")
+    if not has_needs:
+        return ranked.where(is_unrivalled).selectExpr("line_no", "claims", "true AS admitted")
+    suppliers = claimed.withColumnRenamed("claim", "need")
+    supplied = join_dimension(ranked, suppliers, "need", spread_by="line_no", how="left", distributed_like=lines)
+    awaited = F.when(F.col("first") < F.col("line_no"), F.col("first"))
+    is_hopeless = F.col("need").isNotNull() & awaited.isNull()
+    possible = F.when(is_unrivalled & ~is_hopeless, True), F.when(is_hopeless | (F.col("claimants") == 1), False)
+    admitted = F.explode(F.array_compact(F.array(*possible))).alias("admitted")
+    return _follow_suppliers(supplied.select("line_no", "claims", admitted, awaited.alias("awaited")))
+
+
+def _earliest(grouped: DataFrame) -> DataFrame:
+    """About the first ``LINES_PER_REPLAY`` lines of each group. A sample finds their end, so no group is gathered."""
+    spacing = max(LINES_PER_REPLAY // _SAMPLES_PER_REPLAY, 1)
+    sampled = grouped.where(F.pmod(F.xxhash64("line_no"), F.lit(spacing)) == 0)
+    placed = sampled.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("line_no")))
+    lasts = placed.where(F.col("place") == LINES_PER_REPLAY // spacing)
+    ends, count = materialize_counted(lasts.selectExpr("group", "line_no AS last"))
+    bounded = join_dimension(grouped, ends, "group", spread_by="line_no", how="left", dimension_rows=count)
+    return bounded.where("last IS NULL OR line_no <= last")
 
 
 def _replay_groups(lines: DataFrame) -> DataFrame:
-    """The winners of each group of lines that shared values connect. Groups are replayed side by side."""
+    """Verdicts on the earliest lines of each group that shared values connect. Groups are replayed side by side."""
 
     def replay(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, taken = None, set()
         for chunk in chunks:
-            winners = []
-            for group, line_no, claims, need in chunk.itertuples(index=False):
+            admitted = []
+            for group, _, claims, need in chunk.itertuples(index=False):
                 if group != current:
                     current, taken = group, set()
-                if taken.isdisjoint(claims) and (need is None or need in taken):
+                admitted.append(taken.isdisjoint(claims) and (need is None or need in taken))
+                if admitted[-1]:
                     taken.update(claims)
-                    winners.append(line_no)
-            yield pd.DataFrame({"line_no": winners}, dtype="int64")
+            yield chunk[["line_no", "claims"]].assign(admitted=admitted)
 
     mentions = _each_mention(lines)
     firsts = mentions.groupBy("claim").agg(F.min("line_no").alias("low"))
     edges = join_dimension(mentions, firsts, "claim", spread_by="line_no").selectExpr("line_no AS high", "low")
     groups = connected_components(edges.where("high > low")).toDF("line_no", "group")
     grouped = lines.join(groups, "line_no", "left").withColumn("group", F.coalesce("group", "line_no"))
-    ordered = grouped.repartition("group").sortWithinPartitions("group", "line_no")
-    return ordered.select("group", "line_no", "claims", "need").mapInPandas(replay, "line_no bigint")
+    ordered = _earliest(materialize(grouped)).repartition("group").sortWithinPartitions("group", "line_no")
+    verdicts = "line_no bigint, claims array<string>, admitted boolean"
+    return ordered.select("group", "line_no", "claims", "need").mapInPandas(replay, verdicts)
 
 
 def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str], parent: str | None = None) -> DataFrame:
@@ -111,8 +154,9 @@ def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str], paren
     Its ``parent`` column, unless null, must also hold the id of a stored row, of itself or of an earlier admitted line.
 
     A refused line blocks nothing, so one verdict can hang on another. Each pass admits the lines that have no earlier
-    rival and drops those they block, which settles any number of lines that share one value. Chains give up only a
-    line or two per pass, so once a pass settles few, what is left is split into independent groups and replayed.
+    rival and drops those they block, which settles any number of lines that share one value, and whole trees of
+    parents. Chains of rivals give up only a line or two per pass, so after a pass that settles few, the earliest lines
+    of each independent group are replayed. Passes and replays go on until every line is settled.
     """
     need = _claim("id", F.nullif(parent, "id") if parent else F.lit(None))
     open_lines = lines.select("line_no", _claims(unique).alias("claims"), need.alias("need"))
@@ -120,13 +164,16 @@ def first_come(lines: DataFrame, stored: DataFrame, unique: Sequence[str], paren
     admitted, open_lines = [open_lines.where(is_free)], open_lines.where(~is_free)
     taken = _stored_claims(stored, unique, _each_mention(open_lines))
     open_lines, remaining = materialize_counted(_still_open(open_lines, taken, bool(parent)))
-    before = math.inf
-    while 0 < remaining <= _MOST_LEFT_BY_A_PASS * before:
-        winners, before = materialize(_unrivalled(open_lines)), remaining
-        admitted.append(winners)
-        open_lines, remaining = materialize_counted(_still_open(open_lines, _each_claim(winners), bool(parent)))
-    if remaining:
-        admitted.append(materialize(_replay_groups(open_lines)))
+    is_stalled = False
+    while remaining:
+        judged = _replay_groups(open_lines) if is_stalled else _parallel_pass(open_lines, bool(parent))
+        (verdicts, settled), before = materialize_counted(judged), remaining
+        admitted.append(verdicts.where("admitted"))
+        if settled == remaining:
+            break
+        unsettled = open_lines.join(verdicts, "line_no", "left_anti")
+        open_lines, remaining = materialize_counted(_still_open(unsettled, _each_claim(admitted[-1]), bool(parent)))
+        is_stalled = not is_stalled and remaining > max(_MOST_LEFT_BY_A_PASS * before, before - LINES_PER_REPLAY)
     return union_all(rows.select("line_no") for rows in admitted)
 
 
