@@ -13,7 +13,7 @@ from votemart.functions.scoring import COUNTERS
 from votemart.operators.constraints import ReadTable, flag_known
 from votemart.operators.frames import keyed, union_all
 from votemart.operators.keysets import KeySet, relevant_rows
-from votemart.operators.skew import join_dimension
+from votemart.operators.skew import fits_broadcast, join_dimension
 from votemart.operators.tallies import add_up, amounts, negated
 from votemart.operators.timeline import Timeline
 from votemart.schemas import STORED_TABLES, OnDelete, Table
@@ -60,6 +60,11 @@ class Cascade:
         """Whether the kinds of request that were followed can change rows of ``table``."""
         return table.name in self.gone or any(key.parent in self.gone for key in table.foreign_keys)
 
+    def filters_in_place(self, table: Table) -> bool:
+        """Whether the deleted ids are few enough for ``survivors`` to leave each row in the task that read it."""
+        id_sets = [*self._fatal_ids(table), *self._pointers(table, OnDelete.SET_NULL).values()]
+        return all(fits_broadcast(ids.keys, ids.count) for ids in id_sets)
+
     def survivors(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that are left, with the pointers to deleted rows cleared."""
         left = _without(table, rows, self._fatal_ids(table))

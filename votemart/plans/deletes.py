@@ -56,7 +56,7 @@ def _erase_votes(release: Release, cascade: Cascade) -> DataFrame:
     removed = near = materialize(cascade.changed(VOTES, live))
     if release.holds(layers.VOTE_OUTCOMES):
         near = near.unionByName(_prune(release, cascade, layers.VOTE_OUTCOMES, VOTES), allowMissingColumns=True)
-    release.update("votes", near, partial(cascade.survivors, VOTES))
+    release.update("votes", near, partial(cascade.survivors, VOTES), clustered=cascade.filters_in_place(VOTES))
     return removed
 
 

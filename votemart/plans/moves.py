@@ -17,7 +17,7 @@ from votemart.operators import catalog, metrics, periodic
 from votemart.operators.constraints import refuse_any
 from votemart.operators.hierarchy import Hierarchy, changed_links, cycles
 from votemart.operators.keysets import KeySet
-from votemart.operators.skew import join_dimension
+from votemart.operators.skew import broadcast_if_small, join_dimension
 from votemart.operators.tallies import add_up, change_tallies, is_nonzero, tallies_after, vote_tallies
 from votemart.plans import boards, layers
 from votemart.plans.layers import CATEGORY_METRICS, IMAGE_METRICS, PERIODIC
@@ -52,7 +52,8 @@ def move_images(release: Release, edits: DataFrame, kept: Collection[str], run_t
     moved, count = materialize_counted(catalog.relocations(before.read("images"), targets))
     by_image = moved.withColumnRenamed("id", "image_id")
     stamp = {"updated_at": wall_clock(run_time), "last_seq": F.lit(None).cast("bigint")}
-    release.write("images", catalog.apply_moves(before.read("images"), moved, "category_id"))
+    arrivals = broadcast_if_small(moved.select("id", "new_category_id"), count)
+    release.write("images", catalog.apply_moves(before.read("images"), arrivals, "category_id"))
     if PERIODIC in kept:
         tallies = layers.periodic_tallies(before, KeySet(by_image.select("image_id"), count))
         tallies = join_dimension(tallies, by_image, "image_id", spread_by="user_id", dimension_rows=count)

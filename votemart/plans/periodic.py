@@ -73,7 +73,8 @@ def periodic_backfill_year(
             pending = acceptable_changes(mart, layers.pending_changes(mart).where(F.year("voted_at") == year))
             if (ahead := layers.new_rows(mart, pending, BACKFILLED_CHANGES)) is not None:
                 release.append(BACKFILLED_CHANGES, ahead)
-        release.replace_partitions(PERIODIC, [year], layers.periodic_rows(release, layers.hierarchy_of(mart), year))
+        rows = layers.periodic_rows(release, layers.hierarchy_of(mart), year)
+        release.replace_partitions(PERIODIC, [year], rows, clustered=True)
     return mart.read(PERIODIC).groupBy("grain", "year").agg(F.count("*").alias("row_count"), *counter_sums())
 
 
