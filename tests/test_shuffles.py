@@ -10,6 +10,7 @@ from tests.building import LATER, NOON, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount
 from votemart.operators.constraints import flag_known
 from votemart.plans import catch_up
+from votemart.streaming import live
 
 FEED = [(1, "INSERT", 20, 9, 1, NOON, LATER)]
 
@@ -69,3 +70,10 @@ def test_rows_are_checked_against_a_large_parent_without_being_shuffled(tight_sp
     flagged = flag_known(rows, "user_id", parent, "known", spread_by="seq")
     assert shuffles(flagged) == []
     assert rows_of(flagged, "seq", "known") == [(seq, seq not in (5, 1_998, 1_999)) for seq in range(2_000)]
+
+
+def test_the_live_mart_shuffles_stored_buckets_once_a_batch_and_packed(spark, make_input, mart_dir, written):
+    source = make_input(**small_gallery(), vote_commands=FEED)
+    live.stream_vote_mart(spark, source, mart_dir)
+    assert bucket_shuffles(written) == [(0, 0), (1, 0)]
+    assert_layers_equal_a_recount(spark, source, mart_dir)

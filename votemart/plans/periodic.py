@@ -12,7 +12,7 @@ from votemart.functions.grains import BUCKET
 from votemart.functions.scoring import MEASURES
 from votemart.operators import periodic
 from votemart.operators.feeds import split_feed
-from votemart.operators.tallies import counter_sums
+from votemart.operators.tallies import add_up, counter_sums
 from votemart.plans import layers
 from votemart.plans.changes import acceptable_changes
 from votemart.plans.layers import BACKFILLED_CHANGES, CORRECTED_BUCKETS, PERIODIC
@@ -94,7 +94,7 @@ def apply_corrections(mart: Mart, batch: DataFrame) -> None:
         else:
             release.write(CORRECTED_BUCKETS, periodic.add_deltas(deltas.limit(0), deltas), Layout({"year": "year"}))
         if release.holds(PERIODIC):
-            layers.add_to_layer(release, PERIODIC, deltas)
+            layers.add_to_layer(release, PERIODIC, add_up(deltas, *periodic.ROW_KEY))
         release.append(UNDATED_BUCKETS, periodic.undated(valid))
     if undated := mart.rows_written(UNDATED_BUCKETS):
         log.warning("%d corrections name no real date and are listed in the table %s", undated, UNDATED_BUCKETS)
