@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tests.building import LATER, NOON, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount
 from votemart.operators.constraints import flag_known
+from votemart.operators.keysets import KeySet
 from votemart.plans import catch_up
 from votemart.streaming import live
 
@@ -77,3 +78,19 @@ def test_the_live_mart_shuffles_stored_buckets_once_a_batch_and_packed(spark, ma
     live.stream_vote_mart(spark, source, mart_dir)
     assert bucket_shuffles(written) == [(0, 0), (1, 0)]
     assert_layers_equal_a_recount(spark, source, mart_dir)
+
+
+@pytest.mark.parametrize(("method", "how"), [("keep", "left_semi"), ("drop", "left_anti")])
+def test_keys_beyond_the_broadcast_limit_shuffle_little_more_than_their_own_rows(tight_spark, capsys, method, how):
+    rows = tight_spark.range(40_000).selectExpr("id", "id % 200 AS image_id", "nullif(id div 400, 7) AS user_id")
+    keys = KeySet.of(rows.where("id % 41 = 0").select("image_id", "user_id"))
+    found = getattr(keys.sifting(), method)(rows)
+    assert sorted((row.id,) for row in found.collect()) == rows_of(rows.join(keys.keys, keys.keys.columns, how), "id")
+    found.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < max(map(float, sizes)) < 4_000
+
+
+def test_keys_of_a_narrower_type_still_find_their_rows(tight_spark):
+    rows, keys = tight_spark.range(3_000), KeySet.of(tight_spark.range(1_000).selectExpr("int(id) AS id")).sifting()
+    assert (keys.keep(rows).count(), keys.drop(rows).count()) == (1_000, 2_000)
