@@ -8,8 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests.building import LATER, NOON, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount
+from votemart import Mart
+from votemart.operators import skew
 from votemart.operators.constraints import flag_known
 from votemart.operators.keysets import KeySet
+from votemart.operators.tags import tags_by_day
 from votemart.plans import catch_up
 from votemart.streaming import live
 
@@ -94,3 +97,13 @@ def test_keys_beyond_the_broadcast_limit_shuffle_little_more_than_their_own_rows
 def test_keys_of_a_narrower_type_still_find_their_rows(tight_spark):
     rows, keys = tight_spark.range(3_000), KeySet.of(tight_spark.range(1_000).selectExpr("int(id) AS id")).sifting()
     assert (keys.keep(rows).count(), keys.drop(rows).count()) == (1_000, 2_000)
+
+
+def test_tag_days_are_summed_once_in_tasks_that_follow_the_tagged_votes(large_spark, make_input, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1, raising=False)
+    mart = Mart(large_spark, make_input(**small_gallery()))
+    days = tags_by_day(*map(mart.read, ("tags", "image_tags", "votes")))
+    plan = re.sub(r"#\d+L?", "", plan_of(days))
+    assert plan.count("hashpartitioning(tag_id, vote_date, 3)") == 1
+    assert plan.count("hashpartitioning(image_id, 5)") == 2
+    assert rows_of(days) == [(1, NOON.date(), 5, 2, 3, -20, 2, 3)]
