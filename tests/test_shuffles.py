@@ -107,3 +107,11 @@ def test_tag_days_are_summed_once_in_tasks_that_follow_the_tagged_votes(large_sp
     assert plan.count("hashpartitioning(tag_id, vote_date, 3)") == 1
     assert plan.count("hashpartitioning(image_id, 5)") == 2
     assert rows_of(days) == [(1, NOON.date(), 5, 2, 3, -20, 2, 3)]
+
+
+def test_the_periodic_stream_shuffles_stored_buckets_once_and_writes_them_compact(spark, make_input, mart_dir, written):
+    source = make_input(**small_gallery(), vote_changes=FEED)
+    files = live.stream_periodic_metrics(spark, source, mart_dir).inputFiles()
+    assert bucket_shuffles(written) == [(0, 0), (1, 0)]
+    assert len(files) == 19 and all(name.endswith(".zstd.parquet") for name in files)
+    assert_layers_equal_a_recount(spark, source, mart_dir)
