@@ -1,5 +1,7 @@
 """What jobs shuffle on the way to the tables that they write."""
 
+import gzip
+import json
 import re
 from collections import defaultdict
 
@@ -9,11 +11,13 @@ from pyspark.sql import DataFrameWriter
 from tests.building import LATER, NOON, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount
 from votemart import Mart
+from votemart.defaults import RUN_TIME
 from votemart.operators import skew
-from votemart.operators.constraints import flag_known
+from votemart.operators.constraints import flag_known, with_reason
 from votemart.operators.keysets import KeySet
 from votemart.operators.tags import tags_by_day
-from votemart.plans import catch_up
+from votemart.plans import catch_up, takeover
+from votemart.schemas import Table
 from votemart.streaming import live
 
 FEED = [(1, "INSERT", 20, 9, 1, NOON, LATER)]
@@ -115,3 +119,26 @@ def test_the_periodic_stream_shuffles_stored_buckets_once_and_writes_them_compac
     assert bucket_shuffles(written) == [(0, 0), (1, 0)]
     assert len(files) == 19 and all(name.endswith(".zstd.parquet") for name in files)
     assert_layers_equal_a_recount(spark, source, mart_dir)
+
+
+def test_a_compressed_export_of_buckets_is_shuffled_once_and_packed(spark, make_input, mart_dir, tmp_path, written):
+    # Made-up export lines; the second forms none of the 19 grains.
+    night = {"category_id": 4, "year": 2025, "day_period": "night", "score": 7}
+    lines = [json.dumps({**night, dimension: 3}) for dimension in ("month", "hour")]
+    (tmp_path / "rows.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    mart = Mart(spark, make_input(**small_gallery()), mart_dir)
+    with mart.release() as release:
+        takeover.load_layer(release, "category_metrics_periodic", str(tmp_path / "rows.json.gz"), "json", RUN_TIME)
+    assert bucket_shuffles(written) == [(1, 0)]
+    loaded = rows_of(mart.read("category_metrics_periodic"), "grain", "month", "hour", "day_period", "score")
+    assert loaded == [("month+day_period", 3, None, "night", 7), ("other", None, 3, "night", 7)]
+
+
+def test_rows_with_a_text_key_are_shuffled_only_if_it_may_repeat(tight_spark):
+    table = Table("pairs", "left string, right string, id bigint", key=("left", "right"), required=("id",))
+    rows = tight_spark.range(2_000).selectExpr("if(id % 2 = 0, string(id div 2), NULL) AS left", "id")
+    rows = rows.selectExpr("left", "if(left IS NULL, string(id div 2), NULL) AS right", "id")
+    assert shuffles(with_reason(rows, table, None, {})) == []
+    checked = with_reason(rows.union(rows.where("id = 7")), table, None, {})
+    expected = [(row_id, "duplicate" if row_id == 7 else None) for row_id in sorted([*range(2_000), 7])]
+    assert rows_of(checked, "id", "reason") == expected

@@ -35,7 +35,7 @@ def load_layer(release: Release, layer: str, path: str, file_format: str, run_ti
     rows = checked.where(F.col("reason").isNull()).select(*table.columns, F.lit(None).cast("bigint").alias("last_seq"))
     release.write(f"unreadable_{layer}", loaded.unreadable)
     release.write(f"rejected_{layer}", checked.where(F.col("reason").isNotNull()))
-    layers.write_layer(release, layer, periodic.as_loaded(rows) if layer == PERIODIC else rows)
+    layers.write_layer(release, layer, periodic.as_loaded(rows, loaded.count) if layer == PERIODIC else rows)
 
 
 def _all_levels(image: DataFrame, category: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from votemart.functions.calendar import wall_clock
 from votemart.schemas import Table
-from votemart.session import materialize
+from votemart.session import materialize_counted
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -41,10 +41,14 @@ _CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class Loaded:
-    """The typed ``rows`` of an export, and the ``file`` and raw ``record`` of what was ``unreadable``."""
+    """The typed ``rows`` of an export, and the ``file`` and raw ``record`` of what was ``unreadable``.
+
+    ``count`` is the number of both together.
+    """
 
     rows: DataFrame
     unreadable: DataFrame
+    count: int
 
 
 def _check_format(file_format: str) -> None:
@@ -129,8 +133,10 @@ def load_files(spark: SparkSession, path: str, file_format: str, table: Table, n
     """
     _check_format(file_format)
     parse = {"csv": _parse_csv, "json": _parse_json, "parquet": _parse_parquet}[file_format]
-    records = materialize(parse(spark, path, table, now).select(*table.columns, "file", _UNREADABLE))
+    file = F.when(F.isnotnull(_UNREADABLE), F.col("file")).alias("file")
+    records, count = materialize_counted(parse(spark, path, table, now).select(*table.columns, file, _UNREADABLE))
     return Loaded(
         rows=records.where(F.isnull(_UNREADABLE)).select(*table.columns),
         unreadable=records.where(F.isnotnull(_UNREADABLE)).select("file", F.col(_UNREADABLE).alias("record")),
+        count=count,
     )
