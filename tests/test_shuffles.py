@@ -16,7 +16,7 @@ from votemart.operators import skew
 from votemart.operators.constraints import flag_known, with_reason
 from votemart.operators.keysets import KeySet
 from votemart.operators.tags import tags_by_day
-from votemart.plans import catch_up, takeover
+from votemart.plans import catch_up, takeover, votes
 from votemart.schemas import Table
 from votemart.streaming import live
 
@@ -142,3 +142,10 @@ def test_rows_with_a_text_key_are_shuffled_only_if_it_may_repeat(tight_spark):
     checked = with_reason(rows.union(rows.where("id = 7")), table, None, {})
     expected = [(row_id, "duplicate" if row_id == 7 else None) for row_id in sorted([*range(2_000), 7])]
     assert rows_of(checked, "id", "reason") == expected
+
+
+def test_an_ingest_shuffles_stored_buckets_once_even_without_broadcasts(large_spark, make_input, mart_dir, written):
+    source = make_input(**small_gallery(), vote_commands=FEED)
+    votes.vote_ingest(large_spark, source, mart_dir)
+    assert bucket_shuffles(written) == [(0, 0), (1, 0)]
+    assert_layers_equal_a_recount(large_spark, source, mart_dir)
