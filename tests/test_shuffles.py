@@ -16,7 +16,7 @@ from votemart.operators import skew
 from votemart.operators.constraints import flag_known, with_reason
 from votemart.operators.keysets import KeySet
 from votemart.operators.tags import tags_by_day
-from votemart.plans import catch_up, takeover, votes
+from votemart.plans import catch_up, changes, takeover, votes
 from votemart.schemas import Table
 from votemart.streaming import live
 
@@ -149,3 +149,11 @@ def test_an_ingest_shuffles_stored_buckets_once_even_without_broadcasts(large_sp
     votes.vote_ingest(large_spark, source, mart_dir)
     assert bucket_shuffles(written) == [(0, 0), (1, 0)]
     assert_layers_equal_a_recount(large_spark, source, mart_dir)
+
+
+def test_each_batch_of_changes_shuffles_stored_buckets_once(spark, make_input, mart_dir, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10, raising=False)
+    source = make_input(**small_gallery(), vote_changes=[*FEED, (2, "DELETE", 10, 9, -1, NOON, LATER)])
+    changes.periodic_incremental(spark, source, mart_dir, batches=2)
+    assert bucket_shuffles(written) == [(0, 0), (1, 0), (1, 0)]
+    assert_layers_equal_a_recount(spark, source, mart_dir)
