@@ -7,12 +7,13 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.building import LATER, NOON, edit, frame, rows_of, small_gallery
 from tests.checking import assert_layers_equal_a_recount
 from votemart import Mart
 from votemart.defaults import RUN_TIME
-from votemart.operators import skew
+from votemart.operators import ledger, skew
 from votemart.operators.constraints import flag_known, with_reason
 from votemart.operators.keysets import KeySet
 from votemart.operators.tags import tags_by_day
@@ -157,3 +158,31 @@ def test_each_batch_of_changes_shuffles_stored_buckets_once(spark, make_input, m
     changes.periodic_incremental(spark, source, mart_dir, batches=2)
     assert bucket_shuffles(written) == [(0, 0), (1, 0), (1, 0)]
     assert_layers_equal_a_recount(spark, source, mart_dir)
+
+
+def test_a_first_ingest_copies_the_votes_in_one_shuffle_without_broadcasts(large_spark, make_input, mart_dir, written):
+    withdrawn = [(2, "DELETE", 10, 9, None, None, LATER), (3, "DELETE", 20, 7, None, None, LATER)]
+    source = make_input(**small_gallery(), vote_commands=[*FEED, *withdrawn, (4, "INSERT", 20, 7, 1, NOON, LATER)])
+    votes.vote_ingest(large_spark, source, mart_dir)
+    assert [times_shuffled(rows, "value") for rows in written["votes"]] == [1]
+    copied = rows_of(Mart(large_spark, source, mart_dir).read("votes"), "id", "image_id", "user_id", "value")
+    assert copied == [(1, 10, 7, 1), (2, 10, 8, 1), (5, 20, 8, -1), (6, 20, 9, 1), (7, 20, 7, 1)]
+
+
+def test_a_batch_is_replayed_and_compared_in_one_shuffle(large_spark):
+    ddl = "seq bigint, op string, image_id bigint, user_id bigint, value smallint, voted_at timestamp_ntz"
+    before = frame(large_spark, ddl, [(None, "INSERT", 20, 7, -1, NOON)])
+    fresh = frame(large_spark, ddl, [(1, "INSERT", 20, 7, 1, LATER), (2, "DELETE", 20, 7)])
+    revised = ledger.revise(before, fresh.limit(0), fresh)
+    assert len(shuffles(revised)) == 1
+    assert rows_of(revised) == [(2, "DELETE", 20, 7, -1, NOON, None)]
+
+
+def test_copied_votes_of_one_image_span_tasks_and_may_repeat_or_lack_a_user(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    cast = spark.range(1_000).selectExpr("id", "1L AS image_id", "nullif(id div 2, 0) AS user_id")
+    outcomes = [(None, 1, None, False), (None, 1, 1, False), (None, 1, 2, False), (1_000, 1, 2, True)]
+    outcomes = spark.createDataFrame(outcomes, "id bigint, image_id bigint, user_id bigint, is_live boolean")
+    copied = ledger.votes_after(cast, outcomes, F.col("image_id") % 3, 1_004)
+    assert rows_of(copied, "id") == list(zip([0, 1, *range(6, 1_001)]))
+    assert max(size for _, size in copied.groupBy(F.spark_partition_id()).count().collect()) < 200
