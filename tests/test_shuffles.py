@@ -4,7 +4,9 @@ import gzip
 import json
 import re
 from collections import defaultdict
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -186,3 +188,14 @@ def test_copied_votes_of_one_image_span_tasks_and_may_repeat_or_lack_a_user(spar
     copied = ledger.votes_after(cast, outcomes, F.col("image_id") % 3, 1_004)
     assert rows_of(copied, "id") == list(zip([0, 1, *range(6, 1_001)]))
     assert max(size for _, size in copied.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_rewritten_buckets_are_in_time_order_and_stored_as_differences(spark, make_input, mart_dir):
+    log = [(seq, "INSERT", 20, 100 + seq, 1, NOON + timedelta(hours=seq * 37 % 500), LATER) for seq in range(500)]
+    tables = {**small_gallery(), "categories": [(3, "birds", None), (4, "fish", None)]}
+    stored = changes.periodic_incremental(spark, make_input(**tables, vote_changes=log), mart_dir, batches=2)
+    (hourly,) = (pq.ParquetFile(name) for name in stored.inputFiles() if "/grain=month+day+hour/" in name)
+    rows = [(row["category_id"], row["updated_at"]) for row in hourly.read().to_pylist()]
+    assert len(rows) == 501 and rows == sorted(rows)
+    times = hourly.metadata.row_group(0).column(hourly.schema.names.index("updated_at"))
+    assert "DELTA_BINARY_PACKED" in times.encodings
